@@ -14,15 +14,6 @@ def payload_text(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
-def typed_fields(value: Column, schema: StructType) -> Column:
-    """The payload's declared top-level fields as a struct.
-
-    A field of the wrong JSON type is null and leaves its siblings intact. If the payload is not
-    a JSON object, the struct or all of its fields are null.
-    """
-    return F.from_json(payload_text(value), schema, _STRICT_JSON)
-
-
 def untyped_fields(value: Column) -> Column:
     """All top-level fields as a map of variants, or null if the payload is not a JSON object."""
     return F.try_parse_json(payload_text(value)).try_cast("map<string,variant>")
@@ -44,7 +35,7 @@ def json_type(field: Column) -> Column:
 
 
 def checked_fields(value: Column, schema: StructType) -> Column:
-    """Like `typed_fields`, with one more field from which `is_sound` reads the verdict."""
+    """The declared top-level fields and a verdict, for `is_sound` and `typed_fields` to read."""
     return F.from_json(
         payload_text(value),
         StructType([*schema.fields, StructField(_UNPARSED, StringType())]),
@@ -57,6 +48,17 @@ def is_sound(checked: Column) -> Column:
     return checked.isNotNull() & checked[_UNPARSED].isNull()
 
 
+def typed_fields(checked: Column) -> Column:
+    """The declared fields as a struct, or null if the payload is not a JSON object.
+
+    A field of the wrong JSON type is null and leaves its siblings intact. Spark's parser may also
+    salvage fields from broken JSON, so the few payloads that it complains about are parsed again.
+    """
+    unparsed = checked[_UNPARSED]
+    is_object = unparsed.isNull() | untyped_fields(unparsed).isNotNull()
+    return F.when(is_object, checked.dropFields(_UNPARSED))
+
+
 def fault_reason(value: Column) -> Column:
     """Why a payload that is not sound fails: 'empty', 'malformed' or 'wrong_type'."""
     return (

@@ -117,7 +117,7 @@ def trailing_counts(events: DataFrame, keys: Sequence[str], span_ms: int, name:
     shown = events.select(*keys, "ts", F.explode(F.array(F.lit(0), F.lit(1))).alias("_older"))
     shown = shown.withColumns(
         {
-            "_slice": floor_div("ts", span_ms) + F.col("_older"),
+            "_slice": F.try_add(floor_div("ts", span_ms), "_older"),
             "_offset": F.pmod("ts", F.lit(span_ms)),
         }
     )

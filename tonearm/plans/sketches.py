@@ -11,8 +11,8 @@ from tonearm.functions.clock import (
     on_calendar,
     week_start,
 )
-from tonearm.functions.payloads import typed_fields
 from tonearm.plans.events import dated, having
+from tonearm.sources.topics import decode_fields
 
 # 2^14 registers: a standard error below 1% in at most 16 KB.
 _LISTENER_SKETCH_BITS = 14
@@ -74,9 +74,8 @@ def duration_quantiles(listens: DataFrame) -> DataFrame:
 
 def arrival_lag(messages: DataFrame, late_after_ms: int = DAY_MS) -> DataFrame:
     """How long after their event time messages reach each topic, per day of arrival."""
-    ts = typed_fields(F.col("value"), StructType().add("ts", "long"))
     lags = (
-        messages.select("topic", "arrived_at", F.inline(F.array(ts)))
+        decode_fields(messages, StructType().add("ts", "long"), keep=["topic", "arrived_at"])
         .where(on_calendar())
         .withColumn("lag_ms", F.unix_millis("arrived_at") - F.col("ts"))
     )
@@ -104,7 +103,8 @@ def heavy_titles(listens: DataFrame, min_share: float = 0.0045) -> DataFrame:
             F.count("*").alias("plays"),
         )
     )
-    merged = sketches.agg(
+    # Combining fails on no input. Unlike a global aggregate, a constant group never meets that.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("titles"), size).alias("titles"),
         F.sum("plays").alias("total_plays"),
     )

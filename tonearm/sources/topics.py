@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tonearm.functions.payloads import typed_fields
+from tonearm.functions.payloads import checked_fields, typed_fields
 from tonearm.operators.joins import union_all
 from tonearm.schemas import EVENT_KINDS, MESSAGE, EventKind
 from tonearm.sources.tables import stream_parquet, table_path
@@ -85,17 +85,27 @@ def all_messages(topics: Topics) -> DataFrame:
     )
 
 
+def with_checked_fields(messages: DataFrame, schema: StructType) -> DataFrame:
+    """Add the column `checked`, the result of `checked_fields`, parsing each payload once.
+
+    Filters cannot be pushed through a generator. Without it, every condition on a field would
+    get its own copy of the parser.
+    """
+    return messages.withColumn("checked", F.explode(F.array(checked_fields(F.col("value"), schema))))
+
+
+def decode_fields(messages: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
+    """The message columns `keep` and the fields of `schema`, all null if it is unreadable."""
+    fields = F.inline(F.array(typed_fields(F.col("checked"))))
+    return with_checked_fields(messages, schema).select(*keep, fields)
+
+
 def decode(
     messages: DataFrame,
     kind: EventKind,
     fields: Sequence[str] | None = None,
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """One typed event per message; an unreadable message gives an all-null event.
-
-    `fields` limits the work to some fields, and `keep` names message columns to carry along.
-    """
-    schema = kind.schema if fields is None else StructType([kind.schema[name] for name in fields])
-    # Filters cannot be pushed through a generator. Without it, every condition on a field would
-    # get its own copy of the parser.
-    return messages.select(*keep, F.inline(F.array(typed_fields(F.col("value"), schema))))
+    """One typed event per message, with all the fields of its kind or only with `fields`."""
+    names = kind.schema.names if fields is None else fields
+    return decode_fields(messages, StructType([kind.schema[name] for name in names]), keep)

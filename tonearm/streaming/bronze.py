@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tonearm.functions.payloads import checked_fields, fault_reason, is_sound
+from tonearm.functions.payloads import fault_reason, is_sound
 from tonearm.operators.joins import union_all
 from tonearm.schemas import EVENT_KINDS, MESSAGE, EventKind
-from tonearm.sources.topics import Topics, decode
+from tonearm.sources.topics import Topics, decode, with_checked_fields
 from tonearm.storage.files import join
 from tonearm.streaming.group import StreamGroup
 
@@ -37,12 +37,10 @@ def ingest_validated(
     The verdict depends on the payload alone and each side is written exactly once, so every
     message ends up on exactly one side, whenever the job is stopped and resumed.
     """
-    sound = is_sound(F.col("event"))
+    sound = is_sound(F.col("checked"))
     for kind in kinds:
-        # The generator keeps the filters below from each parsing the payload again.
-        event = F.explode(F.array(checked_fields(F.col("value"), kind.schema)))
-        messages = topics.stream(kind).withColumn("event", event)
-        events = messages.where(sound).select(*[f"event.{name}" for name in kind.schema.names])
+        messages = with_checked_fields(topics.stream(kind), kind.schema)
+        events = messages.where(sound).select(*[f"checked.{name}" for name in kind.schema.names])
         faulty = messages.where(~sound).withColumns(
             {"topic": F.lit(kind.topic), "reason": fault_reason(F.col("value"))}
         )
