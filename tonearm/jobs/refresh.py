@@ -15,12 +15,15 @@ from tonearm.plans.events import dated
 from tonearm.schemas import LISTEN, MESSAGE_KEY
 from tonearm.sources.topics import decode
 from tonearm.storage.appends import KeyedFolder, cached, is_one_of, partition_values
-from tonearm.storage.files import join
+from tonearm.storage.files import Files, join
 from tonearm.storage.versions import VersionedTable, replace_table
 
 
 def store_daily_listens(listens: DataFrame, folder: str) -> VersionedTable:
     """Store each user's listens that have a session per day, partitioned by `event_date`."""
+    if Files(listens.sparkSession).exists(join(folder, "messages")):
+        # A newer history may hold the ledger's messages too, and they would count twice.
+        raise FileExistsError(f"The mart in {folder} has been refreshed; rebuild it in a new folder")
     counts = (
         dated(listens)
         .groupBy("userId", "event_date")

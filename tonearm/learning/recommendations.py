@@ -19,7 +19,7 @@ from tonearm.schemas import SONG_KEY
 from tonearm.storage.scratch import materialize
 
 # Everyone's taste weighs as much as this many of the user's own songs.
-_PRIOR_SONGS = 50.0
+PRIOR_SONGS = 50.0
 
 
 def recommend_songs(listens: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
@@ -61,14 +61,14 @@ def recommend_songs(listens: DataFrame, cutoff: date, count: int = 10) -> DataFr
             known.withColumn("is_known", F.lit(True)),
         ]
     )
-    weight = F.col("listeners") * (F.col("affinity") + _PRIOR_SONGS / max(known.count(), 1))
+    weight = F.col("listeners") * (F.col("affinity") + PRIOR_SONGS / max(known.count(), 1))
     unheard = (
         candidates.groupBy("userId", *SONG_KEY)
         .agg(F.max(weight).alias("weight"), F.count("is_known").alias("times_known"))
         .where(F.col("times_known") == 0)
     )
     best = top_per_key(unheard, ["userId"], [F.desc("weight"), *SONG_KEY], count, "list_position")
-    score = F.col("weight") / (F.col("known") + _PRIOR_SONGS)
+    score = F.col("weight") / (F.col("known") + PRIOR_SONGS)
     return best.join(users, "userId").select(
         "userId", "list_position", *SONG_KEY, score.alias("score")
     )
