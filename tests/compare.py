@@ -69,3 +69,9 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     for found, wanted in zip(rows_of(actual), rows_of(expected)):
         assert all(map(_same, found, wanted)), f"{found} != {wanted}"
     assert actual.num_rows == expected.num_rows
+
+
+def final_plan(frame: DataFrame) -> str:
+    """The physical plan after adaptive execution has run it."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString()

@@ -28,11 +28,15 @@ def test_the_layer_commands_lead_from_the_topics_to_the_served_marts(
     assert not (tmp_path / "gold").exists()
 
     tonearm("compact", "auth", *lake)
-    compacted = tmp_path / "silver" / "fact_auth_events_by_date"
-    first_folders = VersionedTable(spark, str(compacted)).folders()
-    tonearm("compact", "auth", *lake)
+    logins = f"{tmp_path}/silver/fact_auth_events"
+    compacted = VersionedTable(spark, f"{logins}_by_date").read()
+    assert_same(compacted.drop("event_date"), spark.read.parquet(logins))
+
+    mart = f"{tmp_path}/elsewhere/conversion_rates"
+    first_folders = VersionedTable(spark, mart).folders()
+    tonearm("gold", *lake, *elsewhere)
     capsys.readouterr()
-    tonearm("superseded", compacted, "--keep", 1)
+    tonearm("superseded", mart, "--keep", 1)
     assert capsys.readouterr().out.split() == sorted(first_folders)
 
 
@@ -55,10 +59,10 @@ def test_maintenance_commands_store_from_bronze_and_then_add_the_topic(
         tonearm(*command, *history, *topic, *extra)
 
     merged = spark.read.parquet(str(tmp_path / "silver" / "unique_listens"))
-    daily = VersionedTable(spark, str(tmp_path / "gold" / "daily_listens" / "table")).read()
-    views = VersionedTable(spark, str(tmp_path / "silver" / "fact_page_view_events_by_date")).read()
-    assert_same(merged.drop("week"), run_sql(data, definition("fact_listens_merge")))
-    assert_same(daily.drop("history_count"), run_sql(data, definition("gold_daily_incremental_refresh")))
+    daily = VersionedTable(spark, f"{tmp_path}/gold/daily_listens").read()
+    views = VersionedTable(spark, f"{tmp_path}/silver/fact_page_view_events_by_date").read()
+    assert_same(merged, run_sql(data, definition("fact_listens_merge")))
+    assert_same(daily, run_sql(data, definition("gold_daily_incremental_refresh")))
     backfilled = run_sql(data, "SELECT event_date, rows_after FROM ${silver_backfill_dates}")
     assert rows_of(views.groupBy("event_date").count()) == rows_of(backfilled)
 

@@ -74,7 +74,8 @@ def test_topics_meet_the_history_alike_in_any_order(folders, inbox, resume, name
     for part in (2, 0, 1):
         write_awkward_tables(inbox, part, 3)
         table = resume(job, lambda spark, _: Bronze(spark, folders["awkward"]), ArchivedTopics)
-    assert_same(table.read().drop("shard"), run_sql(folders["awkward"], definition(name)))
+    found = table.read().drop("shard", "arrived_ms")
+    assert_same(found, run_sql(folders["awkward"], definition(name)))
 
 
 def assert_one_copy_of_each_timely_listen(found, folder):
@@ -99,7 +100,10 @@ def test_each_timely_listen_is_kept_once_across_restarts(inbox, resume):
 
 
 @pytest.mark.parametrize("job", [timely.dedupe_listens, timely.daily_listens])
-def test_a_wrong_clock_drops_nothing_and_old_state_is_forgotten(spark, inbox, lake, resume, job):
+def test_a_wrong_clock_drops_nothing_and_old_state_is_forgotten(
+    spark, settings, inbox, lake, resume, job
+):
+    settings({"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"})
     later = MONDAY + 10 * DAY_MS
     deliveries = [
         [(MONDAY + DAY_MS, MONDAY), (MONDAY + 365 * DAY_MS, MONDAY)],
@@ -113,7 +117,8 @@ def test_a_wrong_clock_drops_nothing_and_old_state_is_forgotten(spark, inbox, la
     table = resume(job, lambda spark, folder: ArchivedTopics(spark, folder, files_per_batch=1))
 
     untimely = spark.read.parquet(f"{lake.live}/untimely/listen_events").select("ts")
-    states = [state for query in resume.queries.values() for state in query.lastProgress.stateOperators]
+    reports = [query.lastProgress for query in resume.queries.values()]
+    states = [state for report in reports for state in report.stateOperators]
     assert table.read().count() == 3
     assert rows_of(untimely) == [(0,), (MONDAY + 365 * DAY_MS,)]
     assert [state.numRowsTotal for state in states] == [1]

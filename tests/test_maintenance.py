@@ -4,13 +4,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.awkward import write_awkward_tables
+from tests.awkward import GREATEST_LONG, write_awkward_tables
 from tests.builders import data_files, deliver_messages, events, message, ms
-from tests.compare import assert_same, rows_of
+from tests.compare import assert_same, rows_of, run_sql
 from tonearm.jobs import compaction
 from tonearm.jobs.backfill import rebuild_dates, store_fact_by_date
 from tonearm.jobs.merge import merge_listens
 from tonearm.jobs.refresh import refresh_daily_listens, store_daily_listens
+from tonearm.queries.definitions import definition
 from tonearm.schemas import LISTEN, PAGE_VIEW
 from tonearm.sources.tables import Bronze, read_silver
 from tonearm.sources.topics import ArchivedTopics
@@ -54,6 +55,7 @@ def test_a_refresh_counts_each_message_once_and_spares_other_dates(spark, inbox,
         refresh_with(TIMES[0])
     assert refresh_with() == [DAYS[0]]
     assert refresh_with(TIMES[0], TIMES[2]) == [DAYS[0], DAYS[2]]
+    assert refresh_with() == []
 
     assert rows_of(mart.read().select("event_date", "listen_count", "refreshed")) == [
         (DAYS[0], 3, True),
@@ -65,6 +67,15 @@ def test_a_refresh_counts_each_message_once_and_spares_other_dates(spark, inbox,
         store_daily_listens(history, lake.gold)
 
 
+def test_refreshing_with_a_growing_topic_equals_one_refresh(spark, folders, inbox, lake):
+    mart = store_daily_listens(Bronze(spark, folders["awkward"]).listens, lake.gold)
+    for part in range(3):
+        write_awkward_tables(inbox, part, 3)
+        refresh_daily_listens(ArchivedTopics(spark, inbox).read(LISTEN), lake.gold)
+    sql = definition("gold_daily_incremental_refresh")
+    assert_same(mart.read(), run_sql(folders["awkward"], sql))
+
+
 def test_a_backfill_replaces_exactly_its_dates(spark, lake):
     def views(*times):
         return events(spark, PAGE_VIEW, "userId ts", *[(1, ts) for ts in times])
@@ -100,13 +111,11 @@ def test_compaction_keeps_exactly_the_committed_rows_in_one_file_per_date(spark,
 
 @pytest.fixture
 def appended(spark, lake):
-    """A function that stores numbered rows of one date in a number of files and reads them."""
+    """A function that appends numbered rows of one time in a number of files and reads all."""
 
-    def store(rows: int, files: int):
-        numbers = spark.range(rows, numPartitions=files)
-        numbers.select(F.lit(TIMES[0]).alias("ts"), F.xxhash64("id").alias("noise")).write.parquet(
-            lake.silver
-        )
+    def store(rows: int, files: int, ts: int | None = TIMES[0]):
+        columns = [F.lit(ts).cast("long").alias("ts"), F.xxhash64("id").alias("noise")]
+        spark.range(rows, numPartitions=files).select(columns).write.parquet(lake.silver, "append")
         return spark.read.parquet(lake.silver)
 
     return store
@@ -126,9 +135,25 @@ def test_compaction_is_not_misled_by_the_overhead_of_tiny_files(lake, appended):
 
 
 def test_readers_are_not_switched_to_a_compaction_that_lost_rows(lake, appended, monkeypatch):
-    rows = appended(10, 2)
-    table = compaction.compact_by_date(rows, lake.gold)
-    monkeypatch.setattr(compaction, "_one_task_per_file", lambda rows, *_: rows.limit(9))
+    table = compaction.compact_by_date(appended(10, 2), lake.gold)
+    monkeypatch.setattr(compaction, "_dealt_into_files", lambda rows, *_: rows.limit(14))
     with pytest.raises(compaction.CompactionError):
-        compaction.compact_by_date(rows, lake.gold)
+        compaction.compact_by_date(appended(5, 1), lake.gold)
     assert table.read().count() == 10
+
+
+def test_a_later_compaction_rewrites_only_the_dates_that_have_grown(lake, appended):
+    appended(3, 1, None)
+    appended(5, 2, TIMES[0])
+    first_rows = appended(4, 2, TIMES[1])
+    spared = compaction.compact_by_date(first_rows, lake.gold).folders([DAYS[1]])
+    appended(1, 1, GREATEST_LONG)
+    rows = appended(2, 1, TIMES[1] - 1)
+    for _ in range(2):
+        table = compaction.compact_by_date(rows, lake.gold)
+
+    counts = rows_of(table.read().groupBy("event_date").count())
+    assert counts == [(None, 4), (DAYS[0], 7), (DAYS[1], 4)]
+    assert (table.folders([DAYS[1]]), table.current().number) == (spared, 2)
+    with pytest.raises(compaction.CompactionError, match="lack rows"):
+        compaction.compact_by_date(first_rows, lake.gold)

@@ -8,7 +8,7 @@ import pytest
 
 from tests.compare import rows_of, run_sql
 from tonearm.operators import overlap_tiles
-from tonearm.operators.graphs import connected_components
+from tonearm.operators.graphs import connected_components, page_rank
 from tonearm.operators.similarity import most_similar
 from tonearm.queries.listening import artist_flow_rank
 
@@ -28,30 +28,38 @@ def test_components_are_exact_for_long_chains_hubs_and_loops(spark):
     assert rows_of(found) == [(node, least) for node, least in labels if node != least]
 
 
+def plain_page_rank(nodes: set, edges: Counter, iterations: int) -> dict:
+    leaving = Counter(source for source, _ in edges.elements())
+    ranks = dict.fromkeys(nodes, 1 / len(nodes))
+    for _ in range(iterations):
+        stranded = sum(rank for node, rank in ranks.items() if not leaving[node])
+        sent = dict.fromkeys(nodes, stranded / len(nodes))
+        for (source, target), weight in edges.items():
+            sent[target] += ranks[source] * weight / leaving[source]
+        ranks = {node: 0.15 / len(nodes) + 0.85 * sent[node] for node in nodes}
+    return {node: pytest.approx(rank, rel=1e-10) for node, rank in sorted(ranks.items())}
+
+
 @pytest.mark.parametrize("data", ["small", "awkward"])
 def test_flow_rank_equals_twenty_plain_iterations(spark, folders, data):
     sql = "SELECT DISTINCT userId, sessionId, ts, artist FROM listen_events"
     plays = [play for play in rows_of(run_sql(folders[data], sql)) if None not in play]
     edges = Counter((a[3], b[3]) for a, b in pairwise(plays) if a[:2] == b[:2] and a[3] != b[3])
-    artists = {play[3] for play in plays}
-    leaving, arriving = Counter(), Counter()
-    for (source, target), weight in edges.items():
-        leaving[source] += weight
-        arriving[target] += weight
-    ranks = dict.fromkeys(artists, 1 / len(artists))
-    for _ in range(20):
-        stranded = sum(rank for artist, rank in ranks.items() if not leaving[artist])
-        sent = dict.fromkeys(artists, stranded / len(artists))
-        for (source, target), weight in edges.items():
-            sent[target] += ranks[source] * weight / leaving[source]
-        ranks = {artist: 0.15 / len(artists) + 0.85 * sent[artist] for artist in artists}
-
+    arriving = Counter(target for _, target in edges.elements())
+    ranks = plain_page_rank({play[3] for play in plays}, edges, 20)
     assert rows_of(artist_flow_rank(spark, folders[data])) == [
-        (artist, pytest.approx(ranks[artist], rel=1e-10), arriving[artist])
-        for artist in sorted(artists)
+        (artist, rank, arriving[artist]) for artist, rank in ranks.items()
     ]
 
 
+def test_dangling_and_isolated_nodes_share_their_rank_evenly(spark):
+    edges = Counter({(0, 1): 3, (1, 0): 1, (1, 2): 2, (0, 3): 1, (4, 2): 5})
+    weighted = [(*edge, weight) for edge, weight in edges.items()]
+    frame = spark.createDataFrame(weighted, "source long, target long, weight long")
+    found = page_rank(spark.range(6).toDF("node"), frame, iterations=7, damping=0.85)
+    assert rows_of(found) == list(plain_page_rank(set(range(6)), edges, 7).items())
+
+
 def brute_force_partners(memberships, count, min_shared):
     groups = defaultdict(set)
     for group, item in memberships:

@@ -4,18 +4,13 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import rows_of
+from tests.compare import final_plan, rows_of
 from tonearm.operators.dedupe import drop_nearby_copies, least_per_key
 from tonearm.operators.joins import lookup
 from tonearm.operators.quantiles import exact_median
 from tonearm.operators.ranking import most_frequent, numbered, top_per_key
 
 
-def final_plan(frame) -> str:
-    frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 def test_lookup_matches_null_keys_and_keeps_the_keys_once(spark):
     left = spark.createDataFrame([(None, 1), ("a", 2), ("b", 3)], "key string, x long")
     right = spark.createDataFrame([(None, 10), ("a", 20)], "key string, y long")

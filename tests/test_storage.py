@@ -12,6 +12,7 @@ from tests.compare import rows_of
 from tonearm.storage.appends import KeyedFolder
 from tonearm.storage.scratch import CHECKPOINT_SETTING, materialize, shared_folder
 from tonearm.storage.versions import VersionedTable, replace_table
+from tonearm.streaming.upserts import upsert
 
 MONDAY, TUESDAY = date(2026, 1, 5), date(2026, 1, 6)
 
@@ -62,10 +63,10 @@ def test_the_slower_of_two_writers_fails(spark, table):
 
 def test_a_batch_is_merged_once_and_a_lost_checkpoint_is_noticed(spark, table):
     for batch_id in (0, 1, 2, 2):
-        VersionedTable(spark, table.path).merge(days(spark, (MONDAY, 10)), add_up, batch_id)
+        upsert(VersionedTable(spark, table.path), days(spark, (MONDAY, 10)), add_up, batch_id)
     assert rows_of(table.read([MONDAY])) == [(MONDAY, 31)]
     with pytest.raises(ValueError, match="checkpoint"):
-        table.merge(days(spark, (MONDAY, 10)), add_up, 0)
+        upsert(table, days(spark, (MONDAY, 10)), add_up, 0)
 
 
 def test_only_folders_that_no_kept_version_uses_are_superseded(spark, table):
@@ -83,12 +84,13 @@ def test_opening_a_missing_table_fails(spark, tmp_path):
 
 def test_a_keyed_folder_completes_an_insert_that_was_killed_half_way(spark, tmp_path):
     rows = days(spark, (None, None), (MONDAY, 1), (TUESDAY, 2))
-    folder = KeyedFolder(spark, str(tmp_path), rows.schema, ["day", "n"], ["day"])
+    folder = KeyedFolder(spark, str(tmp_path), rows.schema, ["day", "n"], time="n")
     folder.insert_unseen(rows)
     # What a killed job leaves: some files in place, and a finished task's files still staged.
     staged = tmp_path / "_temporary" / "0" / "task_202601010000_0001_m_000000"
     staged.mkdir(parents=True)
-    shutil.move(tmp_path / f"day={TUESDAY}", staged)
+    shutil.move(max(data_files(tmp_path)), staged)
+    assert folder.read().count() < rows.count()
 
     folder.insert_unseen(rows)
     assert rows_of(folder.read()) == rows_of(rows)

@@ -1,4 +1,4 @@
-"""The sliced operators against brute force, with slices narrow enough to be crossed often."""
+"""The ordered operators against brute force."""
 
 import random
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.awkward import GREATEST_LONG, LEAST_LONG
 from tests.compare import rows_of
+from tonearm.operators.skew import HOT_KEY_SETTING, Keys
 from tonearm.operators.timelines import (
     Direction,
     as_of,
@@ -22,12 +23,18 @@ def points(seed: int, size: int = 300) -> list[tuple[int, int]]:
     return sorted(drawn | {(1, LEAST_LONG), (1, GREATEST_LONG), (4 + seed, 0)})
 
 
+@pytest.fixture(params=[0, 100, 10_000], ids=["all hot", "one hot", "none hot"])
+def hot_keys(request, settings):
+    """Each mix of hot and ordinary keys, with the hot ones cut into many ranges."""
+    coalescing = "spark.sql.adaptive.coalescePartitions.enabled"
+    settings({HOT_KEY_SETTING: str(request.param), coalescing: "false"})
+
+
 @pytest.mark.parametrize("direction", Direction)
-@pytest.mark.parametrize("slice_width", [1, 16, 10_000])
-def test_neighbours_are_those_of_one_sorted_timeline(spark, direction, slice_width):
+def test_neighbours_are_those_of_one_sorted_timeline(spark, hot_keys, direction):
     rows = points(1)
-    frame = spark.createDataFrame(rows, "key long, ts long")
-    found = with_neighbour(frame, ["key"], ["ts"], ["ts"], direction, slice_width)
+    frame = spark.createDataFrame(rows + rows[::3], "key long, ts long")
+    found = with_neighbour(frame, Keys.of(frame, "key"), ["ts"], direction)
 
     def neighbour(key, ts):
         beyond = [t for k, t in rows if k == key and (t - ts) * direction.value > 0]
@@ -37,16 +44,16 @@ def test_neighbours_are_those_of_one_sorted_timeline(spark, direction, slice_wid
     assert rows_of(found.select("key", "ts", F.col("neighbour.ts").alias("other"))) == expected
 
 
-@pytest.mark.parametrize("slice_width", [1, 16, 10_000])
-def test_as_of_finds_the_nearest_fact_on_each_side(spark, slice_width):
-    probes, facts = [(1, None), *points(2)], points(3, size=30)
+def test_as_of_finds_the_least_value_of_the_nearest_facts_on_each_side(spark, hot_keys):
+    probes, facts = [(1, None), *sorted(points(2) + points(2)[::9])], points(3, size=30)
+    valued = [(key, ts, value) for key, ts in facts for value in (ts, GREATEST_LONG)]
+    frame = spark.createDataFrame(probes, "key long, ts long")
     found = as_of(
-        spark.createDataFrame(probes, "key long, ts long"),
-        spark.createDataFrame(facts, "key long, ts long").withColumn("value", F.col("ts")),
-        ["key"],
+        frame,
+        spark.createDataFrame(valued, "key long, ts long, value long"),
+        Keys.of(frame, "key"),
         "value",
         {"before": Direction.BACKWARD, "after": Direction.FORWARD},
-        slice_width,
     )
 
     def nearest(key, ts):

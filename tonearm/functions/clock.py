@@ -26,8 +26,14 @@ def midnight_ms(day: date) -> int:
     return (day - date(1970, 1, 1)).days * DAY_MS
 
 
+def span_of_dates(first: date, last: date) -> tuple[int, int]:
+    """Bounds on the instants of a range of dates, which before 1970 begin a second early."""
+    return midnight_ms(first) - SECOND_MS, midnight_ms(last) + DAY_MS
+
+
 FIRST_CALENDAR_MS = midnight_ms(date.min)
 LAST_CALENDAR_MS = midnight_ms(date.max) + DAY_MS - 1
+OFF_CALENDAR_SPANS = ((_LEAST_LONG, FIRST_CALENDAR_MS - 1), (LAST_CALENDAR_MS + 1, _GREATEST_LONG))
 
 
 def _column(value: Column | str) -> Column:
@@ -114,11 +120,16 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
-def storage_week(ms: Column | str = "ts") -> Column:
-    """The week under which an instant is filed.
+def storage_date(ms: Column | str = "ts") -> Column:
+    """The date under which an instant is filed.
 
-    Instants off the calendar go to its first or last week, and null to the first, so that the
-    week is never null and never decreases as the instant grows.
+    Instants off the calendar go to its first or last day, and null to the first, so that the
+    date is never null and never decreases as the instant grows.
     """
     nearest = F.least(F.greatest(_column(ms), F.lit(FIRST_CALENDAR_MS)), F.lit(LAST_CALENDAR_MS))
-    return week_start(date_of_second(_truncating_div(nearest, SECOND_MS)))
+    return date_of_second(_truncating_div(nearest, SECOND_MS))
+
+
+def storage_week(ms: Column | str = "ts") -> Column:
+    """The Monday of the week under which an instant is filed."""
+    return week_start(storage_date(ms))

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonearm.functions.clock import DAY_MS, SECOND_MS, event_date, midnight_ms
+from tonearm.functions.clock import event_date, span_of_dates
 from tonearm.plans.events import comes_from, stacked
 from tonearm.plans.silver import fact
 from tonearm.schemas import EventKind
@@ -34,7 +34,7 @@ def rebuild_dates(
     table = VersionedTable(events.sparkSession, path)
     before = table.read()
     # The range on `ts` lets the scan skip row groups; the one on the date is exact.
-    roughly = F.col("ts").between(midnight_ms(first) - SECOND_MS, midnight_ms(last) + DAY_MS)
+    roughly = F.col("ts").between(*span_of_dates(first, last))
     rows = _dated_fact(events.where(roughly), kind).where(F.col("event_date").between(first, last))
     table.overwrite(rows, [first + timedelta(days) for days in range((last - first).days + 1)])
     return (

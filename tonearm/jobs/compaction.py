@@ -1,6 +1,8 @@
 """Compaction of the many small files that a stream appends into a fact partitioned by date."""
 
-from dataclasses import dataclass
+import math
+from collections.abc import Collection
+from dataclasses import dataclass, replace
 from datetime import date
 from itertools import accumulate
 
@@ -8,8 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonearm.functions.clock import event_date
+from tonearm.functions.clock import OFF_CALENDAR_SPANS, event_date, span_of_dates
 from tonearm.operators.joins import lookup
+from tonearm.operators.pruning import within_ranges
 from tonearm.storage.versions import VersionedTable
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -26,57 +29,68 @@ class _Size:
     files: int
 
 
+_Sizes = dict[date | None, _Size]
+
+
 def compact_by_date(
     appended: DataFrame, path: str, target_bytes: int = TARGET_FILE_BYTES
 ) -> VersionedTable:
-    """Rewrite a fact, as read from its files, into files of about `target_bytes` per date.
+    """Rewrite an append-only fact, as read from its files, into files of about `target_bytes`.
 
-    Readers are switched to the result only after its rows have been counted date by date. The
-    appended files are left alone, since their stream still owns them.
+    Only the dates that have gained rows since the last compaction are rewritten. Readers are
+    switched to the result after its rows have been counted date by date. The appended files are
+    left alone, since their stream still owns them.
     """
     rows = appended.withColumn("event_date", event_date())
     table = VersionedTable.open_or_create(rows.sparkSession, path, rows.schema, "event_date")
-    source = _sizes(rows)
-    draft = table.stage(_one_task_per_file(rows, source, target_bytes))
-    written = _sizes(table.read(version=draft))
-
+    source, compacted = _sizes(rows), table.current().progress
+    counts = _row_counts(source)
+    if any(counts.get(day, 0) < count for day, count in compacted.items()):
+        raise CompactionError(f"The appended files lack rows that {path} holds")
+    grown = {day: size for day, size in source.items() if size.rows != compacted.get(str(day))}
+    if not grown:
+        return table
+
+    dates = list(grown)
+    draft = table.stage(_dealt_into_files(_of_dates(rows, dates), grown, target_bytes), dates)
+    written = _sizes(table.read(dates, draft))
     # Tiny files compress so badly that they can promise several files where one will do.
     oversplit = {
-        day: size for day, size in written.items() if size.files > 1 + 4 * size.bytes // target_bytes
+        day: size
+        for day, size in written.items()
+        if size.files > 1 + 4 * size.bytes // target_bytes
     }
     if oversplit:
-        again = _one_task_per_file(table.read(list(oversplit), draft), oversplit, target_bytes)
+        again = _dealt_into_files(table.read(list(oversplit), draft), oversplit, target_bytes)
         draft = table.stage(again, list(oversplit), draft)
-        written = _sizes(table.read(version=draft))
+        written = _sizes(table.read(dates, draft))
 
-    if _row_counts(written) != _row_counts(source):
+    if _row_counts(written) != _row_counts(grown):
         raise CompactionError(f"Row counts differ after compaction; {path} was not switched")
-    table.commit(draft)
+    table.commit(replace(draft, progress=counts))
     return table
 
 
 def describe_dates(listens: DataFrame) -> DataFrame:
     """Rows, listeners, listening time and data files per date of a compacted listen fact."""
-    per_user = listens.groupBy("event_date", "userId", "_metadata.file_name").agg(
-        F.count("*").alias("rows"), F.sum("duration").alias("seconds")
-    )
-    return per_user.groupBy("event_date").agg(
-        F.sum("rows").alias("row_count"),
+    return listens.groupBy("event_date").agg(
+        F.count("*").alias("row_count"),
         F.count_distinct("userId").alias("user_count"),
-        F.sum("seconds").alias("listening_seconds"),
-        F.count_distinct("file_name").alias("file_count"),
+        F.sum("duration").alias("listening_seconds"),
+        F.count_if(F.col("_metadata.row_index") == 0).alias("file_count"),
     )
 
 
-def _row_counts(sizes: dict[date | None, _Size]) -> dict[date | None, int]:
-    return {day: size.rows for day, size in sizes.items()}
+def _row_counts(sizes: _Sizes) -> dict[str, int]:
+    return {str(day): size.rows for day, size in sizes.items()}
 
 
-def _sizes(rows: DataFrame) -> dict[date | None, _Size]:
+def _sizes(rows: DataFrame) -> _Sizes:
     """One entry per date. A file that holds several dates is shared out by their rows."""
-    share = F.col("rows") / F.sum("rows").over(Window.partitionBy("file_path"))
+    share = F.col("rows") / F.sum("rows").over(Window.partitionBy("file"))
+    file = F.xxhash64("_metadata.file_path").alias("file")
     per_date = (
-        rows.groupBy("event_date", "_metadata.file_path", "_metadata.file_size")
+        rows.groupBy("event_date", file, "_metadata.file_size")
         .agg(F.count("*").alias("rows"))
         .withColumn("bytes", F.col("file_size") * share)
         .groupBy("event_date")
@@ -85,25 +99,36 @@ def _sizes(rows: DataFrame) -> dict[date | None, _Size]:
     return {day: _Size(*size) for day, *size in per_date.collect()}
 
 
-def _one_task_per_file(
-    rows: DataFrame, sizes: dict[date | None, _Size], target_bytes: int
-) -> DataFrame:
-    """Give each date as many tasks as it should have files, and deal its rows out evenly."""
+def _of_dates(rows: DataFrame, dates: Collection[date | None]) -> DataFrame:
+    """At least the rows of `dates`, selected so that the scan skips files without any."""
+    spans = [span_of_dates(day, day) for day in dates if day]
+    if None in dates:
+        spans += OFF_CALENDAR_SPANS
+    return rows.where(within_ranges("ts", spans, or_null=None in dates))
+
+
+def _dealt_into_files(rows: DataFrame, sizes: _Sizes, target_bytes: int) -> DataFrame:
+    """The rows of the dates in `sizes`, each date spread over as many tasks as it needs files.
+
+    Small dates share a task, which writes one file for each of them.
+    """
+    spark = rows.sparkSession
     files = [max(1, round(size.bytes / target_bytes)) for size in sizes.values()]
-    *first_tasks, tasks = accumulate(files, initial=0)
+    full_tasks = math.ceil(sum(size.bytes for size in sizes.values()) / target_bytes)
+    tasks = max(*files, full_tasks, spark.sparkContext.defaultParallelism)
+    # One row per date, so the calendar bounds this broadcast.
     plan = pa.table(
         {
             "event_date": pa.array(list(sizes), pa.date32()),
-            "first_task": pa.array(first_tasks, pa.int32()),
+            "last_file": pa.array(accumulate(files), pa.int32()),
             "files": pa.array(files, pa.int32()),
         }
     )
     # A row's place in its file separates even identical rows, and is the same in a retried task.
     placed = rows.withColumn("place", F.hash("_metadata.file_name", "_metadata.row_index"))
-    task = F.col("first_task") + F.pmod("place", "files")
     return (
-        lookup(placed, F.broadcast(rows.sparkSession.createDataFrame(plan)), ["event_date"])
-        .select(*rows.columns, task.alias("task"))
-        .repartitionById(max(tasks, 1), "task")
-        .drop("task")
+        lookup(placed, F.broadcast(spark.createDataFrame(plan)), ["event_date"])
+        .select(*rows.columns, (F.col("last_file") - F.pmod("place", "files")).alias("file"))
+        .repartitionById(tasks, F.col("file") % tasks)
+        .drop("file")
     )

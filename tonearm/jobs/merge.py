@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonearm.functions.clock import storage_week
-from tonearm.operators.dedupe import least_per_key
+from tonearm.operators.ranking import top_per_key
 from tonearm.plans.events import having
 from tonearm.schemas import LISTEN_ATTRIBUTES, LISTEN_KEY
 from tonearm.storage.appends import KeyedFolder
@@ -13,12 +12,15 @@ from tonearm.storage.appends import KeyedFolder
 def merge_listens(listens: DataFrame, path: str, origin: str) -> KeyedFolder:
     """Insert the listens that the table lacks, labelled with `origin`, and change no stored row.
 
-    The table is partitioned by the week of the event, so a merge searches only the weeks that
-    it brings listens for, however late they are.
+    Of several rows of one listen, the least by its attributes is taken. A merge searches only the
+    stored times that it brings listens for, however late they are.
     """
-    rows = least_per_key(having(listens, "userId"), LISTEN_KEY, LISTEN_ATTRIBUTES).withColumns(
-        {"origin": F.lit(origin), "week": storage_week()}
+    # With the time first, the sort that finds the copies is also the one that the files need.
+    keys = list(dict.fromkeys(["ts", *LISTEN_KEY]))
+    order = [F.asc_nulls_last(name) for name in LISTEN_ATTRIBUTES]
+    rows = top_per_key(having(listens, "userId"), keys, order, 1, "copy").select(
+        *LISTEN_KEY, *LISTEN_ATTRIBUTES, F.lit(origin).alias("origin")
     )
-    table = KeyedFolder(listens.sparkSession, path, rows.schema, LISTEN_KEY, ["week"])
+    table = KeyedFolder(listens.sparkSession, path, rows.schema, keys, time="ts")
     table.insert_unseen(rows)
     return table

@@ -1,61 +1,73 @@
 """A daily listen mart that is kept current by rewriting only the days that get new listens.
 
-The folder holds the mart in `table`, and in `messages` a ledger of the messages counted so far.
-A day's count is its count from the history plus its entries in the ledger. Both steps of a
-refresh can be repeated, so neither a crash nor a second delivery of a message counts it twice.
+Each version of the mart records the last offset of every topic partition that it has counted.
+Counts and offsets are committed together, so neither a crash nor a second refresh with the same
+messages counts one of them twice.
 """
 
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonearm.operators.joins import union_all
 from tonearm.plans.events import dated
-from tonearm.schemas import LISTEN, MESSAGE_KEY
+from tonearm.schemas import LISTEN
 from tonearm.sources.topics import decode
-from tonearm.storage.appends import KeyedFolder, cached, is_one_of, partition_values
-from tonearm.storage.files import Files, join
-from tonearm.storage.versions import VersionedTable, replace_table
+from tonearm.storage.versions import VersionedTable
 
+_USER_DAY = ("userId", "event_date")
 
-def store_daily_listens(listens: DataFrame, folder: str) -> VersionedTable:
+
+def _daily_counts(listens: DataFrame, refreshed: bool) -> DataFrame:
+    counts = dated(listens).groupBy(*_USER_DAY).agg(F.count("sessionId").alias("listen_count"))
+    return counts.withColumn("refreshed", F.lit(refreshed))
+
+
+def _add_up(counts: DataFrame) -> DataFrame:
+    totals = counts.groupBy(*_USER_DAY).agg(F.sum("listen_count").alias("listen_count"))
+    return totals.withColumn("refreshed", F.lit(True))
+
+
+def store_daily_listens(listens: DataFrame, path: str) -> VersionedTable:
     """Store each user's listens that have a session per day, partitioned by `event_date`."""
-    if Files(listens.sparkSession).exists(join(folder, "messages")):
-        # A newer history may hold the ledger's messages too, and they would count twice.
-        raise FileExistsError(f"The mart in {folder} has been refreshed; rebuild it in a new folder")
-    counts = (
-        dated(listens)
-        .groupBy("userId", "event_date")
-        .agg(
-            F.count("sessionId").alias("listen_count"),
-            F.lit(False).alias("refreshed"),
-            F.count("sessionId").alias("history_count"),
-        )
-    )
-    return replace_table(counts, join(folder, "table"), "event_date")
-
-
-def refresh_daily_listens(messages: DataFrame, folder: str) -> list[date]:
-    """Add raw listen messages to the stored mart, and return the dates that were rewritten."""
-    spark = messages.sparkSession
-    mart = VersionedTable(spark, join(folder, "table"))
-    listens = dated(decode(messages, LISTEN, ["userId", "sessionId", "ts"], keep=MESSAGE_KEY))
-    entries = listens.select(*MESSAGE_KEY, "userId", "sessionId", "event_date")
-    ledger = KeyedFolder(spark, join(folder, "messages"), entries.schema, MESSAGE_KEY, ["event_date"])
-    with cached(entries.distinct()) as new:
-        dates = sorted(partition_values(new, "event_date"))
-        ledger.insert_unseen(new)
-
-    history = F.coalesce(F.sum("history_count"), F.lit(0))
-    counts = (
-        union_all([mart.read(dates), ledger.read().where(is_one_of("event_date", dates))])
-        .groupBy("userId", "event_date")
-        .agg(
-            (history + F.count("sessionId")).alias("listen_count"),
-            F.lit(True).alias("refreshed"),
-            history.alias("history_count"),
-        )
-    )
-    mart.overwrite(counts, dates)
-    return dates
+    counts = _daily_counts(listens, refreshed=False)
+    mart = VersionedTable.open_or_create(listens.sparkSession, path, counts.schema, "event_date")
+    if mart.current().progress:
+        # A newer history may hold some of the topic's messages, and they would count twice.
+        raise FileExistsError(f"The mart in {path} has been refreshed; rebuild it in a new folder")
+    mart.overwrite(counts)
+    return mart
+
+
+def refresh_daily_listens(messages: DataFrame, path: str) -> list[date]:
+    """Add the new messages of the listen topic to the mart, and return the rewritten dates.
+
+    `messages` may begin anywhere at or before the last refresh, but must leave nothing out after
+    that: within a partition, an offset below one that was counted is taken for counted too.
+    """
+    mart = VersionedTable(messages.sparkSession, path)
+    counted = mart.current().progress
+    ends = messages.groupBy(F.col("partition_id").cast("string")).agg(F.max("msg_offset"))
+    grown = {
+        partition: end
+        for partition, end in ends.collect()
+        if partition not in counted or end > counted[partition]
+    }
+    if not grown:
+        return []
+    listens = decode(_between(messages, counted, grown), LISTEN, ["userId", "sessionId", "ts"])
+    return sorted(mart.merge(_daily_counts(listens, refreshed=True), _add_up, counted | grown))
+
+
+def _between(messages: DataFrame, after: Mapping[str, int], up_to: Mapping[str, int]) -> DataFrame:
+    """The messages between two offsets per partition. The topic may have grown beyond the end."""
+    position = F.array_position(F.lit(list(up_to)), F.col("partition_id").cast("string"))
+
+    def offset_in(offsets: Mapping[str, int]) -> Column:
+        listed = F.lit([offsets.get(partition) for partition in up_to]).cast("array<long>")
+        return F.get(listed, position.cast("int") - 1)
+
+    offset = F.col("msg_offset")
+    is_new = F.coalesce(offset > offset_in(after), F.lit(True))
+    return messages.where(is_new & (offset <= offset_in(up_to)))

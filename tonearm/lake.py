@@ -11,6 +11,7 @@ class Lake:
 
     bronze: str
     quarantine: str
+    repaired: str
     silver: str
     gold: str
     models: str

@@ -16,10 +16,11 @@ from tonearm.operators.joins import lookup, union_all
 from tonearm.operators.ranking import numbered, top_per_key
 from tonearm.plans.events import having
 from tonearm.schemas import SONG_KEY
-from tonearm.storage.scratch import materialize
+from tonearm.storage.scratch import materialize, materialize_counted
 
 # Everyone's taste weighs as much as this many of the user's own songs.
 PRIOR_SONGS = 50.0
+_INDICES_AT_ONCE = 10_000
 
 
 def recommend_songs(listens: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
@@ -30,45 +31,72 @@ def recommend_songs(listens: DataFrame, cutoff: date, count: int = 10) -> DataFr
     it is enough to go down each such ranking by `count` plus the songs that the user knows.
     """
     earlier = having(listens, "userId", *SONG_KEY).where(F.col("ts") < midnight_ms(cutoff))
-    known = materialize(earlier.select("userId", *SONG_KEY).distinct(), "known-songs")
-    songs = known.groupBy(*SONG_KEY).agg(F.count("*").alias("listeners"))
-    by_popularity = [F.desc("listeners"), *SONG_KEY]
-    songs = numbered(songs, by_popularity, "chart_index")
-    songs = numbered(songs, ["artist", "chart_index"], "shelf_index")
-    artists = songs.groupBy("artist").agg(
-        F.sum("listeners").alias("artist_listeners"),
-        F.min("shelf_index").alias("first"),
-        F.max("shelf_index").alias("last"),
-    )
+    known, total = materialize_counted(earlier.select("userId", *SONG_KEY).distinct(), "known")
+    songs = _catalogue(known)
+    tastes = _tastes(known, songs)
+    weight = F.col("listeners") * (F.col("affinity") + PRIOR_SONGS / max(total, 1))
+    users = _users(tastes, songs, weight, count)
 
-    def leaders(first: Column, last: Column) -> Column:
-        return F.explode(F.sequence(first, F.least(first + F.col("known") + count - 1, last)))
-
-    users = known.groupBy("userId").agg(F.count("*").alias("known"))
-    tastes = known.groupBy("userId", "artist").agg(F.count("*").alias("known"))
-    from_artists = lookup(tastes, artists, ["artist"]).select(
-        "userId",
-        (F.col("known") / F.col("artist_listeners")).alias("affinity"),
-        leaders(F.col("first"), F.col("last")).alias("shelf_index"),
-    )
-    from_charts = users.select(
-        "userId", F.lit(0.0).alias("affinity"), leaders(F.lit(0), F.lit(None)).alias("chart_index")
-    )
-    candidates = union_all(
-        [
-            lookup(from_artists, songs, ["shelf_index"]),
-            lookup(from_charts, songs, ["chart_index"]),
-            known.withColumn("is_known", F.lit(True)),
-        ]
-    )
-    weight = F.col("listeners") * (F.col("affinity") + PRIOR_SONGS / max(known.count(), 1))
+    from_artists = _leaders(lookup(tastes, users.drop("known"), ["userId"]), count, "shelf_index")
+    whole_chart = {"first": F.lit(0), "last": F.lit(None), "affinity": F.lit(0.0)}
+    from_chart = _leaders(users.withColumns(whole_chart), count, "chart_index")
+    offers = union_all(
+        [lookup(from_artists, songs, ["shelf_index"]), lookup(from_chart, songs, ["chart_index"])]
+    ).where(weight >= F.col("bar"))
     unheard = (
-        candidates.groupBy("userId", *SONG_KEY)
+        union_all([offers, lookup(known, songs, SONG_KEY).withColumn("is_known", F.lit(True))])
+        .groupBy("userId", "shelf_index")
         .agg(F.max(weight).alias("weight"), F.count("is_known").alias("times_known"))
         .where(F.col("times_known") == 0)
     )
-    best = top_per_key(unheard, ["userId"], [F.desc("weight"), *SONG_KEY], count, "list_position")
+    order = [F.desc("weight"), "shelf_index"]
+    best = top_per_key(unheard, ["userId"], order, count, "list_position").join(users, "userId")
     score = F.col("weight") / (F.col("known") + PRIOR_SONGS)
-    return best.join(users, "userId").select(
+    return lookup(best, songs, ["shelf_index"]).select(
         "userId", "list_position", *SONG_KEY, score.alias("score")
     )
+
+
+def _catalogue(known: DataFrame) -> DataFrame:
+    """Songs numbered by popularity twice: in one chart, and artist by artist as on a shelf."""
+    songs = known.groupBy(*SONG_KEY).agg(F.count("*").alias("listeners"))
+    charted = numbered(songs, [F.desc("listeners"), *SONG_KEY], "chart_index")
+    return numbered(charted, ["artist", "chart_index"], "shelf_index")
+
+
+def _tastes(known: DataFrame, songs: DataFrame) -> DataFrame:
+    """Per user and artist: the songs `known`, the `affinity`, and the artist's shelf range."""
+    artists = songs.groupBy("artist").agg(
+        F.sum("listeners").alias("artist_listeners"),
+        F.min("shelf_index").alias("first"),
+        F.max("shelf_index").alias("last"),
+    )
+    tastes = known.groupBy("userId", "artist").agg(F.count("*").alias("known"))
+    affinity = (F.col("known") / F.col("artist_listeners")).alias("affinity")
+    return materialize(
+        lookup(tastes, artists, ["artist"]).select("userId", "known", affinity, "first", "last"),
+        "tastes",
+    )
+
+
+def _users(tastes: DataFrame, songs: DataFrame, weight: Column, count: int) -> DataFrame:
+    """Per user: the songs `known`, and a weight `bar` that `count` new songs are sure to reach.
+
+    Whoever knows n songs of an artist has not heard one of the artist's first n + 1.
+    """
+    sure = tastes.withColumn("shelf_index", F.col("first") + F.col("known"))
+    sure = lookup(sure.where(F.col("shelf_index") <= F.col("last")), songs, ["shelf_index"])
+    bars = top_per_key(
+        sure.select("userId", weight.alias("bar")), ["userId"], [F.desc("bar")], count, "place"
+    ).where(F.col("place") == count)
+    totals = [F.sum("known").alias("known"), F.coalesce(F.max("bar"), F.lit(0.0)).alias("bar")]
+    return materialize(union_all([tastes, bars]).groupBy("userId").agg(*totals), "listeners")
+
+
+def _leaders(rankings: DataFrame, count: int, index: str) -> DataFrame:
+    """A row for each `index` of the first `known + count` in a ranking from `first` to `last`."""
+    end = F.least(F.col("first") + F.col("known") + count - 1, "last")
+    # In two steps, so that an account that knows most of the catalogue needs no huge array.
+    starts = F.sequence("first", end, F.lit(_INDICES_AT_ONCE))
+    indices = F.sequence(index, F.least(F.col(index) + _INDICES_AT_ONCE - 1, end))
+    return rankings.withColumn(index, F.explode(starts)).withColumn(index, F.explode(indices))

@@ -1,11 +1,13 @@
-"""Iterative graph algorithms. Every iteration is stored, so a lost executor repeats only one."""
+"""Iterative graph algorithms. They store their progress, so a lost executor repeats little."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonearm.operators.joins import lookup
-from tonearm.storage.appends import cached
-from tonearm.storage.scratch import materialize
+from tonearm.operators.joins import lookup, union_all
+from tonearm.storage.scratch import materialize, materialize_counted
+
+_POOL = -1
+_ITERATIONS_PER_WRITE = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -49,30 +51,43 @@ def _only_stars(links: DataFrame) -> bool:
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """Weighted PageRank of `nodes` (`node`) along `edges` (`source`, `target`, `weight`).
+    """Add to `nodes` (`node`) their PageRank `rank` along `edges` (`source`, `target`, `weight`).
 
-    Returns `node` and `rank`. Whatever is not passed along an edge, through damping or for lack
-    of an outgoing edge, is shared evenly. That share is one number per iteration, and it is
-    observed while the iteration is written, so it costs no pass of its own.
+    Nodes without an outgoing edge share their rank evenly. They are lumped into one extra node,
+    the pool, as in Ipsen and Selee, "PageRank Computation, with Special Attention to Dangling
+    Nodes" (2007). An iteration is then just a join and a sum, with no total to fetch in between.
+    """
+    nodes, size = materialize_counted(
+        nodes.withColumn("_id", F.monotonically_increasing_id()), "nodes"
+    )
+    links = materialize(_links_with_pool(nodes, edges, max(size, 1)), "links")
+    from_pool = F.col("source") == _POOL
+    sent = damping * F.col("rank") + F.when(from_pool, 1 - damping).otherwise(0.0)
+    ranks = links.where(from_pool).groupBy("target").agg(F.sum("share")).toDF("source", "rank")
+    for done in range(1, iterations + 1):
+        received = lookup(links, ranks, ["source"]).groupBy("target")
+        ranks = received.agg(F.sum(sent * F.col("share"))).toDF("source", "rank")
+        if done % _ITERATIONS_PER_WRITE == 0:
+            ranks = materialize(ranks, "ranks")
+    return nodes.join(ranks.toDF("_id", "rank"), "_id").drop("_id")
+
+
+def _links_with_pool(nodes: DataFrame, edges: DataFrame, size: int) -> DataFrame:
+    """The `share` of its rank that each `source` id sends to each `target` id.
+
+    The pool sends to every node, and receives a copy of all that the dangling nodes receive.
     """
-    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    shares = lookup(edges, totals, ["source"]).select(
-        "source", "target", (damping * F.col("weight") / F.col("total")).alias("share")
+    ids = nodes.select("node", "_id")
+    totals = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("total"))
+    ends = ids.join(totals, "node", "left")
+    leaving = lookup(edges, ends.toDF("source", "source_id", "total"), ["source"]).select(
+        "source_id", "target", (F.col("weight") / F.col("total")).alias("share")
     )
-    # An empty link from each node to itself keeps nodes that receive nothing in the result.
-    loops = nodes.select("node", "node", F.lit(0.0)).toDF(*shares.columns)
-    size = max(nodes.count(), 1)
-    ranks = nodes.select("node", F.lit(1 / size).alias("rank"))
-    with cached(shares.unionByName(loops).repartition("source")) as links:
-        for _ in range(iterations):
-            passed = Observation()
-            received = materialize(
-                links.join(ranks, F.col("source") == F.col("node"))
-                .groupBy(F.col("target").alias("node"))
-                .agg(F.sum(F.col("rank") * F.col("share")).alias("received"))
-                .observe(passed, F.sum("received").alias("total")),
-                "ranks",
-            )
-            even_share = (1 - (passed.get["total"] or 0.0)) / size
-            ranks = received.select("node", (F.col("received") + even_share).alias("rank"))
-    return ranks
+    evenly = ids.select(F.lit(_POOL), "node", F.lit(1 / size)).toDF(*leaving.columns)
+    target, is_dangling = F.col("target_id"), F.col("total").isNull()
+    receivers = F.when(is_dangling, F.array(target, F.lit(_POOL))).otherwise(F.array(target))
+    links = lookup(
+        union_all([leaving, evenly]), ends.toDF("target", "target_id", "total"), ["target"]
+    ).select(F.col("source_id").alias("source"), F.explode(receivers).alias("target"), "share")
+    # An empty link to itself keeps the pool among the ranks even if no node dangles.
+    return links.union(nodes.sparkSession.range(1).select(F.lit(_POOL), F.lit(_POOL), F.lit(0.0)))

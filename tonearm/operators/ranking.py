@@ -30,15 +30,20 @@ def most_frequent(value: str, count: str) -> Column:
     return F.min(F.when(F.col(value).isNotNull(), candidate))[value]
 
 
-def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 0 by `order`, with a parallel sort instead of a single window.
+def sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Cut the rows into ranges of `order` of about equal size, numbered in `_range`.
 
-    The sorted rows are stored, because a recomputed sort could split them differently.
+    `_id` grows from row to row. The result is stored, because a recomputed sort could cut the
+    rows differently.
     """
-    ordered = materialize(
-        rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()), "sorted"
-    ).withColumn("_range", F.shiftright("_id", _ROW_BITS))
-    sizes = dict(ordered.groupBy("_range").count().collect())
+    ordered = rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
+    return materialize(ordered, "sorted").withColumn("_range", F.shiftright("_id", _ROW_BITS))
+
+
+def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 0 by `order`, with a parallel sort instead of a single window."""
+    ranges = sorted_ranges(rows, order)
+    sizes = dict(ranges.groupBy("_range").count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
     start = F.lit(np.fromiter(starts, np.int64))[F.col("_range").cast("int")]
-    return ordered.select(*rows.columns, (start + F.col("_id") % (1 << _ROW_BITS)).alias(name))
+    return ranges.select(*rows.columns, (start + F.col("_id") % (1 << _ROW_BITS)).alias(name))

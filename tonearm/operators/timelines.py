@@ -1,8 +1,7 @@
-"""Ordered operations per key that never sort all rows of one key in one task.
+"""Ordered operations per key that never sort all rows of a hot key in one task.
 
-Each key's timeline is cut into slices of a fixed width. The ordered work is done slice by slice,
-in parallel. What has to cross from one slice to the next is at most two rows per slice, and only
-those meet in a window over the whole key.
+Ordinary keys take a plain window. The rows of hot keys are sorted in parallel, into ranges of equal
+size wherever in time they crowd, and only a summary of each range crosses to the next.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,8 +10,10 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonearm.functions.clock import HOUR_MS, floor_div, shifted
-from tonearm.operators.joins import union_all
+from tonearm.functions.clock import floor_div, shifted
+from tonearm.operators.joins import lookup, union_all
+from tonearm.operators.ranking import numbered, sorted_ranges
+from tonearm.operators.skew import Keys
 
 
 class Direction(Enum):
@@ -21,90 +22,87 @@ class Direction(Enum):
     BACKWARD = -1
     FORWARD = 1
 
+    def from_afar(self, name: str) -> Column:
+        """The order in which what lies this way comes first."""
+        return F.asc(name) if self is Direction.BACKWARD else F.desc(name)
+
 
 def with_neighbour(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    columns: Sequence[str],
-    direction: Direction,
-    slice_width: int = HOUR_MS,
+    rows: DataFrame, keys: Keys, order: Sequence[str], direction: Direction
 ) -> DataFrame:
-    """Add `neighbour`, a struct of `columns` from the key's previous or next row, or null.
+    """Each distinct row with `neighbour`, its key's previous or next row as a struct, or null.
 
-    This is `lag` or `lead`. Rows are ordered by `order`, nulls last, which must tell the rows of
-    a key apart. Its first column must be an integer that is never null.
+    Rows are ordered by `order`, nulls last, which must tell a key's distinct rows apart. Keys are
+    never null.
     """
-    ordering = [F.col(name).asc_nulls_last() for name in order]
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*ordering)
-    in_key = Window.partitionBy(*keys).orderBy(*ordering)
-    neighbour = F.lead(F.struct(*columns), direction.value)
-    ends_slice = F.col("neighbour").isNull()
-
-    sliced = rows.withColumn("_slice", floor_div(order[0], slice_width)).withColumns(
-        {
-            "neighbour": neighbour.over(in_slice),
-            "_begins_slice": F.lead(order[0], -direction.value).over(in_slice).isNull(),
-        }
+    ordering = [F.asc_nulls_last(name) for name in order]
+    itself = F.struct(*[name for name in rows.columns if name not in keys.columns])
+    in_key = Window.partitionBy(*keys.columns).orderBy(*ordering)
+    ordinary = (
+        keys.ordinary_rows(rows)
+        .withColumn("neighbour", F.lead(itself, direction.value).over(in_key))
+        .where(~F.col("neighbour").eqNullSafe(itself))
     )
-    across_slices = (
-        sliced.where(ends_slice | F.col("_begins_slice"))
-        .withColumn("_beyond", neighbour.over(in_key))
-        .where(ends_slice)
-        .select(*rows.columns, F.col("_beyond").alias("neighbour"))
-    )
-    return sliced.where(~ends_slice).select(*rows.columns, "neighbour").unionByName(across_slices)
+    if keys.hot is None:
+        return ordinary
+
+    placed = numbered(keys.hot_rows(rows).distinct(), [*keys.columns, *ordering], "_place")
+    next_to = (F.col("_place") - direction.value).alias("_place")
+    others = placed.select(next_to, *keys.columns, itself.alias("neighbour"))
+    hot = placed.join(others, ["_place", *keys.columns], "left").drop("_place")
+    return ordinary.unionByName(hot)
 
 
 def as_of(
-    probes: DataFrame,
-    facts: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    outputs: Mapping[str, Direction],
-    slice_width: int = HOUR_MS,
+    probes: DataFrame, facts: DataFrame, keys: Keys, value: str, outputs: Mapping[str, Direction]
 ) -> DataFrame:
     """Give each probe the `value` of its key's nearest fact, at the same `ts` or beyond it.
 
     `outputs` maps each new column to the direction in which to look; it is null if there is no
-    fact that way, or if the probe has no `ts`. Keys are never null, and `facts` has one non-null
-    value per key and non-null `ts`.
+    fact that way, or if the probe has no `ts`. Among facts at one `ts` the least value wins. Keys
+    are never null, and neither are the `ts` and `value` of a fact.
     """
-    timeline = union_all(
-        [
-            facts.select(*keys, "ts", F.col(value).alias("_value"), F.lit(False).alias("_probe")),
-            probes.withColumn("_probe", F.lit(True)),
-        ]
-    ).withColumn("_slice", F.coalesce(floor_div("ts", slice_width), F.lit(0)))
-    fact_ts = F.when(~F.col("_probe"), F.col("ts"))
-
-    leaving, entering, found = [], {}, []
+    facts = facts.select(*keys.columns, "ts", F.col(value).alias("_value"))
+    timeline = union_all([facts, probes])
+    nearest = {name: _nearest(keys.columns, direction) for name, direction in outputs.items()}
+    found = keys.ordinary_rows(timeline).withColumns(nearest).where(F.col("_value").isNull())
+    if keys.hot is not None:
+        moments = _resolved_moments(keys.hot_rows(timeline), keys.columns, outputs)
+        found = union_all([found, lookup(keys.hot_rows(probes), moments, ["ts", *keys.columns])])
+    timed = [F.when(F.col("ts").isNotNull(), F.col(name)).alias(name) for name in outputs]
+    return found.select(*probes.columns, *timed)
+
+
+def _nearest(partition: Sequence[str], direction: Direction) -> Column:
+    passed = (
+        Window.partitionBy(*partition)
+        .orderBy(direction.from_afar("ts"), F.desc_nulls_last("_value"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return F.last("_value", ignorenulls=True).over(passed)
+
+
+def _resolved_moments(
+    timeline: DataFrame, keys: Sequence[str], outputs: Mapping[str, Direction]
+) -> DataFrame:
+    """The `outputs` for each key and `ts`: from its own range if it has a fact, else carried in."""
+    moments = timeline.groupBy(*keys, "ts").agg(F.min("_value").alias("_value"))
+    moments, part = sorted_ranges(moments, [*keys, "ts"]), [*keys, "_range"]
+    fact_ts = F.when(F.col("_value").isNotNull(), F.col("ts"))
+    leaving, entering, resolved = [], {}, []
     for name, direction in outputs.items():
-        backward = direction is Direction.BACKWARD
-        towards_probe, outermost = (F.asc, F.max_by) if backward else (F.desc, F.min_by)
-        other_slices = (
+        outermost = F.max_by if direction is Direction.BACKWARD else F.min_by
+        other_ranges = (
             Window.partitionBy(*keys)
-            .orderBy(towards_probe("_slice"))
+            .orderBy(direction.from_afar("_range"))
             .rowsBetween(Window.unboundedPreceding, -1)
         )
-        own_slice = (
-            Window.partitionBy(*keys, "_slice")
-            .orderBy(towards_probe("ts"), "_probe")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
         carried = f"_carried_{name}"
         leaving.append(outermost("_value", fact_ts).alias(carried))
-        entering[carried] = F.last(carried, ignorenulls=True).over(other_slices)
-        nearest = F.last("_value", ignorenulls=True).over(own_slice)
-        found.append(F.when(F.col("ts").isNotNull(), F.coalesce(nearest, carried)).alias(name))
-
-    slices = timeline.groupBy(*keys, "_slice").agg(*leaving).withColumns(entering)
-    return (
-        timeline.join(slices, [*keys, "_slice"])
-        .select(*probes.columns, *found, "_probe")
-        .where("_probe")
-        .drop("_probe")
-    )
+        entering[carried] = F.last(carried, ignorenulls=True).over(other_ranges)
+        resolved.append(F.coalesce(_nearest(part, direction), carried).alias(name))
+    ranges = moments.groupBy(*part).agg(*leaving).withColumns(entering)
+    return moments.join(ranges, part).select(*keys, "ts", *resolved)
 
 
 def trailing_counts(events: DataFrame, keys: Sequence[str], span_ms: int, name: str) -> DataFrame:

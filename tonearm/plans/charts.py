@@ -36,26 +36,34 @@ def weekly_chart(listens: DataFrame, length: int = 10) -> DataFrame:
     """Each week's most played songs, with their position among all songs the week before.
 
     No week is ever sorted in full. The earlier position of a charted song is the number of songs
-    that stood at least as high, and that is a count which all tasks share.
+    that stood at least as high, and that is a count which all tasks share. Listeners are counted
+    in a second pass, for the charted songs only.
     """
     song_week = ["week_start", *SONG_KEY]
-    plays = materialize(
-        having(dated(listens), "sessionId", *SONG_KEY)
-        .groupBy(week_start("event_date").alias("week_start"), *SONG_KEY)
-        .agg(F.count("*").alias("play_count"), F.count_distinct("userId").alias("listeners")),
-        "weekly-plays",
+    heard = having(dated(listens), "sessionId", *SONG_KEY)
+    heard = heard.select(week_start("event_date").alias("week_start"), *SONG_KEY, "userId")
+    plays = materialize(heard.groupBy(*song_week).agg(F.count("*").alias("play_count")), "plays")
+    chart = materialize(
+        top_per_key(plays, ["week_start"], [_standing()], length, "chart_position"), "chart"
     )
-    chart = top_per_key(plays, ["week_start"], [_standing()], length, "chart_position")
-
-    wanted = chart.select(F.date_sub("week_start", 7).alias("week_start"), *SONG_KEY)
+    # What is broadcast below has at most `length` rows per calendar week.
+    charted = F.broadcast(chart.select(*song_week))
+    audience = (
+        heard.join(charted, song_week, "left_semi")
+        .groupBy(*song_week)
+        .agg(F.count_distinct("userId").alias("listeners"))
+    )
+    wanted = charted.withColumn("week_start", F.date_sub("week_start", 7))
     earlier = plays.join(wanted, song_week).select("week_start", _standing().alias("standing"))
+    next_week = F.date_add("week_start", 7).alias("week_start")
     previous = (
-        lookup(plays, earlier, ["week_start"])
+        plays.join(F.broadcast(earlier), "week_start")
         .where(_standing() <= F.col("standing"))
-        .groupBy(F.date_add("week_start", 7).alias("week_start"), "standing.song", "standing.artist")
+        .groupBy(next_week, "standing.song", "standing.artist")
         .agg(F.count("*").cast("int").alias("previous_position"))
     )
-    return chart.join(previous, song_week, "left").select(
+    entries = chart.join(audience, song_week).join(previous, song_week, "left")
+    return entries.select(
         "week_start", "chart_position", *SONG_KEY, "play_count", "listeners", "previous_position"
     )
 

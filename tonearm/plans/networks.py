@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tonearm.operators.graphs import connected_components, page_rank
 from tonearm.operators.joins import lookup
 from tonearm.operators.similarity import most_similar
+from tonearm.operators.skew import Keys
 from tonearm.operators.timelines import Direction, with_neighbour
 from tonearm.plans.events import having, stacked
 from tonearm.schemas import SESSION_KEY, SONG_KEY
@@ -42,16 +43,16 @@ def linked_accounts(logins: DataFrame, listens: DataFrame, page_views: DataFrame
 def artist_flow_rank(listens: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank of artists, where each change of artist within a session is a link."""
     play = [*SESSION_KEY, "ts", "artist"]
-    plays = having(listens, *play).select(*play).distinct()
+    plays = having(listens, *play).select(*play)
     steps = materialize(
-        with_neighbour(plays, SESSION_KEY, ["ts", "artist"], ["artist"], Direction.BACKWARD)
+        with_neighbour(plays, Keys.of(plays, *SESSION_KEY), ["ts", "artist"], Direction.BACKWARD)
         .groupBy(F.col("neighbour.artist").alias("source"), F.col("artist").alias("target"))
         .agg(F.count_if(F.col("neighbour.artist") != F.col("artist")).alias("weight")),
         "artist-steps",
     )
     artists = steps.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("in_weight"))
     ranks = page_rank(artists, steps.where(F.col("weight") > 0), iterations, damping)
-    return ranks.join(artists, "node").toDF("artist", "flow_rank", "in_weight")
+    return ranks.select("node", "rank", "in_weight").toDF("artist", "flow_rank", "in_weight")
 
 
 def similar_songs(listens: DataFrame, count: int = 5, min_shared: int = 2) -> DataFrame:

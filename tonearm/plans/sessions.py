@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tonearm.functions.clock import SECOND_MS, elapsed_ms
 from tonearm.operators.joins import lookup, union_all
+from tonearm.operators.skew import Keys
 from tonearm.operators.timelines import Direction, as_of, with_neighbour
 from tonearm.plans.events import comes_from, having, stacked
 from tonearm.schemas import PLAY_PAGE, SESSION_KEY
@@ -60,10 +61,15 @@ def funnel(page_views: DataFrame, pages: Sequence[str] = UPGRADE_PAGES) -> DataF
         reached.append(candidates.groupBy(*SESSION_KEY).agg(F.min("ts").alias("reached_ts")))
 
     steps = range(1, len(pages) + 1)
+    # Counting `reached_ts` keeps that column, so each step's shuffle is shared with the next.
+    at_each = [
+        F.count(F.when(F.col("step") == step, F.col("reached_ts"))).alias(f"at_{step}")
+        for step in steps
+    ]
     per_user = (
         union_all(rows.withColumn("step", F.lit(step)) for step, rows in zip(steps, reached))
         .groupBy("userId")
-        .agg(*[F.count(F.when(F.col("step") == n, F.col("reached_ts"))).alias(f"at_{n}") for n in steps])
+        .agg(*at_each)
     )
     sessions = {step: F.coalesce(F.sum(f"at_{step}"), F.lit(0)) for step in steps}
     report = [
@@ -82,8 +88,8 @@ def funnel(page_views: DataFrame, pages: Sequence[str] = UPGRADE_PAGES) -> DataF
 def page_transitions(page_views: DataFrame) -> DataFrame:
     """How often, and after how long, one page directly follows another within a session id."""
     order = ["ts", "itemInSession", "page"]
-    views = having(page_views, "sessionId", "ts", "page").select("sessionId", *order).distinct()
-    steps = with_neighbour(views, ["sessionId"], order, ["ts", "page"], Direction.FORWARD)
+    views = having(page_views, "sessionId", "ts", "page").select("sessionId", *order)
+    steps = with_neighbour(views, Keys.of(views, "sessionId"), order, Direction.FORWARD)
     transitions = (
         having(steps, "neighbour")
         .groupBy(F.col("page").alias("from_page"), F.col("neighbour.page").alias("to_page"))
@@ -107,13 +113,10 @@ def attribute_anonymous_views(page_views: DataFrame) -> DataFrame:
     views = having(page_views, "sessionId", "ts")
     columns = ["sessionId", "itemInSession", "ts", "page"]
     anonymous = views.where(F.col("userId").isNull()).select(*columns)
-    sightings = (
-        having(views, "userId").groupBy("sessionId", "ts").agg(F.min("userId").alias("userId"))
-    )
-    moments = as_of(
-        anonymous.select("sessionId", "ts").distinct(),
-        sightings,
-        ["sessionId"],
+    placed = as_of(
+        anonymous,
+        having(views, "userId"),
+        Keys.of(views, "sessionId"),
         "userId",
         {"next_user": Direction.FORWARD, "previous_user": Direction.BACKWARD},
     )
@@ -122,7 +125,7 @@ def attribute_anonymous_views(page_views: DataFrame) -> DataFrame:
         .when(F.col("previous_user").isNotNull(), "previous")
         .otherwise("none")
     )
-    return lookup(anonymous, moments, ["sessionId", "ts"]).select(
+    return placed.select(
         *columns,
         F.coalesce("next_user", "previous_user").alias("attributed_user"),
         basis.alias("basis"),

@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tonearm.functions import clock
 from tonearm.operators.dedupe import least_per_key
@@ -23,6 +24,11 @@ from tonearm.schemas import (
 FACTS = {f"fact_{kind.table}": kind for kind in (AUTH, LISTEN, PAGE_VIEW)}
 
 
+def fact_fields(kind: EventKind) -> list[str]:
+    """The fields of an event that its fact is made from."""
+    return [name for name in SILVER[f"fact_{kind.table}"].names if name in kind.schema.names]
+
+
 def fact(events: DataFrame, kind: EventKind) -> DataFrame:
     """Every event that has a user, repeats included, with its time as the timestamp `ts_ts`."""
     columns = SILVER[f"fact_{kind.table}"].names
@@ -31,7 +37,9 @@ def fact(events: DataFrame, kind: EventKind) -> DataFrame:
 
 def _earliest(events: DataFrame, keys: Sequence[str], attributes: Sequence[str]) -> DataFrame:
     """Each key with the attributes of its earliest event. The attributes break ties."""
-    return least_per_key(having(events, "userId"), keys, ["ts", *attributes]).drop("ts")
+    # Picking a least row takes a sort, so the events are first reduced to each key's versions.
+    versions = having(events, "userId").groupBy(*keys, *attributes).agg(F.min("ts").alias("ts"))
+    return least_per_key(versions, keys, ["ts", *attributes]).drop("ts")
 
 
 def dim_user(logins: DataFrame) -> DataFrame:
@@ -73,7 +81,7 @@ class Dimension:
     sources: Sequence[EventKind]
     keys: Sequence[str]
     attributes: Sequence[str] = ()
-    partition_by: Sequence[str] = ()
+    time: str | None = None
 
     def events(self, load: Callable[[EventKind], DataFrame]) -> DataFrame:
         """The input of `build`, from a function that reads or streams one kind of event."""
@@ -85,9 +93,7 @@ DIMENSIONS = {
     "dim_user": Dimension(dim_user, [AUTH], ["userId"], USER_ATTRIBUTES),
     "dim_song": Dimension(dim_song, [LISTEN], SONG_KEY, ["duration"]),
     "dim_location": Dimension(dim_location, [AUTH], PLACE_KEY, ["lon", "lat"]),
-    "dim_time": Dimension(
-        dim_time, [AUTH, LISTEN, PAGE_VIEW], ["ts"], partition_by=["year", "month"]
-    ),
+    "dim_time": Dimension(dim_time, [AUTH, LISTEN, PAGE_VIEW], ["ts"], time="ts"),
 }
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tonearm.functions.clock import DAY_MS, event_date, month_start, on_calendar
 from tonearm.operators.joins import lookup, union_all
 from tonearm.operators.quantiles import exact_median
+from tonearm.operators.skew import Keys
 from tonearm.operators.timelines import Direction, as_of, with_neighbour
 from tonearm.plans.events import dated, having
 from tonearm.schemas import FREE, PAID
@@ -24,21 +25,20 @@ def observations(logins: DataFrame, plan_changes: DataFrame) -> DataFrame:
     )
 
 
-def _level_per_instant(seen: DataFrame) -> DataFrame:
-    """One `level` per user and `ts`: paid if any observation at that instant says so."""
-    level = F.when(F.bool_or("is_paid"), PAID).otherwise(FREE)
-    return seen.groupBy("userId", "ts").agg(level.alias("level"))
-
-
 def plan_history(seen: DataFrame) -> DataFrame:
-    """The periods, without gaps or overlaps, that each user spent on one plan."""
-    levels = _level_per_instant(seen)
+    """The periods, without gaps or overlaps, that each user spent on one plan.
+
+    If a user is seen on both plans in one instant, the paid one counts.
+    """
+    users = Keys.of(seen, "userId")
+    level = F.when(F.bool_or("is_paid"), PAID).otherwise(FREE)
+    levels = seen.groupBy("userId", "ts").agg(level.alias("level"))
     switches = (
-        with_neighbour(levels, ["userId"], ["ts"], ["level"], Direction.BACKWARD)
+        with_neighbour(levels, users, ["ts"], Direction.BACKWARD)
         .where(~F.col("level").eqNullSafe(F.col("neighbour.level")))
         .drop("neighbour")
     )
-    return with_neighbour(switches, ["userId"], ["ts"], ["ts"], Direction.FORWARD).select(
+    return with_neighbour(switches, users, ["ts"], Direction.FORWARD).select(
         "userId",
         "level",
         F.col("ts").alias("valid_from"),
@@ -49,29 +49,21 @@ def plan_history(seen: DataFrame) -> DataFrame:
 
 def listens_by_plan_in_force(listens: DataFrame, seen: DataFrame) -> DataFrame:
     """Each user's listens per plan last observed at their time, and how many report another."""
-    moments = (
-        having(listens, "userId")
-        .groupBy("userId", "ts")
-        .agg(
-            F.count("*").alias("listens"),
-            F.count_if(F.col("level") == FREE).alias("as_free"),
-            F.count_if(F.col("level") == PAID).alias("as_paid"),
-            F.sum("duration").alias("seconds"),
-        )
-    )
+    listens = having(listens, "userId").select("userId", "ts", "level", "duration")
     placed = as_of(
-        moments, _level_per_instant(seen), ["userId"], "level", {"level": Direction.BACKWARD}
-    )
-    agreeing = (
-        F.when(F.col("level") == FREE, F.col("as_free"))
-        .when(F.col("level") == PAID, F.col("as_paid"))
-        .otherwise(0)
+        listens,
+        # The least value wins a tie, which makes it the paid plan.
+        seen.withColumn("is_free", ~F.col("is_paid")),
+        Keys.of(union_all([listens, seen]), "userId"),
+        "is_free",
+        {"was_free": Direction.BACKWARD},
     )
-    level_in_force = F.coalesce("level", F.lit(UNKNOWN_LEVEL)).alias("level_in_force")
-    return placed.groupBy("userId", level_in_force).agg(
-        F.sum("listens").alias("listens"),
-        F.sum(F.col("listens") - agreeing).alias("mismatches"),
-        F.sum("seconds").alias("listening_seconds"),
+    was_free = F.col("was_free")
+    in_force = F.when(was_free, FREE).when(~was_free, PAID).otherwise(UNKNOWN_LEVEL)
+    return placed.groupBy("userId", in_force.alias("level_in_force")).agg(
+        F.count("*").alias("listens"),
+        F.count_if(~F.col("level").eqNullSafe(in_force)).alias("mismatches"),
+        F.sum("duration").alias("listening_seconds"),
     )
 
 

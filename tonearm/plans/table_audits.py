@@ -1,64 +1,58 @@
 """Checks of the bronze tables, the star schema and the daily mart."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField
+from pyspark.sql.types import StringType
 
 from tonearm.functions.clock import date_of_second, epoch_second, on_calendar
 from tonearm.operators.joins import lookup, union_all
 from tonearm.plans.events import comes_from, having, stacked
 from tonearm.schemas import PLACE_KEY, SONG_KEY, USER_ATTRIBUTES
 
-_CELL_SLOTS = {"text": "string", "real": "double", "whole": "long"}
-
-
-def _cell(field: StructField, number: int) -> Column:
-    """A column's value in the slot for its type, so that no number is compared as text."""
-    own_slot = {StringType(): "text", DoubleType(): "real"}.get(field.dataType, "whole")
-    slots = [
-        (F.col(field.name) if slot == own_slot else F.lit(None)).cast(type_).alias(slot)
-        for slot, type_ in _CELL_SLOTS.items()
-    ]
-    return F.struct(F.lit(number).alias("number"), *slots)
-
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls, blanks, exact distinct values and the top value's count for every column.
 
-    Each table is scanned once, and all measures come from one count per column and value.
+    All measures come from one count per column and value. Columns of one type share a shuffle, and
+    each is read once.
     """
-    labels, cells = [], []
+    labels, cells_by_type = [], defaultdict(list)
     for table, rows in tables.items():
-        numbered = enumerate(rows.schema, start=len(labels))
-        cells.append(rows.select(F.inline(F.array(*[_cell(field, n) for n, field in numbered]))))
-        labels += [(table, name) for name in rows.columns]
+        for type_ in dict.fromkeys(field.dataType for field in rows.schema):
+            names = [field.name for field in rows.schema if field.dataType == type_]
+            numbered = [F.col(name).alias(str(n)) for n, name in enumerate(names, len(labels))]
+            cells_by_type[type_].append(rows.unpivot([], numbered, "number", "value"))
+            labels += [[table, name] for name in names]
+    measures = union_all(_value_measures(union_all(cells)) for cells in cells_by_type.values())
+    columns = measures.sparkSession.tvf.posexplode(F.lit(labels)).select(
+        F.col("pos").cast("string").alias("number"),
+        F.col("col")[0].alias("table_name"),
+        F.col("col")[1].alias("column_name"),
+    )
+    return columns.join(measures, "number", "left").drop("number").fillna(0)
 
+
+def _value_measures(cells: DataFrame) -> DataFrame:
     def rows_where(condition: Column) -> Column:
-        return F.when(condition, F.col("rows")).otherwise(0)
+        return F.when(condition, F.col("count")).otherwise(0)
 
-    is_null = F.col("text").isNull() & F.col("real").isNull() & F.col("whole").isNull()
-    measures = (
-        union_all(cells)
-        .groupBy("number", *_CELL_SLOTS)
-        .agg(F.count("*").alias("rows"))
+    is_text = cells.schema["value"].dataType == StringType()
+    is_blank = F.trim("value") == "" if is_text else F.lit(False)
+    return (
+        cells.groupBy("number", "value")
+        .count()
         .groupBy("number")
         .agg(
-            F.sum("rows").alias("row_count"),
-            F.sum(rows_where(is_null)).alias("null_count"),
-            F.sum(rows_where(F.trim("text") == "")).alias("blank_count"),
-            F.count_if(~is_null).alias("distinct_count"),
-            F.max(rows_where(~is_null)).alias("top_value_count"),
+            F.sum("count").alias("row_count"),
+            F.sum(rows_where(F.col("value").isNull())).alias("null_count"),
+            F.sum(rows_where(is_blank)).alias("blank_count"),
+            F.count("value").alias("distinct_count"),
+            F.max(rows_where(F.col("value").isNotNull())).alias("top_value_count"),
         )
     )
-    names = F.array(*[F.lit(list(label)) for label in labels])
-    columns = measures.sparkSession.tvf.posexplode(names).select(
-        F.col("pos").alias("number"),
-        F.col("col")[0].alias("table_name"),
-        F.col("col")[1].alias("column_name"),
-    )
-    return columns.join(measures, "number", "left").drop("number").fillna(0)
 
 
 def _report(rows: DataFrame, **checks: tuple[Column, Column]) -> DataFrame:
@@ -108,7 +102,9 @@ def integrity_audit(logins: DataFrame, listens: DataFrame, page_views: DataFrame
                 page_view_unknown_user=orphans("page_views"),
                 user_conflict=conflicts,
             ),
-            _report(places, listen_unknown_location=orphans("listens"), location_conflict=conflicts),
+            _report(
+                places, listen_unknown_location=orphans("listens"), location_conflict=conflicts
+            ),
             _report(songs, song_conflict=conflicts),
             _report(copies, listen_repeated=(F.col("copies"), F.col("copies") - 1)),
         ]

@@ -1,12 +1,20 @@
 """Checks of the raw messages. Each takes the result of `sources.topics.all_messages`."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tonearm.functions.clock import floor_div
+from tonearm.functions.clock import DAY_MS, MINUTE_MS, SECOND_MS, floor_div
 from tonearm.functions.payloads import json_type, payload_bytes, untyped_fields
-from tonearm.operators.timelines import Direction, with_neighbour
+from tonearm.plans.events import having
 from tonearm.schemas import EVENT_KINDS
+from tonearm.sources.topics import decode_fields
+
+# A clock may run this far ahead, and an offline client may hold an event back for this long.
+CLOCK_SLACK_MS = 5 * MINUTE_MS
+LONGEST_DELAY_MS = 30 * DAY_MS
 
 _WORD_BITS = 64
 _WORDS_PER_SLICE = 1 << 16
@@ -14,9 +22,8 @@ _WORDS_PER_SLICE = 1 << 16
 
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Every top-level field and JSON type that each topic carries, and whether it is declared."""
-    fields = messages.select(
-        "topic", "arrived_at", F.explode(untyped_fields(F.col("value"))).alias("field_name", "field")
-    )
+    field = F.explode(untyped_fields(F.col("value"))).alias("field_name", "field")
+    fields = messages.select("topic", "arrived_at", field)
     declared_names = F.create_map(
         *[F.lit(part) for kind in EVENT_KINDS for part in (kind.topic, kind.schema.names)]
     )
@@ -28,40 +35,68 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     )
 
 
+def clock_audit(messages: DataFrame) -> DataFrame:
+    """Per client software, the events whose time cannot be right, judged by the broker's clock."""
+    fields = StructType().add("userAgent", "string").add("ts", "long")
+    events = having(decode_fields(messages, fields, keep=["arrived_at"]), "ts")
+    ts, arrived = F.col("ts"), F.unix_millis("arrived_at")
+    fault = (
+        F.when(ts <= 0, "unset")
+        .when(ts > arrived + CLOCK_SLACK_MS, "ahead")
+        .when(ts >= arrived - LONGEST_DELAY_MS, None)
+        .when(F.abs(ts * SECOND_MS - arrived) <= LONGEST_DELAY_MS, "in_seconds")
+        .otherwise("behind")
+    )
+    faults = ("unset", "in_seconds", "ahead", "behind")
+    return (
+        events.withColumn("fault", fault)
+        .groupBy("userAgent")
+        .agg(
+            F.count("*").alias("events"),
+            *[F.count_if(F.col("fault") == name).alias(name) for name in faults],
+            (F.count("fault") / F.count("*")).alias("wrong_share"),
+        )
+    )
+
+
 def offset_audit(messages: DataFrame) -> DataFrame:
     """Load and missing offsets of each topic partition.
 
     Offsets are folded into 64-bit words before the shuffle. A gap is then either a run of zeros
-    between the ones of a word, or the distance from one occupied word to the next.
+    between the ones of a word, or the distance from one occupied word to the next. Words are
+    joined up slice by slice, so that no task sorts a whole partition.
     """
     partition = ["topic", "partition_id"]
     position = F.pmod("msg_offset", F.lit(_WORD_BITS)).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), position))
+    zero_runs = F.regexp_extract_all(F.btrim(F.bin(bits), F.lit("0")), F.lit("(0+)"))
     words = messages.groupBy(*partition, floor_div("msg_offset", _WORD_BITS).alias("word")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), position)).alias("bits"),
+        F.bit_count(bits).alias("messages"),
         F.min("msg_offset").alias("first_offset"),
         F.max("msg_offset").alias("last_offset"),
+        F.size(zero_runs).alias("gaps"),
+        F.length(F.array_max(zero_runs)).alias("largest_gap"),
         F.sum(payload_bytes(F.col("value"))).alias("payload_bytes"),
     )
-    zero_runs = F.split(F.btrim(F.bin("bits"), F.lit("0")), "1+")
-    distances = F.array_append(
-        F.transform(zero_runs, lambda run: F.length(run).cast("long")),
-        F.col("neighbour.first_offset") - F.col("last_offset") - 1,
-    )
-    present = F.sum(F.bit_count("bits"))
-    first, last = F.min("first_offset"), F.max("last_offset")
+    words = words.withColumn("slice", floor_div("word", _WORDS_PER_SLICE))
+    return _joined_up(_joined_up(words, [*partition, "slice"]), partition)
+
+
+def _joined_up(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The audit of each key, from those of its stretches of offsets, which do not overlap."""
+    previous_end = F.lag("last_offset").over(Window.partitionBy(*keys).orderBy("first_offset"))
+    gap_before = F.coalesce(F.col("first_offset") - previous_end - 1, F.lit(0))
+    present, first, last = F.sum("messages"), F.min("first_offset"), F.max("last_offset")
     return (
-        with_neighbour(
-            words, partition, ["word"], ["first_offset"], Direction.FORWARD, _WORDS_PER_SLICE
-        )
-        .withColumn("gap_lengths", F.filter(distances, lambda length: length > 0))
-        .groupBy(*partition)
+        stretches.withColumn("gap_before", gap_before)
+        .groupBy(*keys)
         .agg(
             present.alias("messages"),
             first.alias("first_offset"),
             last.alias("last_offset"),
-            F.sum(F.size("gap_lengths")).alias("gaps"),
+            (F.sum("gaps") + F.count_if(F.col("gap_before") > 0)).alias("gaps"),
             (last - first - (present - 1)).alias("missing_offsets"),
-            F.coalesce(F.max(F.array_max("gap_lengths")), F.lit(0)).alias("largest_gap"),
+            F.max(F.greatest("largest_gap", "gap_before")).alias("largest_gap"),
             F.sum("payload_bytes").alias("payload_bytes"),
         )
     )

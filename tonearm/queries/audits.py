@@ -1,8 +1,8 @@
-"""Checks of the topics and the tables."""
+"""Checks of the topics, the tables and the service."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tonearm.plans import sketches, table_audits, topic_audits
+from tonearm.plans import reliability, sketches, table_audits, topic_audits
 from tonearm.schemas import EVENT_KINDS
 from tonearm.sources.tables import Bronze
 from tonearm.sources.topics import ArchivedTopics, all_messages
@@ -23,6 +23,11 @@ def arrival_lag_quantiles_approx(spark: SparkSession, data_folder: str) -> DataF
     return sketches.arrival_lag(all_messages(ArchivedTopics(spark, data_folder)))
 
 
+def client_clock_audit(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Which client software sends times that are unset, in seconds, ahead or far behind."""
+    return topic_audits.clock_audit(all_messages(ArchivedTopics(spark, data_folder)))
+
+
 def bronze_column_profile(spark: SparkSession, data_folder: str) -> DataFrame:
     """Nulls, blanks, distinct values and skew of every bronze column."""
     bronze = Bronze(spark, data_folder)
@@ -39,3 +44,13 @@ def daily_mart_reconciliation(spark: SparkSession, data_folder: str) -> DataFram
     """Each day's true listen count beside the two published versions of the daily mart."""
     bronze = Bronze(spark, data_folder)
     return table_audits.daily_mart_reconciliation(bronze.logins, bronze.listens, bronze.page_views)
+
+
+def session_event_loss(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Each day's lost and repeated page views, from the numbers of the requests in a session."""
+    return reliability.event_loss(Bronze(spark, data_folder).page_views)
+
+
+def service_outages(spark: SparkSession, data_folder: str) -> DataFrame:
+    """The periods in which a tenth of all requests met a server error, and the users affected."""
+    return reliability.outages(Bronze(spark, data_folder).page_views)

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonearm.functions.payloads import payload_bytes
+from tonearm.operators.joins import union_all
 from tonearm.queries.trial import trial_lake
 from tonearm.schemas import AUTH, LISTEN, MESSAGE_KEY, PAGE_VIEW, STATUS_CHANGE, EventKind
 from tonearm.sources.tables import Bronze
 from tonearm.sources.topics import ArchivedTopics
-from tonearm.streaming.bronze import ingest, ingest_validated, read_quarantine
+from tonearm.streaming.bronze import ingest, ingest_repaired, ingest_validated, read_quarantine
 from tonearm.streaming.group import StreamGroup
 
 
@@ -47,3 +48,15 @@ def bronze_quarantine(spark: SparkSession, data_folder: str) -> DataFrame:
     return read_quarantine(spark, lake.quarantine).select(
         "topic", *MESSAGE_KEY, "reason", payload_bytes(F.col("value")).alias("payload_bytes")
     )
+
+
+def bronze_repair(spark: SparkSession, data_folder: str) -> DataFrame:
+    """The faulty messages that can be recovered without guessing, and which fields that took."""
+    lake = trial_lake(spark)
+    with StreamGroup(lake.checkpoints) as streams:
+        tables = ingest_repaired(streams, ArchivedTopics(spark, data_folder), lake.repaired)
+    columns = [*MESSAGE_KEY, "repaired_fields", "ts", "userId"]
+    return union_all(
+        table.read().select(F.lit(kind.topic).alias("topic"), *columns)
+        for kind, table in tables.items()
+    )

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tonearm.jobs.end_to_end import run_lake
 from tonearm.jobs.gold import all_measures, build_marts, store_marts
 from tonearm.jobs.serving import publication_summary, publish_marts, read_published
+from tonearm.jobs.silver import store_snapshot
 from tonearm.plans import gold, silver
 from tonearm.queries.trial import trial_database, trial_lake
 from tonearm.sources.tables import Bronze
 from tonearm.sources.topics import ArchivedTopics
-from tonearm.streaming.group import StreamGroup
-from tonearm.streaming.silver import conform
 
 _DAILY_MART = "daily_user_listen_counts"
 
@@ -65,8 +64,7 @@ def gold_new_user_week1_behavior(spark: SparkSession, data_folder: str) -> DataF
 def gold_layer_job(spark: SparkSession, data_folder: str) -> DataFrame:
     """Silver stored, all marts built from it and stored: every figure of every mart."""
     lake = trial_lake(spark)
-    with StreamGroup(lake.checkpoints) as streams:
-        conform(streams, Bronze(spark, data_folder), lake.silver)
+    store_snapshot(Bronze(spark, data_folder), lake.silver)
     build_marts(spark, lake.silver, lake.gold)
     return all_measures(spark, lake.gold)
 

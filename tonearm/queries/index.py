@@ -14,15 +14,17 @@ from tonearm.queries import (
     live,
     maintenance,
     models,
+    playback,
     predictions,
     silver,
 )
 
-_MODULES = (bronze, silver, gold, models, maintenance, live, listening, audience, audits, predictions)
+_JOBS = (bronze, silver, gold, models, maintenance, live)
+_REPORTS = (listening, playback, audience, audits, predictions)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: member
-    for module in _MODULES
+    for module in (*_JOBS, *_REPORTS)
     for name, member in vars(module).items()
     if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
 }

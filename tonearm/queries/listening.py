@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tonearm.plans import charts, listening, networks, silver, sketches
+from tonearm.plans import catalogue, charts, listening, networks, silver, sketches
 from tonearm.queries.trial import trial_lake
 from tonearm.sources.tables import Bronze
 from tonearm.storage.files import join
@@ -14,6 +14,11 @@ def daily_listens_exact(spark: SparkSession, data_folder: str) -> DataFrame:
     return listening.daily_listens(Bronze(spark, data_folder).listens)
 
 
+def daily_listen_totals(spark: SparkSession, data_folder: str) -> DataFrame:
+    """All listens per user and day in the columns of the daily mart, as a drop-in replacement."""
+    return daily_listens_exact(spark, data_folder).drop("session_listen_count")
+
+
 def mean_listening_by_weekday(spark: SparkSession, data_folder: str) -> DataFrame:
     """Listens and listening time per day of the week."""
     return listening.by_weekday(Bronze(spark, data_folder).listens)
@@ -44,6 +49,11 @@ def artist_summary(spark: SparkSession, data_folder: str) -> DataFrame:
     return charts.artist_summary(Bronze(spark, data_folder).listens)
 
 
+def dim_song_canonical(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Every spelling of a song, mapped to its most played one."""
+    return catalogue.canonical_songs(Bronze(spark, data_folder).listens)
+
+
 def similar_songs(spark: SparkSession, data_folder: str) -> DataFrame:
     """For each song, the five songs that share the largest part of their sessions with it."""
     return networks.similar_songs(Bronze(spark, data_folder).listens)

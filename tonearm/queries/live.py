@@ -67,4 +67,4 @@ def dim_user_upsert(spark: SparkSession, data_folder: str) -> DataFrame:
 def listen_enrichment_stream(spark: SparkSession, data_folder: str) -> DataFrame:
     """Live listens, with whether history knows the user and the song, and their earlier plays."""
     history, topics = Bronze(spark, data_folder), ArchivedTopics(spark, data_folder)
-    return _drained(enrichment.enrich_listens, history, topics)
+    return _drained(enrichment.enrich_listens, history, topics).drop("arrived_ms")

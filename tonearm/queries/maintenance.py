@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tonearm.jobs.backfill import rebuild_dates, store_fact_by_date
 from tonearm.jobs.merge import merge_listens
 from tonearm.jobs.refresh import refresh_daily_listens, store_daily_listens
+from tonearm.plans.silver import fact_fields
 from tonearm.queries.trial import trial_lake
 from tonearm.schemas import LISTEN, LISTEN_ATTRIBUTES, LISTEN_KEY, PAGE_VIEW
 from tonearm.sources.tables import Bronze
@@ -20,7 +21,7 @@ def fact_listens_merge(spark: SparkSession, data_folder: str) -> DataFrame:
     merge_listens(Bronze(spark, data_folder).listens, path, "stored")
     messages = ArchivedTopics(spark, data_folder).read(LISTEN)
     arrivals = decode(messages, LISTEN, [*LISTEN_KEY, *LISTEN_ATTRIBUTES])
-    return merge_listens(arrivals, path, "inserted").read().drop("week")
+    return merge_listens(arrivals, path, "inserted").read()
 
 
 def gold_daily_incremental_refresh(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -28,7 +29,7 @@ def gold_daily_incremental_refresh(spark: SparkSession, data_folder: str) -> Dat
     folder = join(trial_lake(spark).gold, "daily_listens")
     mart = store_daily_listens(Bronze(spark, data_folder).listens, folder)
     refresh_daily_listens(ArchivedTopics(spark, data_folder).read(LISTEN), folder)
-    return mart.read().drop("history_count")
+    return mart.read()
 
 
 def silver_backfill_dates(
@@ -39,7 +40,8 @@ def silver_backfill_dates(
 ) -> DataFrame:
     """Page view rows per date before and after rebuilding a range of dates with late events."""
     path = join(trial_lake(spark).silver, "fact_page_view_events_by_date")
-    history = Bronze(spark, data_folder).page_views
+    fields = fact_fields(PAGE_VIEW)
+    history = Bronze(spark, data_folder).page_views.select(*fields)
     store_fact_by_date(history, PAGE_VIEW, path)
-    late = decode(ArchivedTopics(spark, data_folder).read(PAGE_VIEW), PAGE_VIEW)
+    late = decode(ArchivedTopics(spark, data_folder).read(PAGE_VIEW), PAGE_VIEW, fields)
     return rebuild_dates(history.unionByName(late), PAGE_VIEW, path, first, last)

@@ -1,25 +1,71 @@
-"""Creation of the Spark session for the command line."""
+"""Spark settings: those of a session for the command line, and defaults for single steps."""
 
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+WRITE_SETTINGS = {
+    # The legacy timestamp encoding is slower to write and has no statistics to skip by.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Creating files takes longer than filling small ones, so a few rows still get several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+}
+STREAM_SETTINGS = {
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # State lives on disk instead of the heap, and each batch uploads only what it changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state costs a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # No output here waits for a watermark, so old state can leave with the next batch of data.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+SESSION_SETTINGS = {
     # Adaptive execution splits the hot keys of joins and of partitioned writes.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # No result depends on the zone; it only decides how timestamps are printed.
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression slows down planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
 }
 
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_holders_lock = Lock()
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session. The master, resources and shuffle width come from `spark-submit`."""
     return (
         SparkSession.builder.appName(name)
-        .config(map={**SETTINGS, **(settings or {})})
+        .config(map={**SESSION_SETTINGS, **(settings or {})})
         .getOrCreate()
     )
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of `settings` that the session leaves unset, for the length of a block.
+
+    Blocks may overlap in several threads; a setting is withdrawn when the last of them ends.
+    """
+    with _holders_lock:
+        held = [key for key in settings if _holders[spark, key] or not spark.conf.get(key, None)]
+        for key in held:
+            _holders[spark, key] += 1
+            spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        with _holders_lock:
+            for key in held:
+                _holders[spark, key] -= 1
+                if not _holders[spark, key]:
+                    del _holders[spark, key]
+                    spark.conf.unset(key)

@@ -1,44 +1,21 @@
 """Insert-only writes to a plain Parquet folder."""
 
-import operator
 import secrets
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tonearm.operators.joins import lookup
+from tonearm.operators.pruning import near_keys_of, near_times_of
 from tonearm.storage.files import Files
+from tonearm.storage.scratch import cached
 
 # Hadoop stages a job's files in a folder named after this setting and then commits all that it
 # finds there. With a new value per write, the leftovers of a killed job are never committed.
 _STAGING_ID = "mapreduce.job.application.attempt.id"
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` in the cache for the length of a block."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
-def is_one_of(name: str, values: Sequence[object]) -> Column:
-    """Whether a partition column holds one of `values`, among which None stands for null."""
-    # As text, because PySpark cannot make a literal of a date before the year 1000.
-    listed = F.col(name).isin([str(value) for value in values if value is not None])
-    return listed | F.col(name).isNull() if None in values else listed
-
-
-def partition_values(rows: DataFrame, partition: Column | str) -> list:
-    """The distinct values of a partition column: one per folder, so a short list."""
-    return [value for (value,) in rows.select(partition).distinct().collect()]
-
-
 class ParquetFolder:
     """A folder of Parquet files with a declared schema, so that it can be read even when empty."""
 
@@ -48,7 +25,7 @@ class ParquetFolder:
         self.schema = schema
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+        return self.spark.read.schema(self.schema).parquet(self.path)
 
 
 class KeyedFolder(ParquetFolder):
@@ -56,8 +33,9 @@ class KeyedFolder(ParquetFolder):
 
     The folder is its own memory of what it holds. Repeating an insert, or finishing one that was
     interrupted half way, therefore adds only what is missing. It takes one writer at a time.
-    The `partition_by` columns must follow from the key; an insert then searches only the
-    partitions that it touches.
+
+    `time` may name a column of epoch milliseconds that follows from the key. Files are then
+    sorted by it, and an insert skips the row groups and pages of all other times.
     """
 
     def __init__(
@@ -66,17 +44,24 @@ class KeyedFolder(ParquetFolder):
         path: str,
         schema: StructType,
         keys: Sequence[str],
-        partition_by: Sequence[str] = (),
+        time: str | None = None,
     ):
         super().__init__(spark, path, schema)
         self.keys = keys
-        self.partition_by = partition_by
+        self.time = time
         self._files = Files(spark)
         self._files.make_folder(path)
 
     def is_empty(self) -> bool:
         return self._files.is_empty(self.path)
 
+    def read_near(self, batch: DataFrame, keys: Sequence[str], reach_ms: int = 0) -> DataFrame:
+        """At least the stored rows that share `keys` with a row of `batch` within `reach_ms`."""
+        stored = self.read()
+        if self.time:
+            stored = stored.where(near_times_of(batch, self.time, reach_ms))
+        return near_keys_of(stored, batch, keys, batch.count())
+
     def insert_unseen(self, rows: DataFrame) -> None:
         """Append those of `rows`, which hold each key once, whose key is not stored yet."""
         rows = rows.select(*self.schema.names)
@@ -84,17 +69,11 @@ class KeyedFolder(ParquetFolder):
             self._append(rows)
             return
         with cached(rows):
-            # A semi join may broadcast `rows`, if they are few, and then leaves the stored keys
-            # unshuffled. An anti join against all stored keys could not.
-            known = lookup(self._stored_keys_near(rows), rows, self.keys, "left_semi")
-            self._append(lookup(rows, known, self.keys, "left_anti"))
-
-    def _stored_keys_near(self, rows: DataFrame) -> DataFrame:
-        touched = [is_one_of(name, partition_values(rows, name)) for name in self.partition_by]
-        return self.read().where(reduce(operator.and_, touched, F.lit(True))).select(*self.keys)
+            stored = self.read_near(rows, self.keys)
+            self._append(lookup(rows, stored.select(*self.keys), self.keys, "left_anti"))
 
     def _append(self, rows: DataFrame) -> None:
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
+        if self.time:
+            rows = rows.sortWithinPartitions(self.time)
         writer = rows.write.option(_STAGING_ID, 1 + secrets.randbelow(2**31 - 1))
-        writer.parquet(self.path, mode="append", partitionBy=list(self.partition_by))
+        writer.parquet(self.path, mode="append")

@@ -1,8 +1,11 @@
 """Working space in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tonearm.storage.files import Files, join
 
@@ -18,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if named:
         return named
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(f"file://{tempfile.mkdtemp(prefix='tonearm-')}")
     return context.getCheckpointDir()
@@ -38,3 +41,19 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     path = join(scratch_folder(spark, label), "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """Like `materialize`, with the number of rows, which is counted while they are written."""
+    written = Observation()
+    stored = materialize(rows.observe(written, F.count("*").alias("rows")), label)
+    return stored, written.get["rows"]
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` in the cache for the length of a block. Lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -12,28 +12,31 @@ Nothing is changed in place, so a reader keeps a consistent table for as long as
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tonearm.storage.appends import cached, partition_values
+from tonearm.session import WRITE_SETTINGS, default_settings
 from tonearm.storage.files import Files, join
+from tonearm.storage.scratch import cached
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_TABLE = ""
+# By default Spark lists many folders with a task for each.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclass(frozen=True)
 class Version:
-    """One committed state of a table."""
+    """One state of a table. In `progress` its writer notes how much input the state covers."""
 
     number: int
     schema: dict
     partition_by: str | None
     folders: dict[str, str] = field(default_factory=dict)
-    last_batch: int = -1
+    progress: dict[str, int] = field(default_factory=dict)
 
 
 class VersionedTable:
@@ -90,7 +93,9 @@ class VersionedTable:
         reader, folders = self.spark.read.schema(schema), self.folders(partitions, version)
         if folders and version.partition_by:
             reader = reader.option("basePath", self._data)
-        return reader.parquet(*folders).select(*schema.names)
+        cores = self.spark.sparkContext.defaultParallelism
+        with default_settings(self.spark, {_LISTING_TASKS: str(cores)}):
+            return reader.parquet(*folders).select(*schema.names)
 
     def stage(
         self,
@@ -106,7 +111,7 @@ class VersionedTable:
         """
         if draft is None:
             current = self.current()
-            draft = replace(current, number=current.number + 1)
+            draft = replace(current, number=current.number + 1, progress={})
         if partitions is None:
             draft = replace(draft, schema=rows.schema.toNullable().jsonValue(), folders={})
         written = self._write(rows.to(StructType.fromJson(draft.schema)), draft.partition_by)
@@ -125,45 +130,32 @@ class VersionedTable:
         self,
         rows: DataFrame,
         partitions: Sequence[object] | None = None,
-        batch_id: int | None = None,
+        progress: Mapping[str, int] | None = None,
     ) -> None:
-        """Stage and commit. The `batch_id` of a stream is recorded in the same commit."""
+        """Stage and commit. The writer's `progress` is recorded in the same commit."""
         if partition_by := self._version.partition_by:
             # A small partition gets one file, and a large one is spread over many tasks.
             rows = rows.hint("rebalance", partition_by)
-        draft = self.stage(rows, partitions)
-        self.commit(draft if batch_id is None else replace(draft, last_batch=batch_id))
-
-    def has_applied(self, batch_id: int) -> bool:
-        """Whether the table already holds this batch of the stream that writes it.
-
-        A stream replays its last batch at most. An earlier number means that it has lost its
-        checkpoint, and then neither skipping the batch nor applying it would be right.
-        """
-        last_batch = self.current().last_batch
-        if batch_id < last_batch:
-            raise ValueError(
-                f"{self.path} holds batch {last_batch} but was offered batch {batch_id}: "
-                "restore the stream's checkpoint, or write to a new folder"
-            )
-        return batch_id == last_batch
+        self.commit(replace(self.stage(rows, partitions), progress=dict(progress or {})))
 
     def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int
-    ) -> None:
-        """Fold a stream's batch into the partitions that it touches, exactly once.
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        progress: Mapping[str, int],
+    ) -> list:
+        """Fold new rows into the partitions that they touch, and return those partitions.
 
         `changes` are rows as the table would hold them if it were empty. `combine` turns them,
         together with the stored rows of the same partitions, into the new rows.
         """
         with cached(changes):
             touched = partition_values(changes, self._version.partition_by)
-            if self.has_applied(batch_id) or not touched:
-                return
-            rows = changes
             if self.folders(touched):
-                rows = combine(self.read(touched).unionByName(changes))
-            self.overwrite(rows, touched, batch_id)
+                self.overwrite(combine(self.read(touched).unionByName(changes)), touched, progress)
+            elif touched:
+                self.overwrite(changes, touched, progress)
+        return touched
 
     def superseded_folders(self, keep_versions: int = 2) -> list[str]:
         """Committed folders that the newest versions no longer use, for a retention policy."""
@@ -178,9 +170,11 @@ class VersionedTable:
     def _write(self, rows: DataFrame, partition_by: str | None) -> dict[str, str]:
         folder = f"write=w{uuid.uuid4().hex}"
         path = join(self._data, folder)
-        rows.write.parquet(path, partitionBy=partition_by)
         if partition_by is None:
+            rows.write.parquet(path)
             return {_WHOLE_TABLE: folder}
+        with default_settings(rows.sparkSession, WRITE_SETTINGS):
+            rows.write.parquet(path, partitionBy=partition_by)
         prefix = f"{partition_by}="
         names = [name for name in self._files.names(path) if name.startswith(prefix)]
         return {name.removeprefix(prefix): join(folder, name) for name in names}
@@ -199,5 +193,10 @@ def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -
     return table
 
 
+def partition_values(rows: DataFrame, partition: Column | str) -> list:
+    """The distinct values of a partition column: one per folder, so a short list."""
+    return [value for (value,) in rows.select(partition).distinct().collect()]
+
+
 def _partition_names(values: Sequence[object]) -> set[str]:
     return {_NULL_PARTITION if value is None else str(value) for value in values}

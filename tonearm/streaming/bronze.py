@@ -8,8 +8,10 @@ from pyspark.sql.types import StructType
 
 from tonearm.functions.payloads import fault_reason, is_sound
 from tonearm.operators.joins import union_all
+from tonearm.plans.repair import repaired_events
 from tonearm.schemas import EVENT_KINDS, MESSAGE, EventKind
 from tonearm.sources.topics import Topics, decode, with_checked_fields
+from tonearm.storage.appends import ParquetFolder
 from tonearm.storage.files import join
 from tonearm.streaming.group import StreamGroup
 
@@ -52,6 +54,23 @@ def ingest_validated(
         )
 
 
+def ingest_repaired(
+    streams: StreamGroup, topics: Topics, folder: str, kinds: Sequence[EventKind] = EVENT_KINDS
+) -> dict[EventKind, ParquetFolder]:
+    """Append the faulty messages that can be repaired to a second set of bronze tables.
+
+    A quarantine has the layout of an archive of the topics, so it can serve as `topics`.
+    """
+    return {
+        kind: streams.append(
+            f"repaired/{kind.table}",
+            repaired_events(topics.stream(kind), kind),
+            join(folder, kind.table),
+        )
+        for kind in kinds
+    }
+
+
 def read_quarantine(
     spark: SparkSession, quarantine: str, kinds: Sequence[EventKind] = EVENT_KINDS
 ) -> DataFrame:

@@ -1,37 +1,68 @@
 """Live listens, joined with what the stored history knows about their user and song."""
 
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.operators.joins import lookup
+from tonearm.operators.pruning import near_keys_of
 from tonearm.plans.events import having
 from tonearm.schemas import LISTEN, MESSAGE_KEY, SONG_KEY
 from tonearm.sources.tables import Bronze
 from tonearm.sources.topics import Topics, decode
-from tonearm.storage.appends import ParquetFolder
+from tonearm.storage.appends import KeyedFolder
 from tonearm.storage.files import join
-from tonearm.storage.scratch import materialize
+from tonearm.storage.scratch import cached, materialize
 from tonearm.streaming.group import StreamGroup
 
+_PLAY = ("userId", *SONG_KEY)
+
+# Tables of what is known, each under the columns that identify its rows.
+_History = Mapping[tuple[str, ...], DataFrame]
+
 
 def enrich_listens(
     streams: StreamGroup, bronze: Bronze, topics: Topics, folder: str
-) -> ParquetFolder:
+) -> KeyedFolder:
     """Append each listen that has a user with `known_user`, `known_song` and `earlier_plays`.
 
-    The history is aggregated and stored once, when the job starts. Each batch then joins three
-    narrow tables instead of going through the events again.
+    The history is aggregated and stored once, when the job starts. Joined to the stream directly,
+    it would be shuffled again for every batch, so each batch first cuts it down to its own keys.
     """
-    play = ["userId", *SONG_KEY]
+    history = _summarised(bronze)
+    events = decode(topics.stream(LISTEN), LISTEN, _PLAY, keep=[*MESSAGE_KEY, "arrived_at"])
+    listens = having(events, "userId").select(
+        *MESSAGE_KEY, F.unix_millis("arrived_at").alias("arrived_ms"), *_PLAY
+    )
+    schema = _enriched(listens, history).schema
+    table = KeyedFolder(bronze.spark, join(folder, "table"), schema, MESSAGE_KEY, "arrived_ms")
+
+    def absorb(batch: DataFrame, _: int) -> None:
+        with cached(batch):
+            size = batch.count()
+            near = {keys: near_keys_of(rows, batch, keys, size) for keys, rows in history.items()}
+            table.insert_unseen(_enriched(batch, near))
+
+    streams.for_each_batch("enriched_listens", listens, absorb)
+    return table
+
+
+def _summarised(bronze: Bronze) -> _History:
     plays = materialize(
-        having(bronze.listens, "userId").groupBy(*play).agg(F.count("*").alias("earlier_plays")),
+        having(bronze.listens, "userId").groupBy(*_PLAY).agg(F.count("*").alias("earlier_plays")),
         "history-plays",
     )
-    songs = materialize(plays.select(*SONG_KEY).distinct(), "history-songs")
-    users = materialize(having(bronze.logins, "userId").select("userId").distinct(), "history-users")
-
-    listens = having(decode(topics.stream(LISTEN), LISTEN, play, keep=MESSAGE_KEY), "userId")
-    listens = lookup(listens, users.withColumn("known_user", F.lit(True)), ["userId"], "left")
-    listens = lookup(listens, songs.withColumn("known_song", F.lit(True)), SONG_KEY, "left")
-    listens = lookup(listens, plays, play, "left")
-    enriched = listens.fillna({"known_user": False, "known_song": False, "earlier_plays": 0})
-    return streams.append("enriched_listens", enriched, join(folder, "table"))
+    songs = plays.groupBy(*SONG_KEY).agg(F.lit(True).alias("known_song"))
+    users = having(bronze.logins, "userId").groupBy("userId").agg(F.lit(True).alias("known_user"))
+    return {
+        ("userId",): materialize(users, "history-users"),
+        SONG_KEY: materialize(songs, "history-songs"),
+        _PLAY: plays,
+    }
+
+
+def _enriched(listens: DataFrame, history: _History) -> DataFrame:
+    for keys, known in history.items():
+        listens = lookup(listens, known, keys, "left")
+    return listens.fillna({"known_user": False, "known_song": False, "earlier_plays": 0})

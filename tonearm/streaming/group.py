@@ -1,30 +1,17 @@
 """Starting, checkpointing and supervising a set of streams."""
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
-from threading import Lock
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tonearm.session import STREAM_SETTINGS, default_settings
 from tonearm.storage.appends import ParquetFolder
 from tonearm.storage.files import join
 
 _POLL_SECONDS = 0.5
 
-# They apply unless the session sets them otherwise.
-_STREAM_DEFAULTS = {
-    # State lives on disk instead of the heap, and each batch uploads only what it changed.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # No output here waits for a watermark, so old state can leave with the next batch of data.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-_SETTINGS_LOCK = Lock()
-
 
 class StreamGroup:
     """Streams that run together and end together.
@@ -78,7 +65,8 @@ class StreamGroup:
         if name in self.queries:
             raise ValueError(f"The group already has a stream named {name}")
         writer = writer.trigger(**self._trigger).queryName(f"{name} {uuid.uuid4().hex[:8]}")
-        with _defaults(spark, _STREAM_DEFAULTS):
+        # A stream keeps a copy of the settings that it started with.
+        with default_settings(spark, STREAM_SETTINGS):
             self.queries[name] = writer.start(checkpointLocation=join(self.checkpoints, name))
 
     def _wait(self) -> None:
@@ -86,17 +74,3 @@ class StreamGroup:
         while running:
             # `awaitTermination` raises the error of a stream that has failed.
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply unset settings for a moment: a stream keeps a copy of those that it started with."""
-    with _SETTINGS_LOCK:
-        unset = [key for key in settings if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, settings[key])
-        try:
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)

@@ -5,7 +5,7 @@ what they know by week, and a batch reads and rewrites only the weeks within its
 keeps its result in the folder `table`, and the result always equals one batch over all events.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -17,10 +17,12 @@ from tonearm.operators.timelines import merge_intervals, trailing_counts
 from tonearm.plans.events import comes_from, having, stacked
 from tonearm.schemas import AUTH, LISTEN, PAGE_VIEW, PLAY_PAGE
 from tonearm.sources.tables import Bronze
-from tonearm.storage.appends import KeyedFolder, cached, is_one_of, partition_values
+from tonearm.storage.appends import KeyedFolder
 from tonearm.storage.files import join
-from tonearm.storage.versions import VersionedTable
+from tonearm.storage.scratch import cached
+from tonearm.storage.versions import VersionedTable, partition_values
 from tonearm.streaming.group import StreamGroup
+from tonearm.streaming.upserts import Step, has_applied, sharded_table, up_to_batch, upsert
 
 VISIT_GAP_MS = 30 * MINUTE_MS
 ALERT_SPAN_MS = 10 * MINUTE_MS
@@ -30,11 +32,6 @@ MATCH_TOLERANCE_MS = 5 * SECOND_MS
 _REQUEST_KEY = ("sessionId", "itemInSession")
 
 
-def _weeks_within_reach(rows: DataFrame, first: str, last: str, reach_ms: int) -> list[date]:
-    ends = [storage_week(shifted(first, -reach_ms)), storage_week(shifted(last, reach_ms))]
-    return partition_values(rows, F.explode(F.array(*ends)))
-
-
 def visits(streams: StreamGroup, bronze: Bronze, folder: str) -> VersionedTable:
     """Keep each user's page views cut into visits at pauses of more than 30 minutes.
 
@@ -57,21 +54,25 @@ def visits(streams: StreamGroup, bronze: Bronze, folder: str) -> VersionedTable:
         return merge_intervals(parts, ["userId"], VISIT_GAP_MS, totals).withColumn("shard", weeks)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        if table.has_applied(batch_id):
+        if has_applied(table, batch_id):
             return
         with cached(fragments(batch)) as new:
-            weeks = _weeks_within_reach(new, "start_ts", "end_ts", VISIT_GAP_MS)
+            weeks = _weeks_within_reach(new)
             touched = [shard for shard in table.current().folders if _spans_any(shard, weeks)]
             parts = table.read(touched).drop("shard").unionByName(new)
-            table.overwrite(unite(parts), touched, batch_id)
+            table.overwrite(unite(parts), touched, up_to_batch(batch_id))
 
     views = having(bronze.stream(PAGE_VIEW), "userId", "ts").select("userId", "ts", "page")
-    schema = unite(fragments(views)).schema
-    table = VersionedTable.open_or_create(bronze.spark, join(folder, "table"), schema, "shard")
+    table = sharded_table(unite(fragments(views)), folder)
     streams.for_each_batch("visits", views, absorb)
     return table
 
 
+def _weeks_within_reach(fragments: DataFrame) -> list[date]:
+    ends = [shifted("start_ts", -VISIT_GAP_MS), shifted("end_ts", VISIT_GAP_MS)]
+    return partition_values(fragments, F.explode(F.array(*map(storage_week, ends))))
+
+
 def _spans_any(shard: str, weeks: Sequence[date]) -> bool:
     first, last = map(date.fromisoformat, shard.split("_"))
     return any(first <= week <= last for week in weeks)
@@ -84,31 +85,24 @@ def _track(
     folder: str,
     keys: Sequence[str],
     reach_ms: int,
-    find: Callable[[DataFrame], DataFrame],
-    combine: Callable[[DataFrame], DataFrame],
+    find: Step,
+    combine: Step,
 ) -> VersionedTable:
     """Keep the findings of `find` among distinct events that share `keys` within `reach_ms`.
 
     The events are remembered in the folder `events`. Each batch is searched together with the
-    remembered events of the same keys in the weeks it reaches. Findings at the rim of those weeks
-    can be weaker than the stored ones, so `combine` must keep the stronger of the two.
+    remembered events that it reaches. Findings at the rim of that reach can be weaker than the
+    stored ones, so `combine` must keep the stronger of the two.
     """
     spark = events.sparkSession
-    week = storage_week().alias("week")
-    memory = KeyedFolder(
-        spark, join(folder, "events"), events.select("*", week).schema, events.columns, ["week"]
-    )
-    table = VersionedTable.open_or_create(spark, join(folder, "table"), find(events).schema, "shard")
+    memory = KeyedFolder(spark, join(folder, "events"), events.schema, events.columns, "ts")
+    table = sharded_table(find(events), folder)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.distinct().select("*", week)) as new:
-            context, is_first = new, memory.is_empty()
-            memory.insert_unseen(new)
-            if not is_first:
-                weeks = _weeks_within_reach(new, "ts", "ts", reach_ms)
-                nearby = memory.read().where(is_one_of("week", weeks))
-                context = lookup(nearby, new.select(*keys).distinct(), keys, "left_semi")
-            table.merge(find(context), combine, batch_id)
+        is_first = memory.is_empty()
+        memory.insert_unseen(batch.distinct())
+        context = memory.read() if is_first else memory.read_near(batch, keys, reach_ms)
+        upsert(table, find(context), combine, batch_id)
 
     streams.for_each_batch(job, events, absorb)
     return table
@@ -119,14 +113,17 @@ def login_alerts(streams: StreamGroup, bronze: Bronze, folder: str) -> Versioned
 
     def find(failures: DataFrame) -> DataFrame:
         counted = trailing_counts(failures, ["userId"], ALERT_SPAN_MS, "failures")
-        return counted.where(F.col("failures") >= ALERT_FAILURES).withColumn("shard", storage_week())
+        alerts = counted.where(F.col("failures") >= ALERT_FAILURES)
+        return alerts.withColumn("shard", storage_week())
 
     def highest(alerts: DataFrame) -> DataFrame:
         return alerts.groupBy("userId", "ts", "shard").agg(F.max("failures").alias("failures"))
 
     logins = having(bronze.stream(AUTH), "userId", "ts")
     failures = logins.where(~F.col("success")).select("userId", "ts")
-    return _track(streams, "login_alerts", failures, folder, ["userId"], ALERT_SPAN_MS, find, highest)
+    return _track(
+        streams, "login_alerts", failures, folder, ["userId"], ALERT_SPAN_MS, find, highest
+    )
 
 
 def listen_requests(streams: StreamGroup, bronze: Bronze, folder: str) -> VersionedTable:

@@ -30,7 +30,7 @@ def _extend_dimension(streams: StreamGroup, bronze: Bronze, name: str, path: str
     a second copy of the dimension in its state for ever.
     """
     dimension = DIMENSIONS[name]
-    table = KeyedFolder(bronze.spark, path, SILVER[name], dimension.keys, dimension.partition_by)
+    table = KeyedFolder(bronze.spark, path, SILVER[name], dimension.keys, dimension.time)
     streams.for_each_batch(
         f"silver/{name}",
         dimension.events(bronze.stream),

@@ -5,8 +5,6 @@ folded into the partitions that it touches. The table records the batch in the s
 replay is not counted twice. Each job keeps its result in the folder `table`.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,17 +14,15 @@ from tonearm.plans.events import having
 from tonearm.schemas import AUTH, LISTEN, PAGE_VIEW, PAID, SONG_KEY, STATUS_CHANGE, USER_ATTRIBUTES
 from tonearm.sources.tables import Bronze
 from tonearm.sources.topics import Topics, decode
-from tonearm.storage.files import join
 from tonearm.storage.versions import VersionedTable
 from tonearm.streaming.group import StreamGroup
+from tonearm.streaming.upserts import Step, sharded_table, upsert
 
 # Part of the stored layout: changing it means building the tables anew.
 _KEY_BUCKETS = 16
 ERROR_WINDOW_MS = HOUR_MS
 ERROR_SLIDE_MS = 15 * MINUTE_MS
 
-Step = Callable[[DataFrame], DataFrame]
-
 
 def _bucket(*keys: str) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS))
@@ -35,10 +31,9 @@ def _bucket(*keys: str) -> Column:
 def _fold(
     streams: StreamGroup, job: str, events: DataFrame, folder: str, summarise: Step, combine: Step
 ) -> VersionedTable:
-    schema = summarise(events).schema
-    table = VersionedTable.open_or_create(events.sparkSession, join(folder, "table"), schema, "shard")
+    table = sharded_table(summarise(events), folder)
     streams.for_each_batch(
-        job, events, lambda batch, batch_id: table.merge(summarise(batch), combine, batch_id)
+        job, events, lambda batch, batch_id: upsert(table, summarise(batch), combine, batch_id)
     )
     return table
 
@@ -108,7 +103,10 @@ def current_users(
 
     def sightings(events: DataFrame, is_new: bool) -> DataFrame:
         return having(events, "userId", "ts").select(
-            "userId", *USER_ATTRIBUTES, F.col("ts").alias("updated_ts"), F.lit(is_new).alias("is_new")
+            "userId",
+            *USER_ATTRIBUTES,
+            F.col("ts").alias("updated_ts"),
+            F.lit(is_new).alias("is_new"),
         )
 
     def latest(rows: DataFrame) -> DataFrame:
@@ -120,7 +118,7 @@ def current_users(
         return users.select("userId", *attributes, "is_new", _bucket("userId").alias("shard"))
 
     known = latest(sightings(union_all(bronze.read(kind) for kind in kinds), is_new=False))
-    table = VersionedTable.open_or_create(bronze.spark, join(folder, "table"), known.schema, "shard")
+    table = sharded_table(known, folder)
     if table.current().number == 0:
         table.overwrite(known)
     arrivals = union_all(decode(topics.stream(kind), kind, fields) for kind in kinds)

@@ -1,9 +1,9 @@
 """Jobs on the live topics whose state stays bounded, because they set a limit on lateness.
 
 An event is timely if it reaches the broker within a day of its own time, before or after. The
-others go to the side folder `untimely` before any watermark sees them, so a wrong client clock
-cannot push the watermark ahead and make Spark drop other events. Each job keeps its result in
-the folder `table`, and expects each topic in order of arrival.
+others go to the side folder `untimely`, as whole messages, before any watermark sees them. So a
+wrong client clock cannot push the watermark ahead and make Spark drop other events. Each job keeps
+its result in the folder `table`, and expects each topic in order of arrival.
 """
 
 from collections.abc import Sequence
@@ -16,20 +16,13 @@ from tonearm.operators.dedupe import drop_nearby_copies
 from tonearm.operators.joins import union_all
 from tonearm.plans.events import having
 from tonearm.plans.silver import calendar_fields
-from tonearm.schemas import (
-    AUTH,
-    LISTEN,
-    LISTEN_ATTRIBUTES,
-    LISTEN_KEY,
-    MESSAGE_KEY,
-    PAGE_VIEW,
-    EventKind,
-)
+from tonearm.schemas import AUTH, LISTEN, LISTEN_ATTRIBUTES, LISTEN_KEY, PAGE_VIEW, EventKind
 from tonearm.sources.topics import Topics, decode
 from tonearm.storage.appends import ParquetFolder
 from tonearm.storage.files import join
 from tonearm.storage.versions import VersionedTable
 from tonearm.streaming.group import StreamGroup
+from tonearm.streaming.upserts import sharded_table, upsert
 
 TOLERANCE_MS = DAY_MS
 # How far the partitions of one topic may be read out of step with each other.
@@ -45,16 +38,17 @@ def _timely_events(
     folder: str,
 ) -> DataFrame:
     """Return `fields` of the timely events, and start the stream that sets the others aside."""
-
-    def events(names: Sequence[str]) -> DataFrame:
-        decoded = decode(topics.stream(kind), kind, names, keep=[*MESSAGE_KEY, "arrived_at"])
-        return having(decoded, "userId", "ts")
-
+    messages = topics.stream(kind)
     lag_micros = F.unix_micros("arrived_at") - F.col("ts") * 1_000
     is_timely = F.when(on_calendar(), F.abs(lag_micros) <= TOLERANCE_MS * 1_000).otherwise(False)
-    untimely = events(kind.schema.names).where(~is_timely)
+
+    def events(*names: str) -> DataFrame:
+        wanted = list(dict.fromkeys(["userId", "ts", *names]))
+        return having(decode(messages, kind, wanted, keep=messages.columns), "userId", "ts")
+
+    untimely = events().where(~is_timely)
     streams.append(f"{job}/untimely/{kind.table}", untimely, join(folder, "untimely", kind.table))
-    return events(list(dict.fromkeys(["userId", "ts", *fields]))).where(is_timely).select(*fields)
+    return events(*fields).where(is_timely).select(*fields)
 
 
 def _watermarked(timely: DataFrame) -> DataFrame:
@@ -77,8 +71,10 @@ def _first_copies(sources: Sequence[DataFrame], keys: Sequence[str]) -> DataFram
 def dedupe_listens(streams: StreamGroup, topics: Topics, folder: str) -> ParquetFolder:
     """Append every timely listen once, however often it is delivered."""
     job = "deduped_listens"
-    listens = _timely_events(streams, topics, LISTEN, [*LISTEN_KEY, *LISTEN_ATTRIBUTES], job, folder)
-    return streams.append(f"{job}/table", _first_copies([listens], LISTEN_KEY), join(folder, "table"))
+    fields = [*LISTEN_KEY, *LISTEN_ATTRIBUTES]
+    listens = _timely_events(streams, topics, LISTEN, fields, job, folder)
+    rows = _first_copies([listens], LISTEN_KEY)
+    return streams.append(f"{job}/table", rows, join(folder, "table"))
 
 
 def time_dimension(streams: StreamGroup, topics: Topics, folder: str) -> ParquetFolder:
@@ -103,9 +99,7 @@ def daily_listens(streams: StreamGroup, topics: Topics, folder: str) -> Versione
         .agg(F.count("sessionId").alias("listen_count"))
         .select("userId", event_date, "listen_count")
     )
-    table = VersionedTable.open_or_create(
-        topics.spark, join(folder, "table"), counts.schema, "event_date"
-    )
+    table = sharded_table(counts, folder, "event_date")
 
     def newest(rows: DataFrame) -> DataFrame:
         return rows.groupBy("userId", "event_date").agg(F.max("listen_count").alias("listen_count"))
@@ -113,7 +107,7 @@ def daily_listens(streams: StreamGroup, topics: Topics, folder: str) -> Versione
     streams.for_each_batch(
         f"{job}/table",
         counts,
-        lambda changed, batch_id: table.merge(changed, newest, batch_id),
+        lambda changed, batch_id: upsert(table, changed, newest, batch_id),
         output_mode="update",
     )
     return table
