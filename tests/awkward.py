@@ -39,8 +39,9 @@ _CHOICES = {
     "zip": [None, "007"],
     "artist": [None, "", "a", "～", "\U0001f3b5"],
 }
-_BROKEN_PAYLOADS = [None, b"", b" \r\n\t", b"null", b"[]", b"{}", b"7", b"\xff\xfe", b"gateway error"]
-_BROKEN_PAYLOADS += [b'{"ts":1,"userId":', b'[{"userId":1}]', b'{"userId":1,"city":"\xff"}']
+_BROKEN_PAYLOADS = [None, b"", b" \r\n\t", b"null", b"[]", b"{}", b"7", b"\xff\xfe"]
+_BROKEN_PAYLOADS += [b"gateway error", b'{"ts":1,"userId":', b'[{"userId":1}]']
+_BROKEN_PAYLOADS += [b'{"userId":1,"city":"\xff"}']
 _MISTYPED = [{"ts": "12"}, {"userId": 1.5}, {"sessionId": 2**63}, {"lat": "1"}, {"zip": 123}]
 _MISTYPED += [{"success": 1}, {"userid": 4}, {"extra": {"ts": [1]}}, {"lon": 7}, {"tags": []}]
 

@@ -5,6 +5,7 @@ import pytest
 
 from tests.builders import deliver_messages, forget_last_commits, message
 from tests.compare import rows_of
+from tonearm.plans.repair import repaired_events
 from tonearm.schemas import AUTH, LISTEN, MESSAGE
 from tonearm.sources.tables import Bronze
 from tonearm.sources.topics import ArchivedTopics, KafkaTopics
@@ -66,9 +67,33 @@ def test_every_message_is_either_sound_or_quarantined_once(spark, inbox, lake):
     assert Counter(rows_of(quarantined)) == Counter((raw, why) for raw, _, why in PAYLOADS if why)
 
 
+def test_only_values_with_one_clear_reading_are_repaired(spark, inbox):
+    # Made up for the test: three messages that can be repaired, then some that must not be.
+    payloads = [
+        {"ts": "12", "lon": "-7.5", "zip": "a"},
+        {"ts": "1970-01-01T01:00:00.025+01:00", "lon": 1},
+        {"ts": 30, "success": "false"},
+        {"ts": "1970-01-01T01:00:00"},
+        {"ts": "12", "userId": 1.5},
+        {"ts": "9223372036854775808"},
+        {"ts": " 12"},
+        {"ts": 12},
+        b'{"ts":"12"',
+    ]
+    deliver_messages(inbox, AUTH, map(message, payloads))
+    found = repaired_events(ArchivedTopics(spark, inbox).read(AUTH), AUTH)
+    assert rows_of(found.select("ts", "lon", "zip", "success", "repaired_fields")) == [
+        (12, -7.5, "a", None, "lon,ts"),
+        (25, 1.0, None, None, "ts"),
+        (30, None, None, False, "success"),
+    ]
+
+
 @pytest.mark.parametrize("method", ["read", "stream"])
 def test_kafka_is_asked_for_the_whole_topic_and_its_records_become_messages(spark, method):
-    record = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    record = (
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    )
     asked = {}
 
     def load(**options):
@@ -85,5 +110,6 @@ def test_kafka_is_asked_for_the_whole_topic_and_its_records_become_messages(spar
         "kafka.bootstrap.servers": "broker.example:9092",
         "subscribe": "listen_events",
         "startingOffsets": "earliest",
+        "maxRecordsPerPartition": "1000000",
         "maxOffsetsPerTrigger": "1000",
     }

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from tests.compare import assert_same, rows_of, run_sql
@@ -27,6 +29,15 @@ def test_the_layer_commands_lead_from_the_topics_to_the_served_marts(
     assert_same(served, run_sql(data, definition("lake_end_to_end")))
     assert not (tmp_path / "gold").exists()
 
+    capsys.readouterr()
+    tonearm("clickhouse", *lake, "--database", "music")
+    (folder,) = VersionedTable(spark, f"{tmp_path}/serving/event_status_grouping").folders()
+    assert (
+        "CREATE OR REPLACE TABLE `music`.`event_status_grouping` "
+        "(`status` Nullable(UInt16), `event_count` Nullable(UInt32)) "
+        f"ENGINE = HDFS('file:{folder}/*.parquet', 'Parquet');"
+    ) in capsys.readouterr().out.splitlines()
+
     tonearm("compact", "auth", *lake)
     logins = f"{tmp_path}/silver/fact_auth_events"
     compacted = VersionedTable(spark, f"{logins}_by_date").read()
@@ -40,6 +51,25 @@ def test_the_layer_commands_lead_from_the_topics_to_the_served_marts(
     assert capsys.readouterr().out.split() == sorted(first_folders)
 
 
+def test_quarantined_messages_are_repaired_into_a_usable_bronze(spark, tonearm, folders, tmp_path):
+    data, lake = folders["awkward"], ["--lake", tmp_path]
+    tonearm("bronze", *lake, "--archive", data, "--validate")
+    for _ in range(2):
+        tonearm("repair", *lake)
+    tonearm("snapshot", *lake, "--bronze", tmp_path / "repaired")
+    listens = spark.read.parquet(f"{tmp_path}/silver/fact_listen_events").select("ts", "userId")
+    sql = "SELECT ts, userId FROM ${bronze_repair} WHERE topic = 'listen_topic' AND userId NOTNULL"
+    assert_same(listens, run_sql(data, sql))
+    assert not listens.isEmpty()
+
+
+def test_a_selected_model_is_built_with_its_inputs_only(spark, tonearm, folders, tmp_path):
+    database, lake = trial_database(), ["--lake", tmp_path, "--bronze", folders["small"]]
+    tonearm("models", *lake, "--database", database, "--select", "mean_session_time")
+    built = {table.name for table in spark.catalog.listTables(database) if not table.isTemporary}
+    assert built == {"auth_events", "fact_auth_events", "mean_session_time"}
+
+
 def test_all_live_tables_run_in_one_job(spark, tonearm, folders, tmp_path):
     data = folders["small"]
     tonearm("live", *LIVE_JOBS, "--lake", tmp_path, "--bronze", data, "--archive", data)
@@ -81,11 +111,17 @@ def test_every_query_is_listed_with_its_purpose(tonearm, capsys):
     assert all(purpose.endswith(".") for purpose in listed.values())
 
 
+def test_every_query_is_documented():
+    listing = Path(__file__).parents[1].joinpath("docs", "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"`{name}`" not in listing] == []
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [
         (["bronze", "--lake", "anywhere"], "--brokers or --archive"),
         (["query", "artist_summary", "--data", "anywhere", "--dates", "2026-01-01"], "0 date"),
+        (["models", "--lake", "anywhere", "--select", "dim_usr"], "no such model: dim_usr"),
         (["--conf", "no-value", "queries"], "KEY=VALUE"),
     ],
 )

@@ -33,7 +33,8 @@ def test_the_first_week_mart_compares_seconds_with_milliseconds(spark):
     rows = [(1, 1, joined + days * DAY_MS, joined) for days in (-1, 0, 7, 300)]
     logins = events(spark, AUTH, "userId sessionId ts registration", *rows)
     dim_user = silver.dim_user(logins)
-    exact = users.first_week_activity(logins, events(spark, LISTEN), events(spark, PAGE_VIEW), dim_user)
+    no_listens, no_views = events(spark, LISTEN), events(spark, PAGE_VIEW)
+    exact = users.first_week_activity(logins, no_listens, no_views, dim_user)
     assert rows_of(gold.new_user_week1_behavior(silver.fact(logins, AUTH), dim_user)) == [(1, 4)]
     assert rows_of(exact) == [(1, joined, 2, 0, 0)]
 

@@ -96,7 +96,10 @@ UPGRADE_SQL = f"""
 @pytest.mark.parametrize("data", ["large", "awkward"])
 @pytest.mark.parametrize(
     ("query", "sql"),
-    [(predictions.listener_churn_prediction, CHURN_SQL), (predictions.upgrade_propensity, UPGRADE_SQL)],
+    [
+        (predictions.listener_churn_prediction, CHURN_SQL),
+        (predictions.upgrade_propensity, UPGRADE_SQL),
+    ],
     ids=["churn", "upgrade"],
 )
 def test_scores_cover_the_right_users_and_rank_as_well_as_the_baseline(
@@ -159,14 +162,16 @@ def test_the_forecast_covers_every_state_and_beats_last_week(spark, folders, dat
     rows = found.toPandas()
     assert np.isfinite(rows.forecast_listens).all() and (rows.forecast_listens >= 0).all()
     if data == "large":
-        errors = rows[["forecast_listens", "baseline_listens"]].sub(rows.actual_listens, axis=0).abs()
+        guesses = rows[["forecast_listens", "baseline_listens"]]
+        errors = guesses.sub(rows.actual_listens, axis=0).abs()
         assert errors.forecast_listens.mean() <= 0.9 * errors.baseline_listens.mean()
 
 
 def test_the_forecast_learns_a_weekly_rhythm(spark):
     monday = date(2026, 2, 2)
     past = [monday - timedelta(back) for back in range(1, 113)]
-    rows = [(1, "QA", midnight_ms(day)) for day in past for _ in range(30 if day.weekday() == 5 else 9)]
+    plays = {day: 30 if day.weekday() == 5 else 9 for day in past}
+    rows = [(1, "QA", midnight_ms(day)) for day in past for _ in range(plays[day])]
     found = forecast.listens_per_state(events(spark, LISTEN, "userId state ts", *rows), monday, 7)
     predicted = [row[-1] for row in rows_of(found)]
     assert predicted == pytest.approx([9, 9, 9, 9, 9, 30, 9], rel=0.1)
@@ -177,9 +182,10 @@ def test_planted_accounts_are_flagged_for_the_right_cause_and_few_others(spark,
     shared = [(-1, session, noon + n * 10 * MINUTE_MS) for session in range(4) for n in range(20)]
     automated = [(-2, 9, noon + n * 2_000) for n in range(600)]
     attempts = [(-3, noon + n * 1_000, False) for n in range(500)]
+    listens = events(spark, LISTEN, "userId sessionId ts", *shared, *automated)
     signals = anomalies.account_signals(
         bronze.logins.unionByName(events(spark, AUTH, "userId ts success", *attempts)),
-        bronze.listens.unionByName(events(spark, LISTEN, "userId sessionId ts", *shared, *automated)),
+        bronze.listens.unionByName(listens),
         bronze.page_views,
     )
     scores = anomalies.anomaly_scores(signals).toPandas().set_index("userId")

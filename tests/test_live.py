@@ -180,11 +180,13 @@ def test_a_late_request_replaces_the_unmatched_listen(inbox, resume):
     assert content(resume(patterns.listen_requests, Bronze)) == [(1, 0, MONDAY, None, None)]
 
     deliver_events(inbox, PAGE_VIEW, [item | {"ts": MONDAY - 5_000}])
-    assert content(resume(patterns.listen_requests, Bronze)) == [(1, 0, MONDAY, MONDAY - 5_000, 200)]
+    table = resume(patterns.listen_requests, Bronze)
+    assert content(table) == [(1, 0, MONDAY, MONDAY - 5_000, 200)]
 
 
 def test_the_current_day_is_counted_before_it_ends(inbox, resume):
     listen = {"userId": 1, "sessionId": 1, "ts": MONDAY}
     for count in (1, 2):
         deliver_messages(inbox, LISTEN, [message(listen, MONDAY)])
-        assert content(resume(timely.daily_listens, ArchivedTopics)) == [(1, date(2026, 3, 2), count)]
+        table = resume(timely.daily_listens, ArchivedTopics)
+        assert content(table) == [(1, date(2026, 3, 2), count)]

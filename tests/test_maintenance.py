@@ -86,7 +86,8 @@ def test_a_backfill_replaces_exactly_its_dates(spark, lake):
     corrected = views(None, TIMES[1] - 1, TIMES[1], TIMES[2] - 1, TIMES[3])
 
     first, second = (
-        rows_of(rebuild_dates(corrected, PAGE_VIEW, lake.silver, DAYS[1], DAYS[2])) for _ in range(2)
+        rows_of(rebuild_dates(corrected, PAGE_VIEW, lake.silver, DAYS[1], DAYS[2]))
+        for _ in range(2)
     )
     assert first == [(None, 1, 1), (DAYS[0], 1, 1), (DAYS[1], 1, 2), (DAYS[3], 1, 1)]
     assert second == [(day, after, after) for day, _, after in first]
@@ -96,17 +97,18 @@ def test_a_backfill_replaces_exactly_its_dates(spark, lake):
 
 
 def test_compaction_keeps_exactly_the_committed_rows_in_one_file_per_date(spark, inbox, lake):
+    fact = "fact_listen_events"
     for part in range(8):
         write_awkward_tables(inbox, part, 8)
     with StreamGroup(lake.checkpoints) as streams:
-        conform(streams, Bronze(spark, inbox, files_per_batch=1), lake.silver, ["fact_listen_events"])
+        conform(streams, Bronze(spark, inbox, files_per_batch=1), lake.silver, [fact])
     committed = Path(min(data_files(lake.silver)))
-    appended = read_silver(spark, lake.silver, "fact_listen_events").toArrow()
+    appended = read_silver(spark, lake.silver, fact).toArrow()
     committed.with_name("part-of-a-lost-task.parquet").write_bytes(committed.read_bytes())
 
-    table = compaction.compact_by_date(read_silver(spark, lake.silver, "fact_listen_events"), lake.gold)
+    table = compaction.compact_by_date(read_silver(spark, lake.silver, fact), lake.gold)
     assert_same(table.read().drop("event_date"), appended)
-    assert rows_of(compaction.describe_dates(table.read()).select("file_count").distinct()) == [(1,)]
+    assert set(rows_of(compaction.describe_dates(table.read()).select("file_count"))) == {(1,)}
 
 
 @pytest.fixture

@@ -91,5 +91,5 @@ def test_partners_are_exact_with_huge_groups_and_many_tiles(
     ]
     frame = spark.createDataFrame(memberships + memberships[:20], "basket long, name long")
     found = most_similar(frame, ["basket"], ["name"], 3, min_shared, cells_per_tile)
-    flat = found.selectExpr("item.name", "position", "partner.name AS other", "shared", "similarity")
+    flat = found.selectExpr("item.name", "position", "partner.name other", "shared", "similarity")
     assert rows_of(flat) == list(brute_force_partners(memberships, 3, min_shared))

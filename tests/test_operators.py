@@ -40,7 +40,8 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark, se
 def test_the_least_row_is_taken_whole_with_nulls_last(spark):
     rows = [(1, None, "a"), (1, 7, None), (1, 7, "z"), (1, 8, "a"), (None, None, None)]
     frame = spark.createDataFrame(rows, "key long, ts long, name string")
-    assert rows_of(least_per_key(frame, ["key"], ["ts", "name"])) == [(None, None, None), (1, 7, "z")]
+    least = least_per_key(frame, ["key"], ["ts", "name"])
+    assert rows_of(least) == [(None, None, None), (1, 7, "z")]
 
 
 def test_nearby_copies_shrink_to_one_row_per_key_and_task(spark):

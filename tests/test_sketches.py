@@ -25,7 +25,7 @@ def assert_near_quantile(value, ordered: list, fraction: float) -> None:
         for position, candidate in enumerate(ordered, start=1)
         if abs(position - fraction * size) <= 0.002 * size + 1
     ]
-    assert any(value == pytest.approx(candidate, rel=0, abs=0, nan_ok=True) for candidate in allowed)
+    assert any(value == pytest.approx(other, rel=0, abs=0, nan_ok=True) for other in allowed)
 
 
 def test_listener_estimates_are_close_at_every_grain(spark, folder):
@@ -51,13 +51,15 @@ def test_duration_quantiles_hold_their_rank(spark, folder):
     exact = run_sql(
         folder,
         """
-        SELECT date_trunc('week', event_date)::DATE, level, count(*), list(duration ORDER BY duration)
+        SELECT date_trunc('week', event_date)::DATE, level, count(*),
+            list(duration ORDER BY duration)
         FROM ${listens} WHERE event_date IS NOT NULL AND duration IS NOT NULL
         GROUP BY ALL
         """,
     )
     found = rows_of(listen_duration_quantiles_approx(spark, folder))
-    for (*group, p50, p90, p99), (*expected_group, values) in zip(found, rows_of(exact), strict=True):
+    pairs = zip(found, rows_of(exact), strict=True)
+    for (*group, p50, p90, p99), (*expected_group, values) in pairs:
         assert group == expected_group
         for value, fraction in ((p50, 0.5), (p90, 0.9), (p99, 0.99)):
             assert_near_quantile(value, values, fraction)

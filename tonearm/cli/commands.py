@@ -12,17 +12,20 @@ from tonearm.jobs.end_to_end import run_lake
 from tonearm.jobs.gold import build_marts
 from tonearm.jobs.merge import merge_listens
 from tonearm.jobs.refresh import refresh_daily_listens, store_daily_listens
-from tonearm.jobs.serving import publication_summary, publish_marts
+from tonearm.jobs.serving import clickhouse_table, publication_summary, publish_marts
+from tonearm.jobs.silver import store_snapshot
 from tonearm.lake import Lake
 from tonearm.models import project
+from tonearm.plans.gold import MARTS
+from tonearm.plans.silver import fact_fields
 from tonearm.queries.index import QUERIES
 from tonearm.schemas import EVENT_KINDS, LISTEN
-from tonearm.sources.tables import Bronze, read_silver
+from tonearm.sources.tables import FILES_PER_BATCH, Bronze, read_silver
 from tonearm.sources.topics import ArchivedTopics, KafkaTopics, Topics, decode
 from tonearm.storage.files import join
 from tonearm.storage.versions import VersionedTable, replace_table
 from tonearm.streaming import enrichment, patterns, summaries, timely
-from tonearm.streaming.bronze import ingest, ingest_validated
+from tonearm.streaming.bronze import ingest, ingest_repaired, ingest_validated
 from tonearm.streaming.group import StreamGroup
 from tonearm.streaming.silver import conform
 
@@ -39,7 +42,7 @@ def _lake(options: Namespace) -> Lake:
 
 
 def _bronze(spark: SparkSession, options: Namespace) -> Bronze:
-    return Bronze(spark, _lake(options).bronze, options.files_per_batch)
+    return Bronze(spark, _lake(options).bronze, options.files_per_batch or FILES_PER_BATCH)
 
 
 def _has_topics(options: Namespace) -> bool:
@@ -85,6 +88,14 @@ def bronze(spark: SparkSession, options: Namespace) -> None:
             ingest(streams, topics, lake.bronze, kinds)
 
 
+def repair(spark: SparkSession, options: Namespace) -> None:
+    """Stream the quarantined messages that can be repaired into a second set of bronze tables."""
+    lake = _lake(options)
+    quarantine = ArchivedTopics(spark, lake.quarantine, options.files_per_batch)
+    with StreamGroup(lake.checkpoints, options.interval) as streams:
+        ingest_repaired(streams, quarantine, lake.repaired, [KINDS[name] for name in options.kinds])
+
+
 def silver(spark: SparkSession, options: Namespace) -> None:
     """Stream bronze into the facts and dimensions."""
     lake = _lake(options)
@@ -92,6 +103,11 @@ def silver(spark: SparkSession, options: Namespace) -> None:
         conform(streams, _bronze(spark, options), lake.silver, options.tables)
 
 
+def snapshot(spark: SparkSession, options: Namespace) -> None:
+    """Write the facts and dimensions of a fixed bronze history in one batch, to a new folder."""
+    store_snapshot(_bronze(spark, options), _lake(options).silver)
+
+
 def gold(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the eight marts from silver."""
     lake = _lake(options)
@@ -105,10 +121,19 @@ def serve(spark: SparkSession, options: Namespace) -> None:
     publication_summary(spark, lake.serving, options.database).show(truncate=False)
 
 
+def clickhouse(spark: SparkSession, options: Namespace) -> None:
+    """Print the statements that point ClickHouse tables at the published marts."""
+    for name in MARTS:
+        print(clickhouse_table(spark, _lake(options).serving, options.database, name))
+
+
 def models(spark: SparkSession, options: Namespace) -> None:
     """Build the SQL models as views and tables."""
     loaded = project.load_models(*options.sql)
-    project.build(_bronze(spark, options), loaded, options.database, _lake(options).models)
+    if unknown := set(options.select) - loaded.keys():
+        raise UsageError(f"no such model: {', '.join(sorted(unknown))}")
+    selected = project.select(loaded, options.select or loaded)
+    project.build(_bronze(spark, options), selected, options.database, _lake(options).models)
 
 
 def live(spark: SparkSession, options: Namespace) -> None:
@@ -142,9 +167,10 @@ def backfill(spark: SparkSession, options: Namespace) -> None:
     """Store a fact by date, or rebuild some of its dates, from bronze and the topic if given."""
     kind = KINDS[options.kind]
     path = join(_lake(options).silver, f"fact_{kind.table}_by_date")
-    events = _bronze(spark, options).read(kind)
+    needed = fact_fields(kind)
+    events = _bronze(spark, options).read(kind).select(*needed)
     if _has_topics(options):
-        events = events.unionByName(decode(_topics(spark, options).read(kind), kind))
+        events = events.unionByName(decode(_topics(spark, options).read(kind), kind, needed))
     if options.dates:
         rebuild_dates(events, kind, path, *options.dates)
     else:

@@ -22,8 +22,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         for name, function in QUERIES.items():
             print(f"{name}: {function.__doc__}")
         return
+    spark = spark or build_session(f"tonearm {options.command}", dict(options.conf))
     try:
-        options.run(spark or build_session(f"tonearm {options.command}", dict(options.conf)), options)
+        options.run(spark, options)
     except commands.UsageError as error:
         parser.error(str(error))
 
@@ -62,20 +63,27 @@ def _add_layer_commands(command: Callable[..., ArgumentParser]) -> None:
     _add_database(run, "tonearm_serving")
 
     bronze = command(commands.bronze, "bronze", "quarantine", "checkpoints")
-    bronze.add_argument("--kinds", nargs="+", choices=commands.KINDS, default=list(commands.KINDS))
+    _add_kinds(bronze)
     bronze.add_argument("--validate", action="store_true", help="quarantine faulty messages")
     _add_topics(bronze)
     _add_pace(bronze)
 
+    repair = command(commands.repair, "quarantine", "repaired", "checkpoints")
+    _add_kinds(repair)
+    _add_pace(repair)
+
     silver = command(commands.silver, "bronze", "silver", "checkpoints")
     silver.add_argument("--tables", nargs="+", choices=SILVER, default=list(SILVER))
     _add_pace(silver)
 
+    command(commands.snapshot, "bronze", "silver")
     command(commands.gold, "silver", "gold")
     _add_database(command(commands.serve, "gold", "serving"), "tonearm_serving")
+    _add_database(command(commands.clickhouse, "serving"), "tonearm_serving")
 
     models = command(commands.models, "bronze", "models")
     models.add_argument("--sql", nargs="+", type=Path, default=[], help="folders of own models")
+    models.add_argument("--select", nargs="+", default=[], help="only these and their inputs")
     _add_database(models, "tonearm_models")
 
     live = command(commands.live, "bronze", "live", "checkpoints")
@@ -101,6 +109,10 @@ def _add_maintenance_commands(command: Callable[..., ArgumentParser]) -> None:
     superseded.add_argument("--keep", type=int, default=2, help="versions to keep (default: 2)")
 
 
+def _add_kinds(parser: ArgumentParser) -> None:
+    parser.add_argument("--kinds", nargs="+", choices=commands.KINDS, default=list(commands.KINDS))
+
+
 def _add_topics(parser: ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group()
     source.add_argument("--brokers", metavar="HOST:PORT,...", help="read the topics from Kafka")

@@ -3,10 +3,8 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tonearm.concurrency import concurrently
-from tonearm.operators.joins import union_all
 from tonearm.plans.gold import MARTS, mart
 from tonearm.schemas import SILVER
 from tonearm.sources.tables import read_silver
@@ -42,16 +40,3 @@ def store_marts(
 def read_mart(spark: SparkSession, gold_folder: str, name: str) -> DataFrame:
     """The current rows of a stored mart."""
     return VersionedTable(spark, join(gold_folder, name)).read()
-
-
-def all_measures(spark: SparkSession, gold_folder: str) -> DataFrame:
-    """Every figure of every stored mart in one long table, for comparing one run with another."""
-
-    def measures(name: str) -> DataFrame:
-        rows, keys = read_mart(spark, gold_folder, name), MARTS[name].keys
-        group_key = F.when(F.col(keys[0]).isNotNull(), F.concat_ws("|", *keys))
-        figures = [F.col(column).cast("double") for column in rows.columns if column not in keys]
-        labelled = rows.select(F.lit(name).alias("mart"), group_key.alias("group_key"), *figures)
-        return labelled.unpivot(["mart", "group_key"], None, "measure", "measure_value")
-
-    return union_all(map(measures, MARTS))

@@ -16,8 +16,8 @@ from tonearm.jobs.gold import read_mart
 from tonearm.operators.joins import union_all
 from tonearm.plans.events import comes_from, stacked
 from tonearm.plans.gold import MARTS
-from tonearm.storage.catalog import ensure_database, register, sql_name
-from tonearm.storage.files import join
+from tonearm.storage.catalog import ensure_database, register, sql_name, sql_text
+from tonearm.storage.files import Files, join
 from tonearm.storage.versions import Version, VersionedTable
 
 
@@ -50,6 +50,7 @@ SERVING_TYPES = {
     "play_count": UINT32,
     "new_user_behavior": UINT32,
 }
+_OTHER_CLICKHOUSE_TYPES = {"string": "String", "double": "Float64"}
 
 
 def split_by_range(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -106,6 +107,21 @@ def read_rejected(spark: SparkSession, serving_folder: str, name: str) -> DataFr
     return VersionedTable(spark, join(serving_folder, "rejected", name)).read()
 
 
+def clickhouse_table(spark: SparkSession, serving_folder: str, database: str, name: str) -> str:
+    """The ClickHouse statement that points a table at the files now published for a mart."""
+    table = VersionedTable(spark, join(serving_folder, name))
+    (folder,) = table.folders()
+    columns = []
+    for column, type_ in table.read().dtypes:
+        declared = _OTHER_CLICKHOUSE_TYPES.get(type_) or f"UInt{SERVING_TYPES[column].bits}"
+        columns.append(f"{sql_name(column)} Nullable({declared})")
+    files = sql_text(join(Files(spark).qualified(folder), "*.parquet"))
+    return (
+        f"CREATE OR REPLACE TABLE {sql_name(database, name)} ({', '.join(columns)}) "
+        f"ENGINE = HDFS({files}, 'Parquet');"
+    )
+
+
 def publication_summary(spark: SparkSession, serving_folder: str, database: str) -> DataFrame:
     """The number of published and of rejected rows of each mart."""
 

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.plans.events import dated, having
@@ -33,15 +33,14 @@ def listens_per_state(listens: DataFrame, first_day: date, days: int = 14) -> Da
     recent = day.between(-_HISTORY_DAYS, -1)
     totals = dict(daily.where(recent).groupBy("day").agg(F.sum("listens")).collect())
     weighted = listens_that_day * F.pow(2, day / _HALF_LIFE_DAYS)
+    reported = F.when(day >= -7, F.struct(day, listens_that_day))
     states = daily.groupBy("state").agg(
         F.min("day").alias("first_seen"),
         F.sum(F.when(recent, weighted).otherwise(0)).alias("weighted_listens"),
-        F.map_from_entries(F.collect_list(F.when(day >= -7, F.struct(day, listens_that_day)))).alias(
-            "by_day"
-        ),
+        F.map_from_entries(F.collect_list(reported)).alias("by_day"),
     )
 
-    def listens_on(offset):
+    def listens_on(offset: Column) -> Column:
         return F.coalesce(F.col("by_day")[offset], F.lit(0))
 
     forecast = F.col("weighted_listens") * F.lit(_weekday_rates(totals))[day % 7]

@@ -24,7 +24,7 @@ def listener_segments(
     never worse than that simple rule. Only the four centres ever leave the cluster.
     """
     quarter = F.floor(event_hour() / 6)
-    shares = [(F.count_if(quarter == n) / F.count("*")).alias(name) for n, name in enumerate(SHARES)]
+    shares = [F.avg((quarter == n).cast("int")).alias(name) for n, name in enumerate(SHARES)]
     users = materialize(dated(listens).groupBy("userId").agg(*shares), "listener-shares")
 
     corners = range(len(SHARES))

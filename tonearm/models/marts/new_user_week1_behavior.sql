@@ -12,7 +12,8 @@ WITH marks AS (
     FROM {fact_auth_events}
 ),
 points AS (
-    SELECT userId, position, position DIV 1000000 AS slice, sum(version) AS versions, sum(login) AS logins
+    SELECT userId, position, position DIV 1000000 AS slice,
+        sum(version) AS versions, sum(login) AS logins
     FROM marks
     WHERE position IS NOT NULL
     GROUP BY userId, position
@@ -21,7 +22,8 @@ slices AS (
     SELECT userId, slice, sum(versions) AS versions, sum(logins) AS logins,
         sum(logins * nullif(versions_above, 0)) AS pairs_within
     FROM (
-        SELECT *, sum(versions) OVER (PARTITION BY userId, slice ORDER BY position DESC) AS versions_above
+        SELECT *,
+            sum(versions) OVER (PARTITION BY userId, slice ORDER BY position DESC) AS versions_above
         FROM points
     )
     GROUP BY ALL
@@ -29,7 +31,8 @@ slices AS (
 pairs AS (
     SELECT userId, explode(array(pairs_within, logins * nullif(versions_above, 0))) AS pair_count
     FROM (
-        SELECT *, sum(versions) OVER (PARTITION BY userId ORDER BY slice DESC) - versions AS versions_above
+        SELECT *,
+            sum(versions) OVER (PARTITION BY userId ORDER BY slice DESC) - versions AS versions_above
         FROM slices
     )
 )

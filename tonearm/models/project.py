@@ -5,7 +5,7 @@ and those in `marts` tables. `{name}` stands for a bronze table or another model
 is written twice.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from graphlib import TopologicalSorter
 from importlib.resources import files
@@ -58,6 +58,16 @@ def load_models(*extra_folders: Traversable) -> dict[str, Model]:
     return models
 
 
+def select(models: Mapping[str, Model], names: Iterable[str]) -> dict[str, Model]:
+    """The named models and all that they are built on."""
+    selected, wanted = {}, set(names)
+    while wanted:
+        name = wanted.pop()
+        selected[name] = models[name]
+        wanted |= models[name].inputs - _SOURCES.keys() - selected.keys()
+    return selected
+
+
 def preview(bronze: Bronze, models: Mapping[str, Model], name: str) -> DataFrame:
     """A model's rows, computed straight from bronze without storing or registering anything."""
     if name in _SOURCES:
@@ -78,11 +88,11 @@ def build(bronze: Bronze, models: Mapping[str, Model], database: str, folder: st
             point_table_at(spark, database, name, kind.schema, bronze.path(kind))
             return
         model = models[name]
-        select = model.sql.format(**{other: sql_name(database, other) for other in model.inputs})
+        query = model.sql.format(**{other: sql_name(database, other) for other in model.inputs})
         if model.materialized == "view":
-            spark.sql(f"CREATE OR REPLACE VIEW {sql_name(database, name)} AS\n{select}")
+            spark.sql(f"CREATE OR REPLACE VIEW {sql_name(database, name)} AS\n{query}")
         else:
-            register(replace_table(spark.sql(select), join(folder, name)), database, name)
+            register(replace_table(spark.sql(query), join(folder, name)), database, name)
 
     order = TopologicalSorter({name: model.inputs for name, model in models.items()})
     order.prepare()

@@ -21,8 +21,10 @@ def _cells(rows: pa.ListArray, columns: pa.ListArray, width: int) -> Iterator[np
     lengths = np.repeat(widths, heights).astype(np.int64)
     starts = np.repeat(np.cumsum(widths) - widths, heights)
     cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // _CELLS_AT_ONCE)) + 1
-    for slot, start, length in zip(*(np.split(part, cuts) for part in (row_slots, starts, lengths))):
-        positions = np.arange(length.sum()) + np.repeat(start - (np.cumsum(length) - length), length)
+    chunks = (np.split(part, cuts) for part in (row_slots, starts, lengths))
+    for slot, start, length in zip(*chunks):
+        first_cells = np.cumsum(length) - length
+        positions = np.arange(length.sum()) + np.repeat(start - first_cells, length)
         yield np.repeat(slot * width, length) + column_slots[positions]
 
 

@@ -72,9 +72,8 @@ def most_similar(
     )
     best = top_per_key(candidates, ["id"], [F.desc("similarity"), "partner_id"], count, "position")
     names = items.select("id", F.struct(*item).alias("item"))
-    return lookup(best.join(names, "id"), names.toDF("partner_id", "partner"), ["partner_id"]).select(
-        "item", "position", "partner", "shared", "similarity"
-    )
+    named = lookup(best.join(names, "id"), names.toDF("partner_id", "partner"), ["partner_id"])
+    return named.select("item", "position", "partner", "shared", "similarity")
 
 
 def _best_per_tile(

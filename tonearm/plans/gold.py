@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.functions.clock import DAY_SECONDS, event_date
-from tonearm.operators.joins import lookup
+from tonearm.operators.joins import lookup, union_all
 from tonearm.plans.events import having
 from tonearm.schemas import FREE, PAID
 
@@ -118,3 +118,16 @@ def mart(name: str, silver: Callable[[str], DataFrame]) -> DataFrame:
     """Any mart, from a function that returns a silver table by name."""
     definition = MARTS[name]
     return definition.build(*map(silver, definition.inputs))
+
+
+def measures(load: Callable[[str], DataFrame]) -> DataFrame:
+    """Every figure of every mart in one long table, from a function that returns a mart by name."""
+
+    def unpivoted(name: str) -> DataFrame:
+        rows, keys = load(name), MARTS[name].keys
+        group_key = F.when(F.col(keys[0]).isNotNull(), F.concat_ws("|", *keys))
+        figures = [F.col(column).cast("double") for column in rows.columns if column not in keys]
+        labelled = rows.select(F.lit(name).alias("mart"), group_key.alias("group_key"), *figures)
+        return labelled.unpivot(["mart", "group_key"], None, "measure", "measure_value")
+
+    return union_all(map(unpivoted, MARTS))

@@ -72,13 +72,14 @@ def funnel(page_views: DataFrame, pages: Sequence[str] = UPGRADE_PAGES) -> DataF
         .agg(*at_each)
     )
     sessions = {step: F.coalesce(F.sum(f"at_{step}"), F.lit(0)) for step in steps}
+    sessions[0] = F.lit(0)
     report = [
         F.struct(
             F.lit(step).alias("step"),
             F.lit(page).alias("page"),
             sessions[step].alias("sessions"),
             F.count_if(F.col(f"at_{step}") > 0).alias("user_count"),
-            F.try_divide(sessions[step], sessions.get(step - 1, F.lit(0))).alias("share_of_previous"),
+            F.try_divide(sessions[step], sessions[step - 1]).alias("share_of_previous"),
         )
         for step, page in zip(steps, pages)
     ]

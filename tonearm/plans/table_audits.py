@@ -144,3 +144,28 @@ def daily_mart_reconciliation(
             F.count_distinct(overcounted_user).alias("users_overcounted"),
         )
     )
+
+
+def mart_differences(job: DataFrame, model: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Compare two results of `gold.measures`, row by row.
+
+    A row differs if only one side has it, or if its values are further apart than the relative
+    `tolerance`, which allows for sums that were added up in another order.
+    """
+    sides, value = {"job": job, "model": model}, F.col("measure_value")
+    figures = (
+        stacked(**sides)
+        .groupBy("mart", "measure", "group_key")
+        .agg(
+            *[F.count_if(comes_from(side)).alias(f"{side}_rows") for side in sides],
+            *[F.max(F.when(comes_from(side), value)).alias(side) for side in sides],
+        )
+    )
+    is_close = F.abs(F.col("job") - F.col("model")) < tolerance * F.abs("job")
+    in_both = F.col("job_rows") == F.col("model_rows")
+    agrees = in_both & (F.col("job").eqNullSafe(F.col("model")) | is_close)
+    return figures.groupBy("mart", "measure").agg(
+        *[F.sum(f"{side}_rows").alias(f"{side}_rows") for side in sides],
+        (F.count("*") - F.count_if(agrees)).alias("differing_rows"),
+        *[F.sum(side).alias(f"{side}_total") for side in sides],
+    )

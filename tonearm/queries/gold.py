@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tonearm.jobs.end_to_end import run_lake
-from tonearm.jobs.gold import all_measures, build_marts, store_marts
+from tonearm.jobs.gold import build_marts, read_mart, store_marts
 from tonearm.jobs.serving import publication_summary, publish_marts, read_published
 from tonearm.jobs.silver import store_snapshot
 from tonearm.plans import gold, silver
@@ -66,7 +66,7 @@ def gold_layer_job(spark: SparkSession, data_folder: str) -> DataFrame:
     lake = trial_lake(spark)
     store_snapshot(Bronze(spark, data_folder), lake.silver)
     build_marts(spark, lake.silver, lake.gold)
-    return all_measures(spark, lake.gold)
+    return gold.measures(partial(read_mart, spark, lake.gold))
 
 
 def serving_publish_marts(spark: SparkSession, data_folder: str) -> DataFrame:

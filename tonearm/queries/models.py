@@ -1,8 +1,11 @@
 """The SQL models, whose dimensions keep every version of a key, and the marts this changes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tonearm.models.project import build, build_summary, load_models, preview
+from tonearm.plans import gold, silver, table_audits
 from tonearm.queries.trial import trial_database, trial_lake
 from tonearm.sources.tables import Bronze
 
@@ -56,3 +59,11 @@ def gold_new_user_week1_distinct_dim(spark: SparkSession, data_folder: str) -> D
 def gold_conversion_rates_decimal(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each user's logins per plan, with the paid share as an exact decimal."""
     return _model(spark, data_folder, "conversion_rates")
+
+
+def mart_definition_diff(spark: SparkSession, data_folder: str) -> DataFrame:
+    """How many rows of each mart differ between the gold job and the SQL models."""
+    bronze = Bronze(spark, data_folder)
+    job = gold.measures(partial(gold.mart, silver=partial(silver.table, load=bronze.read)))
+    model = gold.measures(partial(preview, bronze, load_models()))
+    return table_audits.mart_differences(job, model)

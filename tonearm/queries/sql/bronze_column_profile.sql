@@ -8,7 +8,8 @@ WITH cells AS (
     SELECT 'page_view_topic' AS topic, * FROM (SELECT COLUMNS(*)::VARCHAR FROM page_view_events)
         UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL
-    SELECT 'status_change_topic' AS topic, * FROM (SELECT COLUMNS(*)::VARCHAR FROM status_change_events)
+    SELECT 'status_change_topic' AS topic, *
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM status_change_events)
         UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 ),
 counts AS (

@@ -8,7 +8,8 @@ users AS (
 ),
 waits AS (
     SELECT cohort_month, (
-        SELECT min(ts) FROM seen WHERE seen.userId = users.userId AND level = 'paid' AND ts > start_ts
+        SELECT min(ts) FROM seen
+        WHERE seen.userId = users.userId AND level = 'paid' AND ts > start_ts
     ) - start_ts AS wait_ms
     FROM users
 )

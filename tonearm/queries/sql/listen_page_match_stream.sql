@@ -1,4 +1,5 @@
-SELECT DISTINCT heard.sessionId, heard.itemInSession, heard.ts AS listen_ts, asked.ts AS view_ts, status
+SELECT DISTINCT heard.sessionId, heard.itemInSession,
+    heard.ts AS listen_ts, asked.ts AS view_ts, status
 FROM listen_events AS heard
 LEFT JOIN page_view_events AS asked
     ON page = 'Play'

@@ -6,7 +6,8 @@ SELECT
     (client_errors + server_errors) / requests AS error_rate
 FROM (
     SELECT status,
-        make_timestamp((floor(ts / 900000)::BIGINT - unnest([0, 1, 2, 3])) * 900000000) AS window_start
+        make_timestamp((floor(ts / 900000)::BIGINT - unnest([0, 1, 2, 3])) * 900000000)
+            AS window_start
     FROM ${events}
     WHERE kind = 'page_view' AND sec IS NOT NULL
 )

@@ -12,7 +12,8 @@ SELECT 'listen_unknown_location', count(*), count(*) FILTER (
 )
 FROM listens
 UNION ALL
-SELECT 'listen_repeated', count(*), count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM listens))
+SELECT 'listen_repeated', count(*),
+    count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM listens))
 FROM listens
 UNION ALL
 SELECT 'user_conflict', count(*), count(*) FILTER (n > 1)

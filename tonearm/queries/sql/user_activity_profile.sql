@@ -15,7 +15,8 @@ SELECT
     (SELECT max(days) FROM streaks WHERE streaks.userId = seen.userId) AS longest_streak,
     count(*) FILTER (kind = 'listen') AS listens,
     count(*) FILTER (kind = 'page_view') AS page_views,
-    count(DISTINCT (song, artist)) FILTER (song IS NOT NULL AND artist IS NOT NULL) AS distinct_songs,
+    count(DISTINCT (song, artist)) FILTER (song IS NOT NULL AND artist IS NOT NULL)
+        AS distinct_songs,
     count(*) FILTER (NOT success) AS failed_logins,
     count(*) FILTER (kind = 'status_change') AS plan_changes
 FROM ${events} AS seen

@@ -4,7 +4,8 @@ WITH standings AS (
             AS chart_position,
         song, artist, count(*) AS play_count, count(DISTINCT userId) AS listeners
     FROM (SELECT *, date_trunc('week', event_date)::DATE AS week_start FROM ${listens})
-    WHERE week_start IS NOT NULL AND sessionId IS NOT NULL AND song IS NOT NULL AND artist IS NOT NULL
+    WHERE week_start IS NOT NULL AND sessionId IS NOT NULL
+        AND song IS NOT NULL AND artist IS NOT NULL
     GROUP BY week_start, song, artist
 )
 SELECT standings.*, earlier.chart_position AS previous_position

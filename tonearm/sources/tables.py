@@ -9,6 +9,9 @@ from tonearm.schemas import AUTH, LISTEN, PAGE_VIEW, SILVER, STATUS_CHANGE, Even
 from tonearm.storage.appends import ParquetFolder
 from tonearm.storage.files import Files, join
 
+# A long backlog is worked off in steps, so that a restart keeps the progress made.
+FILES_PER_BATCH = 20_000
+
 
 def table_path(spark: SparkSession, folder: str, name: str) -> str:
     """Where a table lies: an export `<name>.parquet` if there is one, else the folder `<name>`."""
@@ -39,7 +42,7 @@ class Bronze:
 
     spark: SparkSession
     folder: str
-    files_per_batch: int | None = None
+    files_per_batch: int = FILES_PER_BATCH
 
     def path(self, kind: EventKind) -> str:
         return table_path(self.spark, self.folder, kind.table)

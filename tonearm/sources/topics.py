@@ -13,6 +13,9 @@ from tonearm.operators.joins import union_all
 from tonearm.schemas import EVENT_KINDS, MESSAGE, EventKind
 from tonearm.sources.tables import stream_parquet, table_path
 
+# Without a limit, one task would read all that a crowded Kafka partition holds.
+_MESSAGES_PER_TASK = 1_000_000
+
 
 class Topics(Protocol):
     """One topic per kind of event, with the columns of `schemas.MESSAGE`."""
@@ -28,7 +31,10 @@ class Topics(Protocol):
 
 @dataclass(frozen=True)
 class KafkaTopics:
-    """Topics on Kafka brokers. `options` go to Spark's connector, such as a rate limit."""
+    """Topics on Kafka brokers. `options` go to Spark's connector, such as a rate limit.
+
+    `arrived_at` is the record's timestamp, so the topics should be set to `LogAppendTime`.
+    """
 
     spark: SparkSession
     brokers: str
@@ -45,6 +51,7 @@ class KafkaTopics:
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": kind.table,
             "startingOffsets": "earliest",
+            "maxRecordsPerPartition": str(_MESSAGES_PER_TASK),
             **self.options,
         }
         return reader.load(format="kafka", **options).select(
@@ -91,7 +98,8 @@ def with_checked_fields(messages: DataFrame, schema: StructType) -> DataFrame:
     Filters cannot be pushed through a generator. Without it, every condition on a field would
     get its own copy of the parser.
     """
-    return messages.withColumn("checked", F.explode(F.array(checked_fields(F.col("value"), schema))))
+    checked = checked_fields(F.col("value"), schema)
+    return messages.withColumn("checked", F.explode(F.array(checked)))
 
 
 def decode_fields(messages: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:

@@ -12,9 +12,13 @@ def sql_name(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
+def sql_text(text: str) -> str:
+    """A string literal for use in SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _location(spark: SparkSession, path: str) -> str:
-    escaped = Files(spark).qualified(path).replace("\\", "\\\\").replace("'", "\\'")
-    return f"LOCATION '{escaped}'"
+    return f"LOCATION {sql_text(Files(spark).qualified(path))}"
 
 
 def ensure_database(spark: SparkSession, database: str, path: str) -> None:
