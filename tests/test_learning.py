@@ -177,6 +177,15 @@ def test_the_forecast_learns_a_weekly_rhythm(spark):
     assert predicted == pytest.approx([9, 9, 9, 9, 9, 30, 9], rel=0.1)
 
 
+@pytest.mark.parametrize("listens_per_day", [1e4, 1e6, 1e8])
+def test_the_forecast_still_beats_last_week_when_a_trend_outweighs_the_noise(listens_per_day):
+    days = np.arange(-112, 14)
+    rate = listens_per_day * (1 + ((days + 80) / 220) ** 2) * np.where(days % 7 < 5, 1.1, 0.75)
+    history, actual = np.split(np.random.default_rng(0).poisson(rate).astype(float), [112])
+    error = np.abs(forecast.daily_totals_ahead(history, 14) - actual).mean()
+    assert error <= 0.9 * np.abs(np.tile(history[-7:], 2) - actual).mean()
+
+
 def test_planted_accounts_are_flagged_for_the_right_cause_and_few_others(spark, folders):
     bronze, noon = Bronze(spark, folders["large"]), ms("2026-01-10T12:00")
     shared = [(-1, session, noon + n * 10 * MINUTE_MS) for session in range(4) for n in range(20)]

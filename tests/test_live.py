@@ -1,6 +1,7 @@
 """The live tables under several batches, restarts, replays, late events and wrong clocks."""
 
 from datetime import date
+from types import SimpleNamespace
 
 import pytest
 
@@ -22,6 +23,7 @@ from tonearm.sources.tables import Bronze
 from tonearm.sources.topics import ArchivedTopics
 from tonearm.streaming import enrichment, patterns, summaries, timely
 from tonearm.streaming.group import StreamGroup
+from tonearm.streaming.progress import ProgressLog
 
 MONDAY = ms("2026-03-02")
 
@@ -124,6 +126,15 @@ def test_a_wrong_clock_drops_nothing_and_old_state_is_forgotten(
     assert [state.numRowsTotal for state in states] == [1]
 
 
+def test_a_topic_read_far_out_of_order_is_reported(inbox, resume, caplog):
+    for ts in (MONDAY + 9 * DAY_MS, MONDAY + 10 * DAY_MS, MONDAY):
+        deliver_messages(inbox, LISTEN, [message({"userId": 1, "ts": ts}, ts)])
+    resume(timely.dedupe_listens, lambda spark, folder: ArchivedTopics(spark, folder, 1))
+    for query in resume.queries.values():
+        ProgressLog().onQueryProgress(SimpleNamespace(progress=query.lastProgress))
+    assert "1 rows were dropped" in caplog.text
+
+
 def test_a_topic_that_runs_ahead_does_not_cut_off_the_others(inbox, resume):
     def deliver(kind, *days):
         times = [MONDAY + day * DAY_MS for day in days]

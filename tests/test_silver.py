@@ -9,6 +9,7 @@ from tests.builders import (
     data_files,
     deliver_events,
     deliver_messages,
+    events,
     forget_last_commits,
     message,
     records,
@@ -21,6 +22,7 @@ from tonearm.sources.tables import Bronze, read_silver
 from tonearm.sources.topics import ArchivedTopics
 from tonearm.streaming.bronze import ingest
 from tonearm.streaming.group import StreamGroup
+from tonearm.streaming.recovery import rehearse_restarts
 from tonearm.streaming.silver import conform
 
 LOGIN_TABLES = ["dim_user", "fact_auth_events"]
@@ -60,6 +62,12 @@ def test_a_restart_reads_only_new_files_and_the_first_arrival_stays(spark, inbox
     assert data_files(lake.silver) == second_files
 
 
+def test_the_restart_drill_names_the_run_that_first_saw_each_user(spark, lake):
+    users_by_run = [(1, 1, None), (), (1, 2)]
+    deliveries = [events(spark, AUTH, "userId", *zip(users)) for users in users_by_run]
+    assert rows_of(rehearse_restarts(deliveries, lake)) == [(1, 1, 3), (2, 3, 1)]
+
+
 def test_uncommitted_bronze_files_are_not_read(spark, inbox, lake):
     deliver_messages(inbox, AUTH, [message({"userId": 1})])
     with StreamGroup(lake.checkpoints) as streams:

@@ -92,8 +92,11 @@ def test_a_keyed_folder_completes_an_insert_that_was_killed_half_way(spark, tmp_
     shutil.move(max(data_files(tmp_path)), staged)
     assert folder.read().count() < rows.count()
 
+    folder.insert_unseen(rows)
+    complete = data_files(tmp_path)
     folder.insert_unseen(rows)
     assert rows_of(folder.read()) == rows_of(rows)
+    assert data_files(tmp_path) == complete
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

@@ -1,6 +1,7 @@
 """The options of each command."""
 
-from argparse import ArgumentParser, ArgumentTypeError
+import logging
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
@@ -12,6 +13,7 @@ from tonearm.plans.silver import FACTS
 from tonearm.queries.index import QUERIES
 from tonearm.schemas import SILVER
 from tonearm.session import build_session
+from tonearm.streaming.progress import ProgressLog
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -22,13 +24,20 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         for name, function in QUERIES.items():
             print(f"{name}: {function.__doc__}")
         return
-    spark = spark or build_session(f"tonearm {options.command}", dict(options.conf))
     try:
-        options.run(spark, options)
+        options.run(spark or _logged_session(options), options)
     except commands.UsageError as error:
         parser.error(str(error))
 
 
+def _logged_session(options: Namespace) -> SparkSession:
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tonearm").setLevel(logging.INFO)
+    spark = build_session(f"tonearm {options.command}", dict(options.conf))
+    spark.streams.addListener(ProgressLog())
+    return spark
+
+
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser("tonearm", description="A Spark data lake for music-streaming events.")
     parser.set_defaults(files_per_batch=None)

@@ -5,12 +5,14 @@ Counts and offsets are committed together, so neither a crash nor a second refre
 messages counts one of them twice.
 """
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tonearm.operators.pruning import within_ranges
 from tonearm.plans.events import dated
 from tonearm.schemas import LISTEN
 from tonearm.sources.topics import decode
@@ -48,26 +50,25 @@ def refresh_daily_listens(messages: DataFrame, path: str) -> list[date]:
     """
     mart = VersionedTable(messages.sparkSession, path)
     counted = mart.current().progress
-    ends = messages.groupBy(F.col("partition_id").cast("string")).agg(F.max("msg_offset"))
-    grown = {
-        partition: end
-        for partition, end in ends.collect()
-        if partition not in counted or end > counted[partition]
-    }
-    if not grown:
+    offsets = messages.groupBy("partition_id").agg(F.min("msg_offset"), F.max("msg_offset"))
+    unread = [
+        (partition, counted.get(str(partition), first - 1) + 1, last)
+        for partition, first, last in offsets.collect()
+    ]
+    unread = [(partition, first, last) for partition, first, last in unread if first <= last]
+    if not unread:
         return []
-    listens = decode(_between(messages, counted, grown), LISTEN, ["userId", "sessionId", "ts"])
-    return sorted(mart.merge(_daily_counts(listens, refreshed=True), _add_up, counted | grown))
-
-
-def _between(messages: DataFrame, after: Mapping[str, int], up_to: Mapping[str, int]) -> DataFrame:
-    """The messages between two offsets per partition. The topic may have grown beyond the end."""
-    position = F.array_position(F.lit(list(up_to)), F.col("partition_id").cast("string"))
-
-    def offset_in(offsets: Mapping[str, int]) -> Column:
-        listed = F.lit([offsets.get(partition) for partition in up_to]).cast("array<long>")
-        return F.get(listed, position.cast("int") - 1)
-
-    offset = F.col("msg_offset")
-    is_new = F.coalesce(offset > offset_in(after), F.lit(True))
-    return messages.where(is_new & (offset <= offset_in(up_to)))
+    listens = decode(_within(messages, unread), LISTEN, ["userId", "sessionId", "ts"])
+    progress = counted | {str(partition): last for partition, _, last in unread}
+    return sorted(mart.merge(_daily_counts(listens, refreshed=True), _add_up, progress))
+
+
+def _within(messages: DataFrame, ranges: Sequence[tuple[int, int, int]]) -> DataFrame:
+    """The messages from a first to a last offset per partition; the topic may have grown since."""
+    # One row per partition of the topic.
+    bounds = pa.table(list(zip(*ranges)), names=["partition_id", "first", "last"])
+    return (
+        messages.where(within_ranges("msg_offset", [(first, last) for _, first, last in ranges]))
+        .join(F.broadcast(messages.sparkSession.createDataFrame(bounds)), "partition_id")
+        .where(F.col("msg_offset").between(F.col("first"), F.col("last")))
+    )

@@ -1,7 +1,13 @@
-"""A forecast of daily listens per state."""
+"""A forecast of daily listens per state.
+
+One state alone is too noisy to show a trend or a weekly rhythm. So those are fitted to the daily
+totals of all states, and each state gets its recent share of the total that they predict.
+"""
 
 from datetime import date
+from itertools import product
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,18 +15,20 @@ from tonearm.plans.events import dated, having
 from tonearm.storage.scratch import materialize
 
 _HISTORY_DAYS = 112
-_HALF_LIFE_DAYS = 28
-# Every weekday starts with this many average days, so that a short history cannot zero it.
-_PRIOR_DAYS = 1.0
+_SHARE_HALF_LIFE_DAYS = 28
+# Candidate curves for the totals: a level or a line, which forgets at one of these half-lives.
+_DEGREES = (0, 1)
+_HALF_LIVES_DAYS = (4, 7, 14, 28)
+_SHORTEST_BACKTEST_HISTORY = 21
+# Every weekday starts with this many average listens, so that a thin history cannot zero it.
+_PRIOR_LISTENS = 20.0
 
 
 def listens_per_state(listens: DataFrame, first_day: date, days: int = 14) -> DataFrame:
     """Forecast `days` days from `first_day` out of the listens before it, for every known state.
 
-    The model is a Poisson rate: a level per state times a factor per weekday, fitted with weights
-    that halve every four weeks. The weekday factors are shared, since one state alone is too
-    noisy to show them. Beside the forecast stand the actual listens and, as a baseline, those of
-    the same weekday in the last known week.
+    Beside the forecast stand the actual listens and, as a baseline, those of the same weekday in
+    the last known week.
     """
     daily = materialize(
         having(dated(listens), "state")
@@ -32,41 +40,68 @@ def listens_per_state(listens: DataFrame, first_day: date, days: int = 14) -> Da
     day, listens_that_day = F.col("day"), F.col("listens")
     recent = day.between(-_HISTORY_DAYS, -1)
     totals = dict(daily.where(recent).groupBy("day").agg(F.sum("listens")).collect())
-    weighted = listens_that_day * F.pow(2, day / _HALF_LIFE_DAYS)
+    history = np.array([totals.get(past, 0) for past in range(min(totals, default=-1), 0)], float)
+
+    all_weighted = float(history @ _fading(len(history), _SHARE_HALF_LIFE_DAYS)) or 1.0
+    weighted = listens_that_day * F.pow(2, day / _SHARE_HALF_LIFE_DAYS)
     reported = F.when(day >= -7, F.struct(day, listens_that_day))
     states = daily.groupBy("state").agg(
         F.min("day").alias("first_seen"),
-        F.sum(F.when(recent, weighted).otherwise(0)).alias("weighted_listens"),
+        (F.sum(F.when(recent, weighted).otherwise(0)) / all_weighted).alias("share"),
         F.map_from_entries(F.collect_list(reported)).alias("by_day"),
     )
 
     def listens_on(offset: Column) -> Column:
         return F.coalesce(F.col("by_day")[offset], F.lit(0))
 
-    forecast = F.col("weighted_listens") * F.lit(_weekday_rates(totals))[day % 7]
+    ahead = F.posexplode(F.lit(daily_totals_ahead(history, days))).alias("day", "total")
     return (
         states.where(F.col("first_seen") < 0)
-        .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+        .select("*", ahead)
         .select(
             "state",
             F.date_add(F.lit(first_day), day).alias("event_date"),
             listens_on(day).alias("actual_listens"),
             listens_on(day % 7 - 7).alias("baseline_listens"),
-            forecast.alias("forecast_listens"),
+            (F.col("share") * F.col("total")).alias("forecast_listens"),
         )
     )
 
 
-def _weekday_rates(totals: dict[int, int]) -> list[float]:
-    """For the first seven forecast days, the listens to expect per weighted listen of the past."""
-    if not totals:
-        return [0.0] * 7
-    weights = {day: 2 ** (day / _HALF_LIFE_DAYS) for day in range(min(totals), 0)}
-    weighted_listens = sum(weights[day] * count for day, count in totals.items())
-    average_day = weighted_listens / sum(weights.values())
-    rates = []
-    for weekday in range(7):
-        alike = [day for day in weights if day % 7 == weekday]
-        seen = sum(weights[day] * totals.get(day, 0) for day in alike) + _PRIOR_DAYS * average_day
-        rates.append(seen / (sum(weights[day] for day in alike) + _PRIOR_DAYS) / weighted_listens)
-    return rates
+def daily_totals_ahead(history: np.ndarray, days: int) -> np.ndarray:
+    """Continue a series of daily totals.
+
+    The candidate curves are averaged by how well each would have done in the past. Noisy totals
+    thus get a long, level memory, and smooth ones a trend that follows them closely.
+    """
+    rhythm = _weekday_factors(history)
+    even = history / rhythm[np.arange(-len(history), 0) % 7]
+    origins = range(_SHORTEST_BACKTEST_HISTORY, len(even) - days + 1)
+    curves = list(product(_DEGREES if origins else [0], _HALF_LIVES_DAYS))
+
+    def trust(curve: tuple[int, int]) -> float:
+        misses = [np.mean(_extended(even[:n], days, *curve) - even[n : n + days]) for n in origins]
+        return (1 + np.sum(np.square(misses))) ** -2
+
+    guesses = [_extended(even, days, *curve) for curve in curves]
+    combined = np.average(guesses, axis=0, weights=[trust(curve) for curve in curves])
+    return combined * rhythm[np.arange(days) % 7]
+
+
+def _fading(length: int, half_life: int) -> np.ndarray:
+    return 2 ** (np.arange(-length, 0) / half_life)
+
+
+def _extended(series: np.ndarray, days: int, degree: int, half_life: int) -> np.ndarray:
+    weights = np.sqrt(_fading(len(series), half_life))
+    curve = np.polyfit(np.arange(-len(series), 0), series, degree, w=weights)
+    return np.polyval(curve, np.arange(days)).clip(min=0)
+
+
+def _weekday_factors(history: np.ndarray) -> np.ndarray:
+    """How each of the next seven days compares with the mean of the week around it."""
+    weekdays = np.arange(-len(history), 0) % 7
+    week_starts = np.clip(np.arange(len(history)) - 3, 0, max(len(history) - 7, 0))
+    around = [history[start : start + 7].mean() for start in week_starts]
+    seen, expected = (np.bincount(weekdays, counts, minlength=7) for counts in (history, around))
+    return (seen + _PRIOR_LISTENS) / (expected + _PRIOR_LISTENS)

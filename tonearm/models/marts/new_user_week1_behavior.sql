@@ -32,7 +32,8 @@ pairs AS (
     SELECT userId, explode(array(pairs_within, logins * nullif(versions_above, 0))) AS pair_count
     FROM (
         SELECT *,
-            sum(versions) OVER (PARTITION BY userId ORDER BY slice DESC) - versions AS versions_above
+            sum(versions) OVER (PARTITION BY userId ORDER BY slice DESC) - versions
+                AS versions_above
         FROM slices
     )
 )

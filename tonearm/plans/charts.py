@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.functions.clock import week_start
-from tonearm.operators.joins import lookup
 from tonearm.operators.ranking import most_frequent, top_per_key
 from tonearm.plans.events import dated, having
 from tonearm.schemas import PAID, SONG_KEY

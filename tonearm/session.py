@@ -13,6 +13,10 @@ WRITE_SETTINGS = {
     # Creating files takes longer than filling small ones, so a few rows still get several tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
 }
+CACHE_SETTINGS = {
+    # Otherwise a few cached rows keep all shuffle partitions, and are written as that many files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 STREAM_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # State lives on disk instead of the heap, and each batch uploads only what it changed.

@@ -69,8 +69,11 @@ class KeyedFolder(ParquetFolder):
             self._append(rows)
             return
         with cached(rows):
-            stored = self.read_near(rows, self.keys)
-            self._append(lookup(rows, stored.select(*self.keys), self.keys, "left_anti"))
+            stored = self.read_near(rows, self.keys).select(*self.keys)
+            with cached(lookup(rows, stored, self.keys, "left_anti")) as unseen:
+                # Most batches bring a dimension nothing new, and each would leave an empty file.
+                if unseen.count():
+                    self._append(unseen)
 
     def _append(self, rows: DataFrame) -> None:
         if self.time:

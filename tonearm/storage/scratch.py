@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tonearm.session import CACHE_SETTINGS, default_settings
 from tonearm.storage.files import Files, join
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -53,7 +54,9 @@ def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` in the cache for the length of a block. Lost parts are computed again."""
+    with default_settings(rows.sparkSession, CACHE_SETTINGS):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()

@@ -11,6 +11,7 @@ Nothing is changed in place, so a reader keeps a consistent table for as long as
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -22,6 +23,8 @@ from tonearm.session import WRITE_SETTINGS, default_settings
 from tonearm.storage.files import Files, join
 from tonearm.storage.scratch import cached
 
+logger = logging.getLogger(__name__)
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_TABLE = ""
 # By default Spark lists many folders with a task for each.
@@ -125,6 +128,7 @@ class VersionedTable:
         """Switch readers to a draft. Fail if another version was committed since its staging."""
         self._files.publish_text(self._version_file(draft.number), json.dumps(asdict(draft)))
         self._version = draft
+        logger.info("%s is at version %d", self.path, draft.number)
 
     def overwrite(
         self,

@@ -49,4 +49,5 @@ def upsert(table: VersionedTable, changes: DataFrame, combine: Step, batch_id: i
     elif table.folders():
         table.merge(changes, combine, up_to_batch(batch_id))
     else:
-        table.overwrite(changes, [], up_to_batch(batch_id))
+        # The empty table brings its session, which unlike a stateful stream's plans adaptively.
+        table.overwrite(table.read().unionByName(changes), [], up_to_batch(batch_id))
