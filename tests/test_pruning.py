@@ -9,8 +9,8 @@ from tests.compare import final_plan, rows_of
 from tonearm.functions.clock import DAY_MS
 from tonearm.operators.pruning import (
     MAX_BROADCAST_KEYS,
-    near_keys_of,
     near_times_of,
+    split_by_keys_of,
     within_ranges,
 )
 
@@ -47,7 +47,8 @@ def test_the_time_filter_reaches_the_scan(spark, tmp_path):
 def test_stored_rows_are_narrowed_without_a_shuffle_unless_the_batch_is_too_large(spark):
     stored = spark.range(1_000).select(F.nullif("id", F.lit(7)).alias("key"))
     batch = spark.createDataFrame([(None,), (3,), (3,), (-1,)], "key long")
-    narrowed = near_keys_of(stored, batch, ["key"], 4)
-    assert rows_of(narrowed) == [(None,), (3,)]
-    assert "hashpartitioning" not in final_plan(narrowed)
-    assert near_keys_of(stored, batch, ["key"], MAX_BROADCAST_KEYS + 1) is stored
+    near, far = split_by_keys_of(stored, batch, ["key"], 4)
+    assert (rows_of(near), far.count()) == ([(None,), (3,)], 998)
+    assert "hashpartitioning" not in final_plan(near) + final_plan(far)
+    near, far = split_by_keys_of(stored, batch, ["key"], MAX_BROADCAST_KEYS + 1)
+    assert near is stored and far.isEmpty()

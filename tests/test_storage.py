@@ -69,6 +69,12 @@ def test_a_batch_is_merged_once_and_a_lost_checkpoint_is_noticed(spark, table):
         upsert(table, days(spark, (MONDAY, 10)), add_up, 0)
 
 
+def test_a_merge_by_keys_leaves_the_rows_of_other_keys_out_of_the_combination(spark, tmp_path):
+    table = replace_table(days(spark, (MONDAY, 1), (MONDAY, 1), (MONDAY, 2)), str(tmp_path), "day")
+    table.merge(days(spark, (MONDAY, 2), (TUESDAY, 3)), lambda rows: rows.distinct(), {}, ["n"])
+    assert rows_of(table.read()) == [(MONDAY, 1), (MONDAY, 1), (MONDAY, 2), (TUESDAY, 3)]
+
+
 def test_only_folders_that_no_kept_version_uses_are_superseded(spark, table):
     first_monday = table.folders([MONDAY])
     table.overwrite(days(spark, (MONDAY, 2)), [MONDAY])
@@ -77,7 +83,9 @@ def test_only_folders_that_no_kept_version_uses_are_superseded(spark, table):
     assert table.superseded_folders(keep_versions=2) == first_monday
 
 
-def test_opening_a_missing_table_fails(spark, tmp_path):
+def test_a_table_does_not_exist_before_its_first_commit(spark, tmp_path):
+    rows = days(spark, (MONDAY, 1))
+    VersionedTable(spark, str(tmp_path), rows.schema).stage(rows)
     with pytest.raises(FileNotFoundError):
         VersionedTable(spark, str(tmp_path))
 

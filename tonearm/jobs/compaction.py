@@ -42,7 +42,7 @@ def compact_by_date(
     left alone, since their stream still owns them.
     """
     rows = appended.withColumn("event_date", event_date())
-    table = VersionedTable.open_or_create(rows.sparkSession, path, rows.schema, "event_date")
+    table = VersionedTable(rows.sparkSession, path, rows.schema, "event_date")
     source, compacted = _sizes(rows), table.current().progress
     counts = _row_counts(source)
     if any(counts.get(day, 0) < count for day, count in compacted.items()):

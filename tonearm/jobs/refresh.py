@@ -34,7 +34,7 @@ def _add_up(counts: DataFrame) -> DataFrame:
 def store_daily_listens(listens: DataFrame, path: str) -> VersionedTable:
     """Store each user's listens that have a session per day, partitioned by `event_date`."""
     counts = _daily_counts(listens, refreshed=False)
-    mart = VersionedTable.open_or_create(listens.sparkSession, path, counts.schema, "event_date")
+    mart = VersionedTable(listens.sparkSession, path, counts.schema, "event_date")
     if mart.current().progress:
         # A newer history may hold some of the topic's messages, and they would count twice.
         raise FileExistsError(f"The mart in {path} has been refreshed; rebuild it in a new folder")

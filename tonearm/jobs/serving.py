@@ -78,23 +78,21 @@ def publish_marts(
     while writing changes nothing that a reader can see.
     """
 
-    def stage(output: tuple[str, DataFrame]) -> tuple[VersionedTable, Version]:
-        path, rows = output
-        table = VersionedTable.open_or_create(spark, path, rows.schema)
-        return table, table.stage(rows)
-
-    published, rejected = {}, {}
-    for name in names:
+    def stage(name: str) -> dict[VersionedTable, Version]:
         fitting, others = split_by_range(read_mart(spark, gold_folder, name))
-        published[join(serving_folder, name)] = fitting
-        rejected[join(serving_folder, "rejected", name)] = others
-    drafts = concurrently(spark, stage, [*published.items(), *rejected.items()])
+        published = VersionedTable(spark, join(serving_folder, name), fitting.schema)
+        rejected = VersionedTable(spark, join(serving_folder, "rejected", name), others.schema)
+        return {published: published.stage(fitting), rejected: rejected.stage(others)}
+
+    def switch(name: str) -> None:
+        for table, draft in drafts[name].items():
+            table.commit(draft)
+        published, _ = drafts[name]
+        register(published, database, name)
 
+    drafts = dict(zip(names, concurrently(spark, stage, names)))
     ensure_database(spark, database, serving_folder)
-    for table, draft in drafts:
-        table.commit(draft)
-    for name, (table, _) in zip(names, drafts):
-        register(table, database, name)
+    concurrently(spark, switch, names)
 
 
 def read_published(spark: SparkSession, database: str, name: str) -> DataFrame:
@@ -133,4 +131,4 @@ def publication_summary(spark: SparkSession, serving_folder: str, database: str)
         rows = [F.count_if(comes_from(side)).alias(f"{side}_rows") for side in sides]
         return stacked(**sides).agg(F.lit(name).alias("mart"), *rows)
 
-    return union_all(map(counts, MARTS))
+    return union_all(concurrently(spark, counts, MARTS))

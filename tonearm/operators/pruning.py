@@ -1,12 +1,13 @@
 """Cutting a large stored table down to what a batch of new rows can concern, without a shuffle.
 
-Both filters may let too much through but never too little, so an exact join has to follow.
+What counts as near may be too much but is never too little, so an exact join has to follow.
 """
 
 import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,13 @@ _MAX_RANGES = 16
 MAX_BROADCAST_KEYS = 2_000_000
 
 
+class Split(NamedTuple):
+    """The stored rows that a batch may concern, and those that it cannot."""
+
+    near: DataFrame
+    far: DataFrame
+
+
 def within_ranges(column: str, ranges: Iterable[tuple[int, int]], or_null: bool = False) -> Column:
     """A filter that reaches the scan and passes every value in `ranges`, both ends included.
 
@@ -51,14 +59,16 @@ def near_times_of(batch: DataFrame, time: str, reach_ms: int = 0) -> Column:
     return within_ranges(time, ranges, or_null=any(day.has_null for day in days))
 
 
-def near_keys_of(
+def split_by_keys_of(
     stored: DataFrame, batch: DataFrame, keys: Sequence[str], batch_rows: int
-) -> DataFrame:
-    """The rows of `stored` whose `keys` may occur in `batch`, which has `batch_rows` rows.
+) -> Split:
+    """Split `stored` by whether a row's `keys` may occur in `batch`, which has `batch_rows` rows.
 
-    A batch that is too large to broadcast narrows nothing, and the join that follows shuffles.
+    If the batch is too large to broadcast, all rows count as near, and the join that follows
+    shuffles them.
     """
     if batch_rows > MAX_BROADCAST_KEYS:
-        return stored
+        return Split(near=stored, far=stored.limit(0))
     hashes = F.broadcast(batch.select(F.xxhash64(*keys).alias("_hash")))
-    return stored.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+    same_hash = F.xxhash64(*keys) == F.col("_hash")
+    return Split(*[stored.join(hashes, same_hash, how) for how in ("left_semi", "left_anti")])

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tonearm.operators.joins import lookup
-from tonearm.operators.pruning import near_keys_of, near_times_of
+from tonearm.operators.pruning import near_times_of, split_by_keys_of
 from tonearm.storage.files import Files
 from tonearm.storage.scratch import cached
 
@@ -60,16 +60,19 @@ class KeyedFolder(ParquetFolder):
         stored = self.read()
         if self.time:
             stored = stored.where(near_times_of(batch, self.time, reach_ms))
-        return near_keys_of(stored, batch, keys, batch.count())
+        return split_by_keys_of(stored, batch, keys, batch.count()).near
 
-    def insert_unseen(self, rows: DataFrame) -> None:
-        """Append those of `rows`, which hold each key once, whose key is not stored yet."""
+    def insert_unseen(self, rows: DataFrame, near: DataFrame | None = None) -> None:
+        """Append those of `rows`, which hold each key once, whose key is not stored yet.
+
+        A caller that already has the result of `read_near` for them can pass it as `near`.
+        """
         rows = rows.select(*self.schema.names)
         if self.is_empty():
             self._append(rows)
             return
         with cached(rows):
-            stored = self.read_near(rows, self.keys).select(*self.keys)
+            stored = (self.read_near(rows, self.keys) if near is None else near).select(*self.keys)
             with cached(lookup(rows, stored, self.keys, "left_anti")) as unseen:
                 # Most batches bring a dimension nothing new, and each would leave an empty file.
                 if unseen.count():

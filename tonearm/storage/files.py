@@ -14,7 +14,7 @@ class Files:
     """Small metadata operations, with the session's Hadoop settings and credentials."""
 
     def __init__(self, spark: SparkSession):
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
 
     def _locate(self, path: str):

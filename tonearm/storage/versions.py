@@ -19,6 +19,7 @@ from dataclasses import asdict, dataclass, field, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tonearm.operators.pruning import split_by_keys_of
 from tonearm.session import WRITE_SETTINGS, default_settings
 from tonearm.storage.files import Files, join
 from tonearm.storage.scratch import cached
@@ -45,27 +46,24 @@ class Version:
 class VersionedTable:
     """A table that one writer at a time moves from version to version."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        """Open an existing table."""
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None = None,
+        partition_by: str | None = None,
+    ):
+        """Open a table. With a `schema` it may be a new one, which its first commit creates.
+
+        Partition values are dates, numbers or words.
+        """
         self.spark = spark
         self.path = path
         self._files = Files(spark)
         self._data = join(path, "data")
-        if not self._files.exists(self._version_file(0)):
-            raise FileNotFoundError(f"No table has been created at {path}")
-        self._version = self._load(0)
-
-    @classmethod
-    def open_or_create(
-        cls, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None
-    ) -> "VersionedTable":
-        """Open the table, or create it empty. Partition values are dates, numbers or words."""
-        files = Files(spark)
-        first = join(path, "_versions", "0.json")
-        if not files.exists(first):
-            empty = Version(0, schema.toNullable().jsonValue(), partition_by)
-            files.publish_text(first, json.dumps(asdict(empty)))
-        return cls(spark, path)
+        self._version = Version(0, (schema or StructType()).toNullable().jsonValue(), partition_by)
+        if self.current().number == 0 and schema is None:
+            raise FileNotFoundError(f"No table has been committed at {path}")
 
     def current(self) -> Version:
         """The newest version, found in a logarithmic number of probes and without a listing."""
@@ -137,39 +135,49 @@ class VersionedTable:
         progress: Mapping[str, int] | None = None,
     ) -> None:
         """Stage and commit. The writer's `progress` is recorded in the same commit."""
-        if partition_by := self._version.partition_by:
-            # A small partition gets one file, and a large one is spread over many tasks.
-            rows = rows.hint("rebalance", partition_by)
-        self.commit(replace(self.stage(rows, partitions), progress=dict(progress or {})))
+        draft = self.stage(self._gathered(rows), partitions)
+        self.commit(replace(draft, progress=dict(progress or {})))
 
     def merge(
         self,
         changes: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
         progress: Mapping[str, int],
+        keys: Sequence[str] = (),
     ) -> list:
         """Fold new rows into the partitions that they touch, and return those partitions.
 
         `changes` are rows as the table would hold them if it were empty. `combine` turns them,
-        together with the stored rows of the same partitions, into the new rows.
+        together with the stored rows of the same partitions, into the new rows. If it only
+        relates rows with equal `keys`, name them: the rows of other keys are then copied without
+        a shuffle, which pays when partitions are far larger than the changes.
         """
         with cached(changes):
             touched = partition_values(changes, self._version.partition_by)
-            if self.folders(touched):
-                self.overwrite(combine(self.read(touched).unionByName(changes)), touched, progress)
-            elif touched:
-                self.overwrite(changes, touched, progress)
+            if not touched:
+                return []
+            stored = self.read(touched)
+            near, far = stored, stored.limit(0)
+            if keys:
+                near, far = split_by_keys_of(stored, changes, keys, changes.count())
+            rows = self._gathered(combine(near.unionByName(changes))).unionByName(far)
+            self.commit(replace(self.stage(rows, touched), progress=dict(progress)))
         return touched
 
     def superseded_folders(self, keep_versions: int = 2) -> list[str]:
         """Committed folders that the newest versions no longer use, for a retention policy."""
         newest = self.current().number
-        first_kept = max(0, newest - keep_versions + 1)
+        first_kept = max(1, newest - keep_versions + 1)
 
         def used_by(numbers: range) -> set[str]:
             return {path for n in numbers for path in self.folders(version=self._load(n))}
 
-        return sorted(used_by(range(first_kept)) - used_by(range(first_kept, newest + 1)))
+        return sorted(used_by(range(1, first_kept)) - used_by(range(first_kept, newest + 1)))
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """A small partition gets one file, and a large one is spread over many tasks."""
+        partition_by = self._version.partition_by
+        return rows.hint("rebalance", partition_by) if partition_by else rows
 
     def _write(self, rows: DataFrame, partition_by: str | None) -> dict[str, str]:
         folder = f"write=w{uuid.uuid4().hex}"
@@ -192,7 +200,7 @@ class VersionedTable:
 
 def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> VersionedTable:
     """Make `rows` the whole content of the table at `path`, which is created if need be."""
-    table = VersionedTable.open_or_create(rows.sparkSession, path, rows.schema, partition_by)
+    table = VersionedTable(rows.sparkSession, path, rows.schema, partition_by)
     table.overwrite(rows)
     return table
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.operators.joins import lookup
-from tonearm.operators.pruning import near_keys_of
+from tonearm.operators.pruning import split_by_keys_of
 from tonearm.plans.events import having
 from tonearm.schemas import LISTEN, MESSAGE_KEY, SONG_KEY
 from tonearm.sources.tables import Bronze
@@ -41,7 +41,10 @@ def enrich_listens(
     def absorb(batch: DataFrame, _: int) -> None:
         with cached(batch):
             size = batch.count()
-            near = {keys: near_keys_of(rows, batch, keys, size) for keys, rows in history.items()}
+            near = {
+                keys: split_by_keys_of(known, batch, keys, size).near
+                for keys, known in history.items()
+            }
             table.insert_unseen(_enriched(batch, near))
 
     streams.for_each_batch("enriched_listens", listens, absorb)

@@ -99,10 +99,13 @@ def _track(
     table = sharded_table(find(events), folder)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        is_first = memory.is_empty()
-        memory.insert_unseen(batch.distinct())
-        context = memory.read() if is_first else memory.read_near(batch, keys, reach_ms)
-        upsert(table, find(context), combine, batch_id)
+        if memory.is_empty():
+            memory.insert_unseen(batch.distinct())
+            upsert(table, find(memory.read()), combine, batch_id)
+            return
+        with cached(memory.read_near(batch, keys, reach_ms)) as near:
+            upsert(table, find(near.unionByName(batch).distinct()), combine, batch_id, keys)
+            memory.insert_unseen(batch.distinct(), near)
 
     streams.for_each_batch(job, events, absorb)
     return table

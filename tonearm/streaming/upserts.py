@@ -3,7 +3,7 @@
 The table records a batch's number in the same commit as its rows, so it recognises a replay.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -17,8 +17,7 @@ _BATCH = "batch"
 
 def sharded_table(like: DataFrame, folder: str, shard: str = "shard") -> VersionedTable:
     """The `table` in a job's folder, with the columns of `like` and partitioned by `shard`."""
-    path = join(folder, "table")
-    return VersionedTable.open_or_create(like.sparkSession, path, like.schema, shard)
+    return VersionedTable(like.sparkSession, join(folder, "table"), like.schema, shard)
 
 
 def up_to_batch(batch_id: int) -> dict[str, int]:
@@ -41,13 +40,19 @@ def has_applied(table: VersionedTable, batch_id: int) -> bool:
     return batch_id == last_batch
 
 
-def upsert(table: VersionedTable, changes: DataFrame, combine: Step, batch_id: int) -> None:
+def upsert(
+    table: VersionedTable,
+    changes: DataFrame,
+    combine: Step,
+    batch_id: int,
+    keys: Sequence[str] = (),
+) -> None:
     """Merge a batch's `changes` into the table, as `VersionedTable.merge` does, unless replayed."""
     if has_applied(table, batch_id):
         # A stateful stream saves the state of a batch only if all its rows are computed.
         changes.write.format("noop").mode("append").save()
     elif table.folders():
-        table.merge(changes, combine, up_to_batch(batch_id))
+        table.merge(changes, combine, up_to_batch(batch_id), keys)
     else:
         # The empty table brings its session, which unlike a stateful stream's plans adaptively.
         table.overwrite(table.read().unionByName(changes), [], up_to_batch(batch_id))
