@@ -74,4 +74,4 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
 def final_plan(frame: DataFrame) -> str:
     """The physical plan after adaptive execution has run it."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString()
+    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]

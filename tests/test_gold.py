@@ -28,6 +28,13 @@ def test_the_daily_mart_counts_a_listen_once_per_millisecond_in_its_second(spark
     assert rows_of(exact) == [(1, 1), (2, 0)]
 
 
+def test_a_listen_is_left_out_of_the_daily_mart_until_its_second_is_in_the_dimension(spark):
+    listens = events(spark, LISTEN, "userId sessionId ts", (1, 1, 1_000), (2, 1, 2_000))
+    lagging = silver.dim_time(listens.where("userId = 1"))
+    mart = gold.daily_user_listen_counts(silver.fact(listens, LISTEN), lagging)
+    assert rows_of(mart) == [(1, 1970, 1, 1, 1)]
+
+
 def test_the_first_week_mart_compares_seconds_with_milliseconds(spark):
     joined = ms("2026-01-01")
     rows = [(1, 1, joined + days * DAY_MS, joined) for days in (-1, 0, 7, 300)]

@@ -4,9 +4,11 @@ import re
 
 import pytest
 
-from tests.compare import final_plan
+from tests.compare import assert_same, final_plan, run_sql
+from tonearm.operators import seconds
 from tonearm.plans.events import having
 from tonearm.plans.gold import MARTS
+from tonearm.queries.definitions import definition
 from tonearm.queries.index import QUERIES
 from tonearm.schemas import LISTEN
 from tonearm.sources.topics import ArchivedTopics, decode
@@ -20,7 +22,7 @@ def as_on_a_cluster(settings):
     )
 
 
-@pytest.mark.parametrize("mart", MARTS)
+@pytest.mark.parametrize("mart", [name for name in MARTS if name != "daily_user_listen_counts"])
 def test_a_mart_filters_at_the_scan_and_never_gathers_its_rows(spark, folders, mart):
     plan = final_plan(QUERIES[f"gold_{mart}"](spark, folders["small"]))
     scans = re.findall(r"PushedFilters: \[(.*?)\], ReadSchema: struct<(.*?)>", plan)
@@ -30,6 +32,19 @@ def test_a_mart_filters_at_the_scan_and_never_gathers_its_rows(spark, folders, m
     assert not re.search("SinglePartition|Broadcast|Cartesian|Python", plan)
 
 
+@pytest.mark.parametrize(("max_slots", "shuffles"), [(seconds.MAX_BROADCAST_SLOTS, 1), (10, 3)])
+def test_the_daily_mart_broadcasts_its_weights_only_if_they_fit(
+    spark, folders, monkeypatch, max_slots, shuffles
+):
+    monkeypatch.setattr(seconds, "MAX_BROADCAST_SLOTS", max_slots)
+    name, folder = "gold_daily_user_listen_counts", folders["awkward"]
+    mart = QUERIES[name](spark, folder)
+    plan = final_plan(mart)
+    assert (plan.count("hashpartitioning"), "Broadcast" in plan) == (shuffles, shuffles == 1)
+    assert "IsNotNull(userId)" in plan
+    assert_same(mart, run_sql(folder, definition(name)))
+
+
 def test_a_payload_is_parsed_once_however_many_fields_are_tested(spark, folders):
     listens = decode(ArchivedTopics(spark, folders["small"]).read(LISTEN), LISTEN)
     assert final_plan(having(listens, "userId", "ts", "song")).count("from_json") == 1
@@ -37,5 +52,4 @@ def test_a_payload_is_parsed_once_however_many_fields_are_tested(spark, folders)
 
 @pytest.mark.parametrize("name", ["listen_playbacks", "anonymous_view_attribution"])
 def test_a_timeline_without_hot_keys_is_shuffled_once(spark, folders, name):
-    executed = final_plan(QUERIES[name](spark, folders["small"])).partition("Initial Plan")[0]
-    assert executed.count("Exchange") == 1
+    assert final_plan(QUERIES[name](spark, folders["small"])).count("Exchange") == 1

@@ -11,9 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonearm.functions.clock import DAY_SECONDS, event_date
+from tonearm.functions.clock import DAY_SECONDS, date_of_second, date_parts, event_date
 from tonearm.operators.joins import lookup, union_all
-from tonearm.plans.events import having
+from tonearm.operators.seconds import with_counts_of_second
 from tonearm.schemas import FREE, PAID
 
 _DAY = ("year", "month", "day")
@@ -23,15 +23,18 @@ def daily_user_listen_counts(listens: DataFrame, dim_time: DataFrame) -> DataFra
     """Listens per user and day, each counted once per `dim_time` row in its second.
 
     The dimension has a row per millisecond but is matched by second, so busy seconds over-count;
-    `listening.daily_listens` counts each listen once. Both sides are counted before the join and
-    the counts multiplied, which avoids up to 1,000 joined rows per listen.
+    `listening.daily_listens` counts each listen once. A join would give up to 1,000 rows per
+    listen, so the dimension is reduced to a weight per second, and the weights are added up.
     """
-    weights = having(dim_time, "ts_ts").groupBy("ts_ts", *_DAY).agg(F.count("*").alias("weight"))
-    per_second = listens.groupBy("userId", "ts_ts").agg(F.count("sessionId").alias("listens"))
+    second = F.unix_seconds("ts_ts").alias("second")
+    weighted = with_counts_of_second(
+        listens.select("userId", "sessionId", second), dim_time.select(second), weight=F.lit(True)
+    )
+    counted = F.when(F.col("sessionId").isNotNull(), F.col("weight")).otherwise(0)
     return (
-        lookup(per_second, weights, ["ts_ts"])
-        .groupBy("userId", *_DAY)
-        .agg(F.sum(F.col("listens") * F.col("weight")).alias("listen_count"))
+        weighted.groupBy("userId", date_of_second("second").alias("event_date"))
+        .agg(F.sum(counted).alias("listen_count"))
+        .select("userId", *date_parts("event_date"), "listen_count")
     )
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tonearm.functions.clock import date_of_second, epoch_second, on_calendar
-from tonearm.operators.joins import lookup, union_all
+from tonearm.functions.clock import date_of_second, epoch_second
+from tonearm.operators.joins import union_all
+from tonearm.operators.seconds import with_counts_of_second
 from tonearm.plans.events import comes_from, having, stacked
 from tonearm.schemas import PLACE_KEY, SONG_KEY, USER_ATTRIBUTES
 
@@ -119,30 +120,23 @@ def daily_mart_reconciliation(
     Both count a listen once per event millisecond in its second. The gold job sees only the
     events that have a user, the SQL model all of them.
     """
-    weights = (
+    instants = (
         stacked(logins=logins, listens=listens, page_views=page_views)
-        .where(on_calendar())
         .groupBy("ts")
         .agg(F.bool_or(F.col("userId").isNotNull()).alias("has_user"))
-        .groupBy(epoch_second().alias("second"))
-        .agg(F.count_if("has_user").alias("job_weight"), F.count("*").alias("sql_weight"))
     )
-    per_second = (
-        having(listens, "userId", "sessionId")
-        .where(on_calendar())
-        .groupBy("userId", epoch_second().alias("second"))
-        .agg(F.count("*").alias("listens"))
+    weighted = with_counts_of_second(
+        having(listens, "userId", "sessionId").withColumn("second", epoch_second()),
+        instants.withColumn("second", epoch_second()),
+        job_weight=F.col("has_user"),
+        sql_weight=F.lit(True),
     )
     overcounted_user = F.when(F.col("job_weight") > 1, F.col("userId"))
-    return (
-        lookup(per_second, weights, ["second"])
-        .groupBy(date_of_second("second").alias("event_date"))
-        .agg(
-            F.sum("listens").alias("true_count"),
-            F.sum(F.col("listens") * F.col("job_weight")).alias("job_count"),
-            F.sum(F.col("listens") * F.col("sql_weight")).alias("sql_count"),
-            F.count_distinct(overcounted_user).alias("users_overcounted"),
-        )
+    return weighted.groupBy(date_of_second("second").alias("event_date")).agg(
+        F.count("*").alias("true_count"),
+        F.sum("job_weight").alias("job_count"),
+        F.sum("sql_weight").alias("sql_count"),
+        F.count_distinct(overcounted_user).alias("users_overcounted"),
     )
 
 
