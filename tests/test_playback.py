@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import events, ms
 from tests.compare import rows_of
+from tonearm.functions.clock import LAST_CALENDAR_MS
 from tonearm.plans import playback
 from tonearm.schemas import LISTEN, PAGE_VIEW
 
@@ -39,6 +40,12 @@ def test_streams_count_past_midnight_but_not_in_the_second_that_they_end(spark):
     ]
 
 
+def test_a_stream_ends_with_the_calendar(spark):
+    last_second = (LAST_CALENDAR_MS - MIDNIGHT) // 1000
+    found = playback.concurrent_streams(played(spark, (1, last_second, "a", 90)))
+    assert rows_of(found.select("event_date")) == [(date.max,)]
+
+
 def test_a_busy_account_dominates_only_the_pro_rata_split(spark):
     busy = [(1, 60 * n, "a", 60) for n in range(3)]
     shares = playback.royalty_shares(played(spark, *busy, (2, 0, "c", 60), (2, 29, "b", 60)))

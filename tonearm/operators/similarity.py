@@ -13,19 +13,17 @@ Pairing the items of each group would give rows in the square of its size. Inste
 import math
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.functions.clock import floor_div
 from tonearm.operators.joins import lookup
-from tonearm.operators.overlap_tiles import best_in_tile
+from tonearm.operators.overlap_tiles import MARK_BITS, SLOT_BITS, best_in_tile
 from tonearm.operators.ranking import numbered, top_per_key
 from tonearm.storage.scratch import materialize
 
-_MARKED_GROUPS = 8
-_MAX_BLOCK_ITEMS = 1 << 18
-
 
 def most_similar(
     memberships: DataFrame,
@@ -44,7 +42,7 @@ def most_similar(
     sizes = materialize(members.groupBy(*group).agg(F.count("*").alias("size")), "group-sizes")
     marks = (
         sizes.orderBy(F.desc("size"), *group)
-        .limit(_MARKED_GROUPS)
+        .limit(MARK_BITS)
         .agg(F.sort_array(F.collect_list(F.struct(*group))).alias("groups"))
         .select(F.posexplode("groups").alias("bit", "group"))
         .select("group.*", F.pow(2, "bit").cast("long").alias("mark"))
@@ -60,7 +58,7 @@ def most_similar(
 
     (cells,) = lookup(sizes, marks, group, "left_anti").agg(F.sum(F.pow("size", 2))).first()
     item_count = items.count()
-    blocks = 1 + max(math.isqrt(int(cells or 0) // cells_per_tile), item_count // _MAX_BLOCK_ITEMS)
+    blocks = 1 + max(math.isqrt(int(cells or 0) // cells_per_tile), item_count >> SLOT_BITS)
     unmarked = lookup(members.where(F.col("mark").isNull()), items, item)
     counted = _best_per_tile(unmarked, group, blocks, item_count // blocks + 1, count, min_shared)
 
@@ -79,7 +77,8 @@ def most_similar(
 def _best_per_tile(
     members: DataFrame, group: Sequence[str], blocks: int, width: int, count: int, min_shared: int
 ) -> DataFrame:
-    entry = F.struct(floor_div("id", blocks).alias("slot"), "id", "groups", "marks")
+    traits = F.shiftleft("groups", MARK_BITS) + F.col("marks")
+    entry = F.shiftleft(traits, SLOT_BITS) + floor_div("id", blocks)
     lists = members.groupBy(*group, F.col("id") % blocks).agg(F.collect_list(entry))
     tiles = (
         lookup(
@@ -92,7 +91,8 @@ def _best_per_tile(
     )
 
     def reduce_tile(tile: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield best_in_tile(batches, tile[0] == tile[1], width, count, min_shared)
+        row_ids, column_ids = (np.arange(width) * blocks + block.as_py() for block in tile)
+        yield best_in_tile(batches, row_ids, column_ids, count, min_shared)
 
     return tiles.groupBy("row_block", "column_block").applyInArrow(
         reduce_tile, "id long, partner_id long, shared long, similarity double"
@@ -106,7 +106,7 @@ def _best_by_marks(items: DataFrame, count: int, min_shared: int) -> DataFrame:
     the first `count` suffice, and one more because the item itself may be among them.
     """
     items = items.where(F.bit_count("marks") >= min_shared).select("id", "groups", "marks")
-    bits = F.sequence(F.lit(0), F.lit(_MARKED_GROUPS - 1))
+    bits = F.sequence(F.lit(0), F.lit(MARK_BITS - 1))
     set_bit = F.explode(F.filter(bits, lambda bit: F.getbit("marks", bit) == 1)).alias("bit")
     rarest = top_per_key(items, ["marks"], ["groups", "id"], count + 1, "position").select(
         set_bit, F.col("id").alias("partner_id"), F.col("groups").alias("partner_groups")

@@ -90,7 +90,8 @@ def concurrent_streams(played: DataFrame) -> DataFrame:
     changes = [F.struct(at.alias("second"), F.lit(change).alias("change")) for at, change in edges]
     so_far = Window.partitionBy("event_date").orderBy("second")
     return (
-        having(streams.select(F.inline(F.array(*changes))), "second")
+        streams.select(F.inline(F.array(*changes)))
+        .where(on_calendar(F.col("second") * SECOND_MS))
         .groupBy("second")
         .agg(F.sum("change").alias("change"), date_of_second("second").alias("event_date"))
         .withColumn("playing", F.sum("change").over(so_far))

@@ -2,7 +2,7 @@ SELECT userId, sessionId, ts, song, artist, duration, level,
     CASE WHEN credible THEN least(until_next, duration) END AS heard_seconds,
     CASE WHEN credible THEN until_next < duration - 5 END AS skipped
 FROM (
-    SELECT *, duration > 0 AND duration <= 86400 AS credible,
+    SELECT *, isfinite(duration) AND duration > 0 AND duration <= 86400 AS credible,
         (lead(ts) OVER (PARTITION BY userId, sessionId ORDER BY ts) - ts) / 1000 AS until_next
     FROM (
         SELECT * FROM ${listens}

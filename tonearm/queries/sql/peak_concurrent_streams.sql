@@ -10,4 +10,5 @@ SELECT moment::DATE AS event_date,
     max(playing) AS peak_streams,
     first(moment ORDER BY playing DESC, moment) AS peak_at
 FROM seconds
+WHERE year(moment) <= 9999
 GROUP BY ALL

@@ -133,10 +133,18 @@ class VersionedTable:
         rows: DataFrame,
         partitions: Sequence[object] | None = None,
         progress: Mapping[str, int] | None = None,
+        unchanged: DataFrame | None = None,
     ) -> None:
-        """Stage and commit. The writer's `progress` is recorded in the same commit."""
-        draft = self.stage(self._gathered(rows), partitions)
-        self.commit(replace(draft, progress=dict(progress or {})))
+        """Stage and commit. The writer's `progress` is recorded in the same commit.
+
+        `unchanged` are stored rows of the same partitions, to be copied along without a shuffle.
+        """
+        if partition_by := self._version.partition_by:
+            # A small partition gets one file, and a large one is spread over many tasks.
+            rows = rows.hint("rebalance", partition_by)
+        if unchanged is not None:
+            rows = rows.unionByName(unchanged)
+        self.commit(replace(self.stage(rows, partitions), progress=dict(progress or {})))
 
     def merge(
         self,
@@ -156,12 +164,10 @@ class VersionedTable:
             touched = partition_values(changes, self._version.partition_by)
             if not touched:
                 return []
-            stored = self.read(touched)
-            near, far = stored, stored.limit(0)
+            near, far = self.read(touched), None
             if keys:
-                near, far = split_by_keys_of(stored, changes, keys, changes.count())
-            rows = self._gathered(combine(near.unionByName(changes))).unionByName(far)
-            self.commit(replace(self.stage(rows, touched), progress=dict(progress)))
+                near, far = split_by_keys_of(near, changes, keys, changes.count())
+            self.overwrite(combine(near.unionByName(changes)), touched, progress, unchanged=far)
         return touched
 
     def superseded_folders(self, keep_versions: int = 2) -> list[str]:
@@ -174,11 +180,6 @@ class VersionedTable:
 
         return sorted(used_by(range(1, first_kept)) - used_by(range(first_kept, newest + 1)))
 
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        """A small partition gets one file, and a large one is spread over many tasks."""
-        partition_by = self._version.partition_by
-        return rows.hint("rebalance", partition_by) if partition_by else rows
-
     def _write(self, rows: DataFrame, partition_by: str | None) -> dict[str, str]:
         folder = f"write=w{uuid.uuid4().hex}"
         path = join(self._data, folder)

@@ -1,7 +1,7 @@
 """Patterns among events that lie close together in time: visits, bursts and matches.
 
 A late event can change a pattern of any age, but only one near its own time. So these jobs file
-what they know by week, and a batch reads and rewrites only the weeks within its reach. Each
+their findings by week, and a batch reads and rewrites only the weeks within its reach. Each
 keeps its result in the folder `table`, and the result always equals one batch over all events.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tonearm.functions.clock import MINUTE_MS, SECOND_MS, floor_div, shifted, storage_week
 from tonearm.operators.joins import lookup
+from tonearm.operators.pruning import split_by_keys_of
 from tonearm.operators.timelines import merge_intervals, trailing_counts
 from tonearm.plans.events import comes_from, having, stacked
 from tonearm.schemas import AUTH, LISTEN, PAGE_VIEW, PLAY_PAGE
@@ -56,11 +57,15 @@ def visits(streams: StreamGroup, bronze: Bronze, folder: str) -> VersionedTable:
     def absorb(batch: DataFrame, batch_id: int) -> None:
         if has_applied(table, batch_id):
             return
+        if not table.folders():
+            table.overwrite(unite(fragments(batch)), progress=up_to_batch(batch_id))
+            return
         with cached(fragments(batch)) as new:
             weeks = _weeks_within_reach(new)
             touched = [shard for shard in table.current().folders if _spans_any(shard, weeks)]
-            parts = table.read(touched).drop("shard").unionByName(new)
-            table.overwrite(unite(parts), touched, up_to_batch(batch_id))
+            near, far = split_by_keys_of(table.read(touched), new, ["userId"], new.count())
+            parts = near.drop("shard").unionByName(new)
+            table.overwrite(unite(parts), touched, up_to_batch(batch_id), unchanged=far)
 
     views = having(bronze.stream(PAGE_VIEW), "userId", "ts").select("userId", "ts", "page")
     table = sharded_table(unite(fragments(views)), folder)

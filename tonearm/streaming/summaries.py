@@ -5,6 +5,8 @@ folded into the partitions that it touches. The table records the batch in the s
 replay is not counted twice. Each job keeps its result in the folder `table`.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,12 +31,20 @@ def _bucket(*keys: str) -> Column:
 
 
 def _fold(
-    streams: StreamGroup, job: str, events: DataFrame, folder: str, summarise: Step, combine: Step
+    streams: StreamGroup,
+    job: str,
+    events: DataFrame,
+    folder: str,
+    keys: Sequence[str],
+    summarise: Step,
+    combine: Step,
 ) -> VersionedTable:
     table = sharded_table(summarise(events), folder)
-    streams.for_each_batch(
-        job, events, lambda batch, batch_id: upsert(table, summarise(batch), combine, batch_id)
-    )
+
+    def absorb(batch: DataFrame, batch_id: int) -> None:
+        upsert(table, summarise(batch), combine, batch_id, keys)
+
+    streams.for_each_batch(job, events, absorb)
     return table
 
 
@@ -56,7 +66,7 @@ def song_play_counts(streams: StreamGroup, bronze: Bronze, folder: str) -> Versi
         (is_play & F.col("level").eqNullSafe(PAID)).cast("int").alias("paid_play_count"),
         F.col("ts").alias("last_played_ts"),
     )
-    return _fold(streams, "song_play_counts", listens, folder, add_up, add_up)
+    return _fold(streams, "song_play_counts", listens, folder, SONG_KEY, add_up, add_up)
 
 
 def page_error_windows(streams: StreamGroup, bronze: Bronze, folder: str) -> VersionedTable:
@@ -87,7 +97,7 @@ def page_error_windows(streams: StreamGroup, bronze: Bronze, folder: str) -> Ver
         return add_up(quarters.withColumn("window_start", F.explode(F.array(*starts))))
 
     views = bronze.stream(PAGE_VIEW).where(on_calendar()).select("ts", "status")
-    return _fold(streams, "page_error_windows", views, folder, summarise, add_up)
+    return _fold(streams, "page_error_windows", views, folder, ["window_start"], summarise, add_up)
 
 
 def current_users(
@@ -122,4 +132,5 @@ def current_users(
     if table.current().number == 0:
         table.overwrite(known)
     arrivals = union_all(decode(topics.stream(kind), kind, fields) for kind in kinds)
-    return _fold(streams, "current_users", sightings(arrivals, is_new=True), folder, latest, latest)
+    seen = sightings(arrivals, is_new=True)
+    return _fold(streams, "current_users", seen, folder, ["userId"], latest, latest)
