@@ -200,7 +200,13 @@ def test_planted_accounts_are_flagged_for_the_right_cause_and_few_others(spark,
     scores = anomalies.anomaly_scores(signals).toPandas().set_index("userId")
     assert scores.suspicion[[-1, -2, -3]].tolist() == ["shared", "automated", "attacked"]
     assert scores.suspicion[scores.listen_share.idxmax()] == "shared"
-    assert scores.flagged.mean() < 0.02
+
+    # The data has real bursts of failed logins too, which the alert rule finds in its own way.
+    alerts = "SELECT userId, max(failures) failures FROM ${login_failure_alerts_stream} GROUP BY 1"
+    worst = run_sql(folders["large"], alerts).to_pandas().set_index("userId").failures
+    assert scores.flagged[worst.index[worst >= 10]].mean() > 0.9
+    assert set(scores.index[scores.suspicion == "attacked"]) <= {-3, *worst.index}
+    assert scores.flagged.drop(worst.index).mean() < 0.02
 
 
 def test_every_account_gets_a_finite_anomaly_score(spark, folders):

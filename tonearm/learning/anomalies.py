@@ -1,5 +1,6 @@
 """Accounts that do not behave like one person: shared, automated or under attack."""
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +20,8 @@ SIGNALS = {
     "peak_hours_per_day": "automated",
     "peak_failures_per_slot": "attacked",
 }
-# The 95th percentile of a normal distribution lies this many deviations above its median.
-_DEVIATIONS_AT_P95 = 1.645
+# Values further than this many deviations above the median take no part in defining normal.
+_CLIP_DEVIATIONS = 3
 # The least spread assumed on the log scale, for signals in which nearly all accounts are equal.
 _MIN_SPREAD = 0.4
 
@@ -54,18 +55,22 @@ def account_signals(logins: DataFrame, listens: DataFrame, page_views: DataFrame
 def anomaly_scores(signals: DataFrame, threshold: float = 4.0) -> DataFrame:
     """Score each account by how far its most unusual signal lies above normal.
 
-    Normal is learned per signal, on a log scale, from the median and the 95th percentile, which
-    the outliers themselves cannot move. Scores are in standard deviations. From `threshold` on an
-    account is `flagged`, and `suspicion` names the likeliest cause.
+    Normal is learned per signal, on a log scale, from a histogram over all accounts. Scores are
+    in standard deviations. From `threshold` on an account is `flagged`, and `suspicion` names the
+    likeliest cause.
     """
     signals = materialize(signals, "account-signals")
-    *quantiles, all_listens = signals.agg(
-        *[F.percentile_approx(F.log1p(name), [0.5, 0.95]) for name in SIGNALS], F.sum("listens")
-    ).first()
+    (all_listens,) = signals.agg(F.sum("listens")).first()
+    # Rounded logarithms of 64-bit counts give a few thousand bins at most.
+    bins = (
+        signals.unpivot([], list(SIGNALS), "signal", "value")
+        .groupBy("signal", F.round(F.log1p("value"), 2))
+        .count()
+        .collect()
+    )
     deviations: dict[str, list[Column]] = {cause: [F.lit(0.0)] for cause in SIGNALS.values()}
-    for (name, cause), learned in zip(SIGNALS.items(), quantiles):
-        median, high = learned or (0.0, 0.0)
-        spread = max((high - median) / _DEVIATIONS_AT_P95, _MIN_SPREAD)
+    for name, cause in SIGNALS.items():
+        median, spread = _normal({value: count for signal, value, count in bins if signal == name})
         deviations[cause].append((F.log1p(name) - median) / spread)
 
     scores = {f"{cause}_score": F.greatest(*values) for cause, values in deviations.items()}
@@ -84,3 +89,22 @@ def anomaly_scores(signals: DataFrame, threshold: float = 4.0) -> DataFrame:
             "listen_share": F.col("listens") / (all_listens or 1),
         }
     )
+
+
+def _normal(histogram: dict[float, int]) -> tuple[float, float]:
+    """The median of a signal, and the spread of the ordinary values above it.
+
+    The spread starts small and grows until it takes in no more values. A fixed percentile would
+    itself be moved by an attack on a few percent of all accounts, and so hide it.
+    """
+    if not histogram:
+        return 0.0, _MIN_SPREAD
+    values, counts = np.array(sorted(histogram.items())).T
+    median = values[np.searchsorted(np.cumsum(counts), counts.sum() / 2)]
+    excess, spread = (values - median).clip(min=0), _MIN_SPREAD
+    while True:
+        ordinary = excess <= _CLIP_DEVIATIONS * spread
+        wider = np.sqrt(2 * np.average(excess[ordinary] ** 2, weights=counts[ordinary]))
+        if wider <= spread:
+            return float(median), float(spread)
+        spread = wider
