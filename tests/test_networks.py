@@ -7,7 +7,7 @@ from itertools import pairwise
 import pytest
 
 from tests.compare import rows_of, run_sql
-from tonearm.operators import overlap_tiles
+from tonearm.operators import overlap_tiles, similarity
 from tonearm.operators.graphs import connected_components, page_rank
 from tonearm.operators.similarity import most_similar
 from tonearm.queries.listening import artist_flow_rank
@@ -75,12 +75,13 @@ def brute_force_partners(memberships, count, min_shared):
 
 
 @pytest.mark.parametrize(
-    ("huge_groups", "min_shared", "cells_per_tile"),
-    [(0, 2, 100), (1, 1, 500), (3, 2, 10**9), (12, 3, 2_000)],
+    ("huge_groups", "min_shared", "cells_per_tile", "list_items"),
+    [(0, 2, 100, 1_000), (1, 1, 500, 25), (3, 2, 10**9, 1_000), (12, 3, 2_000, 50)],
 )
 def test_partners_are_exact_with_huge_groups_and_many_tiles(
-    spark, monkeypatch, huge_groups, min_shared, cells_per_tile
+    spark, monkeypatch, huge_groups, min_shared, cells_per_tile, list_items
 ):
+    monkeypatch.setattr(similarity, "_MAX_LIST_ITEMS", list_items)
     monkeypatch.setattr(overlap_tiles, "_CELLS_AT_ONCE", 50)
     chance = random.Random(huge_groups)
     sizes = [chance.randint(80, 120) for _ in range(huge_groups)] + [1, 2, 3, 8] * 40

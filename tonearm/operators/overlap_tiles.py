@@ -10,29 +10,17 @@ from pyspark import cloudpickle
 # Tasks receive this code with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# An item travels as one integer. From the lowest bit up it holds the item's slot in its block,
-# its marks, and the number of groups that it is in.
-SLOT_BITS = 18
-MARK_BITS = 8
-
 _CELLS_AT_ONCE = 4_000_000
 
 
-def _unpacked(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The slots, marks and group counts of all listed items."""
-    rest, slots = np.divmod(lists.flatten().to_numpy(), 1 << SLOT_BITS)
-    groups, marks = np.divmod(rest, 1 << MARK_BITS)
-    return slots, marks, groups
-
-
 def _cells(rows: pa.ListArray, columns: pa.ListArray, width: int) -> Iterator[np.ndarray]:
     """The cells to which a batch of groups adds 1, as flat indices, a bounded number at a time."""
-    row_slots, column_slots = _unpacked(rows)[0], _unpacked(columns)[0]
+    row_slots, column_slots = rows.flatten().to_numpy(), columns.flatten().to_numpy()
     heights, widths = rows.value_lengths().to_numpy(), columns.value_lengths().to_numpy()
     lengths = np.repeat(widths, heights).astype(np.int64)
     starts = np.repeat(np.cumsum(widths) - widths, heights)
     cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // _CELLS_AT_ONCE)) + 1
-    chunks = (np.split(part, cuts) for part in (row_slots, starts, lengths))
+    chunks = (np.split(part, cuts) for part in (row_slots.astype(np.int64), starts, lengths))
     for slot, start, length in zip(*chunks):
         first_cells = np.cumsum(length) - length
         positions = np.arange(length.sum()) + np.repeat(start - first_cells, length)
@@ -47,35 +35,31 @@ def _add(cells: np.ndarray, counts: np.ndarray, more: list[np.ndarray]) -> tuple
 
 
 def best_in_tile(
-    batches: Iterator[pa.RecordBatch],
-    row_ids: np.ndarray,
-    column_ids: np.ndarray,
-    count: int,
-    min_shared: int,
+    batches: Iterator[pa.RecordBatch], width: int, count: int, min_shared: int
 ) -> pa.RecordBatch:
-    """Each item's `count` most similar partners within a tile.
+    """Each item's `count` most similar partners within the tile of one or two blocks.
 
-    A row of `batches` is one group's items in the tile's `rows` and `columns`, whose slots stand
-    for the given ids. The groups stream by, so memory follows the tile's occupied cells and not
-    the number of groups.
+    A row of `batches` either lists one group's slots in the tile's `rows` and `columns`, or
+    describes the `items` of a block. The groups stream by, so memory follows the tile's occupied
+    cells and not the number of groups.
     """
-    width, diagonal = len(row_ids), np.array_equal(row_ids, column_ids)
-    traits = {side: np.zeros((2, width), np.int64) for side in ("rows", "columns")}
-    cells, shared, pending = np.empty(0, np.int64), np.empty(0, np.int64), []
+    cells, shared, pending, described = np.empty(0, np.int64), np.empty(0, np.int64), [], []
     for batch in batches:
-        for side, known in traits.items():
-            slot, *values = _unpacked(batch[side])
-            known[:, slot] = values
+        describing = np.flatnonzero(batch["items"].value_lengths())
+        described += [batch["items"][index].values for index in describing]
         for more in _cells(batch["rows"], batch["columns"], width):
             pending.append(more)
             if sum(map(len, pending)) >= _CELLS_AT_ONCE:
                 (cells, shared), pending = _add(cells, shared, pending), []
     cells, shared = _add(cells, shared, pending)
 
+    # Items are listed by id, hence by slot, and the lower block has the rows.
+    described.sort(key=lambda items: items[0]["id"].as_py())
+    row_ids, row_groups, row_marks = map(np.asarray, described[0].flatten())
+    column_ids, column_groups, column_marks = map(np.asarray, described[-1].flatten())
     row, column = np.divmod(cells, width)
-    (row_marks, row_groups), (column_marks, column_groups) = traits.values()
     shared += np.bitwise_count(row_marks[row] & column_marks[column])
-    wanted = (shared >= min_shared) & ((row < column) | (not diagonal))
+    wanted = (shared >= min_shared) & ((row < column) | (len(described) > 1))
     row, column, shared = row[wanted], column[wanted], shared[wanted]
     similarity = shared / (row_groups[row] + column_groups[column] - shared)
 

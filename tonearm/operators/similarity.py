@@ -13,16 +13,20 @@ Pairing the items of each group would give rows in the square of its size. Inste
 import math
 from collections.abc import Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.functions.clock import floor_div
-from tonearm.operators.joins import lookup
-from tonearm.operators.overlap_tiles import MARK_BITS, SLOT_BITS, best_in_tile
+from tonearm.operators.joins import lookup, union_all
+from tonearm.operators.overlap_tiles import best_in_tile
 from tonearm.operators.ranking import numbered, top_per_key
-from tonearm.storage.scratch import materialize
+from tonearm.storage.scratch import materialize, materialize_counted
+
+_MARKED_GROUPS = 8
+# No list holds more items than this, however large a group or the catalogue is.
+_MAX_LIST_ITEMS = 1 << 18
+_MAX_TASKS = 20_000
 
 
 def most_similar(
@@ -36,31 +40,35 @@ def most_similar(
     """Up to `count` partners per item that share at least `min_shared` groups with it.
 
     Returns the structs `item` and `partner`, `position` (from 1, ties by partner), `shared` and
-    `similarity`. Repeated memberships count once.
+    `similarity`. The `group` columns are integers, and repeated memberships count once.
     """
-    members = materialize(memberships.select(*group, *item).distinct(), "memberships")
-    sizes = materialize(members.groupBy(*group).agg(F.count("*").alias("size")), "group-sizes")
-    marks = (
-        sizes.orderBy(F.desc("size"), *group)
-        .limit(MARK_BITS)
-        .agg(F.sort_array(F.collect_list(F.struct(*group))).alias("groups"))
-        .select(F.posexplode("groups").alias("bit", "group"))
-        .select("group.*", F.pow(2, "bit").cast("long").alias("mark"))
+    names = numbered(memberships.select(*item).distinct(), item, "id")
+    baskets = materialize(
+        lookup(memberships.select(*group, *item), names, item)
+        .groupBy(*group, floor_div("id", _MAX_LIST_ITEMS).alias("part"))
+        .agg(F.collect_set("id").alias("ids")),
+        "baskets",
     )
-    members = lookup(members, F.broadcast(marks), group, "left")
-    items = numbered(
-        members.groupBy(*item)
-        .agg(F.count("*").alias("groups"), F.coalesce(F.bit_or("mark"), F.lit(0)).alias("marks"))
-        .where(F.col("groups") >= min_shared),
-        item,
-        "id",
+    mark, cells = _largest_groups(baskets, group)
+    items, item_count = materialize_counted(
+        baskets.withColumn("mark", mark)
+        .select(F.explode("ids").alias("id"), "mark")
+        .groupBy("id")
+        .agg(F.count("*").alias("groups"), F.bit_or("mark").alias("marks")),
+        "items",
     )
+    for_cells = min(math.isqrt(cells // cells_per_tile), item_count - 1)
+    blocks = 1 + max(for_cells, item_count // _MAX_LIST_ITEMS)
+    width = item_count // blocks + 1
+
+    def reduce_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield best_in_tile(batches, width, count, min_shared)
 
-    (cells,) = lookup(sizes, marks, group, "left_anti").agg(F.sum(F.pow("size", 2))).first()
-    item_count = items.count()
-    blocks = 1 + max(math.isqrt(int(cells or 0) // cells_per_tile), item_count >> SLOT_BITS)
-    unmarked = lookup(members.where(F.col("mark").isNull()), items, item)
-    counted = _best_per_tile(unmarked, group, blocks, item_count // blocks + 1, count, min_shared)
+    counted = (
+        _tiles(baskets.where(mark == 0), items, group, blocks)
+        .groupBy("tile")
+        .applyInArrow(reduce_tile, "id long, partner_id long, shared long, similarity double")
+    )
 
     # The bits alone undercount a pair that also shares other groups; its tile has the full count.
     candidates = (
@@ -69,34 +77,53 @@ def most_similar(
         .agg(F.max("shared").alias("shared"), F.max("similarity").alias("similarity"))
     )
     best = top_per_key(candidates, ["id"], [F.desc("similarity"), "partner_id"], count, "position")
-    names = items.select("id", F.struct(*item).alias("item"))
+    names = names.select("id", F.struct(*item).alias("item"))
     named = lookup(best.join(names, "id"), names.toDF("partner_id", "partner"), ["partner_id"])
     return named.select("item", "position", "partner", "shared", "similarity")
 
 
-def _best_per_tile(
-    members: DataFrame, group: Sequence[str], blocks: int, width: int, count: int, min_shared: int
-) -> DataFrame:
-    traits = F.shiftleft("groups", MARK_BITS) + F.col("marks")
-    entry = F.shiftleft(traits, SLOT_BITS) + floor_div("id", blocks)
-    lists = members.groupBy(*group, F.col("id") % blocks).agg(F.collect_list(entry))
-    tiles = (
-        lookup(
-            lists.toDF(*group, "row_block", "rows"),
-            lists.toDF(*group, "column_block", "columns"),
-            group,
-        )
-        .where(F.col("row_block") <= F.col("column_block"))
-        .drop(*group)
-    )
+def _largest_groups(baskets: DataFrame, group: Sequence[str]) -> tuple[Column, int]:
+    """A bit for each of the largest groups and 0 for the rest, and the cells that the rest fill."""
+    sizes = baskets.groupBy(*group).agg(F.sum(F.size("ids")).alias("size"))
+    largest = sizes.orderBy(F.desc("size")).limit(_MARKED_GROUPS).collect()
+    (all_cells,) = sizes.agg(F.sum(F.pow("size", 2))).first()
+    mark = F.lit(0)
+    for bit, (*key, _) in enumerate(largest):
+        mark = F.when(F.array(*group) == F.lit(key), 1 << bit).otherwise(mark)
+    return mark, max(int(all_cells or 0) - sum(size**2 for *_, size in largest), 0)
 
-    def reduce_tile(tile: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row_ids, column_ids = (np.arange(width) * blocks + block.as_py() for block in tile)
-        yield best_in_tile(batches, row_ids, column_ids, count, min_shared)
 
-    return tiles.groupBy("row_block", "column_block").applyInArrow(
-        reduce_tile, "id long, partner_id long, shared long, similarity double"
+def _tiles(baskets: DataFrame, items: DataFrame, group: Sequence[str], blocks: int) -> DataFrame:
+    """The input of `best_in_tile`, dealt evenly to tasks: a tile is small but takes much work.
+
+    The remainder of an id by `blocks` is the item's block, and the quotient its slot there.
+    """
+
+    def slots_in(block: Column) -> Column:
+        members = F.filter("ids", lambda id_: id_ % blocks == block)
+        slots = F.transform(members, lambda id_: (id_ / blocks).cast("int"))
+        return F.struct(block.alias("block"), slots.alias("slots"))
+
+    present = F.array_distinct(F.transform("ids", lambda id_: id_ % blocks))
+    sides = baskets.select(*group, F.transform(present, slots_in).alias("lists"))
+    # No list is empty, but for an inner generator Spark would build each again to test for that.
+    lists = (
+        lookup(sides, sides.withColumnRenamed("lists", "other_lists"), group)
+        .select(F.inline_outer("lists").alias("block", "rows"), "other_lists")
+        .select("block", "rows", F.inline_outer("other_lists").alias("other_block", "columns"))
+        .where(F.col("block") <= F.col("other_block"))
+    )
+    descriptions = (
+        items.groupBy((F.col("id") % blocks).alias("block"))
+        .agg(F.sort_array(F.collect_list(F.struct("id", "groups", "marks"))).alias("items"))
+        .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     )
+    low, high = F.least("block", "other_block"), F.greatest("block", "other_block")
+    tile = (high * (high + 1) / 2 + low).cast("int").alias("tile")
+    tasks = min(blocks * (blocks + 1) // 2, _MAX_TASKS)
+    # Arrow is slow to write long runs of null lists.
+    filled = [F.coalesce(name, F.array()).alias(name) for name in ("rows", "columns", "items")]
+    return union_all([lists, descriptions]).select(tile, *filled).repartitionById(tasks, "tile")
 
 
 def _best_by_marks(items: DataFrame, count: int, min_shared: int) -> DataFrame:
@@ -106,7 +133,7 @@ def _best_by_marks(items: DataFrame, count: int, min_shared: int) -> DataFrame:
     the first `count` suffice, and one more because the item itself may be among them.
     """
     items = items.where(F.bit_count("marks") >= min_shared).select("id", "groups", "marks")
-    bits = F.sequence(F.lit(0), F.lit(MARK_BITS - 1))
+    bits = F.sequence(F.lit(0), F.lit(_MARKED_GROUPS - 1))
     set_bit = F.explode(F.filter(bits, lambda bit: F.getbit("marks", bit) == 1)).alias("bit")
     rarest = top_per_key(items, ["marks"], ["groups", "id"], count + 1, "position").select(
         set_bit, F.col("id").alias("partner_id"), F.col("groups").alias("partner_groups")
