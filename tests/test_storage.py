@@ -75,6 +75,13 @@ def test_a_merge_by_keys_leaves_the_rows_of_other_keys_out_of_the_combination(sp
     assert rows_of(table.read()) == [(MONDAY, 1), (MONDAY, 1), (MONDAY, 2), (TUESDAY, 3)]
 
 
+def test_repeated_merges_do_not_pile_up_files(spark, table):
+    for n in range(10, 14):
+        table.merge(days(spark, (MONDAY, n)), lambda rows: rows, {}, ["n"])
+    monday = table.read([MONDAY])
+    assert (monday.count(), len(monday.inputFiles())) == (5, 2)
+
+
 def test_only_folders_that_no_kept_version_uses_are_superseded(spark, table):
     first_monday = table.folders([MONDAY])
     table.overwrite(days(spark, (MONDAY, 2)), [MONDAY])

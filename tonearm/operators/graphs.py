@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.operators.joins import lookup, union_all
-from tonearm.storage.scratch import materialize, materialize_counted
+from tonearm.storage.scratch import materialize
 
 _POOL = -1
 _ITERATIONS_PER_WRITE = 5
@@ -57,10 +57,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     the pool, as in Ipsen and Selee, "PageRank Computation, with Special Attention to Dangling
     Nodes" (2007). An iteration is then just a join and a sum, with no total to fetch in between.
     """
-    nodes, size = materialize_counted(
-        nodes.withColumn("_id", F.monotonically_increasing_id()), "nodes"
-    )
-    links = materialize(_links_with_pool(nodes, edges, max(size, 1)), "links")
+    nodes = materialize(nodes.withColumn("_id", F.monotonically_increasing_id()), "nodes")
+    links = materialize(_links_with_pool(nodes, edges), "links")
     from_pool = F.col("source") == _POOL
     sent = damping * F.col("rank") + F.when(from_pool, 1 - damping).otherwise(0.0)
     ranks = links.where(from_pool).groupBy("target").agg(F.sum("share")).toDF("source", "rank")
@@ -72,7 +70,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     return nodes.join(ranks.toDF("_id", "rank"), "_id").drop("_id")
 
 
-def _links_with_pool(nodes: DataFrame, edges: DataFrame, size: int) -> DataFrame:
+def _links_with_pool(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """The `share` of its rank that each `source` id sends to each `target` id.
 
     The pool sends to every node, and receives a copy of all that the dangling nodes receive.
@@ -83,7 +81,8 @@ def _links_with_pool(nodes: DataFrame, edges: DataFrame, size: int) -> DataFrame
     leaving = lookup(edges, ends.toDF("source", "source_id", "total"), ["source"]).select(
         "source_id", "target", (F.col("weight") / F.col("total")).alias("share")
     )
-    evenly = ids.select(F.lit(_POOL), "node", F.lit(1 / size)).toDF(*leaving.columns)
+    even_share = F.lit(1 / max(nodes.count(), 1))
+    evenly = ids.select(F.lit(_POOL), "node", even_share).toDF(*leaving.columns)
     target, is_dangling = F.col("target_id"), F.col("total").isNull()
     receivers = F.when(is_dangling, F.array(target, F.lit(_POOL))).otherwise(F.array(target))
     links = lookup(

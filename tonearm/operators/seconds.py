@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonearm.operators.joins import lookup
-from tonearm.storage.scratch import materialize_counted
+from tonearm.storage.scratch import materialize
 
 _SLOT_BITS = 4
 _SLOT_SECONDS = 1 << _SLOT_BITS
@@ -31,11 +31,11 @@ def with_counts_of_second(rows: DataFrame, instants: DataFrame, **conditions: Co
         .alias(name)
         for name in conditions
     ]
-    slots, size = materialize_counted(
+    slots = materialize(
         instants.select(slot, *offsets).groupBy("_slot").agg(*histograms), "counts-per-second"
     )
     rows = rows.select("*", slot)
-    if size <= MAX_BROADCAST_SLOTS:
+    if slots.count() <= MAX_BROADCAST_SLOTS:
         joined = rows.join(F.broadcast(slots), "_slot")
     else:
         joined = lookup(rows, slots, ["_slot"])

@@ -21,7 +21,7 @@ from tonearm.functions.clock import floor_div
 from tonearm.operators.joins import lookup, union_all
 from tonearm.operators.overlap_tiles import best_in_tile
 from tonearm.operators.ranking import numbered, top_per_key
-from tonearm.storage.scratch import materialize, materialize_counted
+from tonearm.storage.scratch import materialize
 
 _MARKED_GROUPS = 8
 # No list holds more items than this, however large a group or the catalogue is.
@@ -50,13 +50,14 @@ def most_similar(
         "baskets",
     )
     mark, cells = _largest_groups(baskets, group)
-    items, item_count = materialize_counted(
+    items = materialize(
         baskets.withColumn("mark", mark)
         .select(F.explode("ids").alias("id"), "mark")
         .groupBy("id")
         .agg(F.count("*").alias("groups"), F.bit_or("mark").alias("marks")),
         "items",
     )
+    item_count = items.count()
     for_cells = min(math.isqrt(cells // cells_per_tile), item_count - 1)
     blocks = 1 + max(for_cells, item_count // _MAX_LIST_ITEMS)
     width = item_count // blocks + 1

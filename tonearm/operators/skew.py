@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tonearm.operators.joins import lookup
 from tonearm.operators.pruning import MAX_BROADCAST_KEYS
-from tonearm.storage.scratch import materialize_counted
+from tonearm.storage.scratch import materialize
 
 HOT_KEY_SETTING = "spark.tonearm.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
@@ -26,7 +26,8 @@ class Keys:
         """Count `rows` by integer `columns`. What is hot affects only speed, never a result."""
         limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
         crowded = rows.groupBy(*columns).count().where(F.col("count") > limit).select(*columns)
-        hot, count = materialize_counted(crowded, "hot-keys")
+        hot = materialize(crowded, "hot-keys")
+        count = hot.count()
         if not count:
             return cls(columns, None)
         return cls(columns, F.broadcast(hot) if count <= MAX_BROADCAST_KEYS else hot)

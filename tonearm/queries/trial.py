@@ -14,5 +14,5 @@ def trial_lake(spark: SparkSession) -> Lake:
 
 
 def trial_database() -> str:
-    """A database name that no other run uses."""
+    """A database name that no other run uses. Spark's default catalog forgets it on exit."""
     return f"trial_{uuid.uuid4().hex}"

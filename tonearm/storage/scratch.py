@@ -4,8 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tonearm.session import CACHE_SETTINGS, default_settings
 from tonearm.storage.files import Files, join
@@ -36,7 +35,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once into a shared table and read that.
 
-    This cuts the lineage, outlives any executor, and gives the planner the true size.
+    This cuts the lineage, outlives any executor, and gives the planner the true size. Counting
+    the result reads only the files' footers.
     """
     spark = rows.sparkSession
     path = join(scratch_folder(spark, label), "rows")
@@ -44,13 +44,6 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
-    """Like `materialize`, with the number of rows, which is counted while they are written."""
-    written = Observation()
-    stored = materialize(rows.observe(written, F.count("*").alias("rows")), label)
-    return stored, written.get["rows"]
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` in the cache for the length of a block. Lost parts are computed again."""

@@ -19,7 +19,7 @@ from dataclasses import asdict, dataclass, field, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tonearm.operators.pruning import split_by_keys_of
+from tonearm.operators.pruning import Split, split_by_keys_of
 from tonearm.session import WRITE_SETTINGS, default_settings
 from tonearm.storage.files import Files, join
 from tonearm.storage.scratch import cached
@@ -28,6 +28,7 @@ logger = logging.getLogger(__name__)
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_TABLE = ""
+_COPIED_ROWS_PER_TASK = 5_000_000
 # By default Spark lists many folders with a task for each.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -98,6 +99,13 @@ class VersionedTable:
         with default_settings(self.spark, {_LISTING_TASKS: str(cores)}):
             return reader.parquet(*folders).select(*schema.names)
 
+    def split(self, partitions: Sequence[object], changes: DataFrame, keys: Sequence[str]) -> Split:
+        """The rows of `partitions` that may share `keys` with `changes`, and those to be copied."""
+        stored = self.read(partitions)
+        near, far = split_by_keys_of(stored, changes, keys, changes.count())
+        # Copied file by file, the small files of earlier changes would pile up.
+        return Split(near, far.coalesce(1 + stored.count() // _COPIED_ROWS_PER_TASK))
+
     def stage(
         self,
         rows: DataFrame,
@@ -164,9 +172,7 @@ class VersionedTable:
             touched = partition_values(changes, self._version.partition_by)
             if not touched:
                 return []
-            near, far = self.read(touched), None
-            if keys:
-                near, far = split_by_keys_of(near, changes, keys, changes.count())
+            near, far = self.split(touched, changes, keys) if keys else (self.read(touched), None)
             self.overwrite(combine(near.unionByName(changes)), touched, progress, unchanged=far)
         return touched
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tonearm.functions.clock import MINUTE_MS, SECOND_MS, floor_div, shifted, storage_week
 from tonearm.operators.joins import lookup
-from tonearm.operators.pruning import split_by_keys_of
 from tonearm.operators.timelines import merge_intervals, trailing_counts
 from tonearm.plans.events import comes_from, having, stacked
 from tonearm.schemas import AUTH, LISTEN, PAGE_VIEW, PLAY_PAGE
@@ -63,7 +62,7 @@ def visits(streams: StreamGroup, bronze: Bronze, folder: str) -> VersionedTable:
         with cached(fragments(batch)) as new:
             weeks = _weeks_within_reach(new)
             touched = [shard for shard in table.current().folders if _spans_any(shard, weeks)]
-            near, far = split_by_keys_of(table.read(touched), new, ["userId"], new.count())
+            near, far = table.split(touched, new, ["userId"])
             parts = near.drop("shard").unionByName(new)
             table.overwrite(unite(parts), touched, up_to_batch(batch_id), unchanged=far)
 
