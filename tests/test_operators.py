@@ -9,6 +9,7 @@ from tonearm.operators.dedupe import drop_nearby_copies, least_per_key
 from tonearm.operators.joins import lookup
 from tonearm.operators.quantiles import exact_median
 from tonearm.operators.ranking import most_frequent, numbered, top_per_key
+from tonearm.operators.seconds import with_counts_of_second
 
 
 def test_lookup_matches_null_keys_and_keeps_the_keys_once(spark):
@@ -37,6 +38,14 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark, se
     assert "skew=true" not in final_plan(report(facts.join(starts, "key")))
 
 
+def test_full_seconds_keep_their_own_counts(spark):
+    instants = spark.range(-19_999, 20_000).withColumn("second", F.expr("id DIV 1000"))
+    asking = spark.range(-25, 25).toDF("second")
+    found = with_counts_of_second(asking, instants, all=F.lit(True), late=F.col("id") >= 17_500)
+    late = {17: 500, 18: 1_000, 19: 1_000}
+    assert rows_of(found) == [(n, 1_000 if n else 1_999, late.get(n, 0)) for n in range(-19, 20)]
+
+
 def test_the_least_row_is_taken_whole_with_nulls_last(spark):
     rows = [(1, None, "a"), (1, 7, None), (1, 7, "z"), (1, 8, "a"), (None, None, None)]
     frame = spark.createDataFrame(rows, "key long, ts long, name string")

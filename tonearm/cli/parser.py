@@ -28,6 +28,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         options.run(spark or _logged_session(options), options)
     except commands.UsageError as error:
         parser.error(str(error))
+    except KeyboardInterrupt:
+        parser.exit(130, "Interrupted. Run the same command again to resume.\n")
 
 
 def _logged_session(options: Namespace) -> SparkSession:

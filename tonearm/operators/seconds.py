@@ -1,7 +1,7 @@
 """Looking up a count per second without shuffling the rows that ask for it.
 
-Such counts grow with the length of the timeline, not with the number of events. Packed into
-arrays, those of a few years are small enough to broadcast.
+Such counts grow with the length of the timeline, not with the number of events. Packed tightly,
+those of a few years are small enough to broadcast.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,34 +10,40 @@ from pyspark.sql import functions as F
 from tonearm.operators.joins import lookup
 from tonearm.storage.scratch import materialize
 
-_SLOT_BITS = 4
-_SLOT_SECONDS = 1 << _SLOT_BITS
-# Two years without a quiet moment, which take about 350 MB as a hash table.
+# A row holds a slot of 16 seconds, as four 64-bit words of four 16-bit counters each.
+_SLOT = "second >> 4 AS _slot"
+_WORD = "int((second >> 2) & 3) AS _word"
+_SHIFT = "int(second & 3) * 16 AS _shift"
+_WORDS = range(4)
+# Two years without a quiet moment, which take about 300 MB as a hash table.
 MAX_BROADCAST_SLOTS = 4_000_000
 
 
 def with_counts_of_second(rows: DataFrame, instants: DataFrame, **conditions: Column) -> DataFrame:
     """Add a column for each condition: how many `instants` in the row's `second` meet it.
 
-    `instants` has at most one row per millisecond. As in an inner join, rows for which all counts
-    are zero are dropped.
+    `instants` has at most one row per millisecond, so no counter overflows. As in an inner join,
+    rows for which all counts are zero are dropped.
     """
-    slot = F.shiftright("second", _SLOT_BITS).alias("_slot")
-    offset = F.col("second").bitwiseAND(_SLOT_SECONDS - 1).cast("int")
-    offsets = [F.when(condition, offset).alias(name) for name, condition in conditions.items()]
-    histograms = [
-        F.array(*[F.count_if(F.col(name) == n) for n in range(_SLOT_SECONDS)])
-        .cast("array<short>")
-        .alias(name)
-        for name in conditions
+    one = F.expr("1L << _shift")
+    words = [
+        F.sum(F.when(condition & (F.col("_word") == n), one).otherwise(0)).alias(f"_{name}_{n}")
+        for name, condition in conditions.items()
+        for n in _WORDS
     ]
-    slots = materialize(
-        instants.select(slot, *offsets).groupBy("_slot").agg(*histograms), "counts-per-second"
-    )
-    rows = rows.select("*", slot)
+    slots = materialize(_placed(instants).groupBy("_slot").agg(*words), "counts-per-second")
     if slots.count() <= MAX_BROADCAST_SLOTS:
-        joined = rows.join(F.broadcast(slots), "_slot")
+        joined = _placed(rows).join(F.broadcast(slots), "_slot")
     else:
-        joined = lookup(rows, slots, ["_slot"])
-    counted = joined.withColumns({name: F.col(name)[offset] for name in conditions})
-    return counted.where(sum(map(F.col, conditions)) > 0).drop("_slot")
+        joined = lookup(_placed(rows), slots, ["_slot"])
+
+    def counter(name: str) -> Column:
+        word = F.array(*[f"_{name}_{n}" for n in _WORDS])[F.col("_word")]
+        return F.call_function("shiftright", word, F.col("_shift")).bitwiseAND(0xFFFF).alias(name)
+
+    counted = joined.select(*rows.columns, *map(counter, conditions))
+    return counted.where(sum(map(F.col, conditions)) > 0)
+
+
+def _placed(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", _SLOT, _WORD, _SHIFT)

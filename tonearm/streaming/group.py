@@ -1,5 +1,6 @@
 """Starting, checkpointing and supervising a set of streams."""
 
+import time
 import uuid
 from collections.abc import Callable
 
@@ -10,7 +11,7 @@ from tonearm.session import STREAM_SETTINGS, default_settings
 from tonearm.storage.appends import ParquetFolder
 from tonearm.storage.files import join
 
-_POLL_SECONDS = 0.5
+_POLL_SECONDS = 0.05
 
 
 class StreamGroup:
@@ -72,5 +73,9 @@ class StreamGroup:
     def _wait(self) -> None:
         running = list(self.queries.values())
         while running:
-            # `awaitTermination` raises the error of a stream that has failed.
-            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+            # Waiting here and not in the JVM lets an interrupt through cleanly.
+            time.sleep(_POLL_SECONDS)
+            for query in [query for query in running if not query.isActive]:
+                running.remove(query)
+                # This raises the error of a stream that has failed.
+                query.awaitTermination()
