@@ -64,12 +64,15 @@ class Files:
             stream.close()
 
     def publish_text(self, path: str, text: str) -> None:
+        self.publish_bytes(path, text.encode())
+
+    def publish_bytes(self, path: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. Fail if it exists."""
         system, target = self._locate(path)
         draft = self._path_class(target.getParent(), f"_draft-{uuid.uuid4().hex}")
         stream = system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if system.exists(target) or not system.rename(draft, target):
