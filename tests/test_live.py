@@ -1,12 +1,18 @@
 """The live tables under several batches, restarts, replays, late events and wrong clocks."""
 
+import os
 from datetime import date
-from types import SimpleNamespace
+from pathlib import Path
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.awkward import write_awkward_tables
 from tests.builders import (
+    data_files,
+    deliver,
     deliver_events,
     deliver_messages,
     forget_last_commits,
@@ -23,7 +29,6 @@ from tonearm.sources.tables import Bronze
 from tonearm.sources.topics import ArchivedTopics
 from tonearm.streaming import enrichment, patterns, summaries, timely
 from tonearm.streaming.group import StreamGroup
-from tonearm.streaming.progress import ProgressLog
 
 MONDAY = ms("2026-03-02")
 
@@ -102,10 +107,7 @@ def test_each_timely_listen_is_kept_once_across_restarts(inbox, resume):
 
 
 @pytest.mark.parametrize("job", [timely.dedupe_listens, timely.daily_listens])
-def test_a_wrong_clock_drops_nothing_and_old_state_is_forgotten(
-    spark, settings, inbox, lake, resume, job
-):
-    settings({"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"})
+def test_a_wrong_clock_drops_nothing_and_no_state_is_kept(spark, inbox, lake, resume, job):
     later = MONDAY + 10 * DAY_MS
     deliveries = [
         [(MONDAY + DAY_MS, MONDAY), (MONDAY + 365 * DAY_MS, MONDAY)],
@@ -123,37 +125,81 @@ def test_a_wrong_clock_drops_nothing_and_old_state_is_forgotten(
     states = [state for report in reports for state in report.stateOperators]
     assert table.read().count() == 3
     assert rows_of(untimely) == [(0,), (MONDAY + 365 * DAY_MS,)]
-    assert [state.numRowsTotal for state in states] == [1]
+    assert states == []
 
 
-def test_a_topic_read_far_out_of_order_is_reported(inbox, resume, caplog):
-    for ts in (MONDAY + 9 * DAY_MS, MONDAY + 10 * DAY_MS, MONDAY):
-        deliver_messages(inbox, LISTEN, [message({"userId": 1, "ts": ts}, ts)])
-    resume(timely.dedupe_listens, lambda spark, folder: ArchivedTopics(spark, folder, 1))
-    for query in resume.queries.values():
-        ProgressLog().onQueryProgress(SimpleNamespace(progress=query.lastProgress))
-    assert "1 rows were dropped" in caplog.text
+def file_by_file(spark, folder) -> ArchivedTopics:
+    return ArchivedTopics(spark, folder, files_per_batch=1)
+
+
+@pytest.mark.parametrize(
+    "job", [timely.dedupe_listens, timely.time_dimension, timely.daily_listens]
+)
+def test_partitions_read_one_after_the_other_lose_nothing(folders, inbox, resume, job):
+    deliver_messages(inbox, AUTH, [])
+    deliver_messages(inbox, PAGE_VIEW, [])
+    topic = pq.read_table(Path(folders["medium"], "listen_topic.parquet")).sort_by("arrived_at")
+    for partition in topic["partition_id"].unique():
+        deliver(inbox, LISTEN.topic, topic.filter(pc.field("partition_id") == partition))
+    found = resume(job, file_by_file).read()
+
+    if job is timely.dedupe_listens:
+        assert_one_copy_of_each_timely_listen(found, folders["medium"])
+    elif job is timely.daily_listens:
+        assert_same(found, run_sql(folders["medium"], definition("daily_listens_stream")))
+    else:
+        sql = "SELECT DISTINCT ts FROM ${topic_events} WHERE timely AND topic = 'listen_topic'"
+        assert_same(found.select("ts"), run_sql(folders["medium"], sql))
+
+
+def test_a_file_with_an_old_date_is_read(inbox, resume):
+    for plays in (1, 2):
+        deliver_events(inbox, LISTEN, [{"userId": 1, "sessionId": 1}])
+        newest = max(Path(inbox).rglob("delivery-*"))
+        os.utime(newest, (newest.stat().st_mtime - plays * 30 * 86_400,) * 2)
+        assert content(resume(summaries.song_play_counts, Bronze))[0][2] == plays
+
+
+def test_a_lost_checkpoint_does_not_pass_for_a_replay(spark, inbox, lake, resume):
+    deliver_events(inbox, LISTEN, [{"userId": 1, "sessionId": 1}])
+    resume(summaries.song_play_counts, Bronze)
+    with pytest.raises(StreamingQueryException, match="restore the stream's checkpoint"):
+        with StreamGroup(f"{lake.checkpoints}-new") as streams:
+            summaries.song_play_counts(streams, Bronze(spark, inbox), lake.live)
+
+
+def test_a_small_batch_writes_only_its_own_keys(spark, inbox, lake, resume):
+    def play(songs: int) -> int:
+        before = data_files(lake.live).keys()
+        listens = [{"userId": 1, "sessionId": 1, "song": str(n)} for n in range(songs)]
+        deliver_events(inbox, LISTEN, listens)
+        assert len(resume(summaries.song_play_counts, Bronze).layers.folders()) <= 2
+        return sum(pq.read_metadata(file).num_rows for file in data_files(lake.live) - before)
+
+    assert [play(songs) for songs in (3_000, 30, 30)] == [3_000, 30, 30]
+    counts = summaries.read_song_play_counts(spark, lake.live).groupBy("play_count").count()
+    assert rows_of(counts) == [(1, 2_970), (3, 30)]
 
 
 def test_a_topic_that_runs_ahead_does_not_cut_off_the_others(inbox, resume):
-    def deliver(kind, *days):
+    def send(kind, *days):
         times = [MONDAY + day * DAY_MS for day in days]
         deliver_messages(inbox, kind, [message({"userId": 1, "ts": ts}, ts) for ts in times])
 
-    deliver(AUTH)
-    deliver(LISTEN, 0)
+    send(AUTH)
+    send(LISTEN, 0)
     for day in (1, 20, 40):
-        deliver(PAGE_VIEW, day)
+        send(PAGE_VIEW, day)
     resume(timely.time_dimension, lambda spark, folder: ArchivedTopics(spark, folder, 1))
-    deliver(AUTH, -10, 0)
-    deliver(LISTEN, 1, 2)
+    send(AUTH, -10, 0)
+    send(LISTEN, 1, 2)
     table = resume(timely.time_dimension, ArchivedTopics)
 
     days = [(ts - MONDAY) // DAY_MS for ts, *_ in content(table)]
     assert days == [-10, 0, 1, 2, 20, 40]
 
 
-def test_a_late_view_unites_two_visits_and_other_weeks_are_not_rewritten(inbox, resume):
+def test_a_late_view_unites_two_visits_and_other_dates_are_not_rewritten(inbox, resume):
     gap, long_ago = patterns.VISIT_GAP_MS, MONDAY - 30 * DAY_MS
     marathon = range(MONDAY + gap, MONDAY + 15 * DAY_MS, gap)
     deliver_events(inbox, PAGE_VIEW, [{"userId": 1, "ts": ts} for ts in (long_ago, MONDAY - gap)])

@@ -9,7 +9,7 @@ from tests.compare import final_plan, rows_of
 from tonearm.functions.clock import DAY_MS
 from tonearm.operators.pruning import (
     MAX_BROADCAST_KEYS,
-    near_times_of,
+    reach_of,
     split_by_keys_of,
     within_ranges,
 )
@@ -33,14 +33,14 @@ def test_wrong_clocks_do_not_widen_the_search_to_the_time_between_them(spark):
     batch = times(None, LEAST_LONG, 100 * DAY_MS, GREATEST_LONG)
     near = [None, LEAST_LONG + 5, 100 * DAY_MS - 5, 100 * DAY_MS + 5, GREATEST_LONG]
     stored = times(*near, 0, 100 * DAY_MS - 6, 100 * DAY_MS + 6)
-    assert rows_of(stored.where(near_times_of(batch, "ts", 5))) == [(ts,) for ts in near]
-    assert stored.where(near_times_of(times(), "ts")).isEmpty()
+    assert rows_of(stored.where(reach_of(batch, "ts", 5).times)) == [(ts,) for ts in near]
+    assert stored.where(reach_of(times(), "ts").times).isEmpty()
 
 
 def test_the_time_filter_reaches_the_scan(spark, tmp_path):
     spark.range(10).write.parquet(str(tmp_path / "stored"))
     stored = spark.read.parquet(str(tmp_path / "stored"))
-    plan = final_plan(stored.where(near_times_of(spark.range(3, 5), "id")))
+    plan = final_plan(stored.where(reach_of(spark.range(3, 5), "id").times))
     assert "GreaterThanOrEqual(id,3)" in plan.partition("PushedFilters")[2]
 
 

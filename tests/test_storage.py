@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import data_files
 from tests.compare import rows_of
+from tonearm.functions.clock import DAY_MS
 from tonearm.storage.appends import KeyedFolder
 from tonearm.storage.scratch import CHECKPOINT_SETTING, materialize, shared_folder
 from tonearm.storage.versions import VersionedTable, replace_table
@@ -114,6 +115,20 @@ def test_a_keyed_folder_completes_an_insert_that_was_killed_half_way(spark, tmp_
     assert data_files(tmp_path) == complete
 
 
+def test_an_insert_opens_only_the_files_of_its_own_dates(spark, tmp_path):
+    def instants(*values):
+        return spark.createDataFrame(zip(values), "ts long")
+
+    folder = KeyedFolder(spark, str(tmp_path), instants().schema, ["ts"], time="ts")
+    folder.insert_unseen(instants(*range(0, 20 * DAY_MS, DAY_MS)))
+    third_day = tmp_path / "storage_date=1970-01-03"
+    # The damage is made up for the test: whoever opens one of these files fails.
+    for path in data_files(tmp_path).keys() - data_files(third_day).keys():
+        Path(path).write_text("not Parquet")
+    folder.insert_unseen(instants(2 * DAY_MS, 2 * DAY_MS + 1))
+    assert rows_of(spark.read.parquet(str(third_day))) == [(2 * DAY_MS,), (2 * DAY_MS + 1,)]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = materialize(spark.range(3), "numbers")
     assert rows_of(stored) == [(0,), (1,), (2,)]

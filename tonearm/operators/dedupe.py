@@ -1,9 +1,7 @@
-"""One row per key. Every form combines rows before the shuffle, so hot keys cost nothing extra."""
+"""One row per key. Rows are combined before the shuffle, so hot keys cost nothing extra."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,20 +13,3 @@ def least_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         fields += [F.col(name).isNull().alias(f"_no_{name}"), F.col(name)]
     least = rows.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("_least"))
     return least.select(*keys, *[f"_least.{name}" for name in order])
-
-
-def drop_nearby_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep one row per key within each Arrow batch, without a shuffle.
-
-    On a stream `dropDuplicates` has no combine step and sends every copy of a key to the one
-    task that owns the key's state. This goes in front of it as that step.
-    """
-    keys = list(keys)
-
-    def first_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(len(batch))])
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].combine_chunks())
-
-    return rows.mapInArrow(first_of_each_key, rows.schema)

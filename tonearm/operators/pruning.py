@@ -5,6 +5,7 @@ What counts as near may be too much but is never too little, so an exact join ha
 
 import operator
 from collections.abc import Iterable, Sequence
+from datetime import date, timedelta
 from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
@@ -41,8 +42,15 @@ def within_ranges(column: str, ranges: Iterable[tuple[int, int]], or_null: bool
     return reduce(operator.or_, parts, F.col(column).isNull() if or_null else F.lit(False))
 
 
-def near_times_of(batch: DataFrame, time: str, reach_ms: int = 0) -> Column:
-    """A filter on `time`, in epoch milliseconds, for all within `reach_ms` of a row of `batch`.
+class Reach(NamedTuple):
+    """The storage `dates` that a batch may concern, and a filter for its `times` among them."""
+
+    dates: list[date]
+    times: Column
+
+
+def reach_of(batch: DataFrame, time: str, reach_ms: int = 0) -> Reach:
+    """All within `reach_ms` of the `time`, in epoch milliseconds, of a row of `batch`.
 
     It is built from one range per day, so a few wrong clocks do not widen it to all of history.
     """
@@ -53,10 +61,12 @@ def near_times_of(batch: DataFrame, time: str, reach_ms: int = 0) -> Column:
             F.max(shifted(time, reach_ms)).alias("last"),
             F.bool_or(F.col(time).isNull()).alias("has_null"),
         )
+        .withColumn("dates", F.sequence(*map(F.unix_date, map(storage_date, ["first", "last"]))))
         .collect()
     )
+    dates = {date(1970, 1, 1) + timedelta(number) for day in days for number in day.dates}
     ranges = [(day.first, day.last) for day in days if day.first is not None]
-    return within_ranges(time, ranges, or_null=any(day.has_null for day in days))
+    return Reach(sorted(dates), within_ranges(time, ranges, any(day.has_null for day in days)))
 
 
 def split_by_keys_of(

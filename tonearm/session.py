@@ -17,18 +17,7 @@ CACHE_SETTINGS = {
     # Otherwise a few cached rows keep all shuffle partitions, and are written as that many files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
-STREAM_SETTINGS = {
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # State lives on disk instead of the heap, and each batch uploads only what it changed.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the rows of the state costs a read for every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # No output here waits for a watermark, so old state can leave with the next batch of data.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
+STREAM_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 SESSION_SETTINGS = {
     # Adaptive execution splits the hot keys of joins and of partitioned writes.
     "spark.sql.adaptive.enabled": "true",
@@ -53,6 +42,12 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     )
 
 
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """By default Spark lists many folders with a task for each; one per core is enough."""
+    cores = spark.sparkContext.defaultParallelism
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those of `settings` that the session leaves unset, for the length of a block.

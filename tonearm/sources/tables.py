@@ -11,6 +11,8 @@ from tonearm.storage.files import Files, join
 
 # A long backlog is worked off in steps, so that a restart keeps the progress made.
 FILES_PER_BATCH = 20_000
+# By default a stream ignores a file that is dated a week before the newest one that it has seen.
+_ANY_AGE = "100000d"
 
 
 def table_path(spark: SparkSession, folder: str, name: str) -> str:
@@ -30,7 +32,7 @@ def stream_parquet(
         # A file source accepts a folder or a pattern, so a file becomes a pattern with one match.
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)

@@ -11,10 +11,11 @@ from pyspark.sql.types import StructType
 from tonearm.functions.payloads import checked_fields, typed_fields
 from tonearm.operators.joins import union_all
 from tonearm.schemas import EVENT_KINDS, MESSAGE, EventKind
-from tonearm.sources.tables import stream_parquet, table_path
+from tonearm.sources.tables import FILES_PER_BATCH, stream_parquet, table_path
 
 # Without a limit, one task would read all that a crowded Kafka partition holds.
 _MESSAGES_PER_TASK = 1_000_000
+_MESSAGES_PER_BATCH = 1_000_000_000
 
 
 class Topics(Protocol):
@@ -52,6 +53,7 @@ class KafkaTopics:
             "subscribe": kind.table,
             "startingOffsets": "earliest",
             "maxRecordsPerPartition": str(_MESSAGES_PER_TASK),
+            "maxOffsetsPerTrigger": str(_MESSAGES_PER_BATCH),
             **self.options,
         }
         return reader.load(format="kafka", **options).select(
@@ -65,15 +67,11 @@ class KafkaTopics:
 
 @dataclass(frozen=True)
 class ArchivedTopics:
-    """Topics kept as Parquet tables in a folder.
-
-    Jobs that forget old state expect batches in order of arrival. For them, set
-    `files_per_batch` only if the files were written in that order.
-    """
+    """Topics kept as Parquet tables in a folder. `files_per_batch` paces their streams."""
 
     spark: SparkSession
     folder: str
-    files_per_batch: int | None = None
+    files_per_batch: int = FILES_PER_BATCH
 
     def read(self, kind: EventKind) -> DataFrame:
         return self.spark.read.schema(MESSAGE).parquet(self._path(kind))

@@ -6,14 +6,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tonearm.functions.clock import storage_date
 from tonearm.operators.joins import lookup
-from tonearm.operators.pruning import near_times_of, split_by_keys_of
-from tonearm.storage.files import Files
+from tonearm.operators.pruning import reach_of, split_by_keys_of
+from tonearm.session import WRITE_SETTINGS, default_settings, listing_settings
+from tonearm.storage.files import Files, join
 from tonearm.storage.scratch import cached
 
 # Hadoop stages a job's files in a folder named after this setting and then commits all that it
 # finds there. With a new value per write, the leftovers of a killed job are never committed.
 _STAGING_ID = "mapreduce.job.application.attempt.id"
+_DATE = "storage_date"
 
 
 class ParquetFolder:
@@ -25,7 +28,11 @@ class ParquetFolder:
         self.schema = schema
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self._read(self.path)
+
+    def _read(self, *folders: str) -> DataFrame:
+        with default_settings(self.spark, listing_settings(self.spark)):
+            return self.spark.read.schema(self.schema).parquet(*folders).select(*self.schema.names)
 
 
 class KeyedFolder(ParquetFolder):
@@ -34,8 +41,9 @@ class KeyedFolder(ParquetFolder):
     The folder is its own memory of what it holds. Repeating an insert, or finishing one that was
     interrupted half way, therefore adds only what is missing. It takes one writer at a time.
 
-    `time` may name a column of epoch milliseconds that follows from the key. Files are then
-    sorted by it, and an insert skips the row groups and pages of all other times.
+    `time` may name a column of epoch milliseconds that follows from the key. Rows are then filed
+    by its `storage_date` and sorted by it. An insert lists and opens only the files of its own
+    dates, and in those skips the pages of all other times.
     """
 
     def __init__(
@@ -51,15 +59,20 @@ class KeyedFolder(ParquetFolder):
         self.time = time
         self._files = Files(spark)
         self._files.make_folder(path)
+        if time and any(name.endswith(".parquet") for name in self._files.names(path)):
+            raise ValueError(f"{path} is not filed by date: insert its rows into a new folder")
 
     def is_empty(self) -> bool:
         return self._files.is_empty(self.path)
 
     def read_near(self, batch: DataFrame, keys: Sequence[str], reach_ms: int = 0) -> DataFrame:
         """At least the stored rows that share `keys` with a row of `batch` within `reach_ms`."""
-        stored = self.read()
         if self.time:
-            stored = stored.where(near_times_of(batch, self.time, reach_ms))
+            dates, times = reach_of(batch, self.time, reach_ms)
+            folders = (join(self.path, f"{_DATE}={day}") for day in dates)
+            stored = self._read(*filter(self._files.exists, folders)).where(times)
+        else:
+            stored = self.read()
         return split_by_keys_of(stored, batch, keys, batch.count()).near
 
     def insert_unseen(self, rows: DataFrame, near: DataFrame | None = None) -> None:
@@ -80,6 +93,10 @@ class KeyedFolder(ParquetFolder):
 
     def _append(self, rows: DataFrame) -> None:
         if self.time:
-            rows = rows.sortWithinPartitions(self.time)
-        writer = rows.write.option(_STAGING_ID, 1 + secrets.randbelow(2**31 - 1))
-        writer.parquet(self.path, mode="append")
+            dated = rows.withColumn(_DATE, storage_date(self.time)).hint("rebalance", _DATE)
+            writer = dated.sortWithinPartitions(_DATE, self.time).write.partitionBy(_DATE)
+        else:
+            writer = rows.write
+        with default_settings(rows.sparkSession, WRITE_SETTINGS if self.time else {}):
+            writer.option(_STAGING_ID, 1 + secrets.randbelow(2**31 - 1))
+            writer.parquet(self.path, mode="append")

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tonearm.operators.pruning import Split, split_by_keys_of
-from tonearm.session import WRITE_SETTINGS, default_settings
+from tonearm.session import WRITE_SETTINGS, default_settings, listing_settings
 from tonearm.storage.files import Files, join
 from tonearm.storage.scratch import cached
 
@@ -29,8 +29,6 @@ logger = logging.getLogger(__name__)
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_TABLE = ""
 _COPIED_ROWS_PER_TASK = 5_000_000
-# By default Spark lists many folders with a task for each.
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclass(frozen=True)
@@ -95,8 +93,7 @@ class VersionedTable:
         reader, folders = self.spark.read.schema(schema), self.folders(partitions, version)
         if folders and version.partition_by:
             reader = reader.option("basePath", self._data)
-        cores = self.spark.sparkContext.defaultParallelism
-        with default_settings(self.spark, {_LISTING_TASKS: str(cores)}):
+        with default_settings(self.spark, listing_settings(self.spark)):
             return reader.parquet(*folders).select(*schema.names)
 
     def split(self, partitions: Sequence[object], changes: DataFrame, keys: Sequence[str]) -> Split:

@@ -17,6 +17,8 @@ from tonearm.storage.scratch import cached, materialize
 from tonearm.streaming.group import StreamGroup
 
 _PLAY = ("userId", *SONG_KEY)
+# A batch with more users than this would touch most pages of the history anyway.
+_MAX_PUSHED_USERS = 20_000
 
 # Tables of what is known, each under the columns that identify its rows.
 _History = Mapping[tuple[str, ...], DataFrame]
@@ -29,6 +31,7 @@ def enrich_listens(
 
     The history is aggregated and stored once, when the job starts. Joined to the stream directly,
     it would be shuffled again for every batch, so each batch first cuts it down to its own keys.
+    The plays are sorted by user, so that the scan skips the pages of all other users.
     """
     history = _summarised(bronze)
     events = decode(topics.stream(LISTEN), LISTEN, _PLAY, keep=[*MESSAGE_KEY, "arrived_at"])
@@ -41,9 +44,10 @@ def enrich_listens(
     def absorb(batch: DataFrame, _: int) -> None:
         with cached(batch):
             size = batch.count()
+            narrowed = {**history, _PLAY: _of_users(history[_PLAY], batch)}
             near = {
                 keys: split_by_keys_of(known, batch, keys, size).near
-                for keys, known in history.items()
+                for keys, known in narrowed.items()
             }
             table.insert_unseen(_enriched(batch, near))
 
@@ -51,11 +55,18 @@ def enrich_listens(
     return table
 
 
+def _of_users(plays: DataFrame, batch: DataFrame) -> DataFrame:
+    """At least the plays of the batch's users, by a filter that reaches the scan."""
+    users = batch.select("userId").distinct().take(_MAX_PUSHED_USERS + 1)
+    if not 0 < len(users) <= _MAX_PUSHED_USERS:
+        return plays
+    return plays.where(f"userId IN ({', '.join(f'{user}L' for (user,) in users)})")
+
+
 def _summarised(bronze: Bronze) -> _History:
-    plays = materialize(
-        having(bronze.listens, "userId").groupBy(*_PLAY).agg(F.count("*").alias("earlier_plays")),
-        "history-plays",
-    )
+    plays = having(bronze.listens, "userId").groupBy(*_PLAY)
+    plays = plays.agg(F.count("*").alias("earlier_plays")).orderBy("userId")
+    plays = materialize(plays, "history-plays")
     songs = plays.groupBy(*SONG_KEY).agg(F.lit(True).alias("known_song"))
     users = having(bronze.logins, "userId").groupBy("userId").agg(F.lit(True).alias("known_user"))
     return {

@@ -48,15 +48,10 @@ class StreamGroup:
         return ParquetFolder(spark, path, rows.schema)
 
     def for_each_batch(
-        self,
-        name: str,
-        rows: DataFrame,
-        handle: Callable[[DataFrame, int], None],
-        output_mode: str = "append",
+        self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None]
     ) -> None:
         """Call `handle(batch, batch_id)` per batch. After a crash the last call is repeated."""
-        writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle)
-        self._start(name, rows.sparkSession, writer)
+        self._start(name, rows.sparkSession, rows.writeStream.foreachBatch(handle))
 
     def stop(self) -> None:
         for query in self.queries.values():

@@ -1,7 +1,7 @@
 """Patterns among events that lie close together in time: visits, bursts and matches.
 
 A late event can change a pattern of any age, but only one near its own time. So these jobs file
-their findings by week, and a batch reads and rewrites only the weeks within its reach. Each
+their findings by date, and a batch reads and rewrites only the dates within its reach. Each
 keeps its result in the folder `table`, and the result always equals one batch over all events.
 """
 
@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonearm.functions.clock import MINUTE_MS, SECOND_MS, floor_div, shifted, storage_week
+from tonearm.functions.clock import MINUTE_MS, SECOND_MS, floor_div, shifted, storage_date
 from tonearm.operators.joins import lookup
 from tonearm.operators.timelines import merge_intervals, trailing_counts
 from tonearm.plans.events import comes_from, having, stacked
@@ -36,7 +36,7 @@ def visits(streams: StreamGroup, bronze: Bronze, folder: str) -> VersionedTable:
     """Keep each user's page views cut into visits at pauses of more than 30 minutes.
 
     The visits are all the state there is: a late view extends one or unites two. A visit is filed
-    under its first and last week, so that it is found however long it lasts.
+    under its first and last date, so that it is found however long it lasts.
     """
 
     def fragments(views: DataFrame) -> DataFrame:
@@ -50,21 +50,21 @@ def visits(streams: StreamGroup, bronze: Bronze, folder: str) -> VersionedTable:
 
     def unite(parts: DataFrame) -> DataFrame:
         totals = [F.sum(name).alias(name) for name in ("page_views", "plays")]
-        weeks = F.concat_ws("_", storage_week("start_ts"), storage_week("end_ts"))
-        return merge_intervals(parts, ["userId"], VISIT_GAP_MS, totals).withColumn("shard", weeks)
+        dates = F.concat_ws("_", storage_date("start_ts"), storage_date("end_ts"))
+        return merge_intervals(parts, ["userId"], VISIT_GAP_MS, totals).withColumn("shard", dates)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         if has_applied(table, batch_id):
             return
         if not table.folders():
-            table.overwrite(unite(fragments(batch)), progress=up_to_batch(batch_id))
+            table.overwrite(unite(fragments(batch)), progress=up_to_batch(table, batch_id))
             return
         with cached(fragments(batch)) as new:
-            weeks = _weeks_within_reach(new)
-            touched = [shard for shard in table.current().folders if _spans_any(shard, weeks)]
+            dates = _dates_within_reach(new)
+            touched = [shard for shard in table.current().folders if _spans_any(shard, dates)]
             near, far = table.split(touched, new, ["userId"])
             parts = near.drop("shard").unionByName(new)
-            table.overwrite(unite(parts), touched, up_to_batch(batch_id), unchanged=far)
+            table.overwrite(unite(parts), touched, up_to_batch(table, batch_id), unchanged=far)
 
     views = having(bronze.stream(PAGE_VIEW), "userId", "ts").select("userId", "ts", "page")
     table = sharded_table(unite(fragments(views)), folder)
@@ -72,14 +72,14 @@ def visits(streams: StreamGroup, bronze: Bronze, folder: str) -> VersionedTable:
     return table
 
 
-def _weeks_within_reach(fragments: DataFrame) -> list[date]:
+def _dates_within_reach(fragments: DataFrame) -> list[date]:
     ends = [shifted("start_ts", -VISIT_GAP_MS), shifted("end_ts", VISIT_GAP_MS)]
-    return partition_values(fragments, F.explode(F.array(*map(storage_week, ends))))
+    return partition_values(fragments, F.explode(F.array(*map(storage_date, ends))))
 
 
-def _spans_any(shard: str, weeks: Sequence[date]) -> bool:
+def _spans_any(shard: str, dates: Sequence[date]) -> bool:
     first, last = map(date.fromisoformat, shard.split("_"))
-    return any(first <= week <= last for week in weeks)
+    return any(first <= day <= last for day in dates)
 
 
 def _track(
@@ -121,7 +121,7 @@ def login_alerts(streams: StreamGroup, bronze: Bronze, folder: str) -> Versioned
     def find(failures: DataFrame) -> DataFrame:
         counted = trailing_counts(failures, ["userId"], ALERT_SPAN_MS, "failures")
         alerts = counted.where(F.col("failures") >= ALERT_FAILURES)
-        return alerts.withColumn("shard", storage_week())
+        return alerts.withColumn("shard", storage_date())
 
     def highest(alerts: DataFrame) -> DataFrame:
         return alerts.groupBy("userId", "ts", "shard").agg(F.max("failures").alias("failures"))
@@ -171,7 +171,7 @@ def _match_listens(events: DataFrame) -> DataFrame:
     )
     is_close = F.col("listen_ts").between(earliest, latest)
     matches = lookup(listens, requests, [*_REQUEST_KEY, "slot"], "left", is_close)
-    return matches.drop("slot").withColumn("shard", storage_week("listen_ts"))
+    return matches.drop("slot").withColumn("shard", storage_date("listen_ts"))
 
 
 def _prefer_matches(rows: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ logger = logging.getLogger(__name__)
 
 
 class ProgressLog(StreamingQueryListener):
-    """Add it with `spark.streams.addListener`. It also reports rows that Spark drops silently."""
+    """Add it with `spark.streams.addListener`."""
 
     def onQueryStarted(self, event: QueryStartedEvent) -> None:
         logger.info("%s: started as run %s", event.name, event.runId)
@@ -27,12 +27,6 @@ class ProgressLog(StreamingQueryListener):
             batch.numInputRows,
             batch.batchDuration,
         )
-        if dropped := sum(state.numRowsDroppedByWatermark for state in batch.stateOperators):
-            logger.error(
-                "%s: %d rows were dropped because the topic was not read in order of arrival",
-                batch.name,
-                dropped,
-            )
 
     def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
         logger.info("run %s has %s", event.runId, "failed" if event.exception else "ended")

@@ -1,13 +1,11 @@
 """Summaries that accept events however late they are, and always equal one batch over them all.
 
 No watermark can bound such state, so the stored table is the state: each batch is aggregated and
-folded into the partitions that it touches. The table records the batch in the same commit, so a
-replay is not counted twice. Each job keeps its result in the folder `table`.
+added to it. The table records the batch in the same commit, so a replay is not counted twice. Each
+job keeps its result in the folder `table`.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonearm.functions.clock import HOUR_MS, MINUTE_MS, floor_div, on_calendar, storage_week
@@ -18,47 +16,41 @@ from tonearm.sources.tables import Bronze
 from tonearm.sources.topics import Topics, decode
 from tonearm.storage.versions import VersionedTable
 from tonearm.streaming.group import StreamGroup
-from tonearm.streaming.upserts import Step, sharded_table, upsert
+from tonearm.streaming.upserts import LayeredTable, sharded_table, upsert
 
-# Part of the stored layout: changing it means building the tables anew.
-_KEY_BUCKETS = 16
 ERROR_WINDOW_MS = HOUR_MS
 ERROR_SLIDE_MS = 15 * MINUTE_MS
 
 
-def _bucket(*keys: str) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS))
+def _total_plays(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*SONG_KEY).agg(
+        F.sum("play_count").alias("play_count"),
+        F.sum("paid_play_count").alias("paid_play_count"),
+        F.max("last_played_ts").alias("last_played_ts"),
+    )
 
 
-def _fold(
-    streams: StreamGroup,
-    job: str,
-    events: DataFrame,
-    folder: str,
-    keys: Sequence[str],
-    summarise: Step,
-    combine: Step,
-) -> VersionedTable:
-    table = sharded_table(summarise(events), folder)
+def _latest_sightings(rows: DataFrame) -> DataFrame:
+    users = rows.groupBy("userId").agg(
+        F.max(F.struct("updated_ts", *USER_ATTRIBUTES)).alias("latest"),
+        F.bool_and("is_new").alias("is_new"),
+    )
+    attributes = [f"latest.{name}" for name in (*USER_ATTRIBUTES, "updated_ts")]
+    return users.select("userId", *attributes, "is_new")
 
-    def absorb(batch: DataFrame, batch_id: int) -> None:
-        upsert(table, summarise(batch), combine, batch_id, keys)
 
-    streams.for_each_batch(job, events, absorb)
-    return table
+def read_song_play_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """What `song_play_counts` has stored in its folder."""
+    return LayeredTable.existing(spark, folder, _total_plays).read()
 
 
-def song_play_counts(streams: StreamGroup, bronze: Bronze, folder: str) -> VersionedTable:
-    """Keep all-time plays, paid plays and the last play of every song."""
+def read_current_users(spark: SparkSession, folder: str) -> DataFrame:
+    """What `current_users` has stored in its folder."""
+    return LayeredTable.existing(spark, folder, _latest_sightings).read()
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        totals = rows.groupBy(*SONG_KEY).agg(
-            F.sum("play_count").alias("play_count"),
-            F.sum("paid_play_count").alias("paid_play_count"),
-            F.max("last_played_ts").alias("last_played_ts"),
-        )
-        return totals.withColumn("shard", _bucket(*SONG_KEY))
 
+def song_play_counts(streams: StreamGroup, bronze: Bronze, folder: str) -> LayeredTable:
+    """Keep all-time plays, paid plays and the last play of every song."""
     is_play = F.col("sessionId").isNotNull()
     listens = having(bronze.stream(LISTEN), "userId").select(
         *SONG_KEY,
@@ -66,7 +58,9 @@ def song_play_counts(streams: StreamGroup, bronze: Bronze, folder: str) -> Versi
         (is_play & F.col("level").eqNullSafe(PAID)).cast("int").alias("paid_play_count"),
         F.col("ts").alias("last_played_ts"),
     )
-    return _fold(streams, "song_play_counts", listens, folder, SONG_KEY, add_up, add_up)
+    table = LayeredTable.for_rows(_total_plays(listens), folder, _total_plays)
+    streams.for_each_batch("song_play_counts", listens, table.absorb)
+    return table
 
 
 def page_error_windows(streams: StreamGroup, bronze: Bronze, folder: str) -> VersionedTable:
@@ -96,13 +90,18 @@ def page_error_windows(streams: StreamGroup, bronze: Bronze, folder: str) -> Ver
         ]
         return add_up(quarters.withColumn("window_start", F.explode(F.array(*starts))))
 
+    def absorb(batch: DataFrame, batch_id: int) -> None:
+        upsert(table, summarise(batch), add_up, batch_id, ["window_start"])
+
     views = bronze.stream(PAGE_VIEW).where(on_calendar()).select("ts", "status")
-    return _fold(streams, "page_error_windows", views, folder, ["window_start"], summarise, add_up)
+    table = sharded_table(summarise(views), folder)
+    streams.for_each_batch("page_error_windows", views, absorb)
+    return table
 
 
 def current_users(
     streams: StreamGroup, bronze: Bronze, topics: Topics, folder: str
-) -> VersionedTable:
+) -> LayeredTable:
     """Keep each user's attributes as of their latest login or plan change.
 
     The first run stores the users of the bronze history; `is_new` marks those that the topics
@@ -119,18 +118,10 @@ def current_users(
             F.lit(is_new).alias("is_new"),
         )
 
-    def latest(rows: DataFrame) -> DataFrame:
-        users = rows.groupBy("userId").agg(
-            F.max(F.struct("updated_ts", *USER_ATTRIBUTES)).alias("latest"),
-            F.bool_and("is_new").alias("is_new"),
-        )
-        attributes = [f"latest.{name}" for name in (*USER_ATTRIBUTES, "updated_ts")]
-        return users.select("userId", *attributes, "is_new", _bucket("userId").alias("shard"))
-
-    known = latest(sightings(union_all(bronze.read(kind) for kind in kinds), is_new=False))
-    table = sharded_table(known, folder)
-    if table.current().number == 0:
-        table.overwrite(known)
+    known = sightings(union_all(bronze.read(kind) for kind in kinds), is_new=False)
+    table = LayeredTable.for_rows(known, folder, _latest_sightings)
+    if table.layers.current().number == 0:
+        table.add(known, progress={})
     arrivals = union_all(decode(topics.stream(kind), kind, fields) for kind in kinds)
-    seen = sightings(arrivals, is_new=True)
-    return _fold(streams, "current_users", seen, folder, ["userId"], latest, latest)
+    streams.for_each_batch("current_users", sightings(arrivals, is_new=True), table.absorb)
+    return table

@@ -1,32 +1,34 @@
-"""Jobs on the live topics whose state stays bounded, because they set a limit on lateness.
+"""Jobs on the live topics whose work per batch stays bounded, because they limit lateness.
 
 An event is timely if it reaches the broker within a day of its own time, before or after. The
-others go to the side folder `untimely`, as whole messages, before any watermark sees them. So a
-wrong client clock cannot push the watermark ahead and make Spark drop other events. Each job keeps
-its result in the folder `table`, and expects each topic in order of arrival.
+others go to the side folder `untimely`, as whole messages. Each job keeps its result in the folder
+`table`, filed by date, and that is all its memory: a batch opens only the dates of its own events,
+so a date is left alone for good once no timely event can arrive for it.
+
+There is no watermark. It would drop timely events whenever topics, partitions or files are read out
+of step; here their order changes no result.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonearm.functions.clock import DAY_MS, HOUR_MS, date_of_second, on_calendar
-from tonearm.operators.dedupe import drop_nearby_copies
+from tonearm.functions.clock import DAY_MS, event_date, on_calendar
+from tonearm.operators.dedupe import least_per_key
 from tonearm.operators.joins import union_all
 from tonearm.plans.events import having
 from tonearm.plans.silver import calendar_fields
 from tonearm.schemas import AUTH, LISTEN, LISTEN_ATTRIBUTES, LISTEN_KEY, PAGE_VIEW, EventKind
 from tonearm.sources.topics import Topics, decode
-from tonearm.storage.appends import ParquetFolder
+from tonearm.storage.appends import KeyedFolder
 from tonearm.storage.files import join
 from tonearm.storage.versions import VersionedTable
 from tonearm.streaming.group import StreamGroup
-from tonearm.streaming.upserts import sharded_table, upsert
+from tonearm.streaming.upserts import Step, sharded_table, upsert
 
 TOLERANCE_MS = DAY_MS
-# How far the partitions of one topic may be read out of step with each other.
-PARTITION_DRIFT_MS = 6 * HOUR_MS
 
 
 def _timely_events(
@@ -51,63 +53,50 @@ def _timely_events(
     return events(*fields).where(is_timely).select(*fields)
 
 
-def _watermarked(timely: DataFrame) -> DataFrame:
-    """Add `instant`, with a watermark that no timely event can fall behind.
-
-    The newest event may be one tolerance ahead of the broker's clock, and the next one tolerance
-    behind it.
-    """
-    delay_ms = 2 * TOLERANCE_MS + PARTITION_DRIFT_MS
-    instants = timely.withColumn("instant", F.timestamp_millis("ts"))
-    return instants.withWatermark("instant", f"{delay_ms} milliseconds")
-
-
-def _first_copies(sources: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """Each key of the sources once. It is forgotten when the slowest source has passed it."""
-    merged = union_all(_watermarked(drop_nearby_copies(source, keys)) for source in sources)
-    return merged.dropDuplicates([*keys, "instant"]).drop("instant")
+def _append_once(
+    streams: StreamGroup, job: str, events: DataFrame, folder: str, keys: Sequence[str], build: Step
+) -> KeyedFolder:
+    """Append the rows that `build` makes of each batch, one per key, unless the key is stored."""
+    schema = build(events).schema
+    table = KeyedFolder(events.sparkSession, join(folder, "table"), schema, keys, time="ts")
+    streams.for_each_batch(f"{job}/table", events, lambda rows, _: table.insert_unseen(build(rows)))
+    return table
 
 
-def dedupe_listens(streams: StreamGroup, topics: Topics, folder: str) -> ParquetFolder:
+def dedupe_listens(streams: StreamGroup, topics: Topics, folder: str) -> KeyedFolder:
     """Append every timely listen once, however often it is delivered."""
     job = "deduped_listens"
     fields = [*LISTEN_KEY, *LISTEN_ATTRIBUTES]
     listens = _timely_events(streams, topics, LISTEN, fields, job, folder)
-    rows = _first_copies([listens], LISTEN_KEY)
-    return streams.append(f"{job}/table", rows, join(folder, "table"))
+    one_each = partial(least_per_key, keys=LISTEN_KEY, order=LISTEN_ATTRIBUTES)
+    return _append_once(streams, job, listens, folder, LISTEN_KEY, one_each)
 
 
-def time_dimension(streams: StreamGroup, topics: Topics, folder: str) -> ParquetFolder:
+def time_dimension(streams: StreamGroup, topics: Topics, folder: str) -> KeyedFolder:
     """Append every millisecond of a timely login, listen or page view once, as in `dim_time`."""
     job = "time_dimension"
-    sources = [
+    instants = union_all(
         _timely_events(streams, topics, kind, ["ts"], job, folder)
         for kind in (AUTH, LISTEN, PAGE_VIEW)
-    ]
-    rows = calendar_fields(_first_copies(sources, ["ts"]))
-    return streams.append(f"{job}/table", rows, join(folder, "table"))
+    )
+    return _append_once(
+        streams, job, instants, folder, ["ts"], lambda rows: calendar_fields(rows.distinct())
+    )
 
 
 def daily_listens(streams: StreamGroup, topics: Topics, folder: str) -> VersionedTable:
     """Keep each user's timely listens that have a session counted per day, today included."""
     job = "daily_listens"
     listens = _timely_events(streams, topics, LISTEN, ["userId", "sessionId", "ts"], job, folder)
-    event_date = date_of_second(F.unix_seconds("window.start")).alias("event_date")
-    counts = (
-        _watermarked(listens)
-        .groupBy("userId", F.window("instant", "1 day"))
-        .agg(F.count("sessionId").alias("listen_count"))
-        .select("userId", event_date, "listen_count")
-    )
-    table = sharded_table(counts, folder, "event_date")
+    counted = F.col("sessionId").isNotNull().cast("long").alias("listen_count")
+    listens = listens.select("userId", event_date().alias("event_date"), counted)
 
-    def newest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("userId", "event_date").agg(F.max("listen_count").alias("listen_count"))
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("userId", "event_date").agg(F.sum("listen_count").alias("listen_count"))
 
-    streams.for_each_batch(
-        f"{job}/table",
-        counts,
-        lambda changed, batch_id: upsert(table, changed, newest, batch_id),
-        output_mode="update",
-    )
+    def absorb(batch: DataFrame, batch_id: int) -> None:
+        upsert(table, add_up(batch), add_up, batch_id, ["userId"])
+
+    table = sharded_table(listens, folder, "event_date")
+    streams.for_each_batch(f"{job}/table", listens, absorb)
     return table

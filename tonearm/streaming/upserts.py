@@ -1,18 +1,23 @@
 """Applying the batches of a stream to a versioned table exactly once.
 
-The table records a batch's number in the same commit as its rows, so it recognises a replay.
+The table records a batch's stream and number in the same commit as its rows, so it recognises a
+replay.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tonearm.storage.files import join
+from tonearm.storage.scratch import cached
 from tonearm.storage.versions import VersionedTable
 
 Step = Callable[[DataFrame], DataFrame]
 
-_BATCH = "batch"
+# Spark keeps this id in the checkpoint, and sets it for the thread that handles a batch.
+_STREAM_ID = "sql.streaming.queryId"
+_LAYER = "layer"
 
 
 def sharded_table(like: DataFrame, folder: str, shard: str = "shard") -> VersionedTable:
@@ -20,24 +25,24 @@ def sharded_table(like: DataFrame, folder: str, shard: str = "shard") -> Version
     return VersionedTable(like.sparkSession, join(folder, "table"), like.schema, shard)
 
 
-def up_to_batch(batch_id: int) -> dict[str, int]:
-    """The progress to commit together with a batch."""
-    return {_BATCH: batch_id}
+def up_to_batch(table: VersionedTable, batch_id: int) -> dict[str, int]:
+    """The progress to commit together with a batch of the running stream."""
+    return {table.spark.sparkContext.getLocalProperty(_STREAM_ID) or "no stream": batch_id}
 
 
 def has_applied(table: VersionedTable, batch_id: int) -> bool:
     """Whether the table already holds this batch of the stream that writes it.
 
-    A stream replays its last batch at most. An earlier number means that it has lost its
-    checkpoint, and then neither skipping the batch nor applying it would be right.
+    A stream replays its last batch at most. An earlier number or another stream id means that the
+    checkpoint was lost, and then neither skipping the batch nor applying it would be right.
     """
-    last_batch = table.current().progress.get(_BATCH, -1)
-    if batch_id < last_batch:
+    held, offered = table.current().progress, up_to_batch(table, batch_id)
+    if held and (held.keys() != offered.keys() or batch_id < max(held.values())):
         raise ValueError(
-            f"{table.path} holds batch {last_batch} but was offered batch {batch_id}: "
+            f"{table.path} holds batch {held} but was offered batch {offered}: "
             "restore the stream's checkpoint, or write to a new folder"
         )
-    return batch_id == last_batch
+    return held == offered
 
 
 def upsert(
@@ -49,10 +54,54 @@ def upsert(
 ) -> None:
     """Merge a batch's `changes` into the table, as `VersionedTable.merge` does, unless replayed."""
     if has_applied(table, batch_id):
-        # A stateful stream saves the state of a batch only if all its rows are computed.
-        changes.write.format("noop").mode("append").save()
-    elif table.folders():
-        table.merge(changes, combine, up_to_batch(batch_id), keys)
+        return
+    if table.folders():
+        table.merge(changes, combine, up_to_batch(table, batch_id), keys)
     else:
-        # The empty table brings its session, which unlike a stateful stream's plans adaptively.
-        table.overwrite(table.read().unionByName(changes), [], up_to_batch(batch_id))
+        table.overwrite(changes, [], up_to_batch(table, batch_id))
+
+
+class LayeredTable:
+    """A table by key in which a batch writes only the keys that it changes, as a new layer.
+
+    `combine` turns any rows of a key into one, in any grouping, and resolves the layers on reading.
+    A new layer takes in the ones before it that are at most twice as large. So there are only
+    logarithmically many layers, and a row is rewritten about as rarely.
+    """
+
+    def __init__(self, layers: VersionedTable, combine: Step):
+        self.layers = layers
+        self._combine = combine
+
+    @classmethod
+    def for_rows(cls, like: DataFrame, folder: str, combine: Step) -> "LayeredTable":
+        """The `table` in a job's folder, new or not, for rows with the columns of `like`."""
+        return cls(sharded_table(like.withColumn(_LAYER, F.lit(0)), folder, _LAYER), combine)
+
+    @classmethod
+    def existing(cls, spark: SparkSession, folder: str, combine: Step) -> "LayeredTable":
+        return cls(VersionedTable(spark, join(folder, "table")), combine)
+
+    def read(self) -> DataFrame:
+        version = self.layers.current()
+        rows = self.layers.read(version=version).drop(_LAYER)
+        return self._combine(rows) if len(version.folders) > 1 else rows
+
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        """Add a batch of the running stream, unless it is a replay."""
+        if not has_applied(self.layers, batch_id):
+            self.add(batch, up_to_batch(self.layers, batch_id))
+
+    def add(self, rows: DataFrame, progress: Mapping[str, int]) -> None:
+        version = self.layers.current()
+        with cached(self._combine(rows)) as changes:
+            size, folded = changes.count(), []
+            for layer in sorted(version.folders, key=int, reverse=True):
+                stored = self.layers.read([layer]).count()
+                if stored > 2 * size:
+                    break
+                size, folded = size + stored, [*folded, layer]
+            if folded:
+                changes = self._combine(self.layers.read(folded).drop(_LAYER).unionByName(changes))
+            layer = changes.withColumn(_LAYER, F.lit(version.number))
+            self.layers.overwrite(layer, folded, progress)
