@@ -1,13 +1,20 @@
 from pathlib import Path
 
+import duckdb
 import pytest
 
+from tests.awkward import write_awkward_tables
+from tests.builders import deliver_events, deliver_messages, message, ms
 from tests.compare import assert_same, rows_of, run_sql
 from tonearm.cli.commands import LIVE_JOBS
 from tonearm.cli.parser import main
+from tonearm.jobs.serving import split_by_range
+from tonearm.plans.gold import MARTS, mart
 from tonearm.queries.definitions import definition
 from tonearm.queries.index import QUERIES
 from tonearm.queries.trial import trial_database
+from tonearm.schemas import LISTEN
+from tonearm.sources.tables import read_silver
 from tonearm.storage.versions import VersionedTable
 
 
@@ -40,17 +47,52 @@ def test_the_layer_commands_lead_from_the_topics_to_the_served_marts(
 
     tonearm("compact", "auth", *lake)
     logins = f"{tmp_path}/silver/fact_auth_events"
-    compacted = VersionedTable(spark, f"{logins}_by_date").read()
+    compacted = VersionedTable(spark, f"{logins}_compacted").read()
     assert_same(compacted.drop("event_date"), spark.read.parquet(logins))
 
-    mart = f"{tmp_path}/elsewhere/conversion_rates"
-    first_folders = VersionedTable(spark, mart).folders()
-    tonearm("gold", *lake, *elsewhere)
+    table = f"{tmp_path}/serving/conversion_rates"
+    first_folders = VersionedTable(spark, table).folders()
+    tonearm("serve", *lake, *elsewhere, "--database", database)
     capsys.readouterr()
-    tonearm("superseded", mart, "--keep", 1)
+    tonearm("superseded", table, "--keep", 1)
     assert capsys.readouterr().out.split() == sorted(first_folders)
 
 
+def test_plain_readers_of_gold_and_fixed_serving_folders_see_just_the_last_run(
+    spark, tonearm, inbox, lake, tmp_path, capsys
+):
+    database, root = trial_database(), ["--lake", tmp_path / "lake"]
+    for part in range(2):
+        write_awkward_tables(inbox, part, 2)
+        tonearm("republish", *root, "--bronze", inbox, "--database", database)
+        assert not spark.table(f"{database}.conversion_rates").isEmpty()
+
+    def files_of(folder: str):
+        return duckdb.read_parquet(f"{folder}/*.parquet").to_arrow_table()
+
+    for name in MARTS:
+        stored = spark.read.parquet(f"{lake.gold}/{name}")
+        assert_same(stored, mart(name, lambda table: read_silver(spark, lake.silver, table)))
+        assert_same(files_of(f"{lake.gold}/{name}"), stored)
+        served = files_of(f"{lake.serving}/current/{name}")
+        assert_same(served, split_by_range(stored)[0])
+        assert_same(served, spark.table(f"{database}.{name}"))
+    tonearm("clickhouse", *root, "--in-place")
+    assert f"{lake.serving}/current/conversion_rates/*.parquet" in capsys.readouterr().out
+
+
+def test_a_compaction_does_not_undo_a_backfill(spark, tonearm, inbox, lake, tmp_path):
+    listen, root = {"userId": 1, "ts": ms("2026-02-01")}, ["--lake", tmp_path / "lake"]
+    deliver_events(inbox, LISTEN, [listen])
+    deliver_messages(inbox, LISTEN, [message(listen | {"userId": 2})])
+    tonearm("silver", *root, "--bronze", inbox, "--tables", "fact_listen_events")
+    tonearm("compact", "listen", *root)
+    tonearm("backfill", "listen", *root, "--bronze", inbox, "--archive", inbox)
+    tonearm("compact", "listen", *root)
+    backfilled = VersionedTable(spark, f"{lake.silver}/fact_listen_events_by_date").read()
+    assert rows_of(backfilled.select("userId")) == [(1,), (2,)]
+
+
 def test_quarantined_messages_are_repaired_into_a_usable_bronze(spark, tonearm, folders, tmp_path):
     data, lake = folders["awkward"], ["--lake", tmp_path]
     tonearm("bronze", *lake, "--archive", data, "--validate")
@@ -88,7 +130,7 @@ def test_maintenance_commands_store_from_bronze_and_then_add_the_topic(
         tonearm(*command, *history)
         tonearm(*command, *history, *topic, *extra)
 
-    merged = spark.read.parquet(str(tmp_path / "silver" / "unique_listens"))
+    merged = spark.read.parquet(str(tmp_path / "silver" / "unique_listens")).drop("storage_date")
     daily = VersionedTable(spark, f"{tmp_path}/gold/daily_listens").read()
     views = VersionedTable(spark, f"{tmp_path}/silver/fact_page_view_events_by_date").read()
     assert_same(merged, run_sql(data, definition("fact_listens_merge")))

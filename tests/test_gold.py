@@ -15,7 +15,7 @@ from tonearm.queries.definitions import definition
 from tonearm.queries.trial import trial_database
 from tonearm.schemas import AUTH, LISTEN, PAGE_VIEW
 from tonearm.sources.topics import ArchivedTopics
-from tonearm.storage.versions import replace_table
+from tonearm.storage.replacement import Replacement
 
 STATUS_MART, SONG_MART = "event_status_grouping", "top_songs_by_play_count"
 
@@ -59,7 +59,7 @@ def test_weekday_is_the_iso_week_of_any_year(spark):
 
 def store_statuses(spark, lake, *rows):
     frame = spark.createDataFrame(list(rows), "status long, event_count long")
-    replace_table(frame, f"{lake.gold}/{STATUS_MART}")
+    Replacement.stage(frame, lake.gold, STATUS_MART).switch()
 
 
 def test_rows_outside_the_serving_ranges_are_set_aside_whole(spark, lake):

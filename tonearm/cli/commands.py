@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from tonearm.jobs.backfill import rebuild_dates, store_fact_by_date
 from tonearm.jobs.compaction import compact_by_date
-from tonearm.jobs.end_to_end import run_lake
+from tonearm.jobs.end_to_end import refresh_served_tables, run_lake
 from tonearm.jobs.gold import build_marts
 from tonearm.jobs.merge import merge_listens
 from tonearm.jobs.refresh import refresh_daily_listens, store_daily_listens
@@ -20,7 +20,7 @@ from tonearm.plans.gold import MARTS
 from tonearm.plans.silver import fact_fields
 from tonearm.queries.index import QUERIES
 from tonearm.schemas import EVENT_KINDS, LISTEN
-from tonearm.sources.tables import FILES_PER_BATCH, Bronze, read_silver
+from tonearm.sources.tables import Bronze, read_silver
 from tonearm.sources.topics import ArchivedTopics, KafkaTopics, Topics, decode
 from tonearm.storage.files import join
 from tonearm.storage.versions import VersionedTable, replace_table
@@ -42,7 +42,7 @@ def _lake(options: Namespace) -> Lake:
 
 
 def _bronze(spark: SparkSession, options: Namespace) -> Bronze:
-    return Bronze(spark, _lake(options).bronze, options.files_per_batch or FILES_PER_BATCH)
+    return Bronze(spark, _lake(options).bronze, options.files_per_batch)
 
 
 def _has_topics(options: Namespace) -> bool:
@@ -121,10 +121,16 @@ def serve(spark: SparkSession, options: Namespace) -> None:
     publication_summary(spark, lake.serving, options.database).show(truncate=False)
 
 
+def republish(spark: SparkSession, options: Namespace) -> None:
+    """Carry new bronze events through silver and gold into serving folders with fixed paths."""
+    refresh_served_tables(spark, _lake(options), options.database)
+
+
 def clickhouse(spark: SparkSession, options: Namespace) -> None:
     """Print the statements that point ClickHouse tables at the published marts."""
+    folder = _lake(options).serving
     for name in MARTS:
-        print(clickhouse_table(spark, _lake(options).serving, options.database, name))
+        print(clickhouse_table(spark, folder, options.database, name, options.in_place))
 
 
 def models(spark: SparkSession, options: Namespace) -> None:
@@ -180,7 +186,7 @@ def backfill(spark: SparkSession, options: Namespace) -> None:
 def compact(spark: SparkSession, options: Namespace) -> None:
     """Compact a streamed fact into large files, partitioned by date."""
     folder, name = _lake(options).silver, f"fact_{KINDS[options.kind].table}"
-    compact_by_date(read_silver(spark, folder, name), join(folder, f"{name}_by_date"))
+    compact_by_date(read_silver(spark, folder, name), join(folder, f"{name}_compacted"))
 
 
 def superseded(spark: SparkSession, options: Namespace) -> None:

@@ -13,6 +13,7 @@ from tonearm.plans.silver import FACTS
 from tonearm.queries.index import QUERIES
 from tonearm.schemas import SILVER
 from tonearm.session import build_session
+from tonearm.sources.tables import FILES_PER_BATCH
 from tonearm.streaming.progress import ProgressLog
 
 
@@ -42,7 +43,7 @@ def _logged_session(options: Namespace) -> SparkSession:
 
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser("tonearm", description="A Spark data lake for music-streaming events.")
-    parser.set_defaults(files_per_batch=None)
+    parser.set_defaults(files_per_batch=FILES_PER_BATCH)
     _add_settings(parser, "--conf", "a Spark setting")
     subparsers = parser.add_subparsers(dest="command", required=True)
 
@@ -90,7 +91,11 @@ def _add_layer_commands(command: Callable[..., ArgumentParser]) -> None:
     command(commands.snapshot, "bronze", "silver")
     command(commands.gold, "silver", "gold")
     _add_database(command(commands.serve, "gold", "serving"), "tonearm_serving")
-    _add_database(command(commands.clickhouse, "serving"), "tonearm_serving")
+    republish = command(commands.republish, "bronze", "silver", "gold", "serving", "checkpoints")
+    _add_database(republish, "tonearm_current")
+    clickhouse = command(commands.clickhouse, "serving")
+    clickhouse.add_argument("--in-place", action="store_true", help="use the folders of republish")
+    _add_database(clickhouse, "tonearm_serving")
 
     models = command(commands.models, "bronze", "models")
     models.add_argument("--sql", nargs="+", type=Path, default=[], help="folders of own models")
@@ -133,7 +138,9 @@ def _add_topics(parser: ArgumentParser) -> None:
 
 def _add_pace(parser: ArgumentParser) -> None:
     parser.add_argument("--interval", help='such as "1 minute": keep running instead of draining')
-    parser.add_argument("--files-per-batch", type=int, help="the most input files in one batch")
+    parser.add_argument(
+        "--files-per-batch", type=int, default=FILES_PER_BATCH, help="the most files in one batch"
+    )
 
 
 def _add_database(parser: ArgumentParser, default: str) -> None:

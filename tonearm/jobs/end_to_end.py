@@ -1,7 +1,9 @@
 """One pass through the whole lake, for a scheduler to repeat."""
 
+from pyspark.sql import SparkSession
+
 from tonearm.jobs.gold import build_marts
-from tonearm.jobs.serving import publish_marts
+from tonearm.jobs.serving import publish_in_place, publish_marts
 from tonearm.lake import Lake
 from tonearm.sources.tables import Bronze
 from tonearm.sources.topics import Topics
@@ -19,7 +21,17 @@ def run_lake(topics: Topics, lake: Lake, database: str) -> None:
     spark = topics.spark
     with StreamGroup(lake.checkpoints) as streams:
         ingest(streams, topics, lake.bronze)
+    _rebuild_gold(spark, lake)
+    publish_marts(spark, lake.gold, lake.serving, database)
+
+
+def refresh_served_tables(spark: SparkSession, lake: Lake, database: str) -> None:
+    """Add new bronze events to silver, rebuild the marts, and serve them from fixed folders."""
+    _rebuild_gold(spark, lake)
+    publish_in_place(spark, lake.gold, lake.serving, database)
+
+
+def _rebuild_gold(spark: SparkSession, lake: Lake) -> None:
     with StreamGroup(lake.checkpoints) as streams:
         conform(streams, Bronze(spark, lake.bronze), lake.silver)
     build_marts(spark, lake.silver, lake.gold)
-    publish_marts(spark, lake.gold, lake.serving, database)

@@ -9,11 +9,11 @@ from tonearm.plans.gold import MARTS, mart
 from tonearm.schemas import SILVER
 from tonearm.sources.tables import read_silver
 from tonearm.storage.files import join
-from tonearm.storage.versions import VersionedTable, replace_table
+from tonearm.storage.replacement import Replacement
 
 
 def build_marts(spark: SparkSession, silver_folder: str, gold_folder: str) -> None:
-    """Replace each mart in a folder of its name. Readers see its old or its new rows, never both.
+    """Replace each mart, as plain Parquet files directly in a folder of its name.
 
     Each silver table is listed once, so all marts see the same files while streams append more.
     """
@@ -32,11 +32,11 @@ def store_marts(
     """Like `build_marts`, from a function that returns a silver table by name."""
 
     def store(name: str) -> None:
-        replace_table(mart(name, silver), join(gold_folder, name))
+        Replacement.stage(mart(name, silver), gold_folder, name).switch()
 
     concurrently(spark, store, names)
 
 
 def read_mart(spark: SparkSession, gold_folder: str, name: str) -> DataFrame:
     """The current rows of a stored mart."""
-    return VersionedTable(spark, join(gold_folder, name)).read()
+    return spark.read.parquet(join(gold_folder, name))

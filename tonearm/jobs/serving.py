@@ -16,8 +16,9 @@ from tonearm.jobs.gold import read_mart
 from tonearm.operators.joins import union_all
 from tonearm.plans.events import comes_from, stacked
 from tonearm.plans.gold import MARTS
-from tonearm.storage.catalog import ensure_database, register, sql_name, sql_text
+from tonearm.storage.catalog import declare_table, ensure_database, register, sql_name, sql_text
 from tonearm.storage.files import Files, join
+from tonearm.storage.replacement import Replacement
 from tonearm.storage.versions import Version, VersionedTable
 
 
@@ -50,6 +51,7 @@ SERVING_TYPES = {
     "play_count": UINT32,
     "new_user_behavior": UINT32,
 }
+FIXED_FOLDER = "current"
 _OTHER_CLICKHOUSE_TYPES = {"string": "String", "double": "Float64"}
 
 
@@ -95,6 +97,36 @@ def publish_marts(
     concurrently(spark, switch, names)
 
 
+def publish_in_place(
+    spark: SparkSession,
+    gold_folder: str,
+    serving_folder: str,
+    database: str,
+    names: Sequence[str] = tuple(MARTS),
+) -> None:
+    """Like `publish_marts`, but into the fixed folders `current/<mart>`, declared only once.
+
+    Any reader of such a folder sees each publication without being told. The price is that a query
+    which runs during the switch may fail and have to be repeated. Use a database of its own.
+    """
+    fixed = join(serving_folder, FIXED_FOLDER)
+
+    def stage(name: str) -> list[Replacement]:
+        parts = split_by_range(read_mart(spark, gold_folder, name))
+        folders = fixed, join(fixed, "rejected")
+        return [Replacement.stage(rows, folder, name) for rows, folder in zip(parts, folders)]
+
+    def switch(name: str) -> None:
+        for replacement in staged[name]:
+            replacement.switch()
+        path = join(fixed, name)
+        declare_table(spark, database, name, spark.read.parquet(path).schema, path)
+
+    staged = dict(zip(names, concurrently(spark, stage, names)))
+    ensure_database(spark, database, serving_folder)
+    concurrently(spark, switch, names)
+
+
 def read_published(spark: SparkSession, database: str, name: str) -> DataFrame:
     """A mart as the serving side sees it, through its external table."""
     return spark.table(sql_name(database, name))
@@ -105,12 +137,16 @@ def read_rejected(spark: SparkSession, serving_folder: str, name: str) -> DataFr
     return VersionedTable(spark, join(serving_folder, "rejected", name)).read()
 
 
-def clickhouse_table(spark: SparkSession, serving_folder: str, database: str, name: str) -> str:
-    """The ClickHouse statement that points a table at the files now published for a mart."""
-    table = VersionedTable(spark, join(serving_folder, name))
-    (folder,) = table.folders()
+def clickhouse_table(
+    spark: SparkSession, serving_folder: str, database: str, name: str, in_place: bool = False
+) -> str:
+    """The ClickHouse statement for a mart's published files. One made `in_place` stays valid."""
+    if in_place:
+        folder = join(serving_folder, FIXED_FOLDER, name)
+    else:
+        (folder,) = VersionedTable(spark, join(serving_folder, name)).folders()
     columns = []
-    for column, type_ in table.read().dtypes:
+    for column, type_ in spark.read.parquet(folder).dtypes:
         declared = _OTHER_CLICKHOUSE_TYPES.get(type_) or f"UInt{SERVING_TYPES[column].bits}"
         columns.append(f"{sql_name(column)} Nullable({declared})")
     files = sql_text(join(Files(spark).qualified(folder), "*.parquet"))

@@ -5,14 +5,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tonearm.jobs.end_to_end import run_lake
+from tonearm.jobs.end_to_end import refresh_served_tables, run_lake
 from tonearm.jobs.gold import build_marts, read_mart, store_marts
 from tonearm.jobs.serving import publication_summary, publish_marts, read_published
 from tonearm.jobs.silver import store_snapshot
+from tonearm.operators.joins import union_all
 from tonearm.plans import gold, silver
 from tonearm.queries.trial import trial_database, trial_lake
 from tonearm.sources.tables import Bronze
-from tonearm.sources.topics import ArchivedTopics
+from tonearm.sources.topics import ArchivedTopics, decode
+from tonearm.storage.scratch import materialize
 
 _DAILY_MART = "daily_user_listen_counts"
 
@@ -85,6 +87,20 @@ def serving_daily_user_listen_counts(spark: SparkSession, data_folder: str) -> D
     return read_published(spark, database, _DAILY_MART)
 
 
+def serving_tables_refresh(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Every served figure after the history, and through the same tables after the topics too."""
+    lake, database, topics = trial_lake(spark), trial_database(), ArchivedTopics(spark, data_folder)
+    deliveries = Bronze(spark, data_folder).read, lambda kind: decode(topics.read(kind), kind)
+    runs = []
+    for number, events_of in enumerate(deliveries, start=1):
+        for kind in silver.FACTS.values():
+            events_of(kind).write.parquet(Bronze(spark, lake.bronze).path(kind), mode="append")
+        refresh_served_tables(spark, lake, database)
+        served = gold.measures(partial(read_published, spark, database))
+        runs.append(materialize(served.select(F.lit(number).alias("run_number"), "*"), "served"))
+    return union_all(runs)
+
+
 def lake_end_to_end(spark: SparkSession, data_folder: str) -> DataFrame:
     """The served daily mart after one pass from the raw topics through every layer."""
     database = trial_database()

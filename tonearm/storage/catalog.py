@@ -48,6 +48,17 @@ def point_table_at(
     spark.sql(f"CREATE TABLE {name} ({columns.toDDL()}) USING parquet {location}")
 
 
+def declare_table(
+    spark: SparkSession, database: str, table: str, schema: StructType, path: str
+) -> None:
+    """Create an external Parquet table over `path`, or make the existing one see its new files."""
+    name = sql_name(database, table)
+    if spark.catalog.tableExists(name):
+        spark.catalog.refreshTable(name)
+    else:
+        point_table_at(spark, database, table, schema, path)
+
+
 def register(table: VersionedTable, database: str, name: str) -> None:
     """Point `database.name` at the current version of a table that has no partitions."""
     version = table.current()

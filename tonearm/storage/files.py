@@ -55,6 +55,14 @@ class Files:
         system.deleteOnExit(located)
         return path
 
+    def move(self, path: str, target: str) -> None:
+        """Give a file or folder a path that is not in use."""
+        system, located = self._locate(path)
+        moved = self._path_class(target)
+        system.mkdirs(moved.getParent())
+        if system.exists(moved) or not system.rename(located, moved):
+            raise OSError(f"{path} could not be moved to {target}")
+
     def read_text(self, path: str) -> str:
         system, located = self._locate(path)
         stream = system.open(located)
