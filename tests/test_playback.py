@@ -15,7 +15,7 @@ MIDNIGHT = ms("2026-01-02")
 
 def played(spark, *rows):
     """Playbacks of paid listens, given as user, seconds from midnight, artist and duration."""
-    listens = [(user, 1, MIDNIGHT + at * 1000, *rest, "paid") for user, at, *rest in rows]
+    listens = [(user, user, MIDNIGHT + round(at * 1000), *rest, "paid") for user, at, *rest in rows]
     columns = "userId sessionId ts artist duration level"
     return playback.playbacks(events(spark, LISTEN, columns, *listens))
 
@@ -40,6 +40,32 @@ def test_streams_count_past_midnight_but_not_in_the_second_that_they_end(spark):
     ]
 
 
+def test_every_listen_is_kept_once_whatever_it_shares_or_lacks(spark):
+    listens = [
+        (1, 1, 1, 0, "second", 1e9),
+        (1, 1, 0, 0, "first", 100),
+        (1, 1, 0, 0, "first", 100),
+        (None, 1, 2, 40_000, "of a guest", 100),
+        (1, None, 3, 50_000, "no session", 100),
+        (1, 1, 4, None, "no time", 100),
+        (None, None, None, None, None, None),
+    ]
+    columns = "userId sessionId itemInSession ts song duration"
+    found = playback.playbacks(events(spark, LISTEN, columns, *listens))
+    assert rows_of(found.select("song", "heard_seconds", "skipped")) == [
+        ("first", 0, True),
+        ("no session", 100, None),
+        ("no time", 100, None),
+        ("of a guest", 100, None),
+        ("second", 40, True),
+    ]
+
+
+def test_a_session_that_changes_songs_within_a_second_is_one_stream(spark):
+    session = played(spark, *[(1, at, "a", 100) for at in (0, 10.5, 10.7, 11, 20.9, 21.001)])
+    assert rows_of(playback.concurrent_streams(session).select("peak_streams")) == [(1,)]
+
+
 def test_a_stream_ends_with_the_calendar(spark):
     last_second = (LAST_CALENDAR_MS - MIDNIGHT) // 1000
     found = playback.concurrent_streams(played(spark, (1, last_second, "a", 90)))

@@ -1,5 +1,9 @@
 """The song catalogue behind the many ways in which clients spell it."""
 
+import unicodedata
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +19,13 @@ def canonical_songs(listens: DataFrame) -> DataFrame:
     Spellings belong together if they differ only in case, outer spaces or Unicode form. Accents
     still tell songs apart. The marts compare exactly, so this shows how many plays they split off.
     """
-    folded = {f"_{name}": F.collate(F.trim(name), "UNICODE_CI") for name in SONG_KEY}
+
+    @F.arrow_udf("string")
+    def fold(texts: pa.Array) -> pa.Array:
+        composed = [unicodedata.normalize("NFC", text) for text in texts.to_pylist()]
+        return pc.utf8_lower(pa.array(composed, pa.string()))
+
+    folded = {f"_{name}": fold(F.trim(name)) for name in SONG_KEY}
     spellings = (
         having(listens, "userId", *SONG_KEY)
         .groupBy(*SONG_KEY)

@@ -11,17 +11,17 @@ from tonearm.functions.clock import (
     DAY_SECONDS,
     SECOND_MS,
     date_of_second,
-    epoch_second,
     event_date,
     floor_div,
     month_start,
     on_calendar,
 )
+from tonearm.operators.dedupe import least_per_key
 from tonearm.operators.joins import lookup, union_all
 from tonearm.operators.skew import Keys
 from tonearm.operators.timelines import Direction, as_of, with_neighbour
 from tonearm.plans.events import having
-from tonearm.schemas import LISTEN_ATTRIBUTES, PAID, SESSION_KEY, SONG_KEY
+from tonearm.schemas import LISTEN_ATTRIBUTES, LISTEN_KEY, PAID, SESSION_KEY, SONG_KEY
 from tonearm.storage.scratch import materialize
 
 # A song that is left this close to its end counts as heard out.
@@ -33,25 +33,30 @@ _CONFIDENCE_DEVIATIONS = 1.96
 
 
 def playbacks(listens: DataFrame) -> DataFrame:
-    """One row per session and start time, with `heard_seconds` and whether it was `skipped`.
+    """Each listen once, those of guests too, with `heard_seconds` and whether it was `skipped`.
 
-    Of listens that start together, the least by its attributes stands for all. A session's last
-    song is taken to play to its end, with `skipped` null. Both columns are null unless the
-    duration is above zero and at most a day.
+    Of the rows of one listen, the least by its attributes stands for all. A session plays its
+    listens by time and then by item number. Its last one, and any listen without a session or a
+    calendar time, is taken to play to its end, with `skipped` null. Both columns are null if the
+    duration is not above zero, or if the time heard would exceed a day.
     """
-    starts = having(listens, *SESSION_KEY).where(on_calendar())
-    # Read from last to first, the least listen of an instant directly follows the next instant.
-    order = ["rewound", *LISTEN_ATTRIBUTES]
-    rewound = starts.withColumn("rewound", -F.col("ts")).select(*SESSION_KEY, *order)
-    followed = with_neighbour(rewound, Keys.of(starts, *SESSION_KEY), order, Direction.BACKWARD)
-    until_next = (F.col("rewound") - F.col("neighbour.rewound")) / SECOND_MS
+    readable = listens.where(F.coalesce(*LISTEN_KEY).isNotNull())
+    in_line = F.col("sessionId").isNotNull() & F.col("ts").isNotNull() & on_calendar()
+    queued, others = (
+        least_per_key(readable.where(part), LISTEN_KEY, LISTEN_ATTRIBUTES)
+        for part in (in_line, ~in_line)
+    )
+    sessions = Keys.of(readable.where(in_line), "sessionId")
+    order = ["ts", "itemInSession", "userId"]
+    followed = with_neighbour(queued, sessions, order, Direction.FORWARD)
+    until_next = (F.col("neighbour.ts") - F.col("ts")) / SECOND_MS
     duration = F.col("duration")
-    is_credible = (duration > 0) & (duration <= DAY_SECONDS)
-    return followed.where(~until_next.eqNullSafe(0)).select(
-        *SESSION_KEY,
-        (-F.col("rewound")).alias("ts"),
+    heard = F.least(until_next, duration)
+    is_credible = (duration > 0) & ~F.isnan(duration) & (heard <= DAY_SECONDS)
+    return union_all([followed, others]).select(
+        *LISTEN_KEY,
         *LISTEN_ATTRIBUTES,
-        F.when(is_credible, F.least(until_next, duration)).alias("heard_seconds"),
+        F.when(is_credible, heard).alias("heard_seconds"),
         F.when(is_credible, until_next < duration - SKIP_MARGIN_SECONDS).alias("skipped"),
     )
 
@@ -74,16 +79,20 @@ def skip_rates(played: DataFrame) -> DataFrame:
 
 
 def concurrent_streams(played: DataFrame) -> DataFrame:
-    """Each day's greatest number of songs playing in one second, and when it was first reached.
+    """Each day's greatest number of songs playing at once, and when it was first reached.
 
+    Songs are counted at each full second, so two that follow each other are never counted together.
     Streams are cut at midnight and reduced to their net change per second, so the running sum of
     a day has at most 86,400 rows and needs nothing from the day before.
     """
     start, end, midnight = F.col("start"), F.col("end"), F.col("midnight")
+    heard_ms = F.floor(F.col("heard_seconds") * SECOND_MS + 0.5)
     streams = (
         having(played, "heard_seconds")
-        .withColumn("start", epoch_second())
-        .withColumn("end", start + F.ceil("heard_seconds"))
+        .where(on_calendar())
+        .withColumn("start", -floor_div(-F.col("ts"), SECOND_MS))
+        .withColumn("end", -floor_div(-F.col("ts") - heard_ms, SECOND_MS))
+        .where(end > start)
         .withColumn("midnight", (floor_div(start, DAY_SECONDS) + 1) * DAY_SECONDS)
     )
     edges = [(start, 1), (F.when(end > midnight, midnight), 1), (F.nullif(end, midnight), -1)]
@@ -109,8 +118,9 @@ def royalty_shares(played: DataFrame) -> DataFrame:
 
     A play is payable if it is on the paid plan and heard for thirty seconds. Pro rata, every such
     play is worth the same. User-centric, every listener is, so one busy account cannot dominate.
+    Plays without a calendar time are shared out under a null month.
     """
-    payable = having(played, "artist").where(
+    payable = having(played, "userId", "artist").where(
         (F.col("level") == PAID) & (F.col("heard_seconds") >= PAYABLE_SECONDS)
     )
     month = month_start(event_date()).alias("month_start")

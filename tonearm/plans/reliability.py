@@ -1,32 +1,35 @@
 """When the service failed its users, and how many of their events never reached the lake."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonearm.functions.clock import MINUTE_MS, event_date, floor_div, on_calendar
 from tonearm.operators.joins import lookup, union_all
-from tonearm.operators.ranking import numbered
-from tonearm.plans.events import having
+from tonearm.operators.ranking import most_frequent
 
 OUTAGE_SLOT_MS = 15 * MINUTE_MS
+RECOVERY_REQUESTS = 5
+RECOVERY_SLOTS = 8
 # Clients count requests in 32 bits, so a greater number is corrupt rather than a long session.
 _GREATEST_ITEM = 2**31 - 1
 
 
 def outages(page_views: DataFrame, min_error_rate: float = 0.1, min_errors: int = 2) -> DataFrame:
-    """Unbroken runs of quarter hours with many server errors, and the users who met one."""
+    """Periods of server errors, with the requests and the failed users of their bad quarter hours.
+
+    A quarter hour is bad from `min_error_rate` on. An outage lasts until the service shows that it
+    has recovered: by `RECOVERY_REQUESTS` in better quarter hours, or by `RECOVERY_SLOTS` in a row
+    without a bad one. One with fewer than `min_errors` in all is a stray error and not reported.
+    """
     views = page_views.where(on_calendar()).withColumn("slot", floor_div("ts", OUTAGE_SLOT_MS))
     failed = F.col("status").between(500, 599)
     errors = F.col("server_errors")
-    bad_slots = (
+    slots = (
         views.groupBy("slot")
         .agg(F.count("*").alias("requests"), F.count_if(failed).alias("server_errors"))
-        .where((errors >= min_errors) & (errors / F.col("requests") >= min_error_rate))
-    )
-    # Consecutive slots differ from their position by the same amount.
-    bad_slots = numbered(bad_slots, ["slot"], "position").withColumn(
-        "outage", F.col("slot") - F.col("position")
+        .withColumn("is_bad", errors / F.col("requests") >= min_error_rate)
     )
+    bad_slots = _numbered_outages(slots).select("slot", "outage", "requests", "server_errors")
     victims = views.where(failed).select("slot", "userId").distinct()
     return (
         union_all([bad_slots, lookup(victims, bad_slots.select("slot", "outage"), ["slot"])])
@@ -38,35 +41,67 @@ def outages(page_views: DataFrame, min_error_rate: float = 0.1, min_errors: int
             F.sum(errors).alias("server_errors"),
             F.count_distinct("userId").alias("affected_users"),
         )
+        .where(errors >= min_errors)
         .drop("outage")
     )
 
 
+def _numbered_outages(slots: DataFrame) -> DataFrame:
+    """The bad slots with their `outage`. The window holds only them and the slots just after."""
+    slot, served, in_order = F.col("slot"), F.col("served"), Window.orderBy("slot")
+    following = F.explode(F.sequence(slot, slot + RECOVERY_SLOTS)).alias("slot")
+    recovered = (slot - F.lag(slot).over(in_order) > RECOVERY_SLOTS) | (
+        served - F.lag(served).over(in_order) >= RECOVERY_REQUESTS
+    )
+    good_requests = F.when(F.col("is_bad"), 0).otherwise(F.col("requests"))
+    return (
+        slots.join(slots.where("is_bad").select(following), "slot", "left_semi")
+        .withColumn("served", F.sum(good_requests).over(in_order))
+        .where("is_bad")
+        .withColumn("recovered", recovered)
+        .withColumn("outage", F.count_if("recovered").over(in_order))
+    )
+
+
 def event_loss(page_views: DataFrame) -> DataFrame:
-    """Page views that are missing or repeated, per day on which their session began.
+    """Page views that were lost or repeated, per day. Offsets cannot show what never arrived.
 
-    Clients number the requests of a session, so a gap between its first and last number is a view
-    that was lost, or that lost its session id, somewhere on the way. Offsets cannot show what
-    never reached the broker.
+    Clients number the requests of a session from 0, so each number below its last that did not
+    arrive is one of the `gaps`. A session counts on the date that most of its views have, so one
+    wrong clock does not move it. Views that came without a session or number (`unnumbered_views`)
+    or with an impossible number (`misnumbered_views`) count once each, on their own date. They may
+    fill gaps, and `lost_views` are the gaps that remain: a lower bound on the loss.
     """
-    item = F.col("itemInSession")
+    item, views = F.col("itemInSession"), page_views.withColumn("event_date", event_date())
+    is_numbered = F.col("sessionId").isNotNull() & item.isNotNull()
+    is_placed = is_numbered & item.between(0, _GREATEST_ITEM)
+    dates = views.where(is_placed).groupBy("sessionId", "event_date").count().groupBy("sessionId")
     sessions = (
-        having(page_views, "sessionId")
-        .where(item.between(0, _GREATEST_ITEM))
+        views.where(is_placed)
         .groupBy("sessionId")
         .agg(
-            F.min("ts").alias("ts"),
             F.count("*").alias("rows"),
             F.count_distinct(item).alias("received"),
-            (F.max(item) - F.min(item) + 1).alias("sent"),
+            (F.max(item) + 1).alias("sent"),
         )
+        .join(dates.agg(most_frequent("event_date", "count").alias("event_date")), "sessionId")
     )
-    missing = F.col("sent") - F.col("received")
-    return sessions.groupBy(event_date().alias("event_date")).agg(
-        F.count("*").alias("sessions"),
-        F.count_if(missing > 0).alias("incomplete_sessions"),
-        F.sum("received").alias("received_views"),
-        F.sum(F.col("rows") - F.col("received")).alias("repeated_views"),
-        F.sum(missing).alias("missing_views"),
-        (F.sum(missing) / F.sum("sent")).alias("loss_rate"),
+    strays = views.where(~is_placed).select("event_date", "ts", "userId", "sessionId", item, "page")
+    strays = strays.distinct().select("event_date", is_numbered.alias("has_number"))
+    gaps = F.col("sent") - F.col("received")
+    lost = F.greatest(F.sum(gaps) - F.count("has_number"), F.lit(0))
+    return (
+        union_all([sessions, strays])
+        .groupBy("event_date")
+        .agg(
+            F.count("sent").alias("sessions"),
+            F.count_if(gaps > 0).alias("incomplete_sessions"),
+            F.zeroifnull(F.sum("received")).alias("received_views"),
+            F.zeroifnull(F.sum(F.col("rows") - F.col("received"))).alias("repeated_views"),
+            F.zeroifnull(F.sum(gaps)).alias("gaps"),
+            F.count_if(~F.col("has_number")).alias("unnumbered_views"),
+            F.count_if("has_number").alias("misnumbered_views"),
+            lost.alias("lost_views"),
+            (lost / F.sum("sent")).alias("loss_rate"),
+        )
     )

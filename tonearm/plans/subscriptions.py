@@ -13,6 +13,7 @@ from tonearm.schemas import FREE, PAID
 from tonearm.storage.scratch import materialize
 
 UNKNOWN_LEVEL = "unknown"
+_LONGEST_WAIT_MS = 2**63 - 1
 
 
 def observations(logins: DataFrame, plan_changes: DataFrame) -> DataFrame:
@@ -69,14 +70,15 @@ def listens_by_plan_in_force(listens: DataFrame, seen: DataFrame) -> DataFrame:
 
 def conversion(seen: DataFrame) -> DataFrame:
     """Per month in which users were first seen on the free plan: how many paid later, how soon."""
-    seen = seen.where(on_calendar())
-    starts = seen.where(~F.col("is_paid")).groupBy("userId").agg(F.min("ts").alias("start_ts"))
+    free = seen.where(~F.col("is_paid") & on_calendar())
+    wait = F.coalesce(F.try_subtract(F.min("ts"), F.col("start_ts")), F.lit(_LONGEST_WAIT_MS))
+    starts = free.groupBy("userId").agg(F.min("ts").alias("start_ts"))
     cohort = month_start(event_date("start_ts")).alias("cohort_month")
     waits = materialize(
         lookup(seen.where("is_paid"), starts, ["userId"])
         .where(F.col("ts") > F.col("start_ts"))
         .groupBy("userId", "start_ts")
-        .agg((F.min("ts") - F.col("start_ts")).alias("wait_ms"))
+        .agg(wait.alias("wait_ms"))
         .select(cohort, "wait_ms"),
         "conversion-waits",
     )

@@ -1,16 +1,16 @@
 WITH seen AS (
     SELECT * FROM ${events}
-    WHERE kind IN ('auth', 'status_change') AND userId IS NOT NULL AND event_date IS NOT NULL
+    WHERE kind IN ('auth', 'status_change') AND userId IS NOT NULL
 ),
 users AS (
     SELECT userId, min(ts) AS start_ts, date_trunc('month', min(event_date))::DATE AS cohort_month
-    FROM seen WHERE level = 'free' GROUP BY ALL
+    FROM seen WHERE level = 'free' AND event_date IS NOT NULL GROUP BY ALL
 ),
 waits AS (
     SELECT cohort_month, (
         SELECT min(ts) FROM seen
         WHERE seen.userId = users.userId AND level = 'paid' AND ts > start_ts
-    ) - start_ts AS wait_ms
+    )::HUGEINT - start_ts AS wait_ms
     FROM users
 )
 SELECT

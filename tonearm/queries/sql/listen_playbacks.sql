@@ -1,14 +1,17 @@
-SELECT userId, sessionId, ts, song, artist, duration, level,
-    CASE WHEN credible THEN least(until_next, duration) END AS heard_seconds,
-    CASE WHEN credible THEN until_next < duration - 5 END AS skipped
+SELECT userId, sessionId, itemInSession, ts, song, artist, duration, level,
+    CASE WHEN duration > 0 AND NOT isnan(duration) AND least(until_next, duration) <= 86400
+        THEN least(until_next, duration) END AS heard_seconds,
+    CASE WHEN heard_seconds IS NOT NULL THEN until_next < duration - 5 END AS skipped
 FROM (
-    SELECT *, isfinite(duration) AND duration > 0 AND duration <= 86400 AS credible,
-        (lead(ts) OVER (PARTITION BY userId, sessionId ORDER BY ts) - ts) / 1000 AS until_next
+    SELECT *, (
+        lead(start) OVER (PARTITION BY sessionId ORDER BY start, itemInSession, userId) - start
+    ) / 1000 AS until_next
     FROM (
-        SELECT * FROM ${listens}
-        WHERE sessionId IS NOT NULL AND ts_ts IS NOT NULL
+        SELECT *, CASE WHEN sessionId IS NOT NULL AND ts_ts IS NOT NULL THEN ts END AS start
+        FROM ${events}
+        WHERE kind = 'listen' AND coalesce(userId, sessionId, itemInSession, ts) IS NOT NULL
         QUALIFY 1 = row_number() OVER (
-            PARTITION BY userId, sessionId, ts ORDER BY song, artist, duration, level
+            PARTITION BY userId, sessionId, itemInSession, ts ORDER BY song, artist, duration, level
         )
     )
 )

@@ -1,8 +1,11 @@
 WITH seconds AS (
     SELECT make_timestamp(second * 1000000) AS moment, count(*) AS playing
     FROM (
-        SELECT ts // 1000 + unnest(range(ceil(heard_seconds)::BIGINT)) AS second
+        SELECT unnest(range(
+            ceil(ts / 1000)::BIGINT, ceil((ts + floor(heard_seconds * 1000 + 0.5)) / 1000)::BIGINT
+        )) AS second
         FROM ${listen_playbacks}
+        WHERE ts BETWEEN -62135596800000 AND 253402300799999
     )
     GROUP BY second
 )
