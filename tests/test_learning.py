@@ -177,12 +177,20 @@ def test_the_forecast_learns_a_weekly_rhythm(spark):
     assert predicted == pytest.approx([9, 9, 9, 9, 9, 30, 9], rel=0.1)
 
 
+def test_the_forecast_learns_from_old_days_and_is_not_diluted_by_an_unset_clock(spark):
+    monday = date(2026, 2, 2)
+    rows = [(1, "QA", midnight_ms(monday - timedelta(back))) for back in range(200, 260)] * 5
+    listens = events(spark, LISTEN, "userId state ts", *rows, (1, "QA", 0))
+    predicted = [row[-1] for row in rows_of(forecast.listens_per_state(listens, monday, 7))]
+    assert predicted == pytest.approx([5] * 7)
+
+
 @pytest.mark.parametrize("listens_per_day", [1e4, 1e6, 1e8])
 def test_the_forecast_still_beats_last_week_when_a_trend_outweighs_the_noise(listens_per_day):
     days = np.arange(-112, 14)
     rate = listens_per_day * (1 + ((days + 80) / 220) ** 2) * np.where(days % 7 < 5, 1.1, 0.75)
     history, actual = np.split(np.random.default_rng(0).poisson(rate).astype(float), [112])
-    error = np.abs(forecast.daily_totals_ahead(history, 14) - actual).mean()
+    error = np.abs(forecast.daily_totals_ahead(history, 14, days[:112]) - actual).mean()
     assert error <= 0.9 * np.abs(np.tile(history[-7:], 2) - actual).mean()
 
 
@@ -191,6 +199,7 @@ def test_planted_accounts_are_flagged_for_the_right_cause_and_few_others(spark,
     shared = [(-1, session, noon + n * 10 * MINUTE_MS) for session in range(4) for n in range(20)]
     automated = [(-2, 9, noon + n * 2_000) for n in range(600)]
     attempts = [(-3, noon + n * 1_000, False) for n in range(500)]
+    attempts += [(-4, noon // 1_000 + n, False) for n in range(500)] + [(-5, 0, False)] * 500
     listens = events(spark, LISTEN, "userId sessionId ts", *shared, *automated)
     signals = anomalies.account_signals(
         bronze.logins.unionByName(events(spark, AUTH, "userId ts success", *attempts)),
@@ -199,13 +208,14 @@ def test_planted_accounts_are_flagged_for_the_right_cause_and_few_others(spark,
     )
     scores = anomalies.anomaly_scores(signals).toPandas().set_index("userId")
     assert scores.suspicion[[-1, -2, -3]].tolist() == ["shared", "automated", "attacked"]
+    assert scores.suspicion[[-4, -5]].tolist() == ["attacked", "attacked"]
     assert scores.suspicion[scores.listen_share.idxmax()] == "shared"
 
     # The data has real bursts of failed logins too, which the alert rule finds in its own way.
     alerts = "SELECT userId, max(failures) failures FROM ${login_failure_alerts_stream} GROUP BY 1"
     worst = run_sql(folders["large"], alerts).to_pandas().set_index("userId").failures
     assert scores.flagged[worst.index[worst >= 10]].mean() > 0.9
-    assert set(scores.index[scores.suspicion == "attacked"]) <= {-3, *worst.index}
+    assert set(scores.index[scores.suspicion == "attacked"]) <= {-3, -4, -5, *worst.index}
     assert scores.flagged.drop(worst.index).mean() < 0.02
 
 

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonearm.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, floor_div
+from tonearm.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, floor_div
 from tonearm.plans.events import comes_from, having, stacked
 from tonearm.storage.scratch import materialize
 
@@ -19,6 +19,7 @@ SIGNALS = {
     "peak_listens_per_slot": "automated",
     "peak_hours_per_day": "automated",
     "peak_failures_per_slot": "attacked",
+    "untimed_failures": "attacked",
 }
 # Values further than this many deviations above the median take no part in defining normal.
 _CLIP_DEVIATIONS = 3
@@ -27,9 +28,15 @@ _MIN_SPREAD = 0.4
 
 
 def account_signals(logins: DataFrame, listens: DataFrame, page_views: DataFrame) -> DataFrame:
-    """Each account's events, listens and `SIGNALS`, measured in slots of ten minutes."""
+    """Each account's events, listens and `SIGNALS`, measured in slots of ten minutes.
+
+    A clock that counts in seconds is read as such. Failed logins without any usable time are a
+    signal of their own, so an attacker gains nothing by a wrong clock.
+    """
     events = having(stacked(logins=logins, listens=listens, page_views=page_views), "userId")
-    slot = F.when(F.col("ts") >= _EARLIEST_CREDIBLE_MS, floor_div("ts", _SLOT_MS)).alias("slot")
+    in_seconds = F.col("ts").between(_EARLIEST_CREDIBLE_MS // SECOND_MS, _EARLIEST_CREDIBLE_MS - 1)
+    ms = F.when(in_seconds, F.col("ts") * SECOND_MS).otherwise(F.col("ts"))
+    slot = F.when(ms >= _EARLIEST_CREDIBLE_MS, floor_div(ms, _SLOT_MS)).alias("slot")
     slots = events.groupBy("userId", slot).agg(
         F.count("*").alias("events"),
         F.count_if(comes_from("listens")).alias("listens"),
@@ -45,10 +52,10 @@ def account_signals(logins: DataFrame, listens: DataFrame, page_views: DataFrame
         (F.count("*") * _SLOT_MS / HOUR_MS).alias("peak_hours_per_day"),
         F.max("failures").alias("peak_failures_per_slot"),
     )
-    worst_days = [
-        F.max(F.when(F.col("day").isNotNull(), F.col(name)).otherwise(0)).alias(name)
-        for name in SIGNALS
-    ]
+    is_timed = F.col("day").isNotNull()
+    values = {name: F.when(is_timed, F.col(name)) for name in SIGNALS}
+    values["untimed_failures"] = F.when(~is_timed, F.col("peak_failures_per_slot"))
+    worst_days = [F.max(value.otherwise(0)).alias(name) for name, value in values.items()]
     return days.groupBy("userId").agg(*volume, *worst_days)
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tonearm.plans.events import dated, having
 from tonearm.storage.scratch import materialize
 
-_HISTORY_DAYS = 112
 _SHARE_HALF_LIFE_DAYS = 28
 # Candidate curves for the totals: a level or a line, which forgets at one of these half-lives.
 _DEGREES = (0, 1)
@@ -25,7 +24,7 @@ _PRIOR_LISTENS = 20.0
 
 
 def listens_per_state(listens: DataFrame, first_day: date, days: int = 14) -> DataFrame:
-    """Forecast `days` days from `first_day` out of the listens before it, for every known state.
+    """Forecast `days` days from `first_day` out of all listens before it, for every known state.
 
     Beside the forecast stand the actual listens and, as a baseline, those of the same weekday in
     the last known week.
@@ -38,23 +37,22 @@ def listens_per_state(listens: DataFrame, first_day: date, days: int = 14) -> Da
         "state-days",
     )
     day, listens_that_day = F.col("day"), F.col("listens")
-    recent = day.between(-_HISTORY_DAYS, -1)
-    totals = dict(daily.where(recent).groupBy("day").agg(F.sum("listens")).collect())
-    history = np.array([totals.get(past, 0) for past in range(min(totals, default=-1), 0)], float)
+    totals = daily.where(day < 0).groupBy("day").agg(F.sum("listens")).collect()
+    when, history = np.array(sorted(totals) or [(-1, 0)]).T
 
-    all_weighted = float(history @ _fading(len(history), _SHARE_HALF_LIFE_DAYS)) or 1.0
-    weighted = listens_that_day * F.pow(2, day / _SHARE_HALF_LIFE_DAYS)
+    all_weighted = float(history @ _fading(when, _SHARE_HALF_LIFE_DAYS)) or 1.0
+    weighted = listens_that_day * F.pow(2, (day - int(when[-1])) / _SHARE_HALF_LIFE_DAYS)
     reported = F.when(day >= -7, F.struct(day, listens_that_day))
     states = daily.groupBy("state").agg(
         F.min("day").alias("first_seen"),
-        (F.sum(F.when(recent, weighted).otherwise(0)) / all_weighted).alias("share"),
+        (F.sum(F.when(day < 0, weighted).otherwise(0)) / all_weighted).alias("share"),
         F.map_from_entries(F.collect_list(reported)).alias("by_day"),
     )
 
     def listens_on(offset: Column) -> Column:
         return F.coalesce(F.col("by_day")[offset], F.lit(0))
 
-    ahead = F.posexplode(F.lit(daily_totals_ahead(history, days))).alias("day", "total")
+    ahead = F.posexplode(F.lit(daily_totals_ahead(history, days, when))).alias("day", "total")
     return (
         states.where(F.col("first_seen") < 0)
         .select("*", ahead)
@@ -68,40 +66,42 @@ def listens_per_state(listens: DataFrame, first_day: date, days: int = 14) -> Da
     )
 
 
-def daily_totals_ahead(history: np.ndarray, days: int) -> np.ndarray:
-    """Continue a series of daily totals.
+def daily_totals_ahead(history: np.ndarray, days: int, when: np.ndarray) -> np.ndarray:
+    """Continue the totals of the ascending days `when`, all before day 0, from that day on.
 
-    The candidate curves are averaged by how well each would have done in the past. Noisy totals
-    thus get a long, level memory, and smooth ones a trend that follows them closely.
+    Days without a total take no part, so a clock that shows 1970 adds no decades of silence. The
+    candidate curves are averaged by how well each would have done in the past. Noisy totals thus
+    get a long, level memory, and smooth ones a trend that follows them closely.
     """
-    rhythm = _weekday_factors(history)
-    even = history / rhythm[np.arange(-len(history), 0) % 7]
-    origins = range(_SHORTEST_BACKTEST_HISTORY, len(even) - days + 1)
+    rhythm = _weekday_factors(when, history)
+    even = history / rhythm[when % 7]
+    origins = [
+        n
+        for n in range(_SHORTEST_BACKTEST_HISTORY, len(even) - days + 1)
+        if np.diff(when[n - _SHORTEST_BACKTEST_HISTORY : n + days]).max() <= 7
+    ]
     curves = list(product(_DEGREES if origins else [0], _HALF_LIVES_DAYS))
 
+    def extended(known: int, to: np.ndarray, degree: int, half_life: int) -> np.ndarray:
+        weights = np.sqrt(_fading(when[:known], half_life))
+        return np.polyval(np.polyfit(when[:known], even[:known], degree, w=weights), to).clip(min=0)
+
     def trust(curve: tuple[int, int]) -> float:
-        misses = [np.mean(_extended(even[:n], days, *curve) - even[n : n + days]) for n in origins]
-        return (1 + np.sum(np.square(misses))) ** -2
+        misses = [extended(n, when[n : n + days], *curve) - even[n : n + days] for n in origins]
+        return (1 + sum(miss.mean() ** 2 for miss in misses)) ** -2
 
-    guesses = [_extended(even, days, *curve) for curve in curves]
+    guesses = [extended(len(even), np.arange(days), *curve) for curve in curves]
     combined = np.average(guesses, axis=0, weights=[trust(curve) for curve in curves])
     return combined * rhythm[np.arange(days) % 7]
 
 
-def _fading(length: int, half_life: int) -> np.ndarray:
-    return 2 ** (np.arange(-length, 0) / half_life)
-
-
-def _extended(series: np.ndarray, days: int, degree: int, half_life: int) -> np.ndarray:
-    weights = np.sqrt(_fading(len(series), half_life))
-    curve = np.polyfit(np.arange(-len(series), 0), series, degree, w=weights)
-    return np.polyval(curve, np.arange(days)).clip(min=0)
+def _fading(when: np.ndarray, half_life: int) -> np.ndarray:
+    return 2 ** ((when - when[-1]) / half_life)
 
 
-def _weekday_factors(history: np.ndarray) -> np.ndarray:
+def _weekday_factors(when: np.ndarray, history: np.ndarray) -> np.ndarray:
     """How each of the next seven days compares with the mean of the week around it."""
-    weekdays = np.arange(-len(history), 0) % 7
-    week_starts = np.clip(np.arange(len(history)) - 3, 0, max(len(history) - 7, 0))
-    around = [history[start : start + 7].mean() for start in week_starts]
-    seen, expected = (np.bincount(weekdays, counts, minlength=7) for counts in (history, around))
+    week_starts = np.clip(when - 3, when[0], max(when[-1] - 6, when[0]))
+    around = [history[slice(*np.searchsorted(when, [day, day + 7]))].mean() for day in week_starts]
+    seen, expected = (np.bincount(when % 7, counts, minlength=7) for counts in (history, around))
     return (seen + _PRIOR_LISTENS) / (expected + _PRIOR_LISTENS)

@@ -14,14 +14,13 @@ from tonearm.storage.scratch import materialize
 SHARES = ("night_share", "morning_share", "afternoon_share", "evening_share")
 
 
-def listener_segments(
-    listens: DataFrame, max_iterations: int = 20, tolerance: float = 0.002
-) -> DataFrame:
+def listener_segments(listens: DataFrame, tolerance: float = 0.002) -> DataFrame:
     """Each listener's shares of the day's four quarters, and a k-means segment from 0 to 3.
 
     The clustering starts from each user's busiest quarter instead of random centres. That makes
     it repeatable and its labels readable, and since no iteration raises the cost, the result is
-    never worse than that simple rule. Only the four centres ever leave the cluster.
+    never worse than that simple rule. It runs until an iteration gains less than `tolerance` of the
+    cost. Only the four centres ever leave the cluster.
     """
     quarter = F.floor(event_hour() / 6)
     shares = [F.avg((quarter == n).cast("int")).alias(name) for n, name in enumerate(SHARES)]
@@ -30,7 +29,7 @@ def listener_segments(
     corners = range(len(SHARES))
     centres = {corner: [float(axis == corner) for axis in corners] for corner in corners}
     last_cost = math.inf
-    for _ in range(max_iterations):
+    while True:
         clusters = (
             users.withColumn("nearest", _nearest(centres))
             .groupBy("nearest.segment")
