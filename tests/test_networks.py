@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from itertools import pairwise
+from statistics import median
 
 import pytest
 
@@ -94,3 +95,13 @@ def test_partners_are_exact_with_huge_groups_and_many_tiles(
     found = most_similar(frame, ["basket"], ["name"], 3, min_shared, cells_per_tile)
     flat = found.selectExpr("item.name", "position", "partner.name other", "shared", "similarity")
     assert rows_of(flat) == list(brute_force_partners(memberships, 3, min_shared))
+
+
+def test_an_item_in_a_third_of_all_groups_makes_no_hot_tile(spark):
+    chance = random.Random(0)
+    groups = [(n, [*chance.sample(range(1, 1_000), 3), *[0][: n % 3 == 0]]) for n in range(20_000)]
+    baskets = spark.createDataFrame(groups, "basket long, ids array<long>")
+    items = spark.range(1_000).selectExpr("id", "1L AS groups", "0 AS marks")
+    tiles = similarity._tiles(baskets, items, ["basket"], blocks=50).coalesce(8)
+    sizes = Counter(tiles.select("tile").toArrow()["tile"].to_pylist()).values()
+    assert max(sizes) <= 3 * median(sizes)

@@ -12,26 +12,30 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _CELLS_AT_ONCE = 4_000_000
 
+# Sparse counts: flat indices of cells, and how much to add to each.
+_Counts = tuple[np.ndarray, np.ndarray]
 
-def _cells(rows: pa.ListArray, columns: pa.ListArray, width: int) -> Iterator[np.ndarray]:
-    """The cells to which a batch of groups adds 1, as flat indices, a bounded number at a time."""
+
+def _cells(batch: pa.RecordBatch, width: int) -> Iterator[_Counts]:
+    """What a batch of lists adds to the tile, a bounded number of cells at a time."""
+    rows, columns = batch["rows"], batch["columns"]
     row_slots, column_slots = rows.flatten().to_numpy(), columns.flatten().to_numpy()
     heights, widths = rows.value_lengths().to_numpy(), columns.value_lengths().to_numpy()
     lengths = np.repeat(widths, heights).astype(np.int64)
     starts = np.repeat(np.cumsum(widths) - widths, heights)
+    weights = np.repeat(batch["weight"].to_numpy(), heights)
     cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // _CELLS_AT_ONCE)) + 1
-    chunks = (np.split(part, cuts) for part in (row_slots.astype(np.int64), starts, lengths))
-    for slot, start, length in zip(*chunks):
+    parts = (row_slots.astype(np.int64), starts, lengths, weights)
+    for slot, start, length, weight in zip(*(np.split(part, cuts) for part in parts)):
         first_cells = np.cumsum(length) - length
         positions = np.arange(length.sum()) + np.repeat(start - first_cells, length)
-        yield np.repeat(slot * width, length) + column_slots[positions]
+        yield np.repeat(slot * width, length) + column_slots[positions], np.repeat(weight, length)
 
 
-def _add(cells: np.ndarray, counts: np.ndarray, more: list[np.ndarray]) -> tuple[np.ndarray, ...]:
-    """Sparse counts, with 1 added for each entry of `more`."""
-    added, added_counts = np.unique(np.concatenate([cells, *more]), return_counts=True)
-    added_counts[np.searchsorted(added, cells)] += counts - 1
-    return added, added_counts
+def _add(parts: list[_Counts]) -> _Counts:
+    cells, weights = map(np.concatenate, zip(*parts))
+    distinct, places = np.unique(cells, return_inverse=True)
+    return distinct, np.bincount(places, weights).astype(np.int64)
 
 
 def best_in_tile(
@@ -39,19 +43,19 @@ def best_in_tile(
 ) -> pa.RecordBatch:
     """Each item's `count` most similar partners within the tile of one or two blocks.
 
-    A row of `batches` either lists one group's slots in the tile's `rows` and `columns`, or
-    describes the `items` of a block. The groups stream by, so memory follows the tile's occupied
+    A row of `batches` either lists the slots of `weight` groups in the tile's `rows` and `columns`,
+    or describes the `items` of a block. The groups stream by, so memory follows the tile's occupied
     cells and not the number of groups.
     """
-    cells, shared, pending, described = np.empty(0, np.int64), np.empty(0, np.int64), [], []
+    counts, described = [(np.empty(0, np.int64),) * 2], []
     for batch in batches:
         describing = np.flatnonzero(batch["items"].value_lengths())
         described += [batch["items"][index].values for index in describing]
-        for more in _cells(batch["rows"], batch["columns"], width):
-            pending.append(more)
-            if sum(map(len, pending)) >= _CELLS_AT_ONCE:
-                (cells, shared), pending = _add(cells, shared, pending), []
-    cells, shared = _add(cells, shared, pending)
+        for more in _cells(batch, width):
+            counts.append(more)
+            if sum(len(cells) for cells, _ in counts[1:]) >= _CELLS_AT_ONCE:
+                counts = [_add(counts)]
+    cells, shared = _add(counts)
 
     # Items are listed by id, hence by slot, and the lower block has the rows.
     described.sort(key=lambda items: items[0]["id"].as_py())

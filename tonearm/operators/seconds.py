@@ -15,7 +15,7 @@ _SLOT = "second >> 4 AS _slot"
 _WORD = "int((second >> 2) & 3) AS _word"
 _SHIFT = "int(second & 3) * 16 AS _shift"
 _WORDS = range(4)
-# Two years without a quiet moment, which take about 300 MB as a hash table.
+# One count for two years without a quiet moment, which takes about 300 MB as a hash table.
 MAX_BROADCAST_SLOTS = 4_000_000
 
 
@@ -32,7 +32,7 @@ def with_counts_of_second(rows: DataFrame, instants: DataFrame, **conditions: Co
         for n in _WORDS
     ]
     slots = materialize(_placed(instants).groupBy("_slot").agg(*words), "counts-per-second")
-    if slots.count() <= MAX_BROADCAST_SLOTS:
+    if slots.count() * len(conditions) <= MAX_BROADCAST_SLOTS:
         joined = _placed(rows).join(F.broadcast(slots), "_slot")
     else:
         joined = lookup(_placed(rows), slots, ["_slot"])

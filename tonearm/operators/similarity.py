@@ -6,7 +6,8 @@ Pairing the items of each group would give rows in the square of its size. Inste
   items share as many of them as they have bits in common.
 * All other groups are counted as a sparse matrix product, in tiles. Items are dealt into blocks,
   a group sends each tile one list per block, and only each item's best partners leave the tile.
-  An item of a group is thus copied at most once per block, however large the group is.
+  An item of a group is thus copied at most once per block, however large the group is. Equal lists
+  are added up on the way, so a popular item costs a row per partner, not one per small group.
 * Items that meet in the largest groups alone are found from the bits, without any pairing.
 """
 
@@ -112,7 +113,10 @@ def _tiles(baskets: DataFrame, items: DataFrame, group: Sequence[str], blocks: i
         lookup(sides, sides.withColumnRenamed("lists", "other_lists"), group)
         .select(F.inline_outer("lists").alias("block", "rows"), "other_lists")
         .select("block", "rows", F.inline_outer("other_lists").alias("other_block", "columns"))
-        .where(F.col("block") <= F.col("other_block"))
+        .withColumn("lone", (F.size("rows") == 1) & (F.col("rows") == F.col("columns")))
+        .where("block < other_block OR (block = other_block AND NOT lone)")
+        .groupBy("block", "other_block", "rows", "columns")
+        .agg(F.count("*").alias("weight"))
     )
     descriptions = (
         items.groupBy((F.col("id") % blocks).alias("block"))
@@ -124,7 +128,8 @@ def _tiles(baskets: DataFrame, items: DataFrame, group: Sequence[str], blocks: i
     tasks = min(blocks * (blocks + 1) // 2, _MAX_TASKS)
     # Arrow is slow to write long runs of null lists.
     filled = [F.coalesce(name, F.array()).alias(name) for name in ("rows", "columns", "items")]
-    return union_all([lists, descriptions]).select(tile, *filled).repartitionById(tasks, "tile")
+    tiles = union_all([lists, descriptions]).select(tile, *filled, "weight").fillna(0, "weight")
+    return tiles.repartitionById(tasks, "tile")
 
 
 def _best_by_marks(items: DataFrame, count: int, min_shared: int) -> DataFrame:
