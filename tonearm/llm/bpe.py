@@ -6,7 +6,6 @@ row is treated alone, whatever its id. Other columns are ignored, and an empty t
 """
 
 import json
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from tonearm.llm.documents import document_id, ids_and_texts
 from tonearm.llm.prefix_bpe import PrefixBpe, check_supported
 from tonearm.llm.tokenizing import WordEncoder, read_tokenizer
-from tonearm.llm.workers import map_blocks, ship_library
+from tonearm.llm.workers import kept_between_tasks, map_blocks, prepare_workers
 
 
 def encode_documents(docs: DataFrame, tokenizer: str, decode: bool = False) -> DataFrame:
@@ -32,7 +31,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, decode: bool = False) -> D
         return encoded.append_column("decoded", codec.decode(ids)) if decode else encoded
 
     schema = "doc_id long, ids array<int>" + (", decoded string" if decode else "")
-    return map_blocks(ids_and_texts(docs), encode, schema)
+    return map_blocks(ids_and_texts(docs), encode, schema, uses_kept=True)
 
 
 def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
@@ -48,7 +47,7 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
         codec, _ = _load(definition)
         return codec.decode(ids)
 
-    ship_library(encoded.sparkSession)
+    prepare_workers(encoded.sparkSession)
     return encoded.select(document_id().alias("doc_id"), decode("ids").alias("text"))
 
 
@@ -58,7 +57,7 @@ def _read_checked(tokenizer: str) -> str:
     return definition
 
 
-@lru_cache(maxsize=1)
+@kept_between_tasks
 def _load(definition: str) -> tuple[PrefixBpe, WordEncoder]:
     codec = PrefixBpe(definition)
     return codec, WordEncoder(lambda words: map(codec.encode, words), codec.added)

@@ -65,7 +65,7 @@ def cut_pieces(
         )
 
     schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
-    return map_blocks(ids_and_texts(docs), cut, schema)
+    return map_blocks(ids_and_texts(docs), cut, schema, uses_kept=True)
 
 
 def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

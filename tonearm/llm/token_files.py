@@ -22,7 +22,7 @@ from tonearm.llm.plane_format import DOCUMENT, Layout, PlaneReader, PlaneWriter
 from tonearm.llm.ranges import balanced_ranges, id_order
 from tonearm.llm.sharding import stored_size
 from tonearm.llm.tokenizing import END_ID, library_encoder, read_tokenizer
-from tonearm.llm.workers import binary_array, block_slices, even_slices, ship_library
+from tonearm.llm.workers import binary_array, block_slices, even_slices, prepare_workers
 from tonearm.storage.files import Files, join
 
 MANIFEST = "manifest.json"
@@ -63,7 +63,7 @@ def write_token_files(
             n_ids = _write_file(join(folder, name), layout, encoded)
             yield pa.record_batch({"name": [name], "n_ids": [n_ids]})
 
-    ship_library(spark)
+    prepare_workers(spark)
     texts = ids_and_texts(docs)
     ranges = balanced_ranges(texts, id_order(), stored_size(), TEXT_BYTES_PER_FILE)
     in_order = ranges.exchange(texts, "range").withColumn("key", id_order())
@@ -87,7 +87,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         for entry in (entries[i] for batch in batches for i in batch["id"].to_pylist()):
             yield from _read_file(join(folder, entry["name"]), entry["start"])
 
-    ship_library(spark)
+    prepare_workers(spark)
     one_each = spark.range(len(entries), numPartitions=max(len(entries), 1))
     return one_each.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 

@@ -3,7 +3,6 @@
 import os
 from array import array
 from collections.abc import Callable, Collection, Iterable, Sequence
-from functools import lru_cache
 from itertools import islice
 from pathlib import Path
 from string import punctuation
@@ -14,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tonearm.llm.workers import binary_array, bytes_and_edges
+from tonearm.llm.workers import binary_array, bytes_and_edges, kept_between_tasks
 
 ID_TYPE = np.dtype("<u4")
 END_ID = 1
@@ -127,12 +126,11 @@ def _packed(id_lists: Iterable[list[int]]) -> list[bytes]:
     return [array("I", ids).tobytes() for ids in id_lists]
 
 
-@lru_cache(maxsize=1)
+@kept_between_tasks
 def library_encoder(definition: str) -> Callable[[pa.Array], Encoded]:
     """The ids that the tokenizers library gives without special tokens, truncation or padding.
 
-    A worker keeps the encoder between tasks. A tokenizer whose tokens cross the cuts of a few trial
-    texts is given whole texts instead of words.
+    A tokenizer whose tokens cross the cuts of a few trial texts gets whole texts instead of words.
     """
     # Spark already gives each core a task.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

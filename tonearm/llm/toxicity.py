@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tonearm.llm import noisy_or
 from tonearm.llm.documents import document_id, ids_and_texts, join_side, text_hash, whole_text
 from tonearm.llm.sentences import Sentences
-from tonearm.llm.workers import block_slices, map_blocks, ship_library
+from tonearm.llm.workers import block_slices, map_blocks, prepare_workers
 from tonearm.storage.scratch import materialize
 
 THRESHOLD = 0.7
@@ -103,7 +103,7 @@ def _judgement(docs: DataFrame, model: ToxicityModel) -> Column:
     def judge(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([model.judge(texts[block]) for block in block_slices(texts)])
 
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return judge(whole_text())
 
 

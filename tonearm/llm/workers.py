@@ -3,8 +3,10 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterator
+from functools import wraps
 from pathlib import Path
 from threading import Lock
+from typing import TypeVar
 from weakref import WeakSet
 
 import numpy as np
@@ -17,13 +19,41 @@ import tonearm
 from tonearm.storage.files import Files, join
 from tonearm.storage.scratch import scratch_folder
 
+Kept = TypeVar("Kept")
+
 BLOCK_SIZE = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 _supplied_lock = Lock()
+_kept: dict[tuple[Callable, str], object] = {}
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Give the session's Python workers this library, and batches of about a block.
+
+    Spark's own batches hold tens of megabytes of text, in several copies outside the heap. Plans
+    run after an operator has returned, so the setting stays. A value set by the user is respected.
+    """
+    if not spark.conf.get(BATCH_BYTES_SETTING, None):
+        spark.conf.set(BATCH_BYTES_SETTING, str(BLOCK_SIZE))
+    _ship_library(spark)
+
 
+def kept_between_tasks(build: Callable[[str], Kept]) -> Callable[[str], Kept]:
+    """Let a worker keep what `build` makes of a definition, until it turns to other work."""
 
-def ship_library(spark: SparkSession) -> None:
+    @wraps(build)
+    def get(definition: str) -> Kept:
+        if (build, definition) not in _kept:
+            _kept.clear()
+            _kept[build, definition] = build(definition)
+        return _kept[build, definition]
+
+    return get
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Send this library to the executors, once per application, so they need not install it."""
     root = Path(tonearm.__file__).parent
     with _supplied_lock:
@@ -53,15 +83,25 @@ def block_slices(texts: pa.Array) -> Iterator[slice]:
 
 
 def map_blocks(
-    rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+    rows: DataFrame,
+    work: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+    uses_kept: bool = False,
 ) -> DataFrame:
-    """Apply `work` to blocks of `rows`, which have a `text` that is never null."""
+    """Apply `work` to blocks of `rows`, which have a `text` that is never null.
+
+    Workers live on from stage to stage, so each task hands back the memory that it does not need.
+    """
 
     def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not uses_kept:
+            _kept.clear()
         for batch in batches:
             yield from (work(batch[block]) for block in block_slices(batch["text"]))
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(each_block, schema)
 
 
