@@ -48,12 +48,15 @@ class Syncmers:
             )
 
         def chosen(hashes: Column) -> Column:
+            # Items are fetched one by one, because `slice` copies the whole array every time.
             def is_closed(at: Column) -> Column:
-                least = F.array_min(F.slice(hashes, at + 1, inner))
-                return F.least(hashes[at], hashes[at + (inner - 1)]) == least
+                edge = F.least(hashes[at], hashes[at + (inner - 1)])
+                middle = [hashes[at + i] for i in range(1, inner - 1)] or [edge]
+                return edge <= (F.least(*middle) if len(middle) > 1 else middle[0])
 
             def anchor(at: Column) -> Column:
-                whole = F.xxhash64(F.slice(hashes, at + 1, inner))
+                covering = sorted({*range(0, inner, self.s), inner - 1})
+                whole = F.xxhash64(*[hashes[at + i] for i in covering])
                 short = F.shiftrightunsigned(whole, 64 - _HASH_BITS)
                 return record(hash=short, position=at - (self.k - 1))
 
