@@ -60,13 +60,15 @@ def test_a_tokenizer_whose_words_do_not_add_up_gets_whole_texts():
     assert ids.tolist() == Tokenizer.from_str(definition).encode(text).ids
 
 
-def test_a_full_memo_keeps_its_first_words(monkeypatch):
-    monkeypatch.setattr(tokenizing, "MEMO_WORDS", 3)
-    asked = []
+@pytest.mark.parametrize(("slots", "encoded_again"), [(1, 5), (10_000, 2)])
+def test_cached_words_are_never_confused(monkeypatch, slots, encoded_again):
+    monkeypatch.setattr(tokenizing, "CACHED_WORDS", slots)
+    asked, words = [], ["a", "a\0", "\0", "b" * 10, "b" * 11, "b" * 300]
     encoder = WordEncoder(lambda texts: [asked.append(t) or list(t.encode()) for t in texts], [])
-    for word in "abcadabc":
-        assert encoder(pa.array([word])).ids.tolist() == [ord(word)]
-    assert "".join(asked[1:]) == "abcdc"
+    for _ in range(2):
+        asked.clear()
+        assert encoder(pa.array(words)).as_lists().to_pylist() == [list(w.encode()) for w in words]
+    assert len(asked) == encoded_again
 
 
 def test_the_report_matches_the_library(spark, sample_folder, sample):

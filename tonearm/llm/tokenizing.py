@@ -3,7 +3,6 @@
 import os
 from array import array
 from collections.abc import Callable, Collection, Iterable, Sequence
-from itertools import islice
 from pathlib import Path
 from string import punctuation
 from typing import NamedTuple
@@ -13,15 +12,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from tonearm.llm.word_cache import WordCache
 from tonearm.llm.workers import binary_array, bytes_and_edges, kept_between_tasks
 
 ID_TYPE = np.dtype("<u4")
 END_ID = 1
-MEMO_WORDS = 600_000
+CACHED_WORDS = 600_000
 
 Encode = Callable[[list[str]], Iterable[list[int]]]
 
-_MEMO_WORD_BYTES = 32
 _WORDS_PER_CALL = 512
 _SEPARATOR = b" 0"
 # The bytes of a word that begins at a cut and holds no separator.
@@ -63,8 +62,8 @@ class WordEncoder:
 
     def __init__(self, encode: Encode, markers: Collection[str]):
         self._encode = encode
-        self._separator = _packed(encode([_SEPARATOR.decode()]))[0]
-        self._memo: dict[bytes, bytes] = {}
+        self._separator = self._whole(_SEPARATOR)
+        self._cache = WordCache(CACHED_WORDS)
         self._begins_word = np.arange(256) > ord(" ")
         # All white space beyond ASCII has one of these first bytes in UTF-8.
         self._begins_word[[0xC2, 0xE1, 0xE2, 0xE3]] = False
@@ -91,39 +90,36 @@ class WordEncoder:
         return np.flatnonzero(is_edge)
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
-        if len(self._memo) > MEMO_WORDS:
-            # The words that were met first are mostly the frequent ones.
-            self._memo = dict(islice(self._memo.items(), MEMO_WORDS * 2 // 3))
-        words = distinct.to_numpy(zero_copy_only=False)
-        packed = np.fromiter(map(self._memo.get, words), object, len(words))
-        unknown = np.equal(packed, None)
-        is_plain = pc.match_substring_regex(distinct.filter(unknown), _PLAIN_WORD)
-        is_plain, unknown = np.asarray(is_plain), np.flatnonzero(unknown)
+        known, known_ids = self._cache.find(distinct)
+        unknown = np.flatnonzero(~known)
+        is_plain = np.asarray(pc.match_substring_regex(distinct.take(unknown), _PLAIN_WORD))
         plain, others = unknown[is_plain], unknown[~is_plain]
+        parts = [known_ids]
         for places, encode in ((plain, self._in_a_row), (others, self._each)):
             for start in range(0, len(places), _WORDS_PER_CALL):
-                some = places[start : start + _WORDS_PER_CALL]
-                packed[some] = encode(words[some])
-        short = unknown[pc.binary_length(distinct).to_numpy()[unknown] <= _MEMO_WORD_BYTES]
-        self._memo.update(zip(words[short], packed[short]))
-        return pa.array(packed, pa.large_binary())
+                words = distinct.take(places[start : start + _WORDS_PER_CALL])
+                parts.append(encode(words.to_numpy(zero_copy_only=False)))
+        packed, new = pa.concat_arrays(parts), np.append(plain, others)
+        self._cache.store(distinct.take(new), packed[len(known_ids) :])
+        return packed.take(np.argsort(np.append(np.flatnonzero(known), new), kind="stable"))
 
-    def _each(self, words: Sequence[bytes]) -> np.ndarray:
-        packed = _packed(self._encode([word.decode(errors="replace") for word in words]))
-        return np.array(packed, object)
+    def _each(self, words: Sequence[bytes]) -> pa.Array:
+        return _packed(self._encode([word.decode(errors="replace") for word in words]))
 
-    def _in_a_row(self, words: Sequence[bytes]) -> np.ndarray:
+    def _in_a_row(self, words: Sequence[bytes]) -> pa.Array:
         """Encode words as one text with a separator after each, which halves the cost per word."""
-        ids = np.frombuffer(self._each([_SEPARATOR.join([*words, b""])])[0], ID_TYPE)
-        ends = np.flatnonzero(np.isin(ids, np.frombuffer(self._separator, ID_TYPE)))
+        ids = self._whole(_SEPARATOR.join([*words, b""]))
+        ends = np.flatnonzero(np.isin(ids, self._separator))
         if len(ends) != len(words):
             return self._each(words)
-        edges = np.append(0, ends - np.arange(len(ends)))
-        return binary_array(np.delete(ids, ends), edges).to_numpy(zero_copy_only=False)
+        return binary_array(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 
+    def _whole(self, text: bytes) -> np.ndarray:
+        return np.frombuffer(self._each([text])[0].as_py(), ID_TYPE)
 
-def _packed(id_lists: Iterable[list[int]]) -> list[bytes]:
-    return [array("I", ids).tobytes() for ids in id_lists]
+
+def _packed(id_lists: Iterable[list[int]]) -> pa.Array:
+    return pa.array([array("I", ids).tobytes() for ids in id_lists], pa.binary())
 
 
 @kept_between_tasks
@@ -142,7 +138,7 @@ def library_encoder(definition: str) -> Callable[[pa.Array], Encoded]:
         return [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def whole_texts(texts: pa.Array) -> Encoded:
-        packed, edges = bytes_and_edges(pa.array(_packed(encode(texts.to_pylist())), pa.binary()))
+        packed, edges = bytes_and_edges(_packed(encode(texts.to_pylist())))
         return Encoded(packed.view(ID_TYPE), edges // ID_TYPE.itemsize)
 
     markers = [token.content for token in tokenizer.get_added_tokens_decoder().values()]

@@ -94,11 +94,12 @@ def map_blocks(
     """
 
     def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Unlike Arrow's own allocator, this one shares its free memory with NumPy.
+        pa.set_memory_pool(pa.system_memory_pool())
         if not uses_kept:
             _kept.clear()
         for batch in batches:
             yield from (work(batch[block]) for block in block_slices(batch["text"]))
-        pa.default_memory_pool().release_unused()
         pa.system_memory_pool().release_unused()
 
     prepare_workers(rows.sparkSession)
