@@ -40,7 +40,8 @@ def test_crowds_chains_and_common_passages_lose_no_link(spark, settings):
     offshoots = [edited(text, 2, 7) for text in loose_crowd[::5]]
     chain = [" ".join(words[start : start + 200]) for start in range(0, 600, 15)]
     with_passage = [f"{prose(2, 60)} {prose(100 + n, n % 30)}" for n in range(200)]
-    on_the_edge = [prose(4, 19), prose(4, 22), prose(5, 18), prose(5, 21), "a b", "A\tb", "a b c", ""]
+    on_the_edge = [prose(4, 19), prose(4, 22), prose(5, 18), prose(5, 21)]
+    on_the_edge += ["a b", "A\tb", "a b c", ""]
     texts = loose_crowd + offshoots + chain + with_passage + on_the_edge
     by_id = dict(zip(rng.sample(range(-5000, 5000), len(texts)), texts))
     found = group_near_duplicates(documents(spark, list(by_id.items())), Likeness(3, 0.85))
@@ -49,9 +50,12 @@ def test_crowds_chains_and_common_passages_lose_no_link(spark, settings):
 
 def test_a_tight_crowd_never_meets_in_cells(spark, monkeypatch):
     visits, screen = [], near_duplicates._screen
-    monkeypatch.setattr(
-        near_duplicates, "_screen", lambda rows, how: visits.append(rows.count()) or screen(rows, how)
-    )
+
+    def counted(rows, likeness):
+        visits.append(rows.count())
+        return screen(rows, likeness)
+
+    monkeypatch.setattr(near_duplicates, "_screen", counted)
     text = F.concat_ws(" ", F.lit(prose(1, 100)), F.col("id")).alias("text")
     docs = spark.range(3000).select(F.col("id").alias("doc_id"), text)
     assert [row.doc_id for row in drop_near_duplicates(docs).collect()] == [0]

@@ -42,7 +42,8 @@ def found_in(spark, texts) -> list[list]:
 def test_the_fast_patterns_find_what_the_plain_ones_do(spark, no_documents):
     # All addresses and numbers in this file are made up for the test, or are published examples.
     rng = random.Random(0)
-    bits = [*"@..+ -_(😀\n", "a@b.c", "1.2", "255.0", "256", "0" * 12, "4111 1111", "11111111", "+49"]
+    bits = [*"@..+ -_(😀\n", "a@b.c", "1.2", "255.0", "256", "0" * 12]
+    bits += ["4111 1111", "11111111", "+49"]
     rows = [(n, "".join(rng.choices(bits, k=40))) for n in range(1500)] + ODD_ROWS[:-1]
     docs = with_clashing_columns(documents(spark, rows))
     found = find_personal_data(docs, BASE_RECOGNIZERS)

@@ -44,7 +44,8 @@ def test_each_rule_and_its_edge(spark):
 
 def test_a_host_is_rejected_only_on_enough_evidence(spark):
     outcomes = {f"site{n}.example": (18, 2) for n in range(30)}
-    outcomes |= {"https://me@WWW.Farm.example:80/a?b": (10, 90), "new.example": (1, 3), None: (1, 90)}
+    outcomes |= {"https://me@WWW.Farm.example:80/a?b": (10, 90)}
+    outcomes |= {"new.example": (1, 3), None: (1, 90)}
     rows = [
         (0, text, host)
         for host, (good, bad) in outcomes.items()

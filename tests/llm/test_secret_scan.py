@@ -88,7 +88,8 @@ def test_the_full_index_gives_just_the_candidates(spark):
 
 @pytest.mark.parametrize("broadcast_bytes", [10**6, 0])
 def test_the_index_loses_nothing_that_a_full_scan_finds(spark, settings, broadcast_bytes):
-    settings({BROADCAST_SETTING: str(broadcast_bytes), "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    settings({BROADCAST_SETTING: str(broadcast_bytes)})
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     rng = random.Random(1)
     bits = ["Token", "passwd", "apikey", "ſecret", *"=:\"' \n😀İ", "abcdef012345", "AKIAXXXXXX"]
     rows = [(n % 250, "".join(rng.choices(bits, k=30))) for n in range(300)]

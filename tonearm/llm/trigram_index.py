@@ -6,7 +6,6 @@ common trigram is no hotter a key than any other, and lists are intersected a wo
 """
 
 from collections.abc import Collection, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
