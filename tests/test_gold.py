@@ -12,6 +12,7 @@ from tonearm.jobs import serving
 from tonearm.jobs.end_to_end import run_lake
 from tonearm.plans import gold, listening, silver, users
 from tonearm.queries.definitions import definition
+from tonearm.queries.gold import serving_tables_refresh
 from tonearm.queries.trial import trial_database
 from tonearm.schemas import AUTH, LISTEN, PAGE_VIEW
 from tonearm.sources.topics import ArchivedTopics
@@ -112,3 +113,17 @@ def test_a_second_pass_through_the_lake_resumes_and_replaces(spark, inbox, lake)
         run_lake(ArchivedTopics(spark, inbox), lake, database)
         served = serving.read_published(spark, database, "daily_user_listen_counts")
         assert_same(served, run_sql(inbox, definition("lake_end_to_end")))
+
+
+def test_a_refresh_serves_the_history_and_then_the_topics_too(spark, folders):
+    found = serving_tables_refresh(spark, folders["small"])
+    sql = """
+        SELECT run, song, count(sessionId)
+        FROM (
+            SELECT unnest([1, 2]) AS run, song, sessionId FROM ${listens}
+            UNION ALL SELECT 2, song, sessionId FROM ${topic_events} WHERE topic = 'listen_topic'
+        )
+        GROUP BY ALL
+    """
+    served = found.where(found.mart == SONG_MART).select("run_number", "group_key", "measure_value")
+    assert rows_of(served) == rows_of(run_sql(folders["small"], sql))

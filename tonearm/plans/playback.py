@@ -16,7 +16,6 @@ from tonearm.functions.clock import (
     month_start,
     on_calendar,
 )
-from tonearm.operators.dedupe import least_per_key
 from tonearm.operators.joins import lookup, union_all
 from tonearm.operators.skew import Keys
 from tonearm.operators.timelines import Direction, as_of, with_neighbour
@@ -42,18 +41,23 @@ def playbacks(listens: DataFrame) -> DataFrame:
     """
     readable = listens.where(F.coalesce(*LISTEN_KEY).isNotNull())
     in_line = F.col("sessionId").isNotNull() & F.col("ts").isNotNull() & on_calendar()
-    queued, others = (
-        least_per_key(readable.where(part), LISTEN_KEY, LISTEN_ATTRIBUTES)
-        for part in (in_line, ~in_line)
+    # A listen outside any session gets a line of its own, where it meets only its copies. Read from
+    # last to first, the least row of a listen directly follows the next listen.
+    backwards = [F.bitwise_not(name).alias(name) for name in ("ts", "itemInSession", "userId")]
+    lined = readable.select(
+        *LISTEN_KEY,
+        *LISTEN_ATTRIBUTES,
+        in_line.cast("int").alias("in_session"),
+        F.when(in_line, F.col("sessionId")).otherwise(F.xxhash64(*LISTEN_KEY)).alias("line"),
+        F.struct(*backwards, "sessionId").alias("rewound"),
     )
-    sessions = Keys.of(readable.where(in_line), "sessionId")
-    order = ["ts", "itemInSession", "userId"]
-    followed = with_neighbour(queued, sessions, order, Direction.FORWARD)
-    until_next = (F.col("neighbour.ts") - F.col("ts")) / SECOND_MS
+    lines = Keys.of(lined, "in_session", "line")
+    followed = with_neighbour(lined, lines, ["rewound", *LISTEN_ATTRIBUTES], Direction.BACKWARD)
+    until_next = F.when(F.col("in_session") == 1, (F.col("neighbour.ts") - F.col("ts")) / SECOND_MS)
     duration = F.col("duration")
     heard = F.least(until_next, duration)
     is_credible = (duration > 0) & ~F.isnan(duration) & (heard <= DAY_SECONDS)
-    return union_all([followed, others]).select(
+    return followed.where(~F.col("rewound").eqNullSafe(F.col("neighbour.rewound"))).select(
         *LISTEN_KEY,
         *LISTEN_ATTRIBUTES,
         F.when(is_credible, heard).alias("heard_seconds"),

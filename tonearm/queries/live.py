@@ -19,12 +19,12 @@ def _drained(job: Callable, *sources: Bronze | Topics) -> DataFrame:
 
 
 def listen_dedupe_stream(spark: SparkSession, data_folder: str) -> DataFrame:
-    """Each timely listen of the topic once, with a bounded memory of what was seen."""
+    """Each timely listen of the topic once, checked against its own date only."""
     return _drained(timely.dedupe_listens, ArchivedTopics(spark, data_folder))
 
 
 def dim_time_bounded_stream(spark: SparkSession, data_folder: str) -> DataFrame:
-    """The time dimension of three live topics, with a bounded memory of what was seen."""
+    """The time dimension of three live topics, checked against its own date only."""
     return _drained(timely.time_dimension, ArchivedTopics(spark, data_folder))
 
 
