@@ -22,7 +22,7 @@ from tonearm.llm.plane_format import DOCUMENT, Layout, PlaneReader, PlaneWriter
 from tonearm.llm.ranges import balanced_ranges, id_order
 from tonearm.llm.sharding import stored_size
 from tonearm.llm.tokenizing import END_ID, library_encoder, read_tokenizer
-from tonearm.llm.workers import binary_array, block_slices, even_slices, prepare_workers
+from tonearm.llm.workers import BATCH_SIZE, binary_array, block_slices, even_slices, prepare_workers
 from tonearm.storage.files import Files, join
 
 MANIFEST = "manifest.json"
@@ -101,7 +101,8 @@ def _locate(path: str) -> tuple[FileSystem, str]:
 def _encoded_blocks(
     batches: Iterator[pa.RecordBatch], definition: str, end_id: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for block in (batch[rows] for batch in batches for rows in block_slices(batch["text"])):
+    blocks = (batch[rows] for batch in batches for rows in block_slices(batch["text"], BATCH_SIZE))
+    for block in blocks:
         ids, edges = library_encoder(definition)(block["text"]).ended_with(end_id)
         doc_ids = block["doc_id"]
         fields = [doc_ids.fill_null(0), doc_ids.is_null(), np.diff(edges)]

@@ -21,7 +21,9 @@ from tonearm.storage.scratch import scratch_folder
 
 Kept = TypeVar("Kept")
 
-BLOCK_SIZE = 2 << 20
+BATCH_SIZE = 2 << 20
+# The working arrays of a block take up to fifty times its text.
+BLOCK_SIZE = 1 << 19
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _supplied: WeakSet[SparkContext] = WeakSet()
@@ -30,13 +32,13 @@ _kept: dict[tuple[Callable, str], object] = {}
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Give the session's Python workers this library, and batches of about a block.
+    """Give the session's Python workers this library, and batches of a few blocks.
 
     Spark's own batches hold tens of megabytes of text, in several copies outside the heap. Plans
     run after an operator has returned, so the setting stays. A value set by the user is respected.
     """
     if not spark.conf.get(BATCH_BYTES_SETTING, None):
-        spark.conf.set(BATCH_BYTES_SETTING, str(BLOCK_SIZE))
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_SIZE))
     _ship_library(spark)
 
 
@@ -70,16 +72,16 @@ def _ship_library(spark: SparkSession) -> None:
         _supplied.add(spark.sparkContext)
 
 
-def even_slices(sizes: np.ndarray) -> Iterator[slice]:
-    """Runs of items whose sizes add up to about `BLOCK_SIZE`."""
-    blocks = (np.cumsum(sizes, dtype=np.int64) - sizes) // BLOCK_SIZE
+def even_slices(sizes: np.ndarray, total: int = BATCH_SIZE) -> Iterator[slice]:
+    """Runs of items whose sizes add up to about `total`."""
+    blocks = (np.cumsum(sizes, dtype=np.int64) - sizes) // total
     edges = [*np.flatnonzero(np.diff(blocks, prepend=-1)).tolist(), len(sizes)]
     return map(slice, edges, edges[1:])
 
 
-def block_slices(texts: pa.Array) -> Iterator[slice]:
-    """Runs of whole texts of about `BLOCK_SIZE` bytes. They bound the working memory of a task."""
-    return even_slices(pc.binary_length(texts).to_numpy())
+def block_slices(texts: pa.Array, size: int = BLOCK_SIZE) -> Iterator[slice]:
+    """Runs of whole texts of about `size` bytes. They bound the working memory of a task."""
+    return even_slices(pc.binary_length(texts).to_numpy(), size)
 
 
 def map_blocks(
