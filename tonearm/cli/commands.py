@@ -5,6 +5,7 @@ from argparse import Namespace
 from dataclasses import fields, replace
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from tonearm.jobs.backfill import rebuild_dates, store_fact_by_date
 from tonearm.jobs.compaction import compact_by_date
@@ -26,6 +27,7 @@ from tonearm.storage.files import join
 from tonearm.storage.versions import VersionedTable, replace_table
 from tonearm.streaming import enrichment, patterns, summaries, timely
 from tonearm.streaming.bronze import ingest, ingest_repaired, ingest_validated
+from tonearm.streaming.evolution import EvolvingBronze, migrate
 from tonearm.streaming.group import StreamGroup
 from tonearm.streaming.silver import conform
 
@@ -169,6 +171,18 @@ def refresh(spark: SparkSession, options: Namespace) -> None:
         store_daily_listens(_bronze(spark, options).listens, folder)
 
 
+def evolve(spark: SparkSession, options: Namespace) -> None:
+    """Stream a topic into a bronze table that can gain fields, and recover their past values."""
+    lake, topics, kind = _lake(options), _topics(spark, options), KINDS[options.kind]
+    added = StructType.fromDDL(options.add) if options.add else StructType()
+    if not isinstance(added, StructType):
+        raise UsageError("--add takes names with their types")
+    migrate(topics, kind, added, lake.bronze, lake.checkpoints)
+    if options.interval:
+        with StreamGroup(lake.checkpoints, options.interval) as streams:
+            EvolvingBronze(spark, lake.bronze, kind).ingest(streams, topics)
+
+
 def backfill(spark: SparkSession, options: Namespace) -> None:
     """Store a fact by date, or rebuild some of its dates, from bronze and the topic if given."""
     kind = KINDS[options.kind]

@@ -113,6 +113,12 @@ def _add_maintenance_commands(command: Callable[..., ArgumentParser]) -> None:
     _add_topics(command(commands.merge, "bronze", "silver"))
     _add_topics(command(commands.refresh, "bronze", "gold"))
 
+    evolve = command(commands.evolve, "bronze", "checkpoints")
+    evolve.add_argument("kind", choices=commands.KINDS)
+    evolve.add_argument("--add", metavar="FIELDS", help='such as "appVersion string, bitrate int"')
+    _add_topics(evolve)
+    _add_pace(evolve)
+
     backfill = command(commands.backfill, "bronze", "silver")
     backfill.add_argument("kind", choices=fact_kinds)
     backfill.add_argument("--dates", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
