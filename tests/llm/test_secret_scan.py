@@ -39,9 +39,9 @@ PLAIN_RULES = [
 ]
 
 
-def plain_spans(text: str | None) -> list[tuple]:
+def plain_spans(text: str | None, whole_match: bool = False) -> list[tuple]:
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_match else group))
         for kind, pattern, group, fewest in PLAIN_RULES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= fewest
@@ -117,8 +117,28 @@ def test_the_report_matches_a_full_scan(spark, sample_folder, sample):
     assert "Python" not in final_plan(report)
     expected = []
     for doc_id, text in sample.items():
-        spans = plain_spans(text)
+        spans = plain_spans(text, whole_match=True)
         listing = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind, *_ in PLAIN_RULES]
         expected.append((doc_id, *counts, sha256(listing.encode()).hexdigest(), listing))
     assert sorted(report.collect()) == sorted(expected)
+
+
+def test_the_report_spans_an_assignment_from_its_key(spark, tmp_path):
+    # Each text with its counts, its base spans, and the spans of further rules after them.
+    cases = [
+        ("token=abcdef", (1, 0, 0), "assign:0:12", ""),
+        ('😀 API_Key" = "made-up.1" é passwd:made-up', (2, 0, 0), "assign:2:23,assign:27:41", ""),
+        (f"secret={'0f' * 12}", (1, 0, 1), "assign:0:31,hex:7:31", ""),
+        (f"AKIA{'X' * 11}TOKEN=made-up", (1, 1, 0), "access:0:20,assign:15:28", ""),
+        ("token=made-up db://me:made-up@host", (1, 0, 0), "assign:0:13", ",url_password:22:29"),
+        ("password=short", (0, 0, 0), "", ""),
+        ("token=token: made-up", (0, 0, 0), "", ""),
+        (None, (0, 0, 0), "", ""),
+    ]
+    docs = documents(spark, [(n, text) for n, (text, *_) in enumerate(cases)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert sorted(secret_spans(spark, str(tmp_path)).collect()) == [
+        (n, *counts, sha256(base.encode()).hexdigest(), base + further)
+        for n, (_, counts, base, further) in enumerate(cases)
+    ]

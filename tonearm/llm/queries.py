@@ -5,6 +5,7 @@ where an operator returns texts, ids or spans, they give counts and digests of t
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +29,11 @@ def packed_pieces(spark: SparkSession, data_folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_folder: str) -> DataFrame:
-    """The credentials in each document."""
-    found = secret_scan.find_secrets(ids_and_texts(read_table(spark, data_folder)))
-    return _span_report(found, [rule.kind for rule in secret_scan.BASE_RULES])
+    """The credentials in each document. An assignment's span covers its key and its value."""
+    base = secret_scan.BASE_RULES
+    rules = [replace(rule, whole_match=rule in base) for rule in secret_scan.RULES]
+    found = secret_scan.find_secrets(ids_and_texts(read_table(spark, data_folder)), rules)
+    return _span_report(found, [rule.kind for rule in base])
 
 
 def toxicity_scores(spark: SparkSession, data_folder: str) -> DataFrame:

@@ -25,12 +25,16 @@ from tonearm.llm.trigram_queries import ANY_TEXT, trigram_query
 
 @dataclass(frozen=True)
 class Rule:
-    """A secret is the `group` that ends a match of the Java `pattern`, if it has `min_length`."""
+    """A secret is the `group` that ends a match of the Java `pattern`, if it has `min_length`.
+
+    Its span is that group alone, or with `whole_match` all that the pattern matched.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 BASE_RULES = (
@@ -108,17 +112,22 @@ def _verified(rules: Sequence[Rule], indexed: Sequence[Rule], candidates: Column
         return rule["query"].isNull() | is_candidate
 
     def matches(rule: Column) -> Column:
+        def start(span: Column) -> Column:
+            of_value = span["end"] - F.length(span["value"])
+            return F.when(rule["whole_match"], span["start"]).otherwise(of_value)
+
         spans = regex_spans(whole_text(), rule["pattern"], rule["group"])
         order, kind = rule["order"], rule["kind"]
         return F.transform(
-            F.filter(spans, lambda span: span["end"] - span["start"] >= rule["min_length"]),
-            lambda span: record(start=span["start"], order=order, end=span["end"], kind=kind),
+            F.filter(spans, lambda span: F.length(span["value"]) >= rule["min_length"]),
+            lambda span: record(start=start(span), order=order, end=span["end"], kind=kind),
         )
 
     query_of = {rule: number for number, rule in enumerate(indexed)}
     table = constant_records(
         [{**asdict(rule), "order": i, "query": query_of.get(rule)} for i, rule in enumerate(rules)],
-        "kind: string, pattern: string, group: int, min_length: int, order: int, query: int",
+        "kind: string, pattern: string, group: int, min_length: int, whole_match: boolean, "
+        "order: int, query: int",
     )
     found = F.sort_array(F.flatten(F.transform(F.filter(table, applies), matches)))
     return F.transform(found, lambda s: record(kind=s["kind"], start=s["start"], end=s["end"]))

@@ -16,20 +16,25 @@ _CHUNK = 256
 def regex_spans(text: Column, pattern: Column, group: Column) -> Column:
     """The `start`, `end` and `value` of the leftmost non-overlapping matches of a Java pattern.
 
-    The pattern must not match the empty string, and `group` must end where the match ends. Spark
-    reports no positions, so they are summed from the lengths of the matches and the gaps between.
+    A span covers its whole match, and `value` is the text of `group` in it.
+
+    The pattern must not match the empty string. Spark reports no positions, so they are summed from
+    the lengths of the matches and the gaps between.
     """
 
     def located(matches: Column) -> Column:
         def strides(gaps: Column) -> Column:
             return F.transform(matches, lambda match, i: F.length(gaps[i]) + F.length(match))
 
-        def span(value: Column, end: Column) -> Column:
-            return record(start=end - F.length(value), end=end, value=value)
+        def spans(ends: Column) -> Column:
+            def span(value: Column, i: Column) -> Column:
+                return record(start=ends[i] - F.length(matches[i]), end=ends[i], value=value)
+
+            return F.transform(values, span)
 
         ends = running(let(F.split(text, pattern), strides), operator.add)
         values = F.when(group > 0, F.regexp_extract_all(text, pattern, group)).otherwise(matches)
-        return F.when(F.size(matches) > 0, F.zip_with(values, ends, span)).otherwise(F.array())
+        return F.when(F.size(matches) > 0, let(ends, spans)).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, pattern, 0), located)
 
