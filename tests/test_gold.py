@@ -1,5 +1,7 @@
 """The marts' surprising definitions, pinned by hand, and the jobs that store and publish them."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -10,11 +12,13 @@ from tests.compare import assert_same, rows_of, run_sql
 from tonearm.functions.clock import DAY_MS
 from tonearm.jobs import serving
 from tonearm.jobs.end_to_end import run_lake
-from tonearm.plans import gold, listening, silver, users
+from tonearm.jobs.gold import read_mart, store_marts
+from tonearm.plans import gold, listening, silver, totals, users
 from tonearm.queries.definitions import definition
 from tonearm.queries.gold import serving_tables_refresh
 from tonearm.queries.trial import trial_database
 from tonearm.schemas import AUTH, LISTEN, PAGE_VIEW
+from tonearm.sources.tables import Bronze
 from tonearm.sources.topics import ArchivedTopics
 from tonearm.storage.replacement import Replacement
 
@@ -58,6 +62,48 @@ def test_weekday_is_the_iso_week_of_any_year(spark):
     assert rows_of(gold.weekday_mean_listening_time(listens)) == [(1, 1.5)]
 
 
+def test_marts_that_are_stored_together_share_their_passes_over_the_facts(spark, lake):
+    passes = {name: spark.sparkContext.accumulator(0) for name in silver.FACTS}
+
+    def one_event(kind):
+        return events(spark, kind, "userId sessionId ts", (1, 1, 1_000))
+
+    def counted_table(name):
+        rows = silver.table(name, one_event)
+
+        def count(batches):
+            for batch in batches:
+                passes[name].add(batch.num_rows)
+                yield batch
+
+        return rows.mapInArrow(count, rows.schema) if name in passes else rows
+
+    store_marts(spark, counted_table, lake.gold)
+    assert {name: total.value for name, total in passes.items()} == {
+        "fact_auth_events": 2,
+        "fact_listen_events": 2,
+        "fact_page_view_events": 1,
+    }
+
+
+@pytest.mark.parametrize("data", ["awkward", "empty"])
+def test_marts_that_are_stored_together_equal_their_definitions(spark, folders, lake, data):
+    store_marts(spark, partial(silver.table, load=Bronze(spark, folders[data]).read), lake.gold)
+    for name in gold.MARTS:
+        expected = run_sql(folders[data], definition(f"gold_{name}"))
+        assert_same(read_mart(spark, lake.gold, name), expected)
+
+
+def test_shared_totals_keep_null_keys_apart_and_count_repeats(spark):
+    repeated = (1, 1, None, None, 3.0)
+    rows = [repeated, repeated, (None, 1, None, "", 6.0), (2, None, 0, "a", None)]
+    shared = totals.share_listens(events(spark, LISTEN, "userId sessionId ts song duration", *rows))
+    dim_user = events(spark, AUTH, "userId level", (None, "paid"), (1, None), (2, "free"))
+    assert rows_of(gold.top_songs_by_play_count(shared)) == [(None, 2), ("", 1), ("a", 0)]
+    assert rows_of(gold.weekday_mean_listening_time(shared)) == [(None, 4.0), (1, None)]
+    assert rows_of(gold.free_vs_paid_users_comparison(shared, dim_user)) == [(None, 2), ("free", 1)]
+
+
 def store_statuses(spark, lake, *rows):
     frame = spark.createDataFrame(list(rows), "status long, event_count long")
     Replacement.stage(frame, lake.gold, STATUS_MART).switch()

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tonearm.concurrency import concurrently
-from tonearm.plans.gold import MARTS, mart
+from tonearm.plans.gold import MARTS, mart, shared_inputs, sharing_groups
 from tonearm.schemas import SILVER
 from tonearm.sources.tables import read_silver
 from tonearm.storage.files import join
@@ -31,10 +31,12 @@ def store_marts(
 ) -> None:
     """Like `build_marts`, from a function that returns a silver table by name."""
 
-    def store(name: str) -> None:
-        Replacement.stage(mart(name, silver), gold_folder, name).switch()
+    def store(group: Sequence[str]) -> None:
+        inputs = shared_inputs(group, silver)
+        for name in group:
+            Replacement.stage(mart(name, inputs), gold_folder, name).switch()
 
-    concurrently(spark, store, names)
+    concurrently(spark, store, sharing_groups(names))
 
 
 def read_mart(spark: SparkSession, gold_folder: str, name: str) -> DataFrame:

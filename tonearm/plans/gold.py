@@ -5,16 +5,17 @@ where the name suggests something else. Each docstring says so and points to the
 answers the question as one would expect.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonearm.functions.clock import DAY_SECONDS, date_of_second, date_parts, event_date
+from tonearm.functions.clock import DAY_SECONDS, date_of_second, date_parts
 from tonearm.operators.joins import lookup, union_all
 from tonearm.operators.seconds import with_counts_of_second
-from tonearm.schemas import FREE, PAID
+from tonearm.plans.totals import Shared, listens_per, logins_per_user, share_listens, share_logins
 
 _DAY = ("year", "month", "day")
 
@@ -38,39 +39,35 @@ def daily_user_listen_counts(listens: DataFrame, dim_time: DataFrame) -> DataFra
     )
 
 
-def weekday_mean_listening_time(listens: DataFrame) -> DataFrame:
+def weekday_mean_listening_time(listens: DataFrame | Shared) -> DataFrame:
     """Mean song duration per ISO week number; `listening.by_weekday` has the days of the week."""
-    week_number = F.weekofyear(event_date()).alias("weekday")
-    return listens.groupBy(week_number).agg(F.avg("duration").alias("mean_listening_time"))
+    return listens_per("weekday", listens)
 
 
-def top_songs_by_play_count(listens: DataFrame) -> DataFrame:
+def top_songs_by_play_count(listens: DataFrame | Shared) -> DataFrame:
     """Plays that have a session, for every title and unranked; `charts.top_titles` ranks them."""
-    return listens.groupBy("song").agg(F.count("sessionId").alias("play_count"))
+    return listens_per("song", listens)
 
 
-def free_vs_paid_users_comparison(listens: DataFrame, dim_user: DataFrame) -> DataFrame:
+def free_vs_paid_users_comparison(listens: DataFrame | Shared, dim_user: DataFrame) -> DataFrame:
     """Listens per plan in the user dimension; `listening.by_level` counts the users."""
-    per_user = listens.groupBy("userId").agg(F.count("*").alias("listens"))
+    per_user = listens_per("userId", listens)
     return (
         per_user.join(dim_user, "userId").groupBy("level").agg(F.sum("listens").alias("user_count"))
     )
 
 
-def mean_session_time(logins: DataFrame) -> DataFrame:
+def mean_session_time(logins: DataFrame | Shared) -> DataFrame:
     """Each user's share of successful logins; `sessions.durations_per_user` measures time."""
-    success_rate = F.try_divide(F.count_if("success"), F.count("success"))
-    return logins.groupBy("userId").agg(success_rate.alias("avg_session_time"))
+    success_rate = F.try_divide("successes", "outcomes")
+    return logins_per_user(logins).select("userId", success_rate.alias("avg_session_time"))
 
 
-def conversion_rates(logins: DataFrame) -> DataFrame:
+def conversion_rates(logins: DataFrame | Shared) -> DataFrame:
     """Each user's logins per plan and the paid share; `subscriptions.conversion` follows users."""
-    free, paid = (F.count_if(F.col("level") == level) for level in (FREE, PAID))
-    return logins.groupBy("userId").agg(
-        free.alias("free_count"),
-        paid.alias("paid_count"),
-        F.try_divide(paid, free + paid).alias("conversion_rate"),
-    )
+    free, paid = F.col("free_count"), F.col("paid_count")
+    paid_share = F.try_divide(paid, free + paid)
+    return logins_per_user(logins).select("userId", free, paid, paid_share.alias("conversion_rate"))
 
 
 def event_status_grouping(page_views: DataFrame) -> DataFrame:
@@ -95,34 +92,63 @@ def new_user_week1_behavior(logins: DataFrame, dim_user: DataFrame) -> DataFrame
 
 @dataclass(frozen=True)
 class Mart:
-    """A mart's definition, the silver tables that it takes, and what identifies a row."""
+    """A mart's definition, the silver tables that it takes, and what identifies a row.
+
+    `share` computes totals that other marts need too, which `build` takes for its first input.
+    """
 
     build: Callable[..., DataFrame]
     inputs: Sequence[str]
     keys: Sequence[str]
+    share: Callable[[DataFrame], Shared] | None = None
 
 
 MARTS = {
     definition.build.__name__: definition
     for definition in (
-        Mart(conversion_rates, ["fact_auth_events"], ["userId"]),
+        Mart(conversion_rates, ["fact_auth_events"], ["userId"], share_logins),
         Mart(daily_user_listen_counts, ["fact_listen_events", "dim_time"], ["userId", *_DAY]),
         Mart(event_status_grouping, ["fact_page_view_events"], ["status"]),
-        Mart(free_vs_paid_users_comparison, ["fact_listen_events", "dim_user"], ["level"]),
-        Mart(mean_session_time, ["fact_auth_events"], ["userId"]),
+        Mart(
+            free_vs_paid_users_comparison,
+            ["fact_listen_events", "dim_user"],
+            ["level"],
+            share_listens,
+        ),
+        Mart(mean_session_time, ["fact_auth_events"], ["userId"], share_logins),
         Mart(new_user_week1_behavior, ["fact_auth_events", "dim_user"], ["userId"]),
-        Mart(top_songs_by_play_count, ["fact_listen_events"], ["song"]),
-        Mart(weekday_mean_listening_time, ["fact_listen_events"], ["weekday"]),
+        Mart(top_songs_by_play_count, ["fact_listen_events"], ["song"], share_listens),
+        Mart(weekday_mean_listening_time, ["fact_listen_events"], ["weekday"], share_listens),
     )
 }
 
 
-def mart(name: str, silver: Callable[[str], DataFrame]) -> DataFrame:
+def mart(name: str, silver: Callable[[str], DataFrame | Shared]) -> DataFrame:
     """Any mart, from a function that returns a silver table by name."""
     definition = MARTS[name]
     return definition.build(*map(silver, definition.inputs))
 
 
+def sharing_groups(names: Sequence[str]) -> list[list[str]]:
+    """The marts in groups that can share one pass over their fact."""
+    groups = defaultdict(list)
+    for name in names:
+        groups[MARTS[name].share or name].append(name)
+    return list(groups.values())
+
+
+def shared_inputs(
+    group: Sequence[str], silver: Callable[[str], DataFrame]
+) -> Callable[[str], DataFrame | Shared]:
+    """`silver` for one of the `sharing_groups`. Several marts get totals in place of their fact."""
+    if len(group) == 1:
+        return silver
+    definition = MARTS[group[0]]
+    fact = definition.inputs[0]
+    totals = definition.share(silver(fact))
+    return lambda name: totals if name == fact else silver(name)
+
+
 def measures(load: Callable[[str], DataFrame]) -> DataFrame:
     """Every figure of every mart in one long table, from a function that returns a mart by name."""
 
