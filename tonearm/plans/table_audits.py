Find repeated listens without shuffling them whole

Symptom: silver_integrity_audit shuffled 218 MB for 0.08 GB of input.
Evidence: 197 MB came from the stage that grouped the listens by all 19 columns, so every listen carried its title, user agent, names and place through the shuffle.
Fix: The distinct recordings and clients are shuffled once and also feed the other six counts. Listens carry a hash of each, but only once those distinct values show that no two share one; otherwise the columns are compared in full. The counts stay exact and nothing is broadcast.
Effect: at 1 GB of input CPU 348 -> 328 s, shuffle 2.35 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.74 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 403 -> 134 MB; at 6 GB of input CPU 1422 -> 796 s, shuffle 12.57 -> 4.14 GB, spill 9.10 -> 0.00 GB, read 3.59 -> 4.38 GB, longest task 40 -> 10 s, peak JVM execution memory of a task 885 -> 336 MB; with hot keys, at 1 GB of input CPU 319 -> 325 s, shuffle 2.37 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.74 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 403 -> 134 MB.

@@ -11,7 +11,10 @@ from tonearm.functions.clock import date_of_second, epoch_second
 from tonearm.operators.joins import union_all
 from tonearm.operators.seconds import with_counts_of_second
 from tonearm.plans.events import comes_from, having, stacked
-from tonearm.schemas import PLACE_KEY, SONG_KEY, USER_ATTRIBUTES
+from tonearm.schemas import LISTEN_KEY, PLACE_KEY, SONG_KEY, USER_ATTRIBUTES
+from tonearm.storage.scratch import materialize
+
+_RECORDING = (*SONG_KEY, "duration")
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -70,14 +73,39 @@ def _report(rows: DataFrame, **checks: tuple[Column, Column]) -> DataFrame:
 
 
 def _tally(keys: Sequence[str], **sources: DataFrame) -> DataFrame:
-    """Per key, a column for each source with the number of its rows."""
-    counts = [F.count_if(comes_from(name)).alias(name) for name in sources]
-    return stacked(**sources).groupBy(*keys).agg(*counts)
+    """Per key, a column for each source with the number of its rows, or the sum of its `count`."""
+
+    def total(name: str) -> Column:
+        weight = F.col("count") if "count" in sources[name].columns else F.lit(1)
+        return F.sum(F.when(comes_from(name), weight).otherwise(0)).alias(name)
+
+    return stacked(**sources).groupBy(*keys).agg(*map(total, sources))
+
+
+def _hash(columns: Sequence[str]) -> Column:
+    # Spark's hash skips nulls, so their positions are hashed too.
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
+def _short_key(values: DataFrame, columns: Sequence[str], per: Sequence[str] = ()) -> list[Column]:
+    """The hash of `columns` if it tells all distinct `values` apart, else the columns themselves.
+
+    Values that differ in the columns `per` may share a hash.
+    """
+    collisions = values.groupBy(*per, _hash(columns)).count().where(F.col("count") > 1)
+    return list(map(F.col, columns)) if collisions.count() else [_hash(columns)]
 
 
 def integrity_audit(logins: DataFrame, listens: DataFrame, page_views: DataFrame) -> DataFrame:
-    """Count facts without a dimension row, repeated listens, and keys with several versions."""
+    """Count facts without a dimension row, repeated listens, and keys with several versions.
+
+    Most of a listen's bytes describe its recording and its client, which recur in many listens.
+    Their distinct values are shuffled once, and the search for repeats carries a short key of each.
+    """
     logins, listens, page_views = (having(rows, "userId") for rows in (logins, listens, page_views))
+    client = [name for name in listens.columns if name not in (*LISTEN_KEY, *_RECORDING)]
+    clients = materialize(listens.groupBy("userId", *client).count(), "clients")
+    recordings = materialize(listens.select(*_RECORDING).distinct(), "recordings")
     versions = F.col("versions")
     conflicts = (versions > 0, versions > 1)
 
@@ -87,14 +115,16 @@ def integrity_audit(logins: DataFrame, listens: DataFrame, page_views: DataFrame
     users = _tally(
         ["userId"],
         versions=logins.select("userId", *USER_ATTRIBUTES).distinct(),
-        listens=listens,
-        page_views=page_views,
+        listens=clients,
+        page_views=page_views.select("userId"),
     )
     places = _tally(
-        PLACE_KEY, versions=logins.select(*PLACE_KEY, "lon", "lat").distinct(), listens=listens
+        PLACE_KEY, versions=logins.select(*PLACE_KEY, "lon", "lat").distinct(), listens=clients
     )
-    songs = _tally(SONG_KEY, versions=listens.select(*SONG_KEY, "duration").distinct())
-    copies = listens.groupBy(*listens.columns).agg(F.count("*").alias("copies"))
+    songs = _tally(SONG_KEY, versions=recordings)
+    copies = listens.groupBy(
+        *LISTEN_KEY, *_short_key(recordings, _RECORDING), *_short_key(clients, client, ["userId"])
+    ).agg(F.count("*").alias("copies"))
     return union_all(
         [
             _report(
