@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.awkward import write_awkward_tables
 from tests.builders import events, forget_last_commits, ms
-from tests.compare import assert_same, rows_of, run_sql
+from tests.compare import assert_same, final_plan, rows_of, run_sql
 from tonearm.functions.clock import DAY_MS
 from tonearm.jobs import serving
 from tonearm.jobs.end_to_end import run_lake
@@ -127,6 +127,31 @@ def test_rows_outside_the_serving_ranges_are_set_aside_whole(spark, lake):
     ]
 
 
+def test_serving_a_mart_of_known_schema_in_place_takes_only_its_two_writes(spark, lake):
+    store_statuses(spark, lake, (None, None), (200, 1), (200, 1), (None, -1), (65_536, None))
+    schemas = {STATUS_MART: read_mart(spark, lake.gold, STATUS_MART).schema}
+    context, database = spark.sparkContext, trial_database()
+    context.setLocalProperty("spark.jobGroup.id", database)
+    try:
+        serving.publish_in_place(spark, lake.gold, lake.serving, database, [STATUS_MART], schemas)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+
+    assert len(context.statusTracker().getJobIdsForGroup(database)) == 2
+    published = serving.read_published(spark, database, STATUS_MART)
+    assert published.dtypes == [("status", "int"), ("event_count", "bigint")]
+    assert rows_of(published) == [(None, None), (200, 1), (200, 1)]
+    rejected = spark.read.parquet(f"{lake.serving}/current/rejected/{STATUS_MART}")
+    assert rows_of(rejected) == [(None, -1, "event_count"), (65_536, None, "status")]
+
+
+def test_the_search_for_rows_out_of_range_reaches_the_scan(spark, lake):
+    store_statuses(spark, lake, (200, 1))
+    _, others = serving.split_by_range(read_mart(spark, lake.gold, STATUS_MART))
+    assert "LessThan(status,0)" in final_plan(others).partition("PushedFilters")[2]
+
+
 def test_an_integer_without_a_serving_type_is_refused(spark):
     with pytest.raises(ValueError, match="id"):
         serving.split_by_range(spark.range(1))

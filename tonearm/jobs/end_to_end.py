@@ -1,6 +1,7 @@
 """One pass through the whole lake, for a scheduler to repeat."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from tonearm.jobs.gold import build_marts
 from tonearm.jobs.serving import publish_in_place, publish_marts
@@ -27,11 +28,11 @@ def run_lake(topics: Topics, lake: Lake, database: str) -> None:
 
 def refresh_served_tables(spark: SparkSession, lake: Lake, database: str) -> None:
     """Add new bronze events to silver, rebuild the marts, and serve them from fixed folders."""
-    _rebuild_gold(spark, lake)
-    publish_in_place(spark, lake.gold, lake.serving, database)
+    schemas = _rebuild_gold(spark, lake)
+    publish_in_place(spark, lake.gold, lake.serving, database, schemas=schemas)
 
 
-def _rebuild_gold(spark: SparkSession, lake: Lake) -> None:
+def _rebuild_gold(spark: SparkSession, lake: Lake) -> dict[str, StructType]:
     with StreamGroup(lake.checkpoints) as streams:
         conform(streams, Bronze(spark, lake.bronze), lake.silver)
-    build_marts(spark, lake.silver, lake.gold)
+    return build_marts(spark, lake.silver, lake.gold)

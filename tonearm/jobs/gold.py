@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tonearm.concurrency import concurrently
 from tonearm.plans.gold import MARTS, mart, shared_inputs, sharing_groups
@@ -12,15 +13,16 @@ from tonearm.storage.files import join
 from tonearm.storage.replacement import Replacement
 
 
-def build_marts(spark: SparkSession, silver_folder: str, gold_folder: str) -> None:
+def build_marts(spark: SparkSession, silver_folder: str, gold_folder: str) -> dict[str, StructType]:
     """Replace each mart, as plain Parquet files directly in a folder of its name.
 
     Each silver table is listed once, so all marts see the same files while streams append more.
+    Returns the schema of each mart.
     """
     needed = {name for definition in MARTS.values() for name in definition.inputs}
     # Facts are listed before dimensions, which gives the dimensions most time to catch up.
     silver = {name: read_silver(spark, silver_folder, name) for name in SILVER if name in needed}
-    store_marts(spark, silver.__getitem__, gold_folder)
+    return store_marts(spark, silver.__getitem__, gold_folder)
 
 
 def store_marts(
@@ -28,17 +30,24 @@ def store_marts(
     silver: Callable[[str], DataFrame],
     gold_folder: str,
     names: Sequence[str] = tuple(MARTS),
-) -> None:
+) -> dict[str, StructType]:
     """Like `build_marts`, from a function that returns a silver table by name."""
+    schemas = {}
 
     def store(group: Sequence[str]) -> None:
         inputs = shared_inputs(group, silver)
         for name in group:
-            Replacement.stage(mart(name, inputs), gold_folder, name).switch()
+            rows = mart(name, inputs)
+            Replacement.stage(rows, gold_folder, name).switch()
+            schemas[name] = rows.schema
 
     concurrently(spark, store, sharing_groups(names))
+    return schemas
 
 
-def read_mart(spark: SparkSession, gold_folder: str, name: str) -> DataFrame:
-    """The current rows of a stored mart."""
-    return spark.read.parquet(join(gold_folder, name))
+def read_mart(
+    spark: SparkSession, gold_folder: str, name: str, schema: StructType | None = None
+) -> DataFrame:
+    """The current rows of a stored mart. Without its `schema`, Spark runs a job to find it."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(join(gold_folder, name))

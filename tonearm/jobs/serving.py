@@ -4,12 +4,14 @@ The serving database would silently wrap a value that is too large for its colum
 checked first, and one that does not fit is set aside whole, with its values unchanged.
 """
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, StructType
 
 from tonearm.concurrency import concurrently
 from tonearm.jobs.gold import read_mart
@@ -60,11 +62,14 @@ def split_by_range(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     integers = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
     if undeclared := [name for name in integers if name not in SERVING_TYPES]:
         raise ValueError(f"No serving type is declared for {undeclared}")
-    offenders = [F.when(SERVING_TYPES[name].excludes(F.col(name)), name) for name in integers]
+    excluded = {name: SERVING_TYPES[name].excludes(F.col(name)) for name in integers}
+    offenders = [F.when(excluded[name], name) for name in integers]
     checked = rows.withColumn("out_of_range", F.concat_ws(",", *offenders))
     fits = F.col("out_of_range") == ""
     narrowed = {name: F.col(name).cast(SERVING_TYPES[name].spark_type) for name in integers}
-    return checked.where(fits).drop("out_of_range").withColumns(narrowed), checked.where(~fits)
+    # Unlike `~fits`, this reaches the scan, which skips the pages whose values are all in range.
+    others = checked.where(reduce(operator.or_, excluded.values(), F.lit(False)))
+    return checked.where(fits).drop("out_of_range").withColumns(narrowed), others
 
 
 def publish_marts(
@@ -103,24 +108,28 @@ def publish_in_place(
     serving_folder: str,
     database: str,
     names: Sequence[str] = tuple(MARTS),
+    schemas: Mapping[str, StructType] | None = None,
 ) -> None:
     """Like `publish_marts`, but into the fixed folders `current/<mart>`, declared only once.
 
     Any reader of such a folder sees each publication without being told. The price is that a query
     which runs during the switch may fail and have to be repeated. Use a database of its own.
+    The `schemas` that `build_marts` returned spare reading them from the files.
     """
     fixed = join(serving_folder, FIXED_FOLDER)
 
-    def stage(name: str) -> list[Replacement]:
-        parts = split_by_range(read_mart(spark, gold_folder, name))
-        folders = fixed, join(fixed, "rejected")
-        return [Replacement.stage(rows, folder, name) for rows, folder in zip(parts, folders)]
+    def stage(name: str) -> tuple[StructType, list[Replacement]]:
+        rows = read_mart(spark, gold_folder, name, schemas[name] if schemas else None)
+        fitting, others = split_by_range(rows)
+        published = Replacement.stage(fitting, fixed, name)
+        rejected = Replacement.stage(others, join(fixed, "rejected"), name)
+        return fitting.schema, [published, rejected]
 
     def switch(name: str) -> None:
-        for replacement in staged[name]:
+        served_schema, replacements = staged[name]
+        for replacement in replacements:
             replacement.switch()
-        path = join(fixed, name)
-        declare_table(spark, database, name, spark.read.parquet(path).schema, path)
+        declare_table(spark, database, name, served_schema, join(fixed, name))
 
     staged = dict(zip(names, concurrently(spark, stage, names)))
     ensure_database(spark, database, serving_folder)
